@@ -1,0 +1,86 @@
+"""Means and scatter matrices: all that least squares, PCA and Gaussian classifiers need."""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.functions.expressions import as_column, vector
+from riskloom.runtime.blocks import summarise
+
+MOST_GROUPS = 10_000
+SINGULAR_BELOW = 1e-11
+
+
+class Moments(NamedTuple):
+    """``scatter`` sums the outer products of the rows' deviations from ``mean``."""
+
+    count: int
+    mean: np.ndarray
+    scatter: np.ndarray
+
+    def merge(self, other: "Moments") -> "Moments":
+        return Moments(*merge_moments(self, other))
+
+    def mapped(self, matrix: np.ndarray) -> "Moments":
+        """The moments of ``matrix @ row``."""
+        return Moments(self.count, matrix @ self.mean, matrix @ self.scatter @ matrix.T)
+
+    def least_squares(self) -> tuple[np.ndarray, float]:
+        """Slopes and intercept of the last column on the others. Constant columns get slope 0."""
+        correlation, scale = _unit_diagonal(self.scatter[:-1, :-1])
+        inverse = np.linalg.pinv(correlation, SINGULAR_BELOW, hermitian=True)
+        slopes = inverse @ (self.scatter[:-1, -1] / scale) / scale
+        return slopes, float(self.mean[-1] - slopes @ self.mean[:-1])
+
+
+def is_singular(scatter: np.ndarray) -> bool:
+    """Whether the columns are linearly dependent, whatever their units."""
+    return bool((np.linalg.eigvalsh(_unit_diagonal(scatter)[0]) < SINGULAR_BELOW).any())
+
+
+def _unit_diagonal(scatter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    scale = np.sqrt(np.where(scatter.diagonal() > 0, scatter.diagonal(), 1))
+    return scatter / np.outer(scale, scale), scale
+
+
+def moments_by_key(x: np.ndarray, keys: np.ndarray) -> dict:
+    """Plain (count, mean, scatter) triples of one block's rows, per key."""
+    found = {}
+    distinct, numbers = np.unique(keys, return_inverse=True)
+    for number, key in enumerate(distinct.tolist()):
+        rows = x[numbers == number]
+        # Measuring from the first row makes a constant column's scatter exactly zero.
+        mean = rows[0] + (rows - rows[0]).mean(axis=0)
+        found[key] = len(rows), mean, (rows - mean).T @ (rows - mean)
+    return found
+
+
+def merge_moments(left: tuple, right: tuple) -> tuple:
+    """Pool two triples without the cancellation that raw sums of squares suffer."""
+    (m, first, first_scatter), (n, second, second_scatter) = left, right
+    shift = second - first
+    between = np.outer(shift, shift) * (m * n / (m + n))
+    return m + n, first + shift * (n / (m + n)), first_scatter + second_scatter + between
+
+
+def merge_by_key(left: dict, right: dict) -> dict:
+    merged = left | right | {key: merge_moments(left[key], right[key]) for key in left.keys() & right}
+    if len(merged) > MOST_GROUPS:
+        raise ValueError(f"moments are kept for at most {MOST_GROUPS} groups")
+    return merged
+
+
+def grouped_moments(frame: DataFrame, features: Column, by: Column | str) -> dict[object, Moments]:
+    """The moments of an array column without nulls, per non-null value of ``by``, in its order."""
+    rows = frame.select(features.alias("x"), as_column(by).alias("key")).where("key is not null")
+    found = summarise(rows, lambda block: moments_by_key(block["x"], block["key"]), merge_by_key)
+    return {key: Moments(*found[key]) for key in sorted(found or {})}
+
+
+def column_moments(frame: DataFrame, columns: Sequence[str]) -> Moments:
+    """The moments of columns without nulls; zeros if there are no rows."""
+    nothing = Moments(0, np.zeros(len(columns)), np.zeros((len(columns), len(columns))))
+    return grouped_moments(frame, vector(columns), F.lit(0)).get(0, nothing)
