@@ -13,6 +13,8 @@ from riskloom.sources.files import read_csv, read_json
 from riskloom.sources.output import JobOutput
 from riskloom.sources.tables import read_table
 
+__all__ = ["claim_file_round_trip", "column_documents_to_rows", "database_load_and_extract"]
+
 CLAIM_COLUMNS = ["row_no", "policy_no", "status", "claim_date", "amount", "note"]
 LISTING_COLUMNS = ["listing_id", "maker", "body_type", "age_range", "horsepower", "price"]
 AGENT_COLUMNS = ["agent_no", "client_no", "business", "agent_type", "branch", "appointed_date", "credit_limit"]

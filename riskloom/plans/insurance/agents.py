@@ -22,6 +22,14 @@ from riskloom.sources.files import read_csv
 from riskloom.sources.output import JobOutput
 from riskloom.sources.tables import read_table
 
+__all__ = [
+    "life_agent_extract",
+    "general_agent_extract",
+    "life_agent_churn_scores",
+    "general_agent_churn_scores",
+    "agent_churn_from_file",
+]
+
 AGENT_CHURN = Target(("agent_no",), "churned", "churn")
 
 LIFE_CODES = ["commission_class", "pay_method", "pay_freq", "agent_type", "branch", "reporting_level"]

@@ -8,6 +8,8 @@ from riskloom.plans.insurance import records
 from riskloom.plans.insurance.records import LIFE, VALID
 from riskloom.sources.output import JobOutput
 
+__all__ = ["product_ownership_matrix", "product_recommendations"]
+
 LIFE_PRODUCTS = ("EDW", "TMA", "TMB", "WHL", "UFA", "UFB", "ANU", "PEN", "CHP", "CRI", "MTG", "GRP")
 
 

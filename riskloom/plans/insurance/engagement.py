@@ -15,6 +15,8 @@ from riskloom.runtime.workspace import concurrently, materialize
 from riskloom.sources.output import JobOutput
 from riskloom.sources.tables import read_table
 
+__all__ = ["payment_defaults", "engagement_scores"]
+
 # For how many months a default counts as recent, by payments a year.
 RECENT_MONTHS = {"12": 2, "26": 6, "01": 12}
 RECENT_PURCHASE_DAYS = 1000

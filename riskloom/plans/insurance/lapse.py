@@ -17,6 +17,15 @@ from riskloom.runtime.workspace import materialize
 from riskloom.sources.output import JobOutput
 from riskloom.sources.tables import lookup_lists
 
+__all__ = [
+    "general_lapse_extract",
+    "lapse_timing",
+    "life_lapse_extract",
+    "general_lapse_scores",
+    "life_lapse_scores",
+    "chi2_feature_scores",
+]
+
 # In force, lapsed, and first or second reminder sent: the statuses in which lapsing is at stake.
 OPEN_STATUSES = ("IF", "LA", "FR", "SR")
 LAPSED = "status = 'LA'"

@@ -18,6 +18,15 @@ from riskloom.runtime.workspace import concurrently, materialize, small_frame
 from riskloom.sources.output import JobOutput
 from riskloom.sources.tables import lookup_lists, read_table
 
+__all__ = [
+    "lifetime_value_extract",
+    "client_net_profit",
+    "churn_hazard_model",
+    "churn_baseline_hazard",
+    "hazard_assumption_check",
+    "customer_lifetime_value",
+]
+
 ENTRY_AGE_BANDS = {"young age": 0, "working age group": 21, "old age": 51, "retired group": 61}
 PAID_BAND = """
     case when paid between 0 and 100000 then 'low value'

@@ -13,6 +13,13 @@ from riskloom.plans.insurance.records import GENERAL, LIFE, QUARTER_COLUMNS, REP
 from riskloom.plans.insurance.scoring import Target, score_with_logistic
 from riskloom.sources.output import JobOutput
 
+__all__ = [
+    "life_propensity_extract",
+    "general_propensity_extract",
+    "life_propensity_scores",
+    "general_propensity_scores",
+]
+
 BUYS_MORE = Target(("client_no",), "bought_more", "buy")
 
 PREMIUM_INCOME = {"sub_code": ["LE"], "sub_type": ["LP", "SP"], "batch_code": ["B522", "T679", "T642"]}

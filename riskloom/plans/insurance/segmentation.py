@@ -21,6 +21,8 @@ from riskloom.sources.files import read_csv
 from riskloom.sources.output import JobOutput
 from riskloom.sources.tables import lookup_lists
 
+__all__ = ["customer_segmentation_feed", "customer_segment_clusters"]
+
 # The populations from which a city belongs to each tier and class.
 TIERS = {"Tier-1": 100_000, "Tier-2": 50_000, "Tier-3": 20_000, "Tier-4": 9_999, "Tier-5": 5_000}
 POPULATION_CLASSES = {"Metropolitan": 999_999, "Urban": 99_999, "Semi-Urban": 9_999}

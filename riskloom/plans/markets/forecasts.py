@@ -11,6 +11,8 @@ from riskloom.plans.markets.prices import FEWEST_MONTHS_TO_MODEL, MARKETS, month
 from riskloom.runtime.workspace import materialize
 from riskloom.sources.output import JobOutput
 
+__all__ = ["autoregression_holdout", "arima_order_selection", "market_price_forecast"]
+
 CANDIDATE_ORDERS = list(product((0, 1, 2), (0, 1), (0, 1)))
 FORECAST_ORDER = (2, 0, 2)
 

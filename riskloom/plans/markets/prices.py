@@ -10,6 +10,14 @@ from riskloom.operators.series import Series
 from riskloom.runtime.workspace import task_count
 from riskloom.sources.tables import read_table
 
+__all__ = [
+    "monthly_price_series",
+    "seasonal_decomposition",
+    "dickey_fuller_test",
+    "price_autocorrelation",
+    "regression_metrics",
+]
+
 MARKETS = Series("market_id", "month_start")
 
 YEAR = 12

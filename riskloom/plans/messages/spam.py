@@ -10,6 +10,8 @@ from riskloom.runtime.workspace import concurrently, materialize, spread
 from riskloom.sources.output import JobOutput
 from riskloom.sources.tables import read_table
 
+__all__ = ["spam_classifier"]
+
 
 def spam_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score every document with a naive Bayes model of the word counts of the labelled ones.

@@ -20,6 +20,17 @@ from riskloom.plans.payments.examples import FEATURES, LABELLED, as_examples, re
 from riskloom.runtime.workspace import concurrently, materialize, small_frame, spread
 from riskloom.sources.output import JobOutput
 
+__all__ = [
+    "scaled_features",
+    "anova_feature_scores",
+    "recursive_feature_elimination",
+    "tree_feature_importance",
+    "principal_components",
+    "amount_forest_on_components",
+    "kmeans_elbow",
+    "roc_and_precision_curves",
+]
+
 EXPLAINED_SHARE = 0.95
 
 

@@ -27,6 +27,15 @@ from riskloom.plans.payments.examples import (
 from riskloom.runtime.workspace import concurrently, materialize, spread
 from riskloom.sources.output import JobOutput
 
+__all__ = [
+    "fraud_naive_bayes",
+    "fraud_undersampled_logistic",
+    "fraud_forest_scores",
+    "logistic_threshold_report",
+    "linear_svm",
+    "isolation_outliers",
+]
+
 ABOVE_HALF = "int(p_fraud > 0.5) as predicted"
 
 FORESTS = {

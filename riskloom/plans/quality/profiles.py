@@ -22,6 +22,15 @@ from riskloom.runtime.workspace import materialize
 from riskloom.sources.output import JobOutput
 from riskloom.sources.tables import read_table
 
+__all__ = [
+    "column_profile",
+    "correlation_matrix",
+    "missing_value_report",
+    "value_counts",
+    "ledger_profile_approx",
+    "outlier_fences",
+]
+
 # The modelling sources, each with the columns in which zero stands for "unknown".
 ZERO_MEANS_UNKNOWN = {
     "client_master": [],

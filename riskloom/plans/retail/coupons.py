@@ -9,6 +9,8 @@ from riskloom.operators.reshape import wide_aggregate
 from riskloom.runtime.workspace import materialize
 from riskloom.sources.tables import read_table
 
+__all__ = ["coupon_transactions", "coupon_customer_features"]
+
 # An item has the coupon of its size up to this size, and a promoted item one more, numbered higher.
 LARGEST_SIZE_WITH_COUPON = 40
 PROMOTION_COUPONS_FROM = 50

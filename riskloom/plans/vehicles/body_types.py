@@ -34,6 +34,17 @@ from riskloom.runtime.blocks import RowBlocks, apply_to_matrix
 from riskloom.runtime.workspace import concurrently, materialize, small_frame, spread
 from riskloom.sources.output import JobOutput
 
+__all__ = [
+    "classification_report",
+    "linear_discriminant",
+    "decision_tree_search",
+    "nearest_neighbour_classifier",
+    "nearest_neighbour_random_search",
+    "kernel_svm_search",
+    "classifier_comparison",
+    "ward_clusters",
+]
+
 TEN_FOLDS = Folds(10)
 LANDMARKS = 96
 COMPARED_TREE_DEPTH = 12

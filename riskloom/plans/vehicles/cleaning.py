@@ -24,6 +24,17 @@ from riskloom.plans.vehicles.listings import MEASURES, as_points, read_listings
 from riskloom.runtime.blocks import RowBlocks
 from riskloom.runtime.workspace import concurrently, materialize, small_frame
 
+__all__ = [
+    "impute_simple",
+    "impute_nearest",
+    "impute_iterative",
+    "imputation_comparison",
+    "local_outlier_factor",
+    "outlier_removal_comparison",
+    "category_encodings",
+    "range_midpoints",
+]
+
 OUTLIER_FACTOR = 1.5
 
 # Ways of dealing with missing measures.

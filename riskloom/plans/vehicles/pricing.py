@@ -23,6 +23,13 @@ from riskloom.plans.vehicles.listings import (
 from riskloom.runtime.workspace import concurrently, materialize, small_frame, spread
 from riskloom.sources.output import JobOutput
 
+__all__ = [
+    "vehicle_price_regression",
+    "vehicle_sales_regression",
+    "vehicle_price_kernel_regression",
+    "nearest_neighbour_best_k",
+]
+
 PRICE_MEASURES = ["wheelbase", "curb_weight", "horsepower", "fuel_economy"]
 SALES_FACTORS = ["price", "engine_size", "wheelbase", "fuel_economy"]
 CATEGORIES = ["body_type", "fuel", "drive", "age_range"]

@@ -20,6 +20,13 @@ from riskloom.sources.output import JobOutput
 from riskloom.sources.tables import lookup_lists, stream_table
 from riskloom.streaming.results import catch_up, keep_up_to_date
 
+__all__ = [
+    "stream_tweet_sentiment",
+    "stream_fraud_alerts",
+    "stream_current_policies",
+    "stream_premium_totals",
+]
+
 POLICY_COLUMNS = ["tran_no", "business", "owner_no", "agent_no", "product", "status", "start_date"]
 
 
