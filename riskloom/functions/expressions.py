@@ -27,7 +27,7 @@ def double(value: float | None) -> str:
 
 def constant(value: list | dict, sql_type: str) -> Column:
     """A list or dict as one literal of the given type, which the optimizer evaluates once."""
-    return F.from_json(F.lit(json.dumps(value)), sql_type)
+    return F.from_json(F.lit(json.dumps(value, default=str)), sql_type)
 
 
 def vector(names: Sequence[str]) -> Column:

@@ -8,10 +8,11 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from riskloom.operators.sampling import sample_rows
-from riskloom.runtime.blocks import apply_to_matrix, to_numpy
+from riskloom.operators.sampling import independent_samples
+from riskloom.runtime.blocks import apply_to_matrix, to_arrow, to_numpy
 
 
 def mean_path_length(rows: int) -> float:
@@ -49,26 +50,31 @@ class IsolationForest:
 
 
 def fit_isolation_forest(points: DataFrame, trees: int = 100, sample_size: int = 100) -> IsolationForest:
-    """Fit on ``features`` of rows with a unique ``id``."""
-    drawn = sample_rows(points.select("id", "features"), "id", trees * sample_size, seed="isolation")
-    pool = to_numpy(drawn.toArrow()["features"])
-    depth, size = math.ceil(math.log2(sample_size)), min(sample_size, len(pool))
-    shape = (trees, 2 << depth)
-    forest = IsolationForest(np.zeros(shape, np.int64), np.full(shape, np.inf), np.zeros(shape), size)
-    random = np.random.default_rng(0)
-
-    def grow(tree: int, node: int, rows: np.ndarray) -> None:
+    """Fit on ``features`` of rows with a unique ``id``. Each tree grows in a task of its sample."""
+    depth = math.ceil(math.log2(sample_size))
+    samples = independent_samples(points.select("id", "features"), "id", trees, sample_size)
+    schema = "tree int, features array<bigint>, thresholds array<double>, lengths array<double>, rows long"
+    grown = samples.groupBy("sample").applyInArrow(lambda sample: _grow_tree(sample, depth), schema)
+    _, features, thresholds, lengths, rows = map(to_numpy, grown.toArrow().sort_by("tree").columns)
+    return IsolationForest(features, thresholds, lengths, int(rows.max(initial=0)))
+
+
+def _grow_tree(sample: pa.Table, depth: int) -> pa.Table:
+    random = np.random.default_rng(sample["sample"][0].as_py())
+    nodes = 2 << depth
+    features, thresholds, lengths = np.zeros(nodes, np.int64), np.full(nodes, np.inf), np.zeros(nodes)
+    pending = [(1, to_numpy(sample["features"]))]
+    for node, rows in pending:
         level = node.bit_length() - 1
         varying = np.flatnonzero(np.ptp(rows, axis=0)) if level < depth and len(rows) > 1 else []
         if not len(varying):
-            forest.path_lengths[tree, node << (depth - level)] = level + mean_path_length(len(rows))
-            return
-        feature = forest.features[tree, node] = varying[random.integers(len(varying))]
-        values = rows[:, feature]
-        threshold = forest.thresholds[tree, node] = random.uniform(values.min(), values.max())
-        grow(tree, 2 * node, rows[values <= threshold])
-        grow(tree, 2 * node + 1, rows[values > threshold])
-
-    for tree in range(trees):
-        grow(tree, 1, pool[random.choice(len(pool), size, replace=False)])
-    return forest
+            lengths[node << (depth - level)] = level + mean_path_length(len(rows))
+            continue
+        features[node] = varying[random.integers(len(varying))]
+        values = rows[:, features[node]]
+        thresholds[node] = random.uniform(values.min(), values.max())
+        right = values > thresholds[node]
+        pending += [(2 * node, rows[~right]), (2 * node + 1, rows[right])]
+    arrays = {"features": features, "thresholds": thresholds, "lengths": lengths}
+    columns = {name: to_arrow(values[None]) for name, values in arrays.items()}
+    return pa.table({"tree": sample["sample"][:1], **columns, "rows": [len(sample)]})

@@ -1,6 +1,6 @@
 """Linear predictors, and their fit by ordinary least squares."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +28,10 @@ class LinearModel:
         products = [f"{double(weight)} * {term}" for weight, term in zip(self.coefficients, terms)]
         return F.expr(" + ".join([double(self.intercept), *products]))
 
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        """As a classifier: 1 where the value is positive."""
+        return (x @ self.coefficients + self.intercept > 0).astype(np.int64)
+
     def terms(self, names: Sequence[str]) -> dict[str, float]:
         return {"intercept": self.intercept, **dict(zip(names, self.coefficients.tolist()))}
 
@@ -35,3 +39,11 @@ class LinearModel:
 def fit_least_squares(frame: DataFrame, columns: Sequence[str], target: str) -> LinearModel:
     """Ordinary least squares with an intercept, in one pass."""
     return LinearModel(*column_moments(frame, [*columns, target]).least_squares())
+
+
+def fit_subsets(frame: DataFrame, subsets: Collection[Sequence[str]], target: str) -> list[LinearModel]:
+    """``fit_least_squares`` on each subset of columns, all from the same pass."""
+    columns = [*sorted(set().union(*subsets)), target]
+    moments, pick = column_moments(frame, columns), np.eye(len(columns))
+    chosen = [[columns.index(name) for name in (*subset, target)] for subset in subsets]
+    return [LinearModel(*moments.mapped(pick[rows]).least_squares()) for rows in chosen]

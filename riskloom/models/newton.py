@@ -20,39 +20,45 @@ log = logging.getLogger("riskloom")
 
 MOST_PASSES = 100
 
-# From margins and targets to each row's loss and its first two derivatives by the margin.
-Loss = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+# From the rows' margins, targets and lengths to their losses, slopes and curvatures by the margin.
+Loss = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
-def _softplus(z: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    small = np.exp(-np.minimum(np.abs(z), 300))
+def logistic_loss(margin: np.ndarray, target: np.ndarray, _length):
+    small = np.exp(-np.minimum(np.abs(margin), 300))
     large = 1 / (1 + small)
-    return np.maximum(z, 0) + np.log1p(small), 0.5 + np.copysign(large - 0.5, z), small * large**2
+    value = np.maximum(margin, 0) + np.log1p(small) - target * margin
+    return value, 0.5 + np.copysign(large - 0.5, margin) - target, small * large * large
 
 
-def logistic_loss(margin: np.ndarray, target: np.ndarray):
-    value, slope, curve = _softplus(margin)
-    return value - target * margin, slope - target, curve
+def _rounded_ramp(excess: np.ndarray, width) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``max(excess, 0)`` with its corner rounded into a hyperbola.
+
+    Away from the corner the curvature is overstated, which keeps steps from overshooting.
+    """
+    squared = excess * excess + width * width
+    root = np.sqrt(squared)
+    return (excess + root) / 2, (1 + excess / root) / 2, width / squared / 2
 
 
 def hinge_loss(softness: float) -> Loss:
-    """The support-vector loss with its corner rounded over about ``softness``."""
+    """The support-vector loss. A long row's margin moves fast, so its corner is rounded more."""
 
-    def loss(margin, target):
+    def loss(margin, target, length):
         sign = 2 * target - 1
-        value, slope, curve = _softplus((1 - sign * margin) / softness)
-        return value * softness, -sign * slope, curve / softness
+        value, slope, curve = _rounded_ramp(1 - sign * margin, softness * length)
+        return value, -sign * slope, curve
 
     return loss
 
 
 def tube_loss(epsilon: float, softness: float) -> Loss:
-    """The absolute error beyond ``epsilon``, with rounded corners."""
+    """The absolute error beyond ``epsilon``, with corners rounded like the hinge's."""
 
-    def loss(margin, target):
-        over = _softplus((margin - target - epsilon) / softness)
-        under = _softplus((target - margin - epsilon) / softness)
-        return (over[0] + under[0]) * softness, over[1] - under[1], (over[2] + under[2]) / softness
+    def loss(margin, target, length):
+        over = _rounded_ramp(margin - target - epsilon, softness * length)
+        under = _rounded_ramp(target - margin - epsilon, softness * length)
+        return over[0] + under[0], over[1] - under[1], over[2] + under[2]
 
     return loss
 
@@ -122,7 +128,8 @@ def minimise(
             return solutions
         for (fit, solution), summed in zip(unfinished, sums):
             solution.advance(fit.cost, summed, tolerance)
-    log.warning("%d fits stopped short of convergence", sum(not s.done for s in solutions))
+    if short := sum(not solution.done for solution in solutions):
+        log.warning("%d fits stopped short of convergence", short)
     return solutions
 
 
@@ -136,9 +143,10 @@ def _derivatives(trials: list[tuple[Fit, np.ndarray]], loss: Loss, folds: Folds
             for split, sharing in groupby(alike, lambda trial: trial[0].split):
                 rows = slice(None) if split is None else folds.training(block, split)
                 x, label = np.ascontiguousarray(design[:, rows]), block["label"][rows]
+                length = np.sqrt(np.einsum("ij,ij->j", x[:-1], x[:-1])).clip(1) if expand else 1.0
                 for fit, weights in sharing:
                     target = label if fit.positive is None else 1.0 * (label == fit.positive)
-                    value, slope, curve = loss(weights @ x, target)
+                    value, slope, curve = loss(weights @ x, target, length)
                     root = x * np.sqrt(curve)
                     sums.append([value.sum(), x @ slope, (root @ root.T)[upper]])
         return sums

@@ -23,9 +23,10 @@ DEPTH_PATIENCE = 2
 def choose_classifier(examples: DataFrame, folds: Folds) -> tuple[str, object, dict[str, float]]:
     """The name and refitted model of the most accurate two-class candidate, and all accuracies.
 
-    ``examples`` have ``id``, ``features``, ``label``, ``folds`` and perhaps ``synthetic``.
+    ``examples`` have ``id``, ``features``, ``label``, ``folds`` and ``synthetic``. Accuracy is that
+    on balanced classes, measured on real rows by weighing the classes equally.
     """
-    edges = bin_edges(examples, TREE_BINS // 2)
+    edges = bin_edges(examples.where("not synthetic"), TREE_BINS // 2)
     with RowBlocks(examples.drop("id"), with_fold_uses(edges, folds)) as blocks:
         moments = class_moments_per_split(blocks, folds)
         logistic, trees = concurrently(
@@ -40,7 +41,7 @@ def choose_classifier(examples: DataFrame, folds: Folds) -> tuple[str, object, d
             **{f"tree(depth={d})": [tree.pruned(d) for tree in trees] for d in TREE_DEPTHS},
         }
         verdicts = judge(blocks, folds, candidates, 2)
-    accuracies = {name: verdict.accuracy for name, verdict in verdicts.items()}
+    accuracies = {name: verdict.balanced().accuracy for name, verdict in verdicts.items()}
     winner = max(accuracies, key=accuracies.get)
     return winner, candidates[winner][folds.refit], accuracies
 

@@ -133,9 +133,9 @@ def multiclass_summary(frame: DataFrame, label: str) -> dict:
 
 
 def regression_scores(
-    frame: DataFrame, actual: str, predicted: str, features: int, by: Sequence[str] = ()
+    frame: DataFrame, actual: str, predicted: str, features: int | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
-    """MAE, MSE, RMSE, and R-squared, plain and adjusted for the number of ``features``."""
+    """MAE, MSE, RMSE and R-squared; given the number of ``features``, adjusted R-squared too."""
     errors = frame.selectExpr(*by, f"double({actual}) as y", f"{actual} - {predicted} as error")
     sums = errors.where("error is not null").groupBy(*by).agg(
         F.expr("count(*) as n"),
@@ -144,5 +144,7 @@ def regression_scores(
         F.expr("sqrt(avg(error * error)) as rmse"),
         F.expr("if(min(y) < max(y), 1 - try_divide(avg(error * error), var_pop(y)), null) as r2"),
     )
+    if features is None:
+        return sums
     adjusted = f"if(n > {features + 1}, 1 - (1 - r2) * (n - 1) / (n - {features + 1}), null)"
     return sums.withColumn("adjusted_r2", F.expr(adjusted))

@@ -8,31 +8,26 @@ from pyspark.sql import functions as F
 from riskloom.functions.expressions import quoted, vector
 from riskloom.operators.quantiles import quantiles_of_counts
 from riskloom.operators.ranking import running_totals
-from riskloom.operators.reshape import per_column
+from riskloom.operators.scaling import column_spreads
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
-def describe(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Counts, range, mean, spread, exact quartiles and bias-corrected skewness per column."""
-    figures = {
-        "filled": "count({})",
-        "min_value": "min({})",
-        "max_value": "max({})",
-        "mean_value": "avg({})",
-        "std": "stddev_samp({})",
-        "skewness": "skewness({})",
-    }
-    moments = per_column(
-        frame,
-        {c: {n: f.format(f"double({quoted(c)})") for n, f in figures.items()} for c in columns},
+def describe(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Counts, range, mean, spread, exact quartiles and bias-corrected skewness per column and group."""
+    cells = _cells(frame, columns, "double", by).select(F.struct(*by, "column_name").alias("of"), "item")
+    moments = cells.groupBy("of").agg(
+        F.count("item").alias("filled"),
+        F.min("item").alias("min_value"),
+        F.max("item").alias("max_value"),
+        F.avg("item").alias("mean_value"),
+        F.stddev_samp("item").alias("std"),
+        F.skewness("item").alias("skewness"),
     )
-    counts = _cell_counts(frame, columns, "double")
-    quartiles = quantiles_of_counts(
-        counts, ["column_name"], "item", QUARTILES, F.count("*").alias("distinct_values")
-    )
-    return moments.join(quartiles, "column_name", "left").selectExpr(
-        "column_name",
+    counts = cells.where("item is not null").groupBy("of", "item").count()
+    quartiles = quantiles_of_counts(counts, ["of"], "item", QUARTILES, F.count("*").alias("distinct_values"))
+    return moments.join(quartiles, "of", "left").selectExpr(
+        "of.*",
         "filled",
         "coalesce(distinct_values, 0) as distinct_values",
         "min_value",
@@ -46,6 +41,27 @@ def describe(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def histograms(frame: DataFrame, columns: Sequence[str], bins: int, by: Sequence[str] = ()) -> DataFrame:
+    """Each group's ``occurrences`` in the non-empty ones of ``bins`` equal parts of a column's range."""
+    spreads = column_spreads(frame, columns)
+    low, high = (
+        constant({name: spread[end] for name, spread in spreads.items()}, "map<string,double>")
+        for end in (0, 1)
+    )
+    cells = _cells(frame, columns, "double", by).where("item is not null")
+    ranged = cells.withColumns({"low": low[cells.column_name], "high": high[cells.column_name]})
+    bin_no = f"int(least(coalesce(floor(try_divide((item - low) * {bins}, high - low)), 0), {bins - 1}))"
+    counts = ranged.groupBy("column_name", "low", "high", F.expr(bin_no).alias("bin_no"), *by).count()
+    return counts.selectExpr(
+        "column_name",
+        "bin_no",
+        f"low + (high - low) * bin_no / {bins} as bin_start",
+        f"low + (high - low) * (bin_no + 1) / {bins} as bin_end",
+        *by,
+        "count as occurrences",
+    )
+
+
 def value_shares(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each non-null value's count, share and position in its column; position 1 is the mode."""
     counts = _cell_counts(frame, columns, "string")
@@ -59,10 +75,13 @@ def value_shares(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _cells(frame: DataFrame, columns: Sequence[str], kind: str, by: Sequence[str] = ()) -> DataFrame:
+    typed = frame.selectExpr(*by, *[f"{kind}({quoted(name)}) as {quoted(name)}" for name in columns])
+    return typed.unpivot(list(by), None, "column_name", "item")
+
+
 def _cell_counts(frame: DataFrame, columns: Sequence[str], kind: str) -> DataFrame:
-    typed = frame.selectExpr(*[f"{kind}({quoted(name)}) as {quoted(name)}" for name in columns])
-    cells = typed.unpivot([], None, "column_name", "item").where("item is not null")
-    return cells.groupBy("column_name", "item").count()
+    return _cells(frame, columns, kind).where("item is not null").groupBy("column_name", "item").count()
 
 
 def most_frequent(counts: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -119,8 +138,7 @@ def repeats(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def constant_columns(frame: DataFrame, columns: Sequence[str]) -> list[str]:
     """The columns with at most one distinct non-null value."""
-    same = frame.selectExpr(*[f"min({quoted(c)}) <=> max({quoted(c)})" for c in columns]).first()
-    return [name for name, constant in zip(columns, same) if constant]
+    return [name for name, spread in column_spreads(frame, columns).items() if not spread.deviation]
 
 
 def correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

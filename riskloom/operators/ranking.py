@@ -1,13 +1,13 @@
 """Latest rows, ranks and running totals, without sending a table or a group to one task."""
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.draws import uniform
-from riskloom.functions.expressions import double, quoted
+from riskloom.functions.expressions import constant, quoted
 from riskloom.operators.joins import attach
 from riskloom.runtime.workspace import cores, materialize
 
@@ -91,11 +91,10 @@ def _literal_offsets(per_slice: DataFrame) -> dict[str, Column]:
     rows = {row["_slice"]: row for row in per_slice.collect()}
     columns = {}
     for name, kind in per_slice.drop("_slice").dtypes:
-        literal = "bigint({})".format if kind == "bigint" else double
         sums = [rows[i][name] or 0 if i in rows else 0 for i in range(max(rows, default=0) + 1)]
-        starts = [literal(start) for start in np.cumsum([0, *sums])]
-        columns[f"_{name}_start"] = F.expr(f"array({', '.join(starts)})[_slice]")
-        columns[f"{name}_total"] = F.expr(starts[-1])
+        starts = list(accumulate(sums, initial=0))
+        columns[f"_{name}_start"] = constant(starts, f"array<{kind}>")[F.col("_slice")]
+        columns[f"{name}_total"] = F.lit(starts[-1]).cast(kind)
     return columns
 
 

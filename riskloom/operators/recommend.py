@@ -7,6 +7,8 @@ from riskloom.operators.joins import attach, with_totals
 from riskloom.operators.ranking import top_per_group
 from riskloom.runtime.workspace import materialize
 
+OWNERSHIP = ("catalogue", "owner", "item")
+
 
 def owner_baskets(ownership: DataFrame) -> DataFrame:
     """Each ``owner``'s sorted ``basket`` of distinct ``item`` values, per ``catalogue``."""

@@ -27,18 +27,6 @@ def text_columns(frame: DataFrame) -> list[str]:
     return [field.name for field in frame.schema if isinstance(field.dataType, StringType)]
 
 
-def per_column(frame: DataFrame, figures: Mapping[str, Mapping[str, str]]) -> DataFrame:
-    """One row per ``column_name`` with its named SQL aggregates, from a single scan."""
-    rows = [
-        F.struct(
-            F.lit(column).alias("column_name"),
-            *[F.expr(f"{aggregate} as {name}") for name, aggregate in named.items()],
-        )
-        for column, named in figures.items()
-    ]
-    return frame.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
-
-
 def pivot_totals(
     frame: DataFrame, key: str, column: str, names: Mapping[object, str], amount: Column
 ) -> DataFrame:

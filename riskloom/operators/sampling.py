@@ -4,15 +4,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.draws import uniform
-from riskloom.operators.ranking import shuffled_positions
+from riskloom.operators.ranking import shuffled_positions, top_per_group
+
+
+def _enough_for(size: int) -> float:
+    """How many rows to expect from a random filter so that it all but surely passes ``size``.
+
+    Filtering first keeps each of many partitions from sending ``size`` rows of its own.
+    """
+    return size + 10 * size**0.5 + 50
 
 
 def sample_rows(frame: DataFrame, key: str, size: int, seed: str = "sample") -> DataFrame:
     """``size`` rows drawn without replacement, or all if fewer, in random order."""
     draw = uniform(key, seed=seed)
-    # Thinning first keeps each of many partitions from sending ``size`` rows of its own.
-    share = (size + 10 * size**0.5 + 50) / max(frame.count(), 1)
-    return frame.where(draw < share).orderBy(draw, key).limit(size)
+    return frame.where(draw * frame.count() < _enough_for(size)).orderBy(draw, key).limit(size)
+
+
+def independent_samples(frame: DataFrame, key: str, samples: int, size: int) -> DataFrame:
+    """So many ``samples`` of ``size`` rows each, or all if fewer, numbered from 0 in ``sample``."""
+    rows = frame.count()
+    pooled = min(_enough_for(samples * size), rows)
+    pool = frame.where(uniform(key, seed="pool") * rows < pooled)
+    entered = pool.withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))))
+    draw = uniform(key, "sample", seed="samples")
+    likely = entered.where(draw * pooled < _enough_for(size))
+    return top_per_group(likely, ["sample"], [draw, key], size).drop("position")
 
 
 def stratified_split(frame: DataFrame, key: str, label: str, test_share: float) -> DataFrame:

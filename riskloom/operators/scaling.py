@@ -21,13 +21,15 @@ class Spread(NamedTuple):
 
 
 def column_spreads(frame: DataFrame, columns: Sequence[str]) -> dict[str, Spread]:
-    template = "array(min({0}), max({0}), avg({0}), stddev_pop({0}))"
-    figures = frame.selectExpr(*[template.format(f"double({quoted(c)})") for c in columns]).first()
-    # Rounding in a sum must not give a constant column a tiny deviation to divide by.
-    return {
-        name: Spread(low, high, *((low, 0.0) if low == high is not None else rest))
-        for name, (low, high, *rest) in zip(columns, figures)
-    }
+    # Grouping cells by column keeps the generated code small enough for the JVM to compile.
+    cells = frame.select(F.posexplode(vector(columns)).alias("place", "x"))
+    figures = cells.groupBy("place").agg(F.min("x"), F.max("x"), F.avg("x"), F.stddev_pop("x"))
+    spreads = dict.fromkeys(columns, Spread(None, None, None, None))
+    for place, low, high, mean, deviation in figures.collect():
+        # Rounding in a sum must not give a constant column a tiny deviation to divide by.
+        is_constant = low is not None and low == high
+        spreads[columns[place]] = Spread(low, high, *((low, 0.0) if is_constant else (mean, deviation)))
+    return spreads
 
 
 @dataclass

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.recommend import recommend
+from riskloom.operators.recommend import OWNERSHIP, item_similarity, owner_baskets, recommend
 from riskloom.plans.insurance import records
 from riskloom.plans.insurance.records import LIFE, VALID
+from riskloom.runtime.workspace import materialize
 from riskloom.sources.output import JobOutput
 
-__all__ = ["product_ownership_matrix", "product_recommendations"]
+__all__ = ["product_ownership_matrix", "product_similarity", "product_recommendations"]
 
 LIFE_PRODUCTS = ("EDW", "TMA", "TMB", "WHL", "UFA", "UFB", "ANU", "PEN", "CHP", "CRI", "MTG", "GRP")
 
@@ -29,9 +30,16 @@ def product_ownership_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def product_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each two products of a business go together, for pairs that someone owns."""
+    owners = owner_baskets(_ownership(spark, data_dir).toDF(*OWNERSHIP))
+    similar = item_similarity(materialize(owners.groupBy("catalogue", "basket").count()))
+    return similar.toDF("business", "product", "other_product", "similarity")
+
+
 def product_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The three products that each client most plausibly lacks, published per line of business."""
-    advice = recommend(_ownership(spark, data_dir).toDF("catalogue", "owner", "item"), k=3)
+    advice = recommend(_ownership(spark, data_dir).toDF(*OWNERSHIP), k=3)
     advice = advice.toDF("business", "client_no", "position", "product", "score")
     JobOutput(spark, "product_recommendations", out_dir).csv(advice, split_by=["business"])
     return advice

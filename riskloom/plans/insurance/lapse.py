@@ -19,6 +19,7 @@ from riskloom.sources.tables import lookup_lists
 
 __all__ = [
     "general_lapse_extract",
+    "latest_policy_transactions",
     "lapse_timing",
     "life_lapse_extract",
     "general_lapse_scores",
@@ -101,6 +102,13 @@ def general_lapse_extract(spark: SparkSession, data_dir: str, as_of: date = REPO
     )
 
 
+def latest_policy_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version that bears its policy's highest transaction number; several mean a clash."""
+    versions = records.policy_versions(spark, data_dir)
+    shown = versions.select("policy_no", "tran_no", "row_no", "valid_flag", "status")
+    return latest_per_key(shown, ["policy_no"], ["tran_no"], keep_ties=True)
+
+
 def lapse_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days between each general policy's lapse and its start, expiry, next bill and last claim.
 

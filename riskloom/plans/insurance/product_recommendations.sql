@@ -1,16 +1,7 @@
 WITH x AS (
-    SELECT *, 1 / sqrt(count(*) OVER (PARTITION BY business, client_no)) AS x
-    FROM (
-        SELECT DISTINCT business, owner_no AS client_no, product FROM policy_headers
-        WHERE valid_flag = '1'
-            AND business IS NOT NULL AND owner_no IS NOT NULL AND product IS NOT NULL)
-), products AS (
-    SELECT business, product, sqrt(sum(x * x)) AS length FROM x GROUP BY ALL
-), similarity AS (
-    SELECT a.business, a.product AS p, b.product AS q, sum(a.x * b.x / a.length / b.length) AS sim
-    FROM (FROM x NATURAL JOIN products) a JOIN (FROM x NATURAL JOIN products) b
-        USING (business, client_no)
-    GROUP BY ALL
+    FROM $ownership_vectors
+), similarity (business, p, q, sim) AS (
+    FROM $product_similarity
 ), scores AS (
     SELECT c.business, c.client_no, s.p AS product, sum(sim * coalesce(x.x, 0)) / sum(sim) AS score
     FROM (SELECT DISTINCT business, client_no FROM x) c

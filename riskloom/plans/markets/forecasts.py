@@ -11,10 +11,16 @@ from riskloom.plans.markets.prices import FEWEST_MONTHS_TO_MODEL, MARKETS, month
 from riskloom.runtime.workspace import materialize
 from riskloom.sources.output import JobOutput
 
-__all__ = ["autoregression_holdout", "arima_order_selection", "market_price_forecast"]
+__all__ = [
+    "autoregression_holdout",
+    "arima_order_selection",
+    "arma_model_comparison",
+    "market_price_forecast",
+]
 
 CANDIDATE_ORDERS = list(product((0, 1, 2), (0, 1), (0, 1)))
 FORECAST_ORDER = (2, 0, 2)
+COMPARED_ORDERS = [(2, 0, 0), (0, 0, 2), FORECAST_ORDER]
 
 
 def _price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +73,13 @@ def arima_order_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.withColumn("is_best", is_best)
 
 
+def arma_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's residual sum of squares under AR(2), MA(2) and the two combined."""
+    fitted = _price_changes(spark, data_dir).withColumn("fits", fit_arima("log_diff", COMPARED_ORDERS))
+    fits = fitted.selectExpr("market_id", "inline(fits)").where("not singular and mse > 0")
+    return fits.selectExpr("market_id", "p", "q", "ar", "ma", "mse * n_obs as rss")
+
+
 def market_price_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, months: int = 120
 ) -> DataFrame:

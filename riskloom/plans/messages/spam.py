@@ -10,7 +10,13 @@ from riskloom.runtime.workspace import concurrently, materialize, spread
 from riskloom.sources.output import JobOutput
 from riskloom.sources.tables import read_table
 
-__all__ = ["spam_classifier"]
+__all__ = ["document_term_counts", "spam_classifier"]
+
+
+def document_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bag of words: how often each token occurs in each document."""
+    texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return term_counts(spread(texts), ["doc_id"], tokens("text"))
 
 
 def spam_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -19,12 +25,11 @@ def spam_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Toxic documents are the unwanted class. Every fifth document number is kept for testing.
     """
     output = JobOutput(spark, "spam_classifier", out_dir)
-    texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").where("toxic in (0, 1)")
-    documents = texts.join(labels, "doc_id", "left").selectExpr(
+    documents = read_table(spark, data_dir, "documents").join(labels, "doc_id", "left").selectExpr(
         "doc_id", "toxic as label", "doc_id % 5 = 0 as is_test"
     )
-    counts = output.parquet(term_counts(spread(texts), ["doc_id"], tokens("text")), "term_counts")
+    counts = output.parquet(document_term_counts(spark, data_dir), "term_counts")
     model = fit_word_bayes(documents.where("not is_test and label is not null"), counts, "doc_id")
     scored = model.log_odds(documents, counts, "doc_id").selectExpr("*", "int(log_odds > 0) as predicted")
     scored = materialize(scored)

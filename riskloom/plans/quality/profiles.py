@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import real_date_sql
-from riskloom.functions.expressions import double
+from riskloom.functions.values import map_values
 from riskloom.operators.outliers import fit_fences
 from riskloom.operators.profile import (
     correlations,
     describe,
+    histograms,
     missing_values,
+    repeats,
     sketch_groups,
     value_shares,
 )
-from riskloom.operators.reshape import numeric_columns, per_column, text_columns
-from riskloom.plans.insurance.lapse import POLICY_CODES
+from riskloom.operators.reshape import numeric_columns, text_columns
+from riskloom.plans.insurance.lapse import GENERAL_LAPSE, POLICY_CODES, general_lapse_extract
+from riskloom.plans.payments.examples import LABELLED
 from riskloom.plans.vehicles.listings import MEASURES
 from riskloom.runtime.workspace import materialize
 from riskloom.sources.output import JobOutput
@@ -29,6 +32,9 @@ __all__ = [
     "value_counts",
     "ledger_profile_approx",
     "outlier_fences",
+    "repeated_rows_report",
+    "payment_profile_by_class",
+    "lapse_feature_histograms",
 ]
 
 # The modelling sources, each with the columns in which zero stands for "unknown".
@@ -39,6 +45,15 @@ ZERO_MEANS_UNKNOWN = {
     "vehicle_listings": [*MEASURES, "price"],
 }
 
+# The tables that are known to hold repeats, each with the columns in which repeats may differ.
+IGNORED_IN_REPEATS = {
+    "ledger_entries": [],
+    "market_prices": [],
+    "social_captures": ["capture_id", "captured_at"],
+    "card_payments": ["payment_id"],
+    "vehicle_listings": ["listing_id"],
+}
+
 RELEVANT_CORRELATION = 0.1
 
 
@@ -95,16 +110,42 @@ def outlier_fences(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     flags = {f"outlier_{rule}": fence.side("amount") != 0 for rule, fence in fences.items()}
     flagged = JobOutput(spark, "outlier_fences", out_dir).parquet(entries.withColumns(flags), "entries")
 
-    sides = flagged.select("amount", *[fence.side("amount").alias(rule) for rule, fence in fences.items()])
-    figures = {
-        rule: {
-            "lower_bound": double(fence.lower),
-            "upper_bound": double(fence.upper),
-            "below": f"count_if({rule} < 0)",
-            "above": f"count_if({rule} > 0)",
-            "kept": f"count_if({rule} = 0)",
-            "kept_mean": f"avg(if({rule} = 0, double(amount), null))",
-        }
+    verdicts = [
+        F.struct(F.lit(rule).alias("fence"), fence.side("amount").alias("side"))
         for rule, fence in fences.items()
-    }
-    return per_column(sides, figures).withColumnRenamed("column_name", "fence")
+    ]
+    tallies = flagged.select("amount", F.inline(F.array(verdicts))).groupBy("fence").agg(
+        F.expr("count_if(side < 0) as below"),
+        F.expr("count_if(side > 0) as above"),
+        F.expr("count_if(side = 0) as kept"),
+        F.expr("avg(if(side = 0, double(amount), null)) as kept_mean"),
+    )
+    return tallies.select(
+        "fence",
+        map_values("fence", {rule: f.lower for rule, f in fences.items()}).cast("double").alias("lower_bound"),
+        map_values("fence", {rule: f.upper for rule, f in fences.items()}).cast("double").alias("upper_bound"),
+        *tallies.columns[1:],
+    )
+
+
+def repeated_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each table repeat another, also under a new id."""
+
+    def report(name: str) -> DataFrame:
+        table = read_table(spark, data_dir, name).drop(*IGNORED_IN_REPEATS[name])
+        return repeats(table, table.columns).selectExpr(f"'{name}' as table_name", "*")
+
+    return reduce(DataFrame.union, map(report, IGNORED_IN_REPEATS))
+
+
+def payment_profile_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the amounts and hours of fraudulent payments are distributed, beside those of the others."""
+    payments = read_table(spark, data_dir, "card_payments").where(LABELLED)
+    timed = payments.withColumn("elapsed_hours", F.expr("elapsed_seconds / 3600"))
+    return describe(timed, ["amount", "elapsed_hours"], by=["is_fraud"])
+
+
+def lapse_feature_histograms(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """The distribution of each numeric feature of general policies, lapsed ones apart from others."""
+    table = materialize(general_lapse_extract(spark, data_dir))
+    return histograms(table, numeric_columns(GENERAL_LAPSE.features(table)), bins, by=["lapsed"])

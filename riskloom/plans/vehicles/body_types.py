@@ -2,7 +2,7 @@
 
 import random
 from functools import partial
-from itertools import product
+from itertools import groupby, product
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from riskloom.models.gaussian import class_moments_per_split, discriminant, naiv
 from riskloom.models.logistic import logistic_per_split
 from riskloom.models.moments import grouped_moments
 from riskloom.models.search import TREE_BINS, trees_per_split, tune_tree
-from riskloom.models.support_vectors import Kernel, classifiers_per_split, draw_landmarks
+from riskloom.models.support_vectors import Kernel, classifiers_per_split, draw_landmarks, sharpened
 from riskloom.models.trees import bin_edges, with_fold_uses
 from riskloom.models.validation import TEST_FOLD, Folds, Verdict, judge
 from riskloom.models.ward import fit_hierarchy
@@ -40,15 +40,17 @@ __all__ = [
     "decision_tree_search",
     "nearest_neighbour_classifier",
     "nearest_neighbour_random_search",
+    "linear_svm_cost_search",
     "kernel_svm_search",
     "classifier_comparison",
     "ward_clusters",
 ]
 
 TEN_FOLDS = Folds(10)
-LANDMARKS = 96
+LANDMARKS = 64
 COMPARED_TREE_DEPTH = 12
 
+LINEAR_COSTS = [tenths / 10 for tenths in range(1, 10)]
 GAMMA = 1 / len(MEASURES)
 # Each kernel to try, with the setting that it stands for.
 KERNEL_SETTINGS = {
@@ -164,23 +166,41 @@ def nearest_neighbour_random_search(spark: SparkSession, data_dir: str, trials:
     return small_frame(spark, rows, schema)
 
 
+def _saloon_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    points = _with_random_folds(as_points(typed_listings(spark, data_dir)))
+    return points.selectExpr("id", "features", "int(body_type = 'saloon') as label", "is_test", "folds")
+
+
+def linear_svm_cost_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten-fold and test accuracy of telling saloons by a linear boundary, for nine values of C."""
+    with RowBlocks(spread(_saloon_examples(spark, data_dir))) as blocks:
+        machines = linear_classifiers_per_split(blocks, TEN_FOLDS, len(MEASURES), LINEAR_COSTS)
+        verdicts = judge(blocks, TEN_FOLDS, machines, 2)
+    best = max(verdicts, key=lambda cost: verdicts[cost].accuracy)
+    rows = [(cost, v.accuracy, v.test_accuracy, cost == best) for cost, v in verdicts.items()]
+    return small_frame(spark, rows, "cost double, cv_accuracy double, test_accuracy double, is_best boolean")
+
+
 def kernel_svm_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tell saloons from other vehicles with the best radial, polynomial and sigmoid kernel machine."""
     output = JobOutput(spark, "kernel_svm_search", out_dir)
-    points = _with_random_folds(as_points(typed_listings(spark, data_dir)))
-    examples = points.selectExpr("id", "features", "int(body_type = 'saloon') as label", "is_test", "folds")
+    examples = _saloon_examples(spark, data_dir)
     landmarks = draw_landmarks(examples.where("not is_test"), LANDMARKS)
     with RowBlocks(spread(examples)) as blocks:
         machines = classifiers_per_split(blocks, TEN_FOLDS, list(KERNEL_SETTINGS), landmarks)
         accuracy = {kernel: v.accuracy for kernel, v in judge(blocks, TEN_FOLDS, machines, 2).items()}
+        best = [max(alike, key=accuracy.get) for _, alike in groupby(accuracy, lambda k: k.name)]
+        refits = sharpened(blocks, TEN_FOLDS, [machines[kernel][TEN_FOLDS.refit] for kernel in best])
     output.report("accuracy", {f"{k.name} {setting}": accuracy[k] for k, setting in KERNEL_SETTINGS.items()})
 
-    winners = []
-    for name in dict.fromkeys(kernel.name for kernel in KERNEL_SETTINGS):
-        best = max((kernel for kernel in accuracy if kernel.name == name), key=accuracy.get)
-        machine = output.model(machines[best][TEN_FOLDS.refit], f"{name}.json")
-        setting = F.lit(KERNEL_SETTINGS[best]).cast("double")
-        winners.append(F.struct(F.lit(name).alias("kernel"), setting.alias("setting"), machine.column().alias("margin")))
+    winners = [
+        F.struct(
+            F.lit(kernel.name).alias("kernel"),
+            F.lit(KERNEL_SETTINGS[kernel]).cast("double").alias("setting"),
+            machine.column().alias("margin"),
+        )
+        for kernel, machine in zip(best, output.model(refits))
+    ]
     return examples.select("*", F.inline(F.array(winners))).selectExpr(
         "kernel", "id as listing_id", "label", "is_test", "setting", "margin", "int(margin > 0) as predicted"
     )

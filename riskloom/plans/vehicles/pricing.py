@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.models.components import fit_components
-from riskloom.models.linear import fit_least_squares
+from riskloom.models.linear import fit_least_squares, fit_subsets
 from riskloom.models.scorer import Preparation, Scorer
 from riskloom.models.support_vectors import Kernel, fit_kernel_regression
 from riskloom.operators.encoding import fit_encoder
@@ -25,6 +25,7 @@ from riskloom.sources.output import JobOutput
 
 __all__ = [
     "vehicle_price_regression",
+    "vehicle_price_subset_models",
     "vehicle_sales_regression",
     "vehicle_price_kernel_regression",
     "nearest_neighbour_best_k",
@@ -52,6 +53,18 @@ def vehicle_price_regression(spark: SparkSession, data_dir: str, out_dir: str |
     )
 
 
+def vehicle_price_subset_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the log-price model loses on the test rows when it is refitted without each measure."""
+    listings = read_listings(spark, data_dir, [*MEASURES, "price"])
+    listings = listings.selectExpr(*MEASURES, EVERY_FIFTH_IS_TEST, "ln(price) as log_price")
+    subsets = {"nothing": MEASURES} | {name: [m for m in MEASURES if m != name] for name in MEASURES}
+    models = fit_subsets(listings.where("not is_test"), subsets.values(), "log_price")
+    estimates = {name: model.column(subsets[name]) for name, model in zip(subsets, models)}
+    tested = listings.where("is_test").withColumns(estimates)
+    cells = tested.unpivot("log_price", list(subsets), "left_out", "estimate")
+    return regression_scores(cells, "log_price", "estimate", by=["left_out"])
+
+
 def vehicle_sales_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain units sold by price, measures and drive: standardised coefficients, and errors.
 

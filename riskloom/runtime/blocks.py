@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructType
 
 from riskloom.runtime.workspace import cores
 
@@ -22,6 +23,8 @@ Block = dict[str, np.ndarray]
 TASKS_PER_CORE = 4
 MOST_SUMMARIES_COLLECTED = 64
 
+PAYLOAD = StructType().add("payload", BinaryType())
+
 
 def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray | Block:
     """A column as a vector, or as a matrix if it holds arrays of one length. Null becomes NaN.
@@ -82,7 +85,7 @@ class RowBlocks:
             for block in _as_blocks(batches):
                 yield _wrap(prepare(block) if prepare else block)
 
-        self.packed = frame.mapInArrow(pack, "payload binary")
+        self.packed = frame.mapInArrow(pack, PAYLOAD)
 
     def __enter__(self) -> "RowBlocks":
         self.packed.persist()
@@ -96,9 +99,9 @@ class RowBlocks:
         return _merge_over_tasks(self.packed, lambda batches: map(summary, _unwrap(batches)), merge)
 
     def map_partitions(self, function: Callable, schema: str) -> DataFrame:
-        """A frame of the Arrow batches that ``function`` yields for each task's blocks."""
-        tasks = TASKS_PER_CORE * cores(self.packed.sparkSession)
-        return self.packed.coalesce(tasks).mapInArrow(lambda rows: function(_unwrap(rows)), schema)
+        """For summaries too large to collect: the batches ``function`` makes of a core's blocks."""
+        per_core = self.packed.coalesce(cores(self.packed.sparkSession))
+        return per_core.mapInArrow(lambda batches: function(_unwrap(batches)), schema)
 
 
 def _as_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
@@ -125,9 +128,9 @@ def _merge_over_tasks(frame: DataFrame, summaries: Callable, merge: Callable):
         return task
 
     tasks = TASKS_PER_CORE * cores(frame.sparkSession)
-    partial = frame.coalesce(tasks).mapInArrow(merging(summaries), "payload binary")
+    partial = frame.coalesce(tasks).mapInArrow(merging(summaries), PAYLOAD)
     if tasks > MOST_SUMMARIES_COLLECTED:
         partial = partial.repartition(math.isqrt(tasks), F.spark_partition_id())
-        partial = partial.mapInArrow(merging(_unwrap), "payload binary")
+        partial = partial.mapInArrow(merging(_unwrap), PAYLOAD)
     collected = [pickle.loads(row.payload) for row in partial.collect()]
     return reduce(merge, collected) if collected else None
