@@ -21,12 +21,11 @@ def real_date(name: str) -> Column:
 
 
 def real_date_sql(name: str) -> str:
-    """``real_date`` as SQL text. Arithmetic is far cheaper than parsing that often fails."""
+    """``real_date`` as SQL text. The range test spares the common placeholders a failed attempt."""
     number = quoted(name)
     year = f"if({number} between 10000101 and 99991231, int({number} div 10000), null)"
-    month = f"if({number} div 100 % 100 between 1 and 12, int({number} div 100 % 100), null)"
-    day = f"date_add(make_date({year}, {month}, 1), int({number} % 100) - 1)"
-    return f"if(dayofmonth({day}) = {number} % 100, {day}, null)"
+    month, day = f"int({number} div 100 % 100)", f"int({number} % 100)"
+    return f"date(try_make_timestamp_ntz({year}, {month}, {day}, 0, 0, 0))"
 
 
 def completed_years(birth: Column, as_of: date) -> Column:

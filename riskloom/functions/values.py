@@ -39,10 +39,6 @@ def text_or(value: Column | str, default: str) -> Column:
     return F.coalesce(F.nullif(value, F.lit("")), F.lit(default))
 
 
-def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
-    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
-
-
 def sigmoid(log_odds: Column | str) -> Column:
     return 1 / (1 + F.exp(-as_column(log_odds)))
 

@@ -47,7 +47,9 @@ def fit_arima(
             size = max(VALUES_AT_ONCE // max(len(series[waiting[0]]), 1), 1)
             chunk, waiting = waiting[:size], waiting[size:]
             for order in orders:
-                for index, fit in zip(chunk, _fit_together([series[i] for i in chunk], order, horizon)):
+                for index, fit in zip(
+                    chunk, _fit_together([series[i] for i in chunk], order, horizon)
+                ):
                     fits[index].append(fit)
         return pa.array(fits, layout)
 
@@ -55,7 +57,9 @@ def fit_arima(
     return fit_series.asNondeterministic()(values)
 
 
-def _fit_together(series: list[np.ndarray], order: tuple[int, int, int], horizon: int) -> list[dict]:
+def _fit_together(
+    series: list[np.ndarray], order: tuple[int, int, int], horizon: int
+) -> list[dict]:
     """Series are aligned at their ends; the zeros before a shorter one change nothing."""
     p, d, q = order
     changes = [np.diff(values, d) for values in series]
@@ -98,7 +102,9 @@ def _search(z: np.ndarray, p: int, q: int, stable: bool) -> tuple[np.ndarray, ..
         angles = best + step * offsets
         ma = angles[..., :0]
         for partial in np.moveaxis(np.sin(angles) * (LARGEST_STABLE_ROOT if stable else 1), -1, 0):
-            ma = np.concatenate([ma + partial[..., None] * ma[..., ::-1], partial[..., None]], axis=-1)
+            ma = np.concatenate(
+                [ma + partial[..., None] * ma[..., ::-1], partial[..., None]], axis=-1
+            )
         ar, squares, singular = _best_autoregression(_undo_moving_average(z, ma), p, stable)
         winner = squares.argmin(axis=1)
         best, step = angles[columns, winner][:, None], step / 2
@@ -127,7 +133,9 @@ def _best_autoregression(u: np.ndarray, p: int, stable: bool) -> tuple[np.ndarra
     if stable and (doubtful := np.abs(ar).sum(axis=-1) >= LARGEST_STABLE_ROOT**p).any():
         companion = np.tile(np.eye(p, k=-1), (doubtful.sum(), 1, 1))
         companion[:, 0] = ar[doubtful]
-        shrink = np.minimum(LARGEST_STABLE_ROOT / np.abs(np.linalg.eigvals(companion)).max(axis=1), 1)
+        shrink = np.minimum(
+            LARGEST_STABLE_ROOT / np.abs(np.linalg.eigvals(companion)).max(axis=1), 1
+        )
         ar[doubtful] *= shrink[:, None] ** np.arange(1, p + 1)
     fitted = np.einsum("...i,...ij,...j", ar, past, ar)
     return ar, gram[..., 0, 0] - 2 * (ar * cross).sum(axis=-1) + fitted, singular

@@ -48,7 +48,7 @@ def _lagged(y: np.ndarray, lags: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _triangle(design: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, int]:
-    """R of the QR decomposition of (design, target), and how many leading columns are independent."""
+    """The R factor of (design, target), and how many leading columns are independent."""
     width = design.shape[1]
     r = np.zeros((width + 1, width + 1))
     found = np.linalg.qr(np.column_stack([design, target]), mode="r")

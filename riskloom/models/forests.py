@@ -38,7 +38,9 @@ def with_estimate(frame: DataFrame, forest: RandomForestRegressionModel, name: s
 def sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """A Spark ML sparse vector from rising ``indices`` and their ``values``, built in the JVM."""
     parts = F.struct(
-        F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values")
+        F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias(
+            "indices"
+        ), values.alias("values")
     )
     holder = StructType([StructField("vector", VectorUDT())])
     return F.from_json(F.to_json(F.struct(parts.alias("vector"))), holder)["vector"]

@@ -72,7 +72,10 @@ def fit_naive_bayes(frame: DataFrame, columns: Sequence[str], label: str) -> Nai
     )
     rows = frame.where(f"{label} in (0, 1)").groupBy(label).agg(F.count("*"), means, variances)
     return naive_bayes(
-        {key: Moments(n, np.array(mean), n * np.diag(var)) for key, n, mean, var in sorted(rows.collect())}
+        {
+            key: Moments(n, np.array(mean), n * np.diag(var))
+            for key, n, mean, var in sorted(rows.collect())
+        }
     )
 
 
@@ -112,7 +115,9 @@ class Discriminant:
         )
 
     def _scores(self, inputs: str | Sequence[str]) -> list[Column]:
-        return [LinearModel(*line).column(inputs) for line in zip(self.coefficients, self.intercepts)]
+        return [
+            LinearModel(*line).column(inputs) for line in zip(self.coefficients, self.intercepts)
+        ]
 
 
 def discriminant(classes: Mapping[object, Moments]) -> Discriminant:

@@ -52,14 +52,18 @@ class HazardModel:
         cumulative, ahead = np.append(0, self.hazard.cumsum()), np.array([0, *horizons])
 
         def chances(rows: np.ndarray) -> np.ndarray:
-            risk = np.exp(((rows[:, 1:] - self.means) * self.coefficients).sum(axis=1, keepdims=True))
+            risk = np.exp(
+                ((rows[:, 1:] - self.means) * self.coefficients).sum(axis=1, keepdims=True)
+            )
             reached = cumulative[np.searchsorted(self.durations, rows[:, :1] + ahead, side="right")]
             return np.exp(-risk * (reached[:, 1:] - reached[:, :1]))
 
         return apply_to_matrix(chances, vector([duration, *self.covariates]), "array<double>")
 
 
-def fit_hazards(frame: DataFrame, covariates: Sequence[str], duration: str, event: str) -> HazardModel:
+def fit_hazards(
+    frame: DataFrame, covariates: Sequence[str], duration: str, event: str
+) -> HazardModel:
     """Fit on rows without nulls; ``event`` is 1 if the duration ended in one and 0 if censored."""
     moments = column_moments(frame, [*covariates, event])
     scatter = moments.scatter.diagonal()
@@ -136,7 +140,12 @@ def _risk_sums(blocks: RowBlocks, beta: np.ndarray, durations: int) -> np.ndarra
 
     def of_block(block: Block) -> np.ndarray:
         z, risk = block["z"].T, np.exp(block["z"][:, 1:] @ beta)
-        return np.array([np.bincount(block["slot"], risk * z[i] * z[j], 2 * durations) for i, j in zip(row, column)])
+        return np.array(
+            [
+                np.bincount(block["slot"], risk * z[i] * z[j], 2 * durations)
+                for i, j in zip(row, column)
+            ]
+        )
 
     sums = np.zeros((durations, 2, len(beta) + 1, len(beta) + 1))
     if durations:
@@ -159,7 +168,9 @@ class _PartialLikelihood:
         at_risk, tied = _still_there(sums.sum(axis=1)), sums[:, 1]
         first = at_risk[self.time, 0] - self.fraction[:, None] * tied[self.time, 0]
         risk, mean = first[:, 0], first[:, 1:] / first[:, :1]
-        whole, partly = (np.bincount(self.time, self.weight * f / risk, len(sums)) for f in (1, self.fraction))
+        whole, partly = (
+            np.bincount(self.time, self.weight * f / risk, len(sums)) for f in (1, self.fraction)
+        )
         second = np.tensordot(whole, at_risk, 1) - np.tensordot(partly, tied, 1)
         return (
             self.observed @ beta - self.weight @ np.log(risk),

@@ -49,11 +49,14 @@ class IsolationForest:
         return apply_to_matrix(self.score, features, "double")
 
 
-def fit_isolation_forest(points: DataFrame, trees: int = 100, sample_size: int = 100) -> IsolationForest:
+def fit_isolation_forest(
+    points: DataFrame, trees: int = 100, sample_size: int = 100
+) -> IsolationForest:
     """Fit on ``features`` of rows with a unique ``id``. Each tree grows in a task of its sample."""
     depth = math.ceil(math.log2(sample_size))
     samples = independent_samples(points.select("id", "features"), "id", trees, sample_size)
-    schema = "tree int, features array<bigint>, thresholds array<double>, lengths array<double>, rows long"
+    schema = """tree int, features array<bigint>, thresholds array<double>,
+                lengths array<double>, rows bigint"""
     grown = samples.groupBy("sample").applyInArrow(lambda sample: _grow_tree(sample, depth), schema)
     _, features, thresholds, lengths, rows = map(to_numpy, grown.toArrow().sort_by("tree").columns)
     return IsolationForest(features, thresholds, lengths, int(rows.max(initial=0)))
@@ -62,7 +65,9 @@ def fit_isolation_forest(points: DataFrame, trees: int = 100, sample_size: int =
 def _grow_tree(sample: pa.Table, depth: int) -> pa.Table:
     random = np.random.default_rng(sample["sample"][0].as_py())
     nodes = 2 << depth
-    features, thresholds, lengths = np.zeros(nodes, np.int64), np.full(nodes, np.inf), np.zeros(nodes)
+    features, thresholds, lengths = (
+        np.zeros(nodes, np.int64), np.full(nodes, np.inf), np.zeros(nodes)
+    )
     pending = [(1, to_numpy(sample["features"]))]
     for node, rows in pending:
         level = node.bit_length() - 1

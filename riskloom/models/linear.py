@@ -41,7 +41,9 @@ def fit_least_squares(frame: DataFrame, columns: Sequence[str], target: str) ->
     return LinearModel(*column_moments(frame, [*columns, target]).least_squares())
 
 
-def fit_subsets(frame: DataFrame, subsets: Collection[Sequence[str]], target: str) -> list[LinearModel]:
+def fit_subsets(
+    frame: DataFrame, subsets: Collection[Sequence[str]], target: str
+) -> list[LinearModel]:
     """``fit_least_squares`` on each subset of columns, all from the same pass."""
     columns = [*sorted(set().union(*subsets)), target]
     moments, pick = column_moments(frame, columns), np.eye(len(columns))

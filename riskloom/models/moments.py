@@ -67,7 +67,9 @@ def merge_moments(left: tuple, right: tuple) -> tuple:
 
 
 def merge_by_key(left: dict, right: dict) -> dict:
-    merged = left | right | {key: merge_moments(left[key], right[key]) for key in left.keys() & right}
+    merged = left | right | {
+        key: merge_moments(left[key], right[key]) for key in left.keys() & right
+    }
     if len(merged) > MOST_GROUPS:
         raise ValueError(f"moments are kept for at most {MOST_GROUPS} groups")
     return merged

@@ -45,7 +45,9 @@ class MixedSpace:
         first, found = len(self.numbers), []
         for levels in self.levels.values():
             shares = means[:, first : first + len(levels) + 1] / self.height
-            found.append((first, (shares >= shares.max(axis=1, keepdims=True) - 1e-12).argmax(axis=1)))
+            found.append(
+                (first, (shares >= shares.max(axis=1, keepdims=True) - 1e-12).argmax(axis=1))
+            )
             first += len(levels) + 1
         return found
 
@@ -65,7 +67,10 @@ class Prototypes:
     def describe(self) -> list[dict]:
         """Each cluster's size, its mean of each number and its mode of each category."""
         means = self.clustering.means
-        columns = {"size": self.clustering.sizes.tolist(), **dict(zip(self.space.numbers, means.T.tolist()))}
+        columns = {
+            "size": self.clustering.sizes.tolist(),
+            **dict(zip(self.space.numbers, means.T.tolist())),
+        }
         for (name, levels), (_, mode) in zip(self.space.levels.items(), self.space.modes(means)):
             columns[name] = [[None, *levels][place] for place in mode]
         return [dict(zip(columns, values)) for values in zip(*columns.values())]
@@ -78,20 +83,26 @@ class Prototypes:
             return F.lit([prototype[name] for prototype in prototypes])[F.col("cluster")]
 
         numeric = sum((F.col(name) - own(name)) ** 2 for name in self.space.numbers)
-        differing = sum((~own(name).eqNullSafe(F.col(name))).cast("int") for name in self.space.levels)
+        differing = sum(
+            (~own(name).eqNullSafe(F.col(name))).cast("int") for name in self.space.levels
+        )
         clustered = frame.withColumn("cluster", self.clustering.column(self.space.features()))
         return clustered.withColumn("distance", numeric + self.space.gamma * differing)
 
 
 def fit_prototypes(
-    frame: DataFrame, numbers: Sequence[str], categories: Sequence[str], k: int, iterations: int = 20
+    frame: DataFrame, numbers: Sequence[
+        str
+    ], categories: Sequence[str], k: int, iterations: int = 20
 ) -> Prototypes | None:
     """Fit on rows without null numbers; None without rows.
 
     ``gamma`` is half the mean of the numbers' standard deviations.
     """
     deviations = [spread.deviation or 0.0 for spread in column_spreads(frame, numbers).values()]
-    space = MixedSpace(list(numbers), column_levels(frame, categories), float(np.mean(deviations)) / 2)
+    space = MixedSpace(
+        list(numbers), column_levels(frame, categories), float(np.mean(deviations)) / 2
+    )
     points = frame.select(space.features().alias("features"))
     for clustering in fit_kmeans(points, [k], iterations, snap=space.snap):
         return Prototypes(space, clustering)

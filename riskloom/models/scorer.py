@@ -35,4 +35,6 @@ class Scorer:
     model: object
 
     def transform(self, frame: DataFrame, name: str) -> DataFrame:
-        return self.preparation.transform(frame).withColumn(name, self.model.column()).drop("features")
+        return (
+            self.preparation.transform(frame).withColumn(name, self.model.column()).drop("features")
+        )

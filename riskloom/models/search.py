@@ -65,10 +65,14 @@ def tune_tree(
     plans = [(split, criterion) for criterion in CRITERIA for split in folds.splits]
     verdicts = {}
     with RowBlocks(examples.drop("id"), with_fold_uses(edges, folds)) as blocks:
-        for level, trees in enumerate(islice(grow_trees(blocks, edges, classes, plans), depths[-1]), 1):
+        for level, trees in enumerate(
+            islice(grow_trees(blocks, edges, classes, plans), depths[-1]), 1
+        ):
             grown = dict(zip(plans, trees))
             for criterion in CRITERIA:
-                confusions = np.array([grown[split, criterion].confusion() for split in folds.splits])
+                confusions = np.array(
+                    [grown[split, criterion].confusion() for split in folds.splits]
+                )
                 verdicts[criterion, max(level, depths[0])] = Verdict(confusions)
             criterion, depth = max(verdicts, key=lambda setting: verdicts[setting].accuracy)
             if level >= depth + DEPTH_PATIENCE:

@@ -30,7 +30,9 @@ def fit_word_bayes(training: DataFrame, counts: DataFrame, key: str) -> WordBaye
     uses = [F.expr(f"sum(if(label = {c}, term_count, 0)) as uses_{c}") for c in (0, 1)]
     terms = materialize(counts.join(training.select(key, "label"), key).groupBy("term").agg(*uses))
     zeros, ones = training.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
-    mass_0, mass_1 = (mass or 1 for mass in terms.selectExpr("sum(uses_0 + 1)", "sum(uses_1 + 1)").first())
+    mass_0, mass_1 = (
+        mass or 1 for mass in terms.selectExpr("sum(uses_0 + 1)", "sum(uses_1 + 1)").first()
+    )
     log_ratio = f"ln(((uses_1 + 1) / {mass_1}) / ((uses_0 + 1) / {mass_0})) as log_ratio"
     prior = math.log(ones / zeros) if zeros and ones else None
     return WordBayes(prior, terms.selectExpr("term", log_ratio))

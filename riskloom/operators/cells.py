@@ -48,7 +48,7 @@ class Cells:
         while len(rows := np.flatnonzero(self.cell[node] < 0)):
             at = node[rows]
             value = points[rows, self.axis[at]]
-            side = np.where(np.isnan(value), BLANK, value > self.cut[at])
+            side = np.where(np.isnan(value), BLANK, np.where(value > self.cut[at], HIGH, LOW))
             if guess and len(blank := np.flatnonzero(side == BLANK)):
                 offsets = self.centre[self.children[at[blank], :BLANK]] - points[rows[blank], None]
                 side[blank] = np.nansum(offsets**2, axis=2).argmin(axis=1)

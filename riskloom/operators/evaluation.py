@@ -62,8 +62,8 @@ def class_scores(confusion: DataFrame) -> DataFrame:
     counts = ("support", "predicted", "correct")
     sides = confusion.selectExpr(
         """stack(2, string(actual), count, 0L, if(actual = predicted, count, 0L),
-                    string(predicted), 0L, count, 0L) as (class_name, support, predicted, correct)"""
-    )
+                    string(predicted), 0L, count, 0L)"""
+    ).toDF("class_name", *counts)
     classes = sides.groupBy("class_name").agg(*[F.sum(name).alias(name) for name in counts])
     own, pooled = formulas(*counts), formulas(*[f"sum({name})" for name in counts])
     averages = {
@@ -133,7 +133,9 @@ def multiclass_summary(frame: DataFrame, label: str) -> dict:
 
 
 def regression_scores(
-    frame: DataFrame, actual: str, predicted: str, features: int | None = None, by: Sequence[str] = ()
+    frame: DataFrame, actual: str, predicted: str, features: int | None = None, by: Sequence[
+        str
+    ] = ()
 ) -> DataFrame:
     """MAE, MSE, RMSE and R-squared; given the number of ``features``, adjusted R-squared too."""
     errors = frame.selectExpr(*by, f"double({actual}) as y", f"{actual} - {predicted} as error")

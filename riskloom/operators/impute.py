@@ -58,7 +58,10 @@ def fit_filler(frame: DataFrame, columns: Sequence[str], strategy: str) -> Fille
             return Filler({n: q[0] for n, q in column_quantiles(frame, columns, [0.5]).items()})
         case "mode":
             chosen, modes = frame.select(*columns), {}
-            for kind, names in ("double", numeric_columns(chosen)), ("string", text_columns(chosen)):
+            for kind, names in ("double", numeric_columns(chosen)), (
+                "string",
+                text_columns(chosen),
+            ):
                 modes |= column_modes(frame, names, kind) if names else {}
             return Filler(modes)
     raise ValueError(f"unknown strategy {strategy!r}")
@@ -67,7 +70,9 @@ def fit_filler(frame: DataFrame, columns: Sequence[str], strategy: str) -> Fille
 def fill_by_group_median(frame: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     """Fill a column with its group's exact median. Rows with a null in ``by`` have no group."""
     medians = grouped_quantiles(frame.dropna(subset=by), by, column, {"_median": 0.5})
-    return attach(frame, medians, by).withColumn(column, F.coalesce(column, "_median")).drop("_median")
+    return (
+        attach(frame, medians, by).withColumn(column, F.coalesce(column, "_median")).drop("_median")
+    )
 
 
 def missing_pattern(columns: Sequence[str]) -> Column:
@@ -83,7 +88,9 @@ def nearest_fills(frame: DataFrame, key: str, columns: Sequence[str], k: int = 3
     Without donors the column's mean is used.
     """
     points = frame.select(
-        F.col(key).alias("id"), vector(columns).alias("features"), missing_pattern(columns).alias("tags")
+        F.col(key).alias("id"), vector(columns).alias(
+            "features"
+        ), missing_pattern(columns).alias("tags")
     )
     means = list(fit_filler(frame, columns, "mean").values.values())
     cells = points.selectExpr("*", "posexplode(features) as (place, value)").where("value is null")
@@ -116,19 +123,22 @@ def fill_iteratively(frame: DataFrame, columns: Sequence[str], sweeps: int = 10)
     ones. The moments of each such pattern therefore determine all the regressions, and the table
     is read once instead of once per column and sweep.
     """
-    zeroed = [f"coalesce(double({quoted(name)}), 0D)" for name in columns]
+    zeroed = ", ".join(f"coalesce(double({quoted(name)}), 0D)" for name in columns)
+    inputs = f"array({zeroed}, 1D)"
     marked = frame.withColumn("_pattern", missing_pattern(columns))
-    patterns = grouped_moments(marked, F.expr(f"array({', '.join(zeroed)}, 1D)"), "_pattern")
+    patterns = grouped_moments(marked, F.expr(inputs), "_pattern")
     maps = _affine_fills(patterns, list(columns), sweeps)
     rules = small_frame(
         frame.sparkSession,
         [(pattern, matrix.tolist()) for pattern, matrix in maps.items()],
         "_pattern bigint, _map array<array<double>>",
     )
-    filled = {}
-    for row, name in enumerate(columns):
-        terms = " + ".join(f"_map[{row}][{i}] * {value}" for i, value in enumerate([*zeroed, "1"]))
-        filled[name] = F.expr(f"coalesce(double({quoted(name)}), nanvl({terms}, null))")
+    terms = f"zip_with(_map[{{}}], {inputs}, (weight, x) -> weight * x)"
+    value = f"aggregate({terms}, 0D, (total, term) -> total + term)"
+    filled = {
+        name: F.expr(f"coalesce(double({quoted(name)}), nanvl({value.format(row)}, null))")
+        for row, name in enumerate(columns)
+    }
     # ``grouped_moments`` has checked that the patterns are few.
     return marked.join(F.broadcast(rules), "_pattern").withColumns(filled).drop("_pattern", "_map")
 

@@ -78,7 +78,9 @@ def with_first_event(
     calendar bounds however hot the key is, and one backward sweep finds each day's next event.
     """
     starts = periods.select(on, start, F.lit(None).alias(at))
-    days = starts.unionByName(events.select(on, F.col(at).alias(start), at)).dropna(subset=[on, start])
+    days = starts.unionByName(events.select(on, F.col(at).alias(start), at)).dropna(
+        subset=[on, start]
+    )
     days = days.groupBy(on, start).agg(F.max(at).alias(at), F.max(F.isnull(at)).alias("_wanted"))
     later = Window.partitionBy(on).orderBy(F.desc(start))
     upcoming = days.withColumn(at, F.min(at).over(later)).where("_wanted").drop("_wanted")

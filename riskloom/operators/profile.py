@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.expressions import quoted, vector
+from riskloom.functions.expressions import constant, quoted, vector
 from riskloom.operators.quantiles import quantiles_of_counts
 from riskloom.operators.ranking import running_totals
 from riskloom.operators.scaling import column_spreads
@@ -14,8 +14,10 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
 def describe(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Counts, range, mean, spread, exact quartiles and bias-corrected skewness per column and group."""
-    cells = _cells(frame, columns, "double", by).select(F.struct(*by, "column_name").alias("of"), "item")
+    """Per group and column: counts, range, mean, spread, exact quartiles and sample skewness."""
+    cells = _cells(frame, columns, "double", by).select(
+        F.struct(*by, "column_name").alias("of"), "item"
+    )
     moments = cells.groupBy("of").agg(
         F.count("item").alias("filled"),
         F.min("item").alias("min_value"),
@@ -25,7 +27,9 @@ def describe(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -
         F.skewness("item").alias("skewness"),
     )
     counts = cells.where("item is not null").groupBy("of", "item").count()
-    quartiles = quantiles_of_counts(counts, ["of"], "item", QUARTILES, F.count("*").alias("distinct_values"))
+    quartiles = quantiles_of_counts(
+        counts, ["of"], "item", QUARTILES, F.count("*").alias("distinct_values")
+    )
     return moments.join(quartiles, "of", "left").selectExpr(
         "of.*",
         "filled",
@@ -41,8 +45,10 @@ def describe(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -
     )
 
 
-def histograms(frame: DataFrame, columns: Sequence[str], bins: int, by: Sequence[str] = ()) -> DataFrame:
-    """Each group's ``occurrences`` in the non-empty ones of ``bins`` equal parts of a column's range."""
+def histograms(
+    frame: DataFrame, columns: Sequence[str], bins: int, by: Sequence[str] = ()
+) -> DataFrame:
+    """Each group's ``occurrences`` in ``bins`` equal parts of a column's range, where any."""
     spreads = column_spreads(frame, columns)
     low, high = (
         constant({name: spread[end] for name, spread in spreads.items()}, "map<string,double>")
@@ -50,8 +56,11 @@ def histograms(frame: DataFrame, columns: Sequence[str], bins: int, by: Sequence
     )
     cells = _cells(frame, columns, "double", by).where("item is not null")
     ranged = cells.withColumns({"low": low[cells.column_name], "high": high[cells.column_name]})
-    bin_no = f"int(least(coalesce(floor(try_divide((item - low) * {bins}, high - low)), 0), {bins - 1}))"
-    counts = ranged.groupBy("column_name", "low", "high", F.expr(bin_no).alias("bin_no"), *by).count()
+    reached = f"coalesce(floor(try_divide((item - low) * {bins}, high - low)), 0)"
+    bin_no = f"int(least({reached}, {bins - 1}))"
+    counts = (
+        ranged.groupBy("column_name", "low", "high", F.expr(bin_no).alias("bin_no"), *by).count()
+    )
     return counts.selectExpr(
         "column_name",
         "bin_no",
@@ -75,13 +84,19 @@ def value_shares(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _cells(frame: DataFrame, columns: Sequence[str], kind: str, by: Sequence[str] = ()) -> DataFrame:
-    typed = frame.selectExpr(*by, *[f"{kind}({quoted(name)}) as {quoted(name)}" for name in columns])
+def _cells(
+    frame: DataFrame, columns: Sequence[str], kind: str, by: Sequence[str] = ()
+) -> DataFrame:
+    typed = frame.selectExpr(
+        *by, *[f"{kind}({quoted(name)}) as {quoted(name)}" for name in columns]
+    )
     return typed.unpivot(list(by), None, "column_name", "item")
 
 
 def _cell_counts(frame: DataFrame, columns: Sequence[str], kind: str) -> DataFrame:
-    return _cells(frame, columns, kind).where("item is not null").groupBy("column_name", "item").count()
+    return _cells(frame, columns, kind).where("item is not null").groupBy(
+        "column_name", "item"
+    ).count()
 
 
 def most_frequent(counts: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -107,7 +122,9 @@ def missing_values(frame: DataFrame, placeholders: Mapping[str, str] | None = No
         )
         for name in frame.columns
     ]
-    scanned = frame.agg(F.count("*").alias("total_rows"), F.sort_array(F.array(counts)).alias("all"))
+    scanned = frame.agg(
+        F.count("*").alias("total_rows"), F.sort_array(F.array(counts)).alias("all")
+    )
     return scanned.selectExpr("total_rows", "posexplode(all)").selectExpr(
         "col.column_name",
         "total_rows",
@@ -143,7 +160,9 @@ def constant_columns(frame: DataFrame, columns: Sequence[str]) -> list[str]:
 
 def correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's correlation of every ordered pair of columns, over the rows that have both."""
-    cells = frame.select(vector(columns).alias("all")).selectExpr("all", "posexplode(all) as (a, x)")
+    cells = frame.select(vector(columns).alias("all")).selectExpr(
+        "all", "posexplode(all) as (a, x)"
+    )
     pairs = cells.selectExpr("a", "x", "posexplode(all) as (b, y)").where("a <= b")
     both = pairs.selectExpr("a", "b", "x + 0 * y as x", "y + 0 * x as y")
     upper_half = both.groupBy("a", "b").agg(

@@ -17,7 +17,7 @@ SLICES_PER_CORE = 16
 def latest_per_key(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], keep_ties: bool = False
 ) -> DataFrame:
-    """Each key's row with the greatest ``order``, nulls lowest; with ``keep_ties`` all such rows."""
+    """Each key's row with the greatest ``order``, nulls lowest; all of them if ``keep_ties``."""
     if not keep_ties:
         return _extreme_rows(frame, keys, order, F.max_by)
     versions = frame.withColumn("_version", F.struct(*keys, *order))

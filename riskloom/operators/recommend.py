@@ -22,9 +22,13 @@ def item_similarity(basket_counts: DataFrame) -> DataFrame:
     An owner's vector has unit length, so large baskets count for less. The input has each distinct
     ``basket`` once with its ``count``: the work depends on the catalogue, not on the owners.
     """
-    members = basket_counts.selectExpr("*", "count / size(basket) as weight", "explode(basket) as item")
+    members = basket_counts.selectExpr(
+        "*", "count / size(basket) as weight", "explode(basket) as item"
+    )
     lengths = members.groupBy("catalogue", "item").agg(F.sqrt(F.sum("weight")).alias("length"))
-    together = members.withColumn("other", F.explode("basket")).groupBy("catalogue", "item", "other")
+    together = members.withColumn("other", F.explode("basket")).groupBy(
+        "catalogue", "item", "other"
+    )
     products = attach(together.agg(F.sum("weight").alias("dot")), lengths, ["catalogue", "item"])
     other_lengths = lengths.toDF("catalogue", "other", "other_length")
     return attach(products, other_lengths, ["catalogue", "other"]).selectExpr(
@@ -33,7 +37,7 @@ def item_similarity(basket_counts: DataFrame) -> DataFrame:
 
 
 def recommend(ownership: DataFrame, k: int = 3) -> DataFrame:
-    """Each owner's best ``k`` items that others own and they do not, with ``position`` and ``score``.
+    """Each owner's best ``k`` items that only others own, with ``position`` and ``score``.
 
     An item's score is its similarity-weighted mean of the owner's vector. Ties go to the smaller
     item. Owners with equal baskets get equal advice, so each distinct basket is scored once.

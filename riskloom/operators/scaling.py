@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.expressions import double, quoted
+from riskloom.functions.expressions import double, quoted, vector
 from riskloom.operators.quantiles import column_quantiles
 
 
@@ -28,7 +28,9 @@ def column_spreads(frame: DataFrame, columns: Sequence[str]) -> dict[str, Spread
     for place, low, high, mean, deviation in figures.collect():
         # Rounding in a sum must not give a constant column a tiny deviation to divide by.
         is_constant = low is not None and low == high
-        spreads[columns[place]] = Spread(low, high, *((low, 0.0) if is_constant else (mean, deviation)))
+        spreads[columns[place]] = Spread(
+            low, high, *((low, 0.0) if is_constant else (mean, deviation))
+        )
     return spreads
 
 

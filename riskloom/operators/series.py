@@ -49,7 +49,9 @@ class Series:
         arrays = [f"_rows.{name}" for name in (self.time, *columns)]
         return frame.groupBy(self.key).agg(rows).select(self.key, *arrays)
 
-    def with_weighted_mean(self, frame: DataFrame, value: str, halflife: int, name: str) -> DataFrame:
+    def with_weighted_mean(
+        self, frame: DataFrame, value: str, halflife: int, name: str
+    ) -> DataFrame:
         """Add the mean of all rows so far, in which a row's weight halves every ``halflife`` rows.
 
         Weights grow along the series so that running sums do the work. They restart every 128
@@ -57,7 +59,10 @@ class Series:
         """
         span = 128 * halflife
         placed = frame.withColumn("_n", self.number() - 1).withColumns(
-            {"_span": F.expr(f"_n div {span}"), "_weight": F.expr(f"pow(2, _n % {span} / {halflife})")}
+            {
+                "_span": F.expr(f"_n div {span}"),
+                "_weight": F.expr(f"pow(2, _n % {span} / {halflife})"),
+            }
         )
         this_span = Window.partitionBy(self.key, "_span").orderBy("_n")
         earlier = self.whole.orderBy("_span").rangeBetween(Window.unboundedPreceding, -1)
@@ -96,7 +101,9 @@ class Series:
         present = frame.where(F.isnotnull(value))
         centred = present.withColumn("_0", F.col(value) - F.avg(value).over(self.whole))
         window = f"over (partition by {self.key} order by {self.time})"
-        lagged = centred.selectExpr("*", *[f"lag(_0, {k}) {window} as _{k}" for k in range(1, lags + 1)])
+        lagged = centred.selectExpr(
+            "*", *[f"lag(_0, {k}) {window} as _{k}" for k in range(1, lags + 1)]
+        )
         ratios = [f"try_divide(sum(_0 * _{k}), sum(_0 * _0))" for k in range(lags + 1)]
         return (
             lagged.groupBy(self.key)

@@ -17,12 +17,22 @@ __all__ = ["claim_file_round_trip", "column_documents_to_rows", "database_load_a
 
 CLAIM_COLUMNS = ["row_no", "policy_no", "status", "claim_date", "amount", "note"]
 LISTING_COLUMNS = ["listing_id", "maker", "body_type", "age_range", "horsepower", "price"]
-AGENT_COLUMNS = ["agent_no", "client_no", "business", "agent_type", "branch", "appointed_date", "credit_limit"]
+AGENT_COLUMNS = [
+    "agent_no",
+    "client_no",
+    "business",
+    "agent_type",
+    "branch",
+    "appointed_date",
+    "credit_limit",
+]
 
 CONNECTION_SETTINGS = "spark.riskloom.jdbc."
 
 
-def claim_file_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def claim_file_round_trip(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Export the claims as CSV with and without header and as JSON, and read each form back."""
     output = JobOutput(spark, "claim_file_round_trip", out_dir)
     claims = read_table(spark, data_dir, "claim_records")
@@ -41,11 +51,15 @@ def claim_file_round_trip(spark: SparkSession, data_dir: str, out_dir: str | Non
     return reduce(DataFrame.union, tagged).withColumn("claim_date", real_date("claim_date"))
 
 
-def column_documents_to_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def column_documents_to_rows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Export the listings as column-oriented JSON documents, rebuild the rows and publish them."""
     output = JobOutput(spark, "column_documents_to_rows", out_dir)
     listings = read_table(spark, data_dir, "vehicle_listings").select(*LISTING_COLUMNS)
-    documents = spark.read.text(output.text(to_column_documents(listings, "listing_id"), "documents"))
+    documents = spark.read.text(
+        output.text(to_column_documents(listings, "listing_id"), "documents")
+    )
     rows = materialize(from_column_documents(documents, "value", "listing_id", listings.schema))
     output.csv(rows)
     return rows

@@ -32,7 +32,14 @@ __all__ = [
 
 AGENT_CHURN = Target(("agent_no",), "churned", "churn")
 
-LIFE_CODES = ["commission_class", "pay_method", "pay_freq", "agent_type", "branch", "reporting_level"]
+LIFE_CODES = [
+    "commission_class",
+    "pay_method",
+    "pay_freq",
+    "agent_type",
+    "branch",
+    "reporting_level",
+]
 GENERAL_CODES = ["agent_type", "branch", "reporting_level", "territory", "sales_channel"]
 
 LIFE_EXTRACT_FILE = """
@@ -42,7 +49,9 @@ LIFE_EXTRACT_FILE = """
     commission double"""
 
 
-def _agents(spark: SparkSession, data_dir: str, business: str, as_of: date, *columns: str) -> DataFrame:
+def _agents(
+    spark: SparkSession, data_dir: str, business: str, as_of: date, *columns: str
+) -> DataFrame:
     """The agents of one business who are current clients, with their age and length of service."""
     agents = read_table(spark, data_dir, "agents").where(business)
     people = records.current_clients(spark, data_dir, "sex", "birth_date")
@@ -63,7 +72,9 @@ def _policies_sold(spark: SparkSession, data_dir: str, business: str) -> DataFra
     return versions.select("agent_no", "policy_no").distinct()
 
 
-def life_agent_extract(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
+def life_agent_extract(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY
+) -> DataFrame:
     """The modelling table of life agents.
 
     One row per agent: service, every policy they ever held, the death claims and benefits paid on
@@ -74,7 +85,8 @@ def life_agent_extract(spark: SparkSession, data_dir: str, as_of: date = REPORTI
         F.expr("sum(if(claim_kind = 'death', amount, null)) as death"),
         F.expr("sum(if(claim_kind = 'benefit', amount, null)) as benefit"),
     )
-    books = attach(_policies_sold(spark, data_dir, LIFE), claims, "policy_no").groupBy("agent_no").agg(
+    sold = attach(_policies_sold(spark, data_dir, LIFE), claims, "policy_no")
+    books = sold.groupBy("agent_no").agg(
         F.count("*").alias("policies"),
         F.count_if("has_death").alias("claims"),
         F.sum("death").alias("claim_amount"),
@@ -85,16 +97,22 @@ def life_agent_extract(spark: SparkSession, data_dir: str, as_of: date = REPORTI
     agents = _agents(spark, data_dir, LIFE, as_of, *LIFE_CODES)
     joined = agents.join(books, "agent_no", "left").join(commissions, "agent_no", "left")
     amounts = [records.money(name) for name in ("claim_amount", "payment_amount", "commission")]
-    return joined.fillna(0, ["policies", "claims"]).select(*agents.columns, "policies", "claims", *amounts)
+    return joined.fillna(0, ["policies", "claims"]).select(
+        *agents.columns, "policies", "claims", *amounts
+    )
 
 
-def general_agent_extract(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
+def general_agent_extract(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY
+) -> DataFrame:
     """The modelling table of general-insurance agents.
 
     One row per agent: service, credit limit, every policy they ever held, the claims booked to
     them, and commission earned.
     """
-    books = _policies_sold(spark, data_dir, GENERAL).groupBy("agent_no").agg(F.count("*").alias("policies"))
+    books = _policies_sold(spark, data_dir, GENERAL).groupBy("agent_no").agg(
+        F.count("*").alias("policies")
+    )
     claims = records.claims_of_kind(spark, data_dir, "general").groupBy("agent_no").agg(
         F.count_distinct("claim_no").alias("claims"), F.abs(F.sum("amount")).alias("claims_paid")
     )
@@ -115,7 +133,7 @@ def general_agent_extract(spark: SparkSession, data_dir: str, as_of: date = REPO
 def life_agent_churn_scores(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = REPORTING_DAY
 ) -> DataFrame:
-    """Score and publish each life agent's risk of leaving, with an automatically chosen model."""
+    """Score and publish each life agent's risk of leaving, by the best of several models."""
     output = JobOutput(spark, "life_agent_churn_scores", out_dir)
     return score_with_best_model(life_agent_extract(spark, data_dir, as_of), AGENT_CHURN, output)
 
@@ -123,7 +141,7 @@ def life_agent_churn_scores(
 def general_agent_churn_scores(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = REPORTING_DAY
 ) -> DataFrame:
-    """Score and publish each general agent's risk of leaving, with an automatically chosen model."""
+    """Score and publish each general agent's risk of leaving, by the best of several models."""
     output = JobOutput(spark, "general_agent_churn_scores", out_dir)
     return score_with_best_model(general_agent_extract(spark, data_dir, as_of), AGENT_CHURN, output)
 
@@ -151,4 +169,6 @@ def score_agent_file(extract: DataFrame, output: JobOutput) -> DataFrame:
     scaler, encoder = fit_scaler(filled, numbers), fit_encoder(filled, texts)
     preparation = Preparation([*filling, scaler, encoder], numbers + encoder.columns)
     model = fit_logistic(AGENT_CHURN.examples(table, preparation), len(preparation.columns))
-    return publish_scores(table, Scorer(preparation, model), AGENT_CHURN, output).drop("p_not_churn")
+    return (
+        publish_scores(table, Scorer(preparation, model), AGENT_CHURN, output).drop("p_not_churn")
+    )

@@ -37,7 +37,9 @@ def product_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar.toDF("business", "product", "other_product", "similarity")
 
 
-def product_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def product_recommendations(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The three products that each client most plausibly lacks, published per line of business."""
     advice = recommend(_ownership(spark, data_dir).toDF(*OWNERSHIP), k=3)
     advice = advice.toDF("business", "client_no", "position", "product", "score")

@@ -68,8 +68,12 @@ def _due_instalments(spark: SparkSession, data_dir: str, as_of: date) -> DataFra
     matched = with_first_event(due, receipts, "policy_no", "from_date", "to_date", "effective_date")
 
     policies = records.current_policies(spark, data_dir, "client_no", "product", "start_date")
-    clients = read_table(spark, data_dir, "client_master").where(VALID).select("client_no").distinct()
-    owned = attach(policies, clients, "client_no", "inner").withColumn("started", real_date("start_date"))
+    clients = (
+        read_table(spark, data_dir, "client_master").where(VALID).select("client_no").distinct()
+    )
+    owned = attach(policies, clients, "client_no", "inner").withColumn(
+        "started", real_date("start_date")
+    )
 
     billed = attach(matched, owned, "policy_no", "inner").withColumns(
         {
@@ -79,7 +83,8 @@ def _due_instalments(spark: SparkSession, data_dir: str, as_of: date) -> DataFra
             "recent_months": map_values("bill_freq", RECENT_MONTHS),
         }
     )
-    return billed.withColumn("months_since", month_boundaries(F.col("from_date"), F.lit(as_of))).selectExpr(
+    months_since = month_boundaries(F.col("from_date"), F.lit(as_of))
+    return billed.withColumn("months_since", months_since).selectExpr(
         "row_no",
         "client_no",
         "policy_no",

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import completed_years, days_apart, real_date
@@ -51,30 +51,51 @@ LIFE_LAPSE = Target(("policy_no", "client_no"), "lapsed", "lapse", leaks=("statu
 
 def _open_general_policies(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     versions = records.policy_versions(spark, data_dir).where(GENERAL)
-    return records.latest(versions.where(F.col("status").isin(*OPEN_STATUSES)), "policy_no", *columns)
+    return records.latest(
+        versions.where(F.col("status").isin(*OPEN_STATUSES)), "policy_no", *columns
+    )
+
+
+def _exact_total(amounts: str) -> Column:
+    """The sum of an array of money, added up in cents."""
+    add = "(cents, amount) -> cents + coalesce(bigint(amount * 100), 0)"
+    return F.expr(f"aggregate({amounts}, 0L, {add}) / 100")
 
 
-def general_lapse_extract(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
+def general_lapse_extract(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY
+) -> DataFrame:
     """The modelling table of general policies whose owner is an active client.
 
     One row per policy: its last open or lapsed version, its owner, codes spelled out, the totals of
     its distinct risks and its number of claims.
     """
-    policies = _open_general_policies(spark, data_dir, "client_no", "renewal_count", "risks", *POLICY_CODES)
-    total = "aggregate(risks.{}, 0L, (cents, amount) -> cents + coalesce(bigint(amount * 100), 0)) / 100"
-    policies = policies.withColumn("risks", F.expr("array_distinct(array_compact(risks))")).withColumns(
+    policies = _open_general_policies(
+        spark, data_dir, "client_no", "renewal_count", "risks", *POLICY_CODES
+    )
+    distinct_risks = policies.withColumn("risks", F.expr("array_distinct(array_compact(risks))"))
+    policies = distinct_risks.withColumns(
         {
             "lapsed": flag(LAPSED),
             "classification": F.expr("if(major_class = 'VEH', 'motor', 'non-motor')"),
             "risk_count": F.array_size("risks"),
-            "sum_insured": F.expr(total.format("sum_insured")),
-            "risk_premium": F.expr(total.format("premium")),
+            "sum_insured": _exact_total("risks.sum_insured"),
+            "risk_premium": _exact_total("risks.premium"),
         }
     )
     claims = records.claims_of_kind(spark, data_dir, "general")
-    policies = with_totals(policies.drop("risks"), claims, "policy_no", claims=F.count_distinct("claim_no"))
+    policies = with_totals(
+        policies.drop("risks"), claims, "policy_no", claims=F.count_distinct("claim_no")
+    )
 
-    details = ["client_type", "client_role", "client_status", "birth_date", "postcode", *CLIENT_CODES]
+    details = [
+        "client_type",
+        "client_role",
+        "client_status",
+        "birth_date",
+        "postcode",
+        *CLIENT_CODES,
+    ]
     owners = records.current_clients(spark, data_dir, *details)
     owners = owners.where("client_role = 'C' and client_status = 'AC'").withColumns(
         {
@@ -88,7 +109,9 @@ def general_lapse_extract(spark: SparkSession, data_dir: str, as_of: date = REPO
     codes = CLIENT_CODES + POLICY_CODES
     numbers = ["renewal_count", "risk_count", "sum_insured", "risk_premium", "claims"]
     owned = attach(policies, owners, "client_no", "inner").fillna(0, ["age", *numbers])
-    decoded = decode(owned, lookup_lists(spark, data_dir, *codes), dict(zip(codes, codes)), "Unknown")
+    decoded = decode(
+        owned, lookup_lists(spark, data_dir, *codes), dict(zip(codes, codes)), "Unknown"
+    )
     return decoded.selectExpr(
         "policy_no",
         "client_no as owner_no",
@@ -116,7 +139,9 @@ def lapse_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     would give the answer away.
     """
     milestones = {"start": "start_date", "expiry": "expiry_date", "next_bill": "next_bill_date"}
-    policies = _open_general_policies(spark, data_dir, "status", "status_date", *milestones.values())
+    policies = _open_general_policies(
+        spark, data_dir, "status", "status_date", *milestones.values()
+    )
     claims = records.claims_of_kind(spark, data_dir, "general")
     last_claims = records.latest(claims, "policy_no", "valid_flag", "claim_date").where(VALID)
     lapsed, claimed = real_date("status_date"), real_date("claim_date")
@@ -124,7 +149,10 @@ def lapse_timing(spark: SparkSession, data_dir: str) -> DataFrame:
         "policy_no",
         lapsed.alias("lapse_date"),
         claimed.alias("last_claim_date"),
-        *[days_apart(lapsed, real_date(day)).alias(f"days_from_{name}") for name, day in milestones.items()],
+        *[
+            days_apart(lapsed, real_date(day)).alias(f"days_from_{name}")
+            for name, day in milestones.items()
+        ],
         F.when(claimed.isNull(), 0).otherwise(days_apart(lapsed, claimed)).alias("days_from_claim"),
     )
 
@@ -137,7 +165,9 @@ def life_lapse_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     versions = records.policy_versions(spark, data_dir).where(LIFE).where(VALID)
     order = ["tran_no", "row_no"]
-    policies = latest_per_key(versions.select("policy_no", "client_no", "status", *order), ["policy_no"], order)
+    policies = latest_per_key(
+        versions.select("policy_no", "client_no", "status", *order), ["policy_no"], order
+    )
     owners = records.life_profiles(spark, data_dir).drop("policy_no")
     owners = owners.join(records.purchases_by_quarter(versions), "client_no")
     return attach(policies, owners, "client_no", "inner").select(

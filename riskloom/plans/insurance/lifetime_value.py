@@ -41,6 +41,7 @@ DRIFT_SIGNIFICANCE = 0.01
 DISCOUNT_RATES = (0.12, 0.11, 0.10, 0.09, 0.08)
 VALUE_BANDS = {"low value": 0, "medium value": 30, "high value": 60}
 
+# The columns of the published values, for the jobs that read them.
 LIFETIME_VALUE_FILE = """
     client_no bigint, churned int, elapsed_days int, net_profit double, survival_1 double,
     survival_2 double, survival_3 double, survival_4 double, survival_5 double, cltv_score double,
@@ -48,7 +49,9 @@ LIFETIME_VALUE_FILE = """
     occupation string, latitude double, longitude double"""
 
 
-def lifetime_value_extract(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
+def lifetime_value_extract(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY
+) -> DataFrame:
     """The survival table: living clients who have paid premium and are first life on an own policy.
 
     One row per client: days since their first policy started, whether none is in force any more,
@@ -58,7 +61,9 @@ def lifetime_value_extract(spark: SparkSession, data_dir: str, as_of: date = REP
     receipts = records.ledger_totals(spark, data_dir, records.is_receipt(), "policy_no", "paid")
     funds = ledger.where(records.has_codes(sub_code=["UN"])).select("policy_no").distinct()
     first_lives = read_table(spark, data_dir, "insured_lives").where(f"{VALID} and life_no = '01'")
-    entry_ages = first_lives.groupBy("policy_no", "client_no").agg(F.min("entry_age").alias("entry_age"))
+    entry_ages = first_lives.groupBy("policy_no", "client_no").agg(
+        F.min("entry_age").alias("entry_age")
+    )
     holdings = (
         records.current_policies(spark, data_dir, "client_no", "status", "start_date")
         .join(receipts.withColumn("has_receipt", F.lit(True)), "policy_no", "left")
@@ -75,8 +80,12 @@ def lifetime_value_extract(spark: SparkSession, data_dir: str, as_of: date = REP
         )
         .where("qualifies and days is not null")
     )
-    clients = records.current_clients(spark, data_dir, "death_date", "sex", "marital", "occupation", "province")
-    living = clients.where(f"death_date = {NO_DATE}").withColumn("province", F.upper(F.trim("province")))
+    clients = records.current_clients(
+        spark, data_dir, "death_date", "sex", "marital", "occupation", "province"
+    )
+    living = clients.where(f"death_date = {NO_DATE}").withColumn(
+        "province", F.upper(F.trim("province"))
+    )
     provinces = lookup_lists(spark, data_dir, "province")
     provinces = provinces.select(F.upper(F.trim("item")).alias("province"), "entry_no", "place")
     places = first_per_key(provinces, ["province"], ["entry_no"])
@@ -130,7 +139,13 @@ def _churn_model(spark: SparkSession, data_dir: str, as_of: date) -> HazardModel
 
 
 def _coefficient_table(spark: SparkSession, model: HazardModel) -> DataFrame:
-    rows = zip(model.covariates, model.means, model.coefficients, model.std_errors, model.event_correlations)
+    rows = zip(
+        model.covariates,
+        model.means,
+        model.coefficients,
+        model.std_errors,
+        model.event_correlations,
+    )
     schema = "covariate string, mean_value double, coef double, std_error double, churn_corr double"
     return small_frame(spark, rows, schema).selectExpr(
         "covariate",
@@ -145,33 +160,42 @@ def _coefficient_table(spark: SparkSession, model: HazardModel) -> DataFrame:
 
 def _drift_table(spark: SparkSession, model: HazardModel) -> DataFrame:
     rows = zip(model.covariates, model.drift, model.drift_p_values, model.std_errors)
-    tests = small_frame(spark, rows, "covariate string, statistic double, p_value double, std_error double")
+    tests = small_frame(
+        spark, rows, "covariate string, statistic double, p_value double, std_error double"
+    )
     violated = F.expr(f"coalesce(p_value < {DRIFT_SIGNIFICANCE}, false)")
     return tests.where("std_error is not null").drop("std_error").withColumn("violated", violated)
 
 
-def churn_hazard_model(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
+def churn_hazard_model(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY
+) -> DataFrame:
     """Each covariate's effect on the hazard of churning, and its plain correlation with churn."""
     return _coefficient_table(spark, _churn_model(spark, data_dir, as_of))
 
 
-def churn_baseline_hazard(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
+def churn_baseline_hazard(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY
+) -> DataFrame:
     """The hazard and survival curve of an average client, at every duration that occurs."""
     model = _churn_model(spark, data_dir, as_of)
     rows = zip(model.durations, model.at_risk, model.events, model.hazard, np.cumsum(model.hazard))
-    schema = "elapsed_days int, at_risk bigint, events bigint, hazard double, cumulative_hazard double"
+    schema = """elapsed_days int, at_risk bigint, events bigint, hazard double,
+                cumulative_hazard double"""
     return small_frame(spark, rows, schema).selectExpr("*", "exp(-cumulative_hazard) as survival")
 
 
-def hazard_assumption_check(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
-    """Test whether each covariate's effect on churn stays the same over time, as the model assumes."""
+def hazard_assumption_check(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY
+) -> DataFrame:
+    """Test whether each covariate's effect on churn is constant over time, as the model assumes."""
     return _drift_table(spark, _churn_model(spark, data_dir, as_of))
 
 
 def customer_lifetime_value(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = REPORTING_DAY
 ) -> DataFrame:
-    """Value, rank and band each client who has not churned; publish as ``LIFETIME_VALUE_FILE``.
+    """Value, rank and band each client who has not churned, and publish the result.
 
     The value is the client's net profit, expected again in each of five years with the chance that
     they stay so long, and discounted.
@@ -192,9 +216,13 @@ def customer_lifetime_value(
         "net_profit",
         *[f"if(churned = 0, chances[{year - 1}], null) as survival_{year}" for year in years],
     )
-    discounted = " + ".join(f"survival_{y} / pow(1 + {rate}, {y})" for y, rate in zip(years, DISCOUNT_RATES))
+    discounted = " + ".join(
+        f"survival_{y} / pow(1 + {rate}, {y})" for y, rate in zip(years, DISCOUNT_RATES)
+    )
     scored = materialize(survivals.selectExpr("*", f"net_profit * ({discounted}) as cltv_score"))
-    ranked = with_ranks(scored, "cltv_score").selectExpr(*scored.columns, "100 * at_most / ranked as percentile")
+    ranked = with_ranks(scored, "cltv_score").selectExpr(
+        *scored.columns, "100 * at_most / ranked as percentile"
+    )
     result = materialize(ranked.withColumn("cltv_band", band("percentile", VALUE_BANDS)))
 
     names = records.current_clients(spark, data_dir, "given_name", "surname")

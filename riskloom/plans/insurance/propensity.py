@@ -22,13 +22,18 @@ __all__ = [
 
 BUYS_MORE = Target(("client_no",), "bought_more", "buy")
 
-PREMIUM_INCOME = {"sub_code": ["LE"], "sub_type": ["LP", "SP"], "batch_code": ["B522", "T679", "T642"]}
+PREMIUM_INCOME = {
+    "sub_code": ["LE"],
+    "sub_type": ["LP", "SP"],
+    "batch_code": ["B522", "T679", "T642"],
+}
 
 PROFILE_FLAGS = {
     "sex": {"F": "female", "M": "male"},
     "marital": {"M": "married", "D": "divorced", "S": "single", "W": "widowed"},
 }
 
+# The columns of the published life scores, for the jobs that read them.
 LIFE_SCORES_FILE = """
     client_no bigint, bought_more int, sex string, marital string, profession string,
     age_band string, smoker int, bmi_band string, q1_buy bigint, q2_buy bigint, q3_buy bigint,
@@ -93,13 +98,15 @@ def general_propensity_extract(
         flags += [f"int({column} <=> '{code}') as {name}" for code, name in names.items()]
         flags.append(f"if({column} in {tuple(names)}, 0, 1) as {column}_unknown")
     flags += [f"int(age_band <=> '{name}') as {name}" for name in records.AGE_BANDS]
-    return clients.selectExpr(
-        "client_no", "bought_more", *flags, *QUARTER_COLUMNS.values(), "coalesce(claims, 0) as claims"
+    return clients.fillna(0, "claims").selectExpr(
+        "client_no", "bought_more", *flags, *QUARTER_COLUMNS.values(), "claims"
     )
 
 
-def life_propensity_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score each life client's propensity to buy another product; publish it as ``LIFE_SCORES_FILE``."""
+def life_propensity_scores(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Score and publish each life client's propensity to buy another product."""
     output = JobOutput(spark, "life_propensity_scores", out_dir)
     return score_with_logistic(life_propensity_extract(spark, data_dir), BUYS_MORE, output)
 
@@ -109,4 +116,6 @@ def general_propensity_scores(
 ) -> DataFrame:
     """Score and publish each general-insurance client's propensity to buy another product."""
     output = JobOutput(spark, "general_propensity_scores", out_dir)
-    return score_with_logistic(general_propensity_extract(spark, data_dir, as_of), BUYS_MORE, output)
+    return score_with_logistic(
+        general_propensity_extract(spark, data_dir, as_of), BUYS_MORE, output
+    )

@@ -26,7 +26,9 @@ LIFE_PROFILE = ["sex", "marital", "profession", "age_band", "smoker", "bmi_band"
 
 def latest(versions: DataFrame, key: str, *columns: str) -> DataFrame:
     """The named columns of each key's last recorded row."""
-    return latest_per_key(versions.select(key, "row_no", *columns), [key], ["row_no"]).drop("row_no")
+    return (
+        latest_per_key(versions.select(key, "row_no", *columns), [key], ["row_no"]).drop("row_no")
+    )
 
 
 def current_clients(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -68,10 +70,14 @@ def is_receipt() -> Column:
     return has_codes(sub_code=["LP"], sub_type=["S"], batch_code=["B522"])
 
 
-def ledger_totals(spark: SparkSession, data_dir: str, wanted: Column, key: str, name: str) -> DataFrame:
+def ledger_totals(
+    spark: SparkSession, data_dir: str, wanted: Column, key: str, name: str
+) -> DataFrame:
     """The summed amount of the ``wanted`` entries per key. An entry delivered twice counts once."""
     ledger = read_table(spark, data_dir, "ledger_entries").where(wanted)
-    return ledger.select("entry_no", key, "amount").distinct().groupBy(key).agg(F.sum("amount").alias(name))
+    return ledger.select("entry_no", key, "amount").distinct().groupBy(key).agg(
+        F.sum("amount").alias(name)
+    )
 
 
 def money(amount: str, name: str | None = None) -> Column:

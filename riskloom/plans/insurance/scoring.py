@@ -1,4 +1,4 @@
-"""The steps that lapse, propensity and churn jobs share, from a modelling table to published scores."""
+"""What lapse, propensity and churn jobs share: from a modelling table to published scores."""
 
 from dataclasses import dataclass
 
@@ -77,7 +77,9 @@ def score_with_best_model(extract: DataFrame, target: Target, output: JobOutput)
     )
     preparation = Preparation([filler.or_zero(), scaler, encoder], numbers + encoder.columns)
     folds = Folds(5)
-    name, model, accuracies = choose_classifier(_balanced_examples(table, target, preparation, folds), folds)
+    name, model, accuracies = choose_classifier(
+        _balanced_examples(table, target, preparation, folds), folds
+    )
     output.report("selection", {"model": name, "accuracy_by_model": accuracies})
     named = table.withColumn("model", F.lit(name))
     return publish_scores(named, Scorer(preparation, model), target, output, "model")
@@ -89,16 +91,22 @@ def publish_scores(
     """Save the model, score every row with the saved copy, publish, and report on the test rows."""
     chance, opposite = f"p_{target.event}", f"p_not_{target.event}"
     scored = output.model(scorer).transform(table, chance)
-    scored = scored.selectExpr("*", f"1 - {chance} as {opposite}", f"int({chance} > 0.5) as predicted")
+    scored = scored.selectExpr(
+        "*", f"1 - {chance} as {opposite}", f"int({chance} > 0.5) as predicted"
+    )
     scored = materialize(scored)
     concurrently(
         output.spark,
         lambda: output.csv(scored),
         lambda: output.report("nulls", null_counts(table)),
         lambda: output.report("class_balance", table.groupBy(target.label).count()),
-        lambda: output.report("test", binary_summary(scored.where("is_test"), target.label, chance)),
+        lambda: output.report(
+            "test", binary_summary(scored.where("is_test"), target.label, chance)
+        ),
+    )
+    return scored.select(
+        *target.ids, target.label, "is_test", *shown, chance, opposite, "predicted"
     )
-    return scored.select(*target.ids, target.label, "is_test", *shown, chance, opposite, "predicted")
 
 
 def _with_test_rows(extract: DataFrame, target: Target) -> DataFrame:
@@ -114,10 +122,14 @@ def _preparation_of(chosen: list) -> Preparation:
         else:
             levels.setdefault(row.column, []).append(row.level)
     encoder = CategoryEncoder(levels)
-    return Preparation([scaler_from_spreads(spreads, "min_max"), encoder], [*spreads, *encoder.columns])
+    return Preparation(
+        [scaler_from_spreads(spreads, "min_max"), encoder], [*spreads, *encoder.columns]
+    )
 
 
-def _balanced_examples(table: DataFrame, target: Target, preparation: Preparation, folds: Folds) -> DataFrame:
+def _balanced_examples(
+    table: DataFrame, target: Target, preparation: Preparation, folds: Folds
+) -> DataFrame:
     """Training rows with their folds, topped up with synthetic rows of the rarer class.
 
     A synthetic row stays in the folds of the row it was made from, so it is left out along with it.
@@ -125,7 +137,9 @@ def _balanced_examples(table: DataFrame, target: Target, preparation: Preparatio
     real = target.examples(table, preparation)
     assigned = stratified_folds(real, "id", "label", folds.count, folds.repeats)
     real, balance = concurrently(
-        table.sparkSession, lambda: materialize(real.join(assigned, "id")), lambda: class_balance(real)
+        table.sparkSession, lambda: materialize(
+            real.join(assigned, "id")
+        ), lambda: class_balance(real)
     )
     made = synthetic_rows(real, balance, len(preparation.columns)).select(*real.columns)
     examples = real.selectExpr("*", "false as synthetic").union(made.selectExpr("*", "true"))

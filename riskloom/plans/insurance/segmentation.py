@@ -40,8 +40,10 @@ CATEGORIES = ["sex", "marital", "cltv_band", "tier", "profession_category"]
 SEGMENTS = 3
 
 
-def _published(spark: SparkSession, out_dir: str, job: str, schema: str, *columns: str) -> DataFrame:
-    """Columns of an earlier job's file. Client numbers are read as numbers, so padding is harmless."""
+def _published(
+    spark: SparkSession, out_dir: str, job: str, schema: str, *columns: str
+) -> DataFrame:
+    """Columns of an earlier job's file. Client numbers there may be zero-padded."""
     path = JobOutput(spark, job, out_dir).path("result")
     return read_csv(spark, path, schema, columns=["client_no", *columns])
 
@@ -49,7 +51,7 @@ def _published(spark: SparkSession, out_dir: str, job: str, schema: str, *column
 def customer_segmentation_feed(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = REPORTING_DAY
 ) -> DataFrame:
-    """Run the lifetime-value and life-propensity jobs, then join what they publish into one feed."""
+    """Run the lifetime-value and life-propensity jobs, and join what they publish into a feed."""
     root = JobOutput(spark, "customer_segmentation_feed", out_dir).root
     concurrently(
         spark,
@@ -67,7 +69,9 @@ def feed_from_published(spark: SparkSession, data_dir: str, out_dir: str, as_of:
     cities = lookup_lists(spark, data_dir, "city").selectExpr("item as city", "place.*")
     details = ["given_name", "surname", "sex", "marital", "birth_date", "city"]
 
-    valued = materialize(records.current_clients(spark, data_dir, *details).join(values, "client_no"))
+    valued = materialize(
+        records.current_clients(spark, data_dir, *details).join(values, "client_no")
+    )
     scored = materialize(valued.join(propensities, "client_no"))
     located = attach(scored, cities, "city", "inner")
     feed = located.select(
@@ -103,7 +107,9 @@ def customer_segment_clusters(
     """Publish the segmentation feed, then group its clients into three segments."""
     output = JobOutput(spark, "customer_segment_clusters", out_dir)
     customer_segmentation_feed(spark, data_dir, output.root, as_of)
-    feed = _published(spark, output.root, "customer_segmentation_feed", FEED_FILE, *NUMBERS, *CATEGORIES)
+    feed = _published(
+        spark, output.root, "customer_segmentation_feed", FEED_FILE, *NUMBERS, *CATEGORIES
+    )
     return segment_clients(feed, output)
 
 

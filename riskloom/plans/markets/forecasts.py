@@ -24,7 +24,7 @@ COMPARED_ORDERS = [(2, 0, 0), (0, 0, 2), FORECAST_ORDER]
 
 
 def _price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A row per market, with arrays of ``month_start``, ``price`` and ``log_diff`` from month two."""
+    """Per market, arrays of ``month_start``, ``price`` and ``log_diff`` from its second month."""
     prices = monthly_prices(spark, data_dir, FEWEST_MONTHS_TO_MODEL)
     return MARKETS.as_arrays(prices.where("log_diff is not null"), "price", "log_diff")
 
@@ -32,7 +32,9 @@ def _price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def autoregression_holdout(spark: SparkSession, data_dir: str, months: int = 7) -> DataFrame:
     """Forecast each market's last ``months`` from the earlier ones, and measure the error."""
     earlier = F.expr(f"slice(log_diff, 1, size(log_diff) - {months})")
-    fits = _price_changes(spark, data_dir).withColumn("fit", autoregressive_forecast(earlier, months))
+    fits = _price_changes(spark, data_dir).withColumn(
+        "fit", autoregressive_forecast(earlier, months)
+    )
     held_out = fits.where("fit is not null").selectExpr(
         "market_id",
         "fit.lags",
@@ -40,7 +42,9 @@ def autoregression_holdout(spark: SparkSession, data_dir: str, months: int = 7)
         f"slice(log_diff, -{months}, {months}) as actual",
         "fit.forecast as predicted",
     )
-    steps = held_out.selectExpr("market_id", "lags", "posexplode(arrays_zip(month_start, actual, predicted))")
+    steps = held_out.selectExpr(
+        "market_id", "lags", "posexplode(arrays_zip(month_start, actual, predicted))"
+    )
     return steps.select(
         "market_id",
         F.expr("pos + 1 as step"),
@@ -57,7 +61,9 @@ def arima_order_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A fit that is singular or leaves no error fails; its figures are null and the others go on.
     """
-    fitted = _price_changes(spark, data_dir).withColumn("fits", fit_arima("log_diff", CANDIDATE_ORDERS))
+    fitted = _price_changes(spark, data_dir).withColumn(
+        "fits", fit_arima("log_diff", CANDIDATE_ORDERS)
+    )
     figures = {"ar1": "get(ar, 0)", "ar2": "get(ar, 1)", "ma1": "get(ma, 0)", "mse": "mse"}
     fits = fitted.selectExpr("market_id", "inline(fits)").selectExpr(
         "market_id",
@@ -65,7 +71,10 @@ def arima_order_selection(spark: SparkSession, data_dir: str) -> DataFrame:
         "d",
         "q",
         "n_obs",
-        *[f"if(singular or mse = 0, null, coalesce({value}, 0)) as {name}" for name, value in figures.items()],
+        *[
+            f"if(singular or mse = 0, null, coalesce({value}, 0)) as {name}"
+            for name, value in figures.items()
+        ],
     )
     judged = fits.selectExpr("*", "n_obs * (ln(2 * pi() * mse) + 1) + 2 * (p + q + 2) as aic")
     standing = F.expr("if(aic is null, null, struct(aic, p, d, q))")
@@ -75,7 +84,9 @@ def arima_order_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arma_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's residual sum of squares under AR(2), MA(2) and the two combined."""
-    fitted = _price_changes(spark, data_dir).withColumn("fits", fit_arima("log_diff", COMPARED_ORDERS))
+    fitted = _price_changes(spark, data_dir).withColumn(
+        "fits", fit_arima("log_diff", COMPARED_ORDERS)
+    )
     fits = fitted.selectExpr("market_id", "inline(fits)").where("not singular and mse > 0")
     return fits.selectExpr("market_id", "p", "q", "ar", "ma", "mse * n_obs as rss")
 
@@ -98,7 +109,10 @@ def market_price_forecast(
 
     parameters = ["drift", "ar[0] as ar1", "ar[1] as ar2", "ma[0] as ma1", "ma[1] as ma2", "mse"]
     latest = fits.selectExpr(
-        "market_id", "element_at(month_start, -1) as last_month", "element_at(price, -1) as last_price", "fit.*"
+        "market_id",
+        "element_at(month_start, -1) as last_month",
+        "element_at(price, -1) as last_price",
+        "fit.*",
     )
     future = latest.selectExpr("*", "posexplode(forecast) as (ahead, forecast_diff)").selectExpr(
         "market_id",

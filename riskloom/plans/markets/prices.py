@@ -31,12 +31,16 @@ def monthly_prices(spark: SparkSession, data_dir: str, fewest_months: int = 0) -
     Identical reports count once; those without a readable month or a positive price do not count.
     """
     reports = read_table(spark, data_dir, "market_prices").where("price_mod > 0")
-    dated = reports.distinct().groupBy("market_id", month_start("report_month").alias("month_start"))
+    dated = reports.distinct().groupBy(
+        "market_id", month_start("report_month").alias("month_start")
+    )
     months = dated.agg(F.avg("price_mod").alias("price")).where("month_start is not null")
     months = months.repartition(task_count(reports), "market_id")
     if fewest_months:
         months = MARKETS.at_least(months, fewest_months)
-    return months.withColumn("log_price", F.log("price")).withColumn("log_diff", MARKETS.difference("log_price"))
+    return months.withColumn("log_price", F.log("price")).withColumn(
+        "log_diff", MARKETS.difference("log_price")
+    )
 
 
 def _detrended(prices: DataFrame) -> DataFrame:
@@ -98,5 +102,7 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per province, how well the middle of a report's price range predicts its usual price."""
     reports = read_table(spark, data_dir, "market_prices")
     priced = reports.where("price_min > 0 and price_max > 0 and price_mod > 0").distinct()
-    guessed = priced.fillna("Unknown", "province").selectExpr("*", "(price_min + price_max) / 2 as middle")
+    guessed = priced.fillna("Unknown", "province").selectExpr(
+        "*", "(price_min + price_max) / 2 as middle"
+    )
     return regression_scores(guessed, "price_mod", "middle", features=2, by=["province"])

@@ -31,7 +31,9 @@ def spam_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = No
     )
     counts = output.parquet(document_term_counts(spark, data_dir), "term_counts")
     model = fit_word_bayes(documents.where("not is_test and label is not null"), counts, "doc_id")
-    scored = model.log_odds(documents, counts, "doc_id").selectExpr("*", "int(log_odds > 0) as predicted")
+    scored = model.log_odds(documents, counts, "doc_id").selectExpr(
+        "*", "int(log_odds > 0) as predicted"
+    )
     scored = materialize(scored)
 
     tested = scored.where("is_test and label is not null")

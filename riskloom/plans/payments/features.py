@@ -39,14 +39,17 @@ def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ["elapsed_seconds", "amount", *FEATURES]
     payments = spread(read_payments(spark, data_dir))
     spreads, robust = concurrently(
-        spark, lambda: column_spreads(payments, columns), lambda: fit_scaler(payments, columns, "robust")
+        spark, lambda: column_spreads(payments, columns), lambda: fit_scaler(
+            payments, columns, "robust"
+        )
     )
     scalers = {
         kind: robust if kind == "robust" else scaler_from_spreads(spreads, kind)
         for kind in ("standard", "min_max", "robust", "max_abs")
     }
     rows = payments.withColumn("length", row_length(columns))
-    return rows.select("payment_id", "length", F.posexplode(vector(columns)).alias("place", "x")).select(
+    cells = rows.select("payment_id", "length", F.posexplode(vector(columns)).alias("place", "x"))
+    return cells.select(
         "payment_id",
         constant(columns, "array<string>")[F.col("place")].alias("feature"),
         *[scaler.cell("place", "x").alias(kind) for kind, scaler in scalers.items()],
@@ -61,7 +64,7 @@ def anova_feature_scores(spark: SparkSession, data_dir: str, keep: int = 4) -> D
 
 
 def recursive_feature_elimination(spark: SparkSession, data_dir: str, keep: int = 3) -> DataFrame:
-    """Rank the features by when a repeatedly refitted logistic model lets them go; survivors rank 1."""
+    """Rank the features by how long a repeatedly refitted logistic model keeps them."""
     dropped = elimination_order(as_examples(read_payments(spark, data_dir)), len(FEATURES), keep)
     rankings = {feature: rank for rank, feature in enumerate(reversed(dropped), 2)}
     rows = [(name, rankings.get(i, 1), i not in rankings) for i, name in enumerate(FEATURES)]
@@ -71,13 +74,17 @@ def recursive_feature_elimination(spark: SparkSession, data_dir: str, keep: int
 def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features by their share of the impurity that ten randomised trees remove."""
     examples = spread(as_examples(read_payments(spark, data_dir)))
-    importances = fit_forest_classifier(examples, numTrees=10, maxDepth=6).featureImportances.toArray()
+    importances = (
+        fit_forest_classifier(examples, numTrees=10, maxDepth=6).featureImportances.toArray()
+    )
     order = np.argsort(-importances, kind="stable")
     rows = [(FEATURES[i], importances[i], position) for position, i in enumerate(order, 1)]
     return small_frame(spark, rows, "feature string, importance double, position int")
 
 
-def principal_components(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def principal_components(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The features' principal components, and how many explain 95% of the variance.
 
     Each payment's projection on the first three is delivered as a table.
@@ -86,17 +93,23 @@ def principal_components(spark: SparkSession, data_dir: str, out_dir: str | None
     payments = read_payments(spark, data_dir)
     model = output.model(fit_components(payments, FEATURES))
     first_three = model.leading(3)
-    output.parquet(first_three.transform(payments).select("payment_id", *first_three.columns), "projections")
+    output.parquet(
+        first_three.transform(payments).select("payment_id", *first_three.columns), "projections"
+    )
     numbers = np.arange(1, len(FEATURES) + 1)
     needed = numbers <= model.needed(EXPLAINED_SHARE)
-    rows = zip(numbers, model.variances, model.ratios, model.ratios.cumsum(), needed, model.axes.tolist())
+    rows = zip(
+        numbers, model.variances, model.ratios, model.ratios.cumsum(), needed, model.axes.tolist()
+    )
     schema = """component int, variance double, ratio double, cumulative_ratio double,
                 needed boolean, loadings array<double>"""
     return small_frame(spark, rows, schema)
 
 
-def amount_forest_on_components(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Estimate the log amount with a forest on all features and with one on the leading components."""
+def amount_forest_on_components(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Estimate the log amount by a forest on all features and by one on the main components."""
     output = JobOutput(spark, "amount_forest_on_components", out_dir)
     payments = read_payments(spark, data_dir).where("amount >= 0")
     dropped = constant_columns(payments, FEATURES)
@@ -121,7 +134,9 @@ def amount_forest_on_components(spark: SparkSession, data_dir: str, out_dir: str
     scored = materialize(scored)
     output.report("constant_columns", dropped)
     for name, columns in inputs.items():
-        output.report(f"test_{name}", regression_scores(scored.where("is_test"), "label", name, len(columns)))
+        output.report(
+            f"test_{name}", regression_scores(scored.where("is_test"), "label", name, len(columns))
+        )
     return scored.selectExpr(
         "payment_id",
         "label as target",
@@ -137,7 +152,9 @@ def kmeans_elbow(spark: SparkSession, data_dir: str, most_clusters: int = 19) ->
     points = read_payments(spark, data_dir).select(vector(FEATURES[:3]).alias("features"))
     clusterings = fit_kmeans(points, range(1, most_clusters + 1), tolerance=0.01, restarts=4)
     rows = [(len(c.sizes), c.centres.tolist(), c.sizes.tolist(), c.inertia) for c in clusterings]
-    return small_frame(spark, rows, "k int, centres array<array<double>>, sizes array<bigint>, inertia double")
+    return small_frame(
+        spark, rows, "k int, centres array<array<double>>, sizes array<bigint>, inertia double"
+    )
 
 
 def roc_and_precision_curves(spark: SparkSession, data_dir: str, score: str = "v4") -> DataFrame:

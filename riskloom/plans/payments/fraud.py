@@ -55,13 +55,19 @@ def fraud_naive_bayes(spark: SparkSession, data_dir: str, out_dir: str | None =
     output = JobOutput(spark, "fraud_naive_bayes", out_dir)
     payments = read_payments(spark, data_dir)
     log_odds = output.model(fit_fraud_bayes(payments)).log_odds(TELLING_FEATURES)
-    scored = payments.select("payment_id", "is_fraud", F.expr(EVERY_FIFTH_IS_TEST), log_odds.alias("log_odds"))
-    scored = scored.select("*", sigmoid("log_odds").alias("p_fraud"), F.expr("int(log_odds > 0) as predicted"))
+    scored = payments.select(
+        "payment_id", "is_fraud", F.expr(EVERY_FIFTH_IS_TEST), log_odds.alias("log_odds")
+    )
+    scored = scored.select(
+        "*", sigmoid("log_odds").alias("p_fraud"), F.expr("int(log_odds > 0) as predicted")
+    )
     scored = materialize(scored)
     concurrently(
         spark,
         lambda: output.report("training", binary_summary(scored.where("not is_test"), "is_fraud")),
-        lambda: output.report("test", binary_summary(scored.where("is_test"), "is_fraud", "log_odds")),
+        lambda: output.report(
+            "test", binary_summary(scored.where("is_test"), "is_fraud", "log_odds")
+        ),
     )
     return scored
 
@@ -69,7 +75,7 @@ def fraud_naive_bayes(spark: SparkSession, data_dir: str, out_dir: str | None =
 def fraud_undersampled_logistic(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cost: float = 0.01
 ) -> DataFrame:
-    """Score every payment with a sparse logistic model of a sample with equally many of each class."""
+    """Score every payment with a sparse logistic model of a class-balanced sample."""
     output = JobOutput(spark, "fraud_undersampled_logistic", out_dir)
     payments = read_payments(spark, data_dir).selectExpr("*", EVERY_FIFTH_IS_TEST)
     training = as_examples(payments.where("not is_test"), TELLING_FEATURES)
@@ -86,11 +92,15 @@ def fraud_undersampled_logistic(
     scored = materialize(scored)
     scopes = F.expr("explode(if(is_test, array('test', 'labelled'), array('labelled')))")
     output.report("sample", sample.groupBy("label").count())
-    output.report("errors", binary_scores(scored.withColumn("rows", scopes), "is_fraud", by=["rows"]))
+    output.report(
+        "errors", binary_scores(scored.withColumn("rows", scopes), "is_fraud", by=["rows"])
+    )
     return scored
 
 
-def fraud_forest_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fraud_forest_scores(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Score every payment with a large and a small random forest, to compare their errors."""
     output = JobOutput(spark, "fraud_forest_scores", out_dir)
     payments = read_payments(spark, data_dir)
@@ -109,10 +119,14 @@ def fraud_forest_scores(spark: SparkSession, data_dir: str, out_dir: str | None
         forest = fit_forest_classifier(training, **FORESTS[name])
         chances = with_probabilities(prepared, forest, {1: "p_fraud"})
         scored = materialize(chances.selectExpr(f"'{name}' as model", "*", ABOVE_HALF))
-        output.report(f"test_{name}", binary_summary(scored.where("is_test"), "is_fraud", "p_fraud"))
+        output.report(
+            f"test_{name}", binary_summary(scored.where("is_test"), "is_fraud", "p_fraud")
+        )
         return scored
 
-    return reduce(DataFrame.union, concurrently(spark, *[partial(score_with, name) for name in FORESTS]))
+    return reduce(
+        DataFrame.union, concurrently(spark, *[partial(score_with, name) for name in FORESTS])
+    )
 
 
 def logistic_threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +147,9 @@ def linear_svm(
     scored = scaled.withColumn("margin", model.column(FEATURES)).selectExpr(
         "payment_id", "is_fraud", "is_test", "margin", "int(margin > 0) as predicted"
     )
-    JobOutput(spark, "linear_svm", out_dir).report("test", binary_summary(scored.where("is_test"), "is_fraud"))
+    JobOutput(spark, "linear_svm", out_dir).report(
+        "test", binary_summary(scored.where("is_test"), "is_fraud")
+    )
     return scored
 
 

@@ -80,7 +80,9 @@ def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
         dates = [column for column in numeric_columns(table) if column.endswith("_date")]
         placeholders = {column: f"trim({column}) = ''" for column in text_columns(table)}
         placeholders |= {column: f"{column} = 0" for column in ZERO_MEANS_UNKNOWN[name]}
-        placeholders |= {day: f"{day} is not null and {real_date_sql(day)} is null" for day in dates}
+        placeholders |= {
+            day: f"{day} is not null and {real_date_sql(day)} is null" for day in dates
+        }
         return missing_values(table, placeholders).selectExpr(f"'{name}' as table_name", "*")
 
     return reduce(DataFrame.union, map(report, ZERO_MEANS_UNKNOWN))
@@ -106,9 +108,13 @@ def outlier_fences(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     entries = read_table(spark, data_dir, "ledger_entries").where("amount is not null")
     entries = materialize(entries.distinct())
-    fences = {rule: found["amount"].rounded(6) for rule, found in fit_fences(entries, ["amount"]).items()}
+    fences = {
+        rule: found["amount"].rounded(6) for rule, found in fit_fences(entries, ["amount"]).items()
+    }
     flags = {f"outlier_{rule}": fence.side("amount") != 0 for rule, fence in fences.items()}
-    flagged = JobOutput(spark, "outlier_fences", out_dir).parquet(entries.withColumns(flags), "entries")
+    flagged = JobOutput(spark, "outlier_fences", out_dir).parquet(
+        entries.withColumns(flags), "entries"
+    )
 
     verdicts = [
         F.struct(F.lit(rule).alias("fence"), fence.side("amount").alias("side"))
@@ -122,8 +128,12 @@ def outlier_fences(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
     return tallies.select(
         "fence",
-        map_values("fence", {rule: f.lower for rule, f in fences.items()}).cast("double").alias("lower_bound"),
-        map_values("fence", {rule: f.upper for rule, f in fences.items()}).cast("double").alias("upper_bound"),
+        map_values(
+            "fence", {rule: f.lower for rule, f in fences.items()}
+        ).cast("double").alias("lower_bound"),
+        map_values(
+            "fence", {rule: f.upper for rule, f in fences.items()}
+        ).cast("double").alias("upper_bound"),
         *tallies.columns[1:],
     )
 
@@ -139,13 +149,13 @@ def repeated_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_profile_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the amounts and hours of fraudulent payments are distributed, beside those of the others."""
+    """The distribution of amount and hour, for fraudulent payments and for the others."""
     payments = read_table(spark, data_dir, "card_payments").where(LABELLED)
     timed = payments.withColumn("elapsed_hours", F.expr("elapsed_seconds / 3600"))
     return describe(timed, ["amount", "elapsed_hours"], by=["is_fraud"])
 
 
 def lapse_feature_histograms(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
-    """The distribution of each numeric feature of general policies, lapsed ones apart from others."""
+    """A histogram of each numeric feature of general policies, lapsed ones apart from others."""
     table = materialize(general_lapse_extract(spark, data_dir))
     return histograms(table, numeric_columns(GENERAL_LAPSE.features(table)), bins, by=["lapsed"])

@@ -29,7 +29,7 @@ CUSTOMER_AGGREGATES = {
 
 
 def coupon_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per distinct purchase and coupon of its item, with price ratios and the day's totals."""
+    """One row per distinct purchase and coupon of its item, with price ratios and daily totals."""
     lines = read_table(spark, data_dir, "lineitem").where("l_shipdate is not null")
     orders = read_table(spark, data_dir, "orders").where("o_custkey is not null")
     buyers = orders.selectExpr("o_orderkey as l_orderkey", "o_custkey as customer_id")
@@ -60,7 +60,9 @@ def enrich_purchases(purchases: DataFrame, items: DataFrame) -> DataFrame:
         attach(purchases.distinct(), items, "item_id")
         .withColumn("coupon_id", F.explode_outer("coupons"))
         .withColumn("marked_price", F.expr("selling_price - other_discount - coupon_discount"))
-        .withColumn("disc_percent", F.expr("try_divide(marked_price - selling_price, selling_price)"))
+        .withColumn(
+            "disc_percent", F.expr("try_divide(marked_price - selling_price, selling_price)")
+        )
     )
     totalled = with_totals(
         rows,
@@ -108,6 +110,8 @@ def redemption_features(
     rows = attach(offers, campaigns.withColumns(lengths), "campaign_id")
     days = F.count_distinct("sale_date")
     rows = with_totals(rows, transactions, ["customer_id", "coupon_id"], days_bought=days)
-    rows = attach(rows, wide_aggregate(transactions, "customer_id", CUSTOMER_AGGREGATES), "customer_id")
+    rows = attach(
+        rows, wide_aggregate(transactions, "customer_id", CUSTOMER_AGGREGATES), "customer_id"
+    )
     described = customers.drop("customer_id").columns
     return attach(rows, customers, "customer_id").fillna("Other", described).fillna(0, described)

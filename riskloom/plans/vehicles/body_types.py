@@ -14,7 +14,13 @@ from riskloom.models.gaussian import class_moments_per_split, discriminant, naiv
 from riskloom.models.logistic import logistic_per_split
 from riskloom.models.moments import grouped_moments
 from riskloom.models.search import TREE_BINS, trees_per_split, tune_tree
-from riskloom.models.support_vectors import Kernel, classifiers_per_split, draw_landmarks, sharpened
+from riskloom.models.support_vectors import (
+    Kernel,
+    classifiers_per_split,
+    draw_landmarks,
+    linear_classifiers_per_split,
+    sharpened,
+)
 from riskloom.models.trees import bin_edges, with_fold_uses
 from riskloom.models.validation import TEST_FOLD, Folds, Verdict, judge
 from riskloom.models.ward import fit_hierarchy
@@ -80,23 +86,33 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_discriminant(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likeliest body type of each fully measured listing, by linear discriminant analysis."""
     listings = read_listings(spark, data_dir, MEASURES).selectExpr("*", EVERY_FIFTH_IS_TEST)
-    model = discriminant(grouped_moments(listings.where("not is_test"), vector(MEASURES), "body_type"))
+    model = discriminant(
+        grouped_moments(listings.where("not is_test"), vector(MEASURES), "body_type")
+    )
     classified = model.classify(listings, MEASURES)
     return classified.select("listing_id", "body_type", "is_test", "predicted", "probability")
 
 
-def decision_tree_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def decision_tree_search(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Classify listings with the tree whose criterion and depth do best in cross-validation."""
     output = JobOutput(spark, "decision_tree_search", out_dir)
     listings = typed_listings(spark, data_dir)
     classes = column_levels(listings, ["body_type"])["body_type"]
-    columns = {"id": F.col("listing_id"), "features": vector(MEASURES), "label": level_code("body_type", classes)}
+    columns = {
+        "id": F.col("listing_id"),
+        "features": vector(MEASURES),
+        "label": level_code("body_type", classes),
+    }
     examples = _with_random_folds(listings.withColumns(columns))
     (criterion, depth), tree, verdicts = tune_tree(
         examples.select(*columns, "folds"), TEN_FOLDS, len(classes), range(2, 60)
     )
     best = verdicts[criterion, depth]
-    output.report("accuracy", {f"{name} {limit}": v.accuracy for (name, limit), v in verdicts.items()})
+    output.report(
+        "accuracy", {f"{name} {limit}": v.accuracy for (name, limit), v in verdicts.items()}
+    )
     output.report("test", {"classes": classes, "confusion": best.confusions[-1].astype(int)})
 
     shares = output.model(tree).shares()
@@ -134,7 +150,9 @@ def nearest_neighbour_classifier(
     return voted
 
 
-def nearest_neighbour_random_search(spark: SparkSession, data_dir: str, trials: int = 25) -> DataFrame:
+def nearest_neighbour_random_search(
+    spark: SparkSession, data_dir: str, trials: int = 25
+) -> DataFrame:
     """The five-fold accuracy of a random choice of neighbour counts and distance metrics.
 
     One search per metric, for its largest count, serves all of that metric's trials.
@@ -150,13 +168,17 @@ def nearest_neighbour_random_search(spark: SparkSession, data_dir: str, trials:
         tried = found.select("fold", "body_type", "neighbours", F.explode(F.lit(ks)).alias("k"))
         votes = tried.withColumn("votes", F.expr("slice(neighbours.body_type, 1, k)"))
         right = majority_vote("votes").eqNullSafe(F.col("body_type")).cast("int")
-        per_fold = votes.groupBy("k", "fold").agg(F.count("*").alias("rows"), F.avg(right).alias("right"))
+        per_fold = votes.groupBy("k", "fold").agg(
+            F.count("*").alias("rows"), F.avg(right).alias("right")
+        )
         per_k = per_fold.groupBy("k").agg(F.sum("rows"), F.avg("right")).collect()
         return {(k, metric): (rows, accuracy) for k, rows, accuracy in per_k}
 
     metrics = sorted({metric for _, metric in settings})
     per_metric = concurrently(spark, *[partial(try_metric, metric) for metric in metrics])
-    results = {setting: found[setting] for setting in settings for found in per_metric if setting in found}
+    results = {
+        setting: found[setting] for setting in settings for found in per_metric if setting in found
+    }
     best = max(results, key=lambda setting: results[setting][1], default=None)
     rows = [
         (trial, used_rows, *setting, accuracy, setting == best)
@@ -168,30 +190,40 @@ def nearest_neighbour_random_search(spark: SparkSession, data_dir: str, trials:
 
 def _saloon_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     points = _with_random_folds(as_points(typed_listings(spark, data_dir)))
-    return points.selectExpr("id", "features", "int(body_type = 'saloon') as label", "is_test", "folds")
+    return points.selectExpr(
+        "id", "features", "int(body_type = 'saloon') as label", "is_test", "folds"
+    )
 
 
 def linear_svm_cost_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten-fold and test accuracy of telling saloons by a linear boundary, for nine values of C."""
+    """Ten-fold and test accuracy of telling saloons by a linear boundary, for nine values of C."""
     with RowBlocks(spread(_saloon_examples(spark, data_dir))) as blocks:
         machines = linear_classifiers_per_split(blocks, TEN_FOLDS, len(MEASURES), LINEAR_COSTS)
         verdicts = judge(blocks, TEN_FOLDS, machines, 2)
     best = max(verdicts, key=lambda cost: verdicts[cost].accuracy)
     rows = [(cost, v.accuracy, v.test_accuracy, cost == best) for cost, v in verdicts.items()]
-    return small_frame(spark, rows, "cost double, cv_accuracy double, test_accuracy double, is_best boolean")
+    return small_frame(
+        spark, rows, "cost double, cv_accuracy double, test_accuracy double, is_best boolean"
+    )
 
 
 def kernel_svm_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Tell saloons from other vehicles with the best radial, polynomial and sigmoid kernel machine."""
+    """Tell saloons from the rest with the best radial, polynomial and sigmoid kernel machine."""
     output = JobOutput(spark, "kernel_svm_search", out_dir)
     examples = _saloon_examples(spark, data_dir)
     landmarks = draw_landmarks(examples.where("not is_test"), LANDMARKS)
     with RowBlocks(spread(examples)) as blocks:
         machines = classifiers_per_split(blocks, TEN_FOLDS, list(KERNEL_SETTINGS), landmarks)
-        accuracy = {kernel: v.accuracy for kernel, v in judge(blocks, TEN_FOLDS, machines, 2).items()}
+        accuracy = {
+            kernel: v.accuracy for kernel, v in judge(blocks, TEN_FOLDS, machines, 2).items()
+        }
         best = [max(alike, key=accuracy.get) for _, alike in groupby(accuracy, lambda k: k.name)]
-        refits = sharpened(blocks, TEN_FOLDS, [machines[kernel][TEN_FOLDS.refit] for kernel in best])
-    output.report("accuracy", {f"{k.name} {setting}": accuracy[k] for k, setting in KERNEL_SETTINGS.items()})
+        refits = sharpened(
+            blocks, TEN_FOLDS, [machines[kernel][TEN_FOLDS.refit] for kernel in best]
+        )
+    output.report(
+        "accuracy", {f"{k.name} {setting}": accuracy[k] for k, setting in KERNEL_SETTINGS.items()}
+    )
 
     winners = [
         F.struct(
@@ -202,29 +234,50 @@ def kernel_svm_search(spark: SparkSession, data_dir: str, out_dir: str | None =
         for kernel, machine in zip(best, output.model(refits))
     ]
     return examples.select("*", F.inline(F.array(winners))).selectExpr(
-        "kernel", "id as listing_id", "label", "is_test", "setting", "margin", "int(margin > 0) as predicted"
+        "kernel",
+        "id as listing_id",
+        "label",
+        "is_test",
+        "setting",
+        "margin",
+        "int(margin > 0) as predicted",
     )
 
 
-def classifier_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Compare six families of classifiers on the same ten folds, and test each on every fifth listing."""
+def classifier_comparison(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Compare six kinds of classifier on the same ten folds, and on every fifth listing."""
     output = JobOutput(spark, "classifier_comparison", out_dir)
     listings = typed_listings(spark, data_dir)
     classes = column_levels(listings, ["body_type"])["body_type"]
     fold = F.expr(f"if(id % 5 = 0, {TEST_FOLD}, int(abs(id div 10 % 10))) as fold")
-    examples = as_points(listings).select("id", "features", level_code("body_type", classes).alias("label"), fold)
+    examples = as_points(listings).select(
+        "id", "features", level_code("body_type", classes).alias("label"), fold
+    )
     fitted, voting = concurrently(
-        spark, lambda: _fitted_verdicts(examples, len(classes)), lambda: _neighbour_verdict(examples, len(classes))
+        spark, lambda: _fitted_verdicts(examples, len(classes)), lambda: _neighbour_verdict(
+            examples, len(classes)
+        )
     )
     verdicts = dict(sorted((fitted | {"neighbours": voting}).items()))
     best = max(verdicts, key=lambda name: verdicts[name].accuracy)
 
-    cells = [(*pair, n) for pair, n in zip(product(classes, classes), verdicts[best].confusions[-1].flat)]
+    cells = [
+        (*pair, n) for pair, n in zip(product(classes, classes), verdicts[best].confusions[-1].flat)
+    ]
     confusion = small_frame(spark, cells, "actual string, predicted string, count bigint")
     output.report("test_confusion", confusion)
     output.report("test_classes", class_scores(confusion))
     rows = [
-        (name, v.confusions[:-1].sum(), v.accuracy, v.fold_accuracies.std(), v.test_accuracy, name == best)
+        (
+            name,
+            v.confusions[:-1].sum(),
+            v.accuracy,
+            v.fold_accuracies.std(),
+            v.test_accuracy,
+            name == best,
+        )
         for name, v in verdicts.items()
     ]
     schema = """model string, train_rows bigint, mean_accuracy double, std_accuracy double,
@@ -235,7 +288,9 @@ def classifier_comparison(spark: SparkSession, data_dir: str, out_dir: str | Non
 def _fitted_verdicts(examples: DataFrame, classes: int) -> dict[str, Verdict]:
     spark, training = examples.sparkSession, examples.where(f"fold != {TEST_FOLD}")
     edges, landmarks = concurrently(
-        spark, lambda: bin_edges(training, TREE_BINS // 2), lambda: draw_landmarks(training, LANDMARKS)
+        spark, lambda: bin_edges(training, TREE_BINS // 2), lambda: draw_landmarks(
+            training, LANDMARKS
+        )
     )
     rows = spread(examples.selectExpr("features", "label", "array(fold) as folds"))
     radial = Kernel("rbf", GAMMA)
@@ -275,5 +330,7 @@ def ward_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     if hierarchy is None:
         return points.selectExpr("listing_id", "int(null) as branch", "int(null) as cluster")
     return points.withColumn("twig", hierarchy.twigs.column()).select(
-        "listing_id", hierarchy.cut(12, "twig").alias("branch"), hierarchy.cut(3, "twig").alias("cluster")
+        "listing_id", hierarchy.cut(
+            12, "twig"
+        ).alias("branch"), hierarchy.cut(3, "twig").alias("cluster")
     )

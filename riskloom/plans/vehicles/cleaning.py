@@ -53,7 +53,7 @@ def _with_gaps(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 def impute_simple(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each measure of each listing, with gaps filled by mean, median, mode and the maker's median."""
+    """Each listing's measures, with gaps filled by mean, median, mode and the maker's median."""
     listings = _with_gaps(spark, data_dir, "maker")
     cells = listings.unpivot(["listing_id", "maker"], MEASURES, "measure", "value")
     cells = cells.withColumn("by_maker_median", F.col("value"))
@@ -91,7 +91,9 @@ def imputation_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     def accuracy_after(strategy: str) -> tuple:
         treated = materialize(TREATMENTS[strategy](listings).where("body_type is not null"))
         examples = as_points(treated.fillna(0.0, MEASURES)).selectExpr(
-            "features", "int(body_type = 'offroad') as label", f"array(pmod(id, {folds.count})) as folds"
+            "features",
+            "int(body_type = 'offroad') as label",
+            f"array(pmod(id, {folds.count})) as folds",
         )
         with RowBlocks(examples) as blocks:
             models = logistic_per_split(blocks, folds, len(MEASURES), [1.0])
@@ -110,8 +112,10 @@ def local_outlier_factor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outlier_removal_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A linear price model's error on every third listing, trained with and without local outliers."""
-    listings = read_listings(spark, data_dir, [*MEASURES, "price"]).select("listing_id", *MEASURES, "price")
+    """A linear price model's error on every third listing, trained with and without outliers."""
+    listings = read_listings(spark, data_dir, [*MEASURES, "price"]).select(
+        "listing_id", *MEASURES, "price"
+    )
     test, training = listings.where("listing_id % 3 = 0"), listings.where("listing_id % 3 != 0")
 
     def trial(variant: str, rows: DataFrame) -> tuple:
@@ -124,12 +128,16 @@ def outlier_removal_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(training.join(outliers, F.expr("listing_id = id"), "left_anti"))
 
     rows = concurrently(spark, lambda: trial("all", training), lambda: trial("inliers", inliers()))
-    return small_frame(spark, rows, "variant string, test_rows bigint, train_rows bigint, mae double")
+    return small_frame(
+        spark, rows, "variant string, test_rows bigint, train_rows bigint, mae double"
+    )
 
 
 def category_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Body type, fuel and maker of each listing as a code and in four vector encodings."""
-    return encode_cells(read_listings(spark, data_dir), "listing_id", ["body_type", "fuel", "maker"])
+    return encode_cells(
+        read_listings(spark, data_dir), "listing_id", ["body_type", "fuel", "maker"]
+    )
 
 
 def range_midpoints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,9 @@ CATEGORIES = ["body_type", "fuel", "drive", "age_range"]
 KERNEL_COMPONENTS = 10
 
 
-def vehicle_price_regression(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def vehicle_price_regression(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Price every listing that has four measures by a linear model of the log price."""
     output = JobOutput(spark, "vehicle_price_regression", out_dir)
     listings = read_listings(spark, data_dir, PRICE_MEASURES)
@@ -47,7 +49,10 @@ def vehicle_price_regression(spark: SparkSession, data_dir: str, out_dir: str |
     model = fit_least_squares(preparation.apply(training), PRICE_MEASURES, "log_price")
     scored = output.model(Scorer(preparation, model)).transform(listings, "predicted_log")
     output.report("coefficients", model.terms(PRICE_MEASURES))
-    output.report("errors", regression_scores(scored, "log_price", "predicted_log", len(PRICE_MEASURES), ["is_test"]))
+    output.report(
+        "errors",
+        regression_scores(scored, "log_price", "predicted_log", len(PRICE_MEASURES), ["is_test"]),
+    )
     return scored.selectExpr(
         "listing_id", "price", "is_test", "predicted_log", "exp(predicted_log) as predicted_price"
     )
@@ -57,7 +62,9 @@ def vehicle_price_subset_models(spark: SparkSession, data_dir: str) -> DataFrame
     """What the log-price model loses on the test rows when it is refitted without each measure."""
     listings = read_listings(spark, data_dir, [*MEASURES, "price"])
     listings = listings.selectExpr(*MEASURES, EVERY_FIFTH_IS_TEST, "ln(price) as log_price")
-    subsets = {"nothing": MEASURES} | {name: [m for m in MEASURES if m != name] for name in MEASURES}
+    subsets = {"nothing": MEASURES} | {
+        name: [m for m in MEASURES if m != name] for name in MEASURES
+    }
     models = fit_subsets(listings.where("not is_test"), subsets.values(), "log_price")
     estimates = {name: model.column(subsets[name]) for name, model in zip(subsets, models)}
     tested = listings.where("is_test").withColumns(estimates)
@@ -71,9 +78,15 @@ def vehicle_sales_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     Unknown sales take the maker's median, and listings far outside the usual range are dropped.
     """
     filled = fill_by_group_median(read_listings(spark, data_dir), "units_sold", ["maker"])
-    usable = filled.where(" and ".join(["units_sold is not null", *(f"{name} > 0" for name in SALES_FACTORS)]))
-    usable = materialize(usable.selectExpr(THREE_IN_TEN_ARE_TEST, "drive", "units_sold", *SALES_FACTORS))
-    ordinary = drop_outliers(usable, fit_fences(usable, ["units_sold", *SALES_FACTORS], ["wide"])["wide"])
+    usable = filled.where(
+        " and ".join(["units_sold is not null", *(f"{name} > 0" for name in SALES_FACTORS)])
+    )
+    usable = materialize(
+        usable.selectExpr(THREE_IN_TEN_ARE_TEST, "drive", "units_sold", *SALES_FACTORS)
+    )
+    ordinary = drop_outliers(
+        usable, fit_fences(usable, ["units_sold", *SALES_FACTORS], ["wide"])["wide"]
+    )
 
     encoder = fit_encoder(ordinary, ["drive"], "dummies")
     features = SALES_FACTORS + encoder.columns
@@ -98,14 +111,18 @@ def vehicle_price_kernel_regression(
     listings = read_listings(spark, data_dir).select("listing_id", "price", *MEASURES, *CATEGORIES)
     training = listings.where("price > 0")
     preparation, variance = _reduce_to_components(training)
-    examples = preparation.transform(spread(training)).selectExpr("listing_id as id", "features", "price as label")
+    examples = preparation.transform(spread(training)).selectExpr(
+        "listing_id as id", "features", "price as label"
+    )
     kernel = Kernel("poly", gamma=1 / (variance or 1), degree=3, offset=1.0)
     model = fit_kernel_regression(materialize(examples), kernel, cost=0.8, epsilon=0.2)
 
     scored = output.model(Scorer(preparation, model)).transform(listings, "predicted_price")
     is_train = "coalesce(price > 0, false) as is_train"
     scored = materialize(scored.selectExpr("listing_id", "price", is_train, "predicted_price"))
-    errors = regression_scores(scored.where("is_train"), "price", "predicted_price", KERNEL_COMPONENTS)
+    errors = regression_scores(
+        scored.where("is_train"), "price", "predicted_price", KERNEL_COMPONENTS
+    )
     output.report("training", errors)
     return scored
 
@@ -122,19 +139,25 @@ def _reduce_to_components(training: DataFrame) -> tuple[Preparation, float]:
     steps = [Blanker(positive=MEASURES, known=encoder.levels), numbers, categories, encoder]
     encoded = Preparation(steps, []).apply(training)
     scaler = fit_scaler(encoded, MEASURES + encoder.columns, "min_max")
-    components = fit_components(scaler.transform(encoded), scaler.columns).leading(KERNEL_COMPONENTS)
+    components = fit_components(scaler.transform(encoded), scaler.columns).leading(
+        KERNEL_COMPONENTS
+    )
     preparation = Preparation([*steps, scaler, components], components.columns)
     return preparation, float(components.variances[:KERNEL_COMPONENTS].sum())
 
 
-def nearest_neighbour_best_k(spark: SparkSession, data_dir: str, most_neighbours: int = 49) -> DataFrame:
+def nearest_neighbour_best_k(
+    spark: SparkSession, data_dir: str, most_neighbours: int = 49
+) -> DataFrame:
     """The ten-fold error of predicting fuel economy from the k most similar vehicles, for odd k.
 
     One search for the largest k serves all smaller ones.
     """
     others = [name for name in MEASURES if name != "fuel_economy"]
     points = as_points(read_listings(spark, data_dir, MEASURES), others)
-    points = apart_by_fold(points.selectExpr("id", "features", "fuel_economy", "abs(id % 10) as fold"))
+    points = apart_by_fold(
+        points.selectExpr("id", "features", "fuel_economy", "abs(id % 10) as fold")
+    )
     found = NeighbourIndex(points, most_neighbours, carry=["fuel_economy"]).search(points)
 
     ks = range(1, most_neighbours + 1, 2)
@@ -142,7 +165,9 @@ def nearest_neighbour_best_k(spark: SparkSession, data_dir: str, most_neighbours
     total = "aggregate(slice(nearest, 1, k), 0D, (total, value) -> total + value)"
     error = f"pow(try_divide({total}, least(k, size(nearest))) - fuel_economy, 2)"
     tried = nearest.withColumn("k", F.explode(F.lit(list(ks))))
-    per_fold = tried.groupBy("k", "fold").agg(F.count("*").alias("rows"), F.expr(f"avg({error}) as mse"))
+    per_fold = tried.groupBy("k", "fold").agg(
+        F.count("*").alias("rows"), F.expr(f"avg({error}) as mse")
+    )
     per_k = per_fold.groupBy("k").agg(F.sum("rows"), F.avg("mse").alias("mse"))
     rows = [(*row, place == 0) for place, row in enumerate(per_k.orderBy("mse", "k").take(len(ks)))]
     return small_frame(spark, sorted(rows), "k int, used_rows bigint, mse double, is_best boolean")

@@ -63,7 +63,9 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     layout = to_arrow_schema(struct)
     columns = list(zip(*rows)) or [()] * len(layout)
-    arrays = [pa.array(values, kind, from_pandas=True) for values, kind in zip(columns, layout.types)]
+    arrays = [
+        pa.array(values, kind, from_pandas=True) for values, kind in zip(columns, layout.types)
+    ]
     return spark.createDataFrame(pa.table(arrays, schema=layout), struct)
 
 

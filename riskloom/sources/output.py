@@ -54,7 +54,9 @@ class JobOutput:
 
     def earlier_model(self, name: str = "model.json"):
         """The model that an earlier run saved here, if any."""
-        return load_model(self.spark, self.path(name)) if exists(self.spark, self.path(name)) else None
+        return (
+            load_model(self.spark, self.path(name)) if exists(self.spark, self.path(name)) else None
+        )
 
     def report(self, name: str, figures: dict | list | DataFrame) -> None:
         """Log figures, or a small table of them, and keep them as ``reports/<name>.json``."""

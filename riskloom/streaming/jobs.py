@@ -30,37 +30,48 @@ __all__ = [
 POLICY_COLUMNS = ["tran_no", "business", "owner_no", "agent_no", "product", "status", "start_date"]
 
 
-def stream_tweet_sentiment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_tweet_sentiment(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Rate tweets as they are captured, and keep counts by tone per company and day."""
     keys, counts = ["company", "capture_date"], ["tweets", *SENTIMENT_CODES]
 
     def rate(captures: DataFrame) -> DataFrame:
-        tweets = clean_reviews(parse_tweets(captures, lookup_lists(spark, data_dir, "handle"))).selectExpr(
+        parsed = parse_tweets(captures, lookup_lists(spark, data_dir, "handle"))
+        tweets = clean_reviews(parsed).selectExpr(
             "capture_id",
             "review_clean",
             "coalesce(company, 'Unknown') as company",
             "date(captured_at) as capture_date",
         )
         rated = with_polarity(tweets, ["capture_id"], "review_clean", read_lexicon(spark, data_dir))
-        tones = [f"bigint(sentiment_code = {code}) as {tone}" for tone, code in SENTIMENT_CODES.items()]
+        tones = [
+            f"bigint(sentiment_code = {code}) as {tone}" for tone, code in SENTIMENT_CODES.items()
+        ]
         return rated.selectExpr(*keys, "1L as tweets", *tones, "compound")
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in (*counts, "compound")])
 
     captures = tweet_captures(stream_table(spark, data_dir, "social_captures"))
-    totals = keep_up_to_date(captures, JobOutput(spark, "stream_tweet_sentiment", out_dir), rate, add_up)
+    totals = keep_up_to_date(
+        captures, JobOutput(spark, "stream_tweet_sentiment", out_dir), rate, add_up
+    )
     return totals.selectExpr(*keys, *counts, "compound / tweets as mean_compound")
 
 
-def stream_fraud_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_fraud_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Score arriving payments with the saved naive Bayes model, and append the suspicious ones.
 
     The model is fitted on the first run and kept for later ones.
     """
     output = JobOutput(spark, "stream_fraud_alerts", out_dir)
     model = output.earlier_model() or output.model(fit_fraud_bayes(read_payments(spark, data_dir)))
-    scored = stream_table(spark, data_dir, "card_payments").withColumn("log_odds", model.log_odds(TELLING_FEATURES))
+    scored = stream_table(spark, data_dir, "card_payments").withColumn(
+        "log_odds", model.log_odds(TELLING_FEATURES)
+    )
     alerts = scored.where("log_odds > 0").selectExpr(
         "payment_id", "elapsed_seconds / 3600 as elapsed_hours", "amount", "log_odds"
     )
@@ -68,20 +79,28 @@ def stream_fraud_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.schema(alerts.schema).parquet(output.path("result"))
 
 
-def stream_current_policies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_current_policies(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep each policy's last recorded valid version, in whatever order versions arrive."""
     return keep_up_to_date(
-        stream_table(spark, data_dir, "policy_headers").where(VALID).select("policy_no", "row_no", *POLICY_COLUMNS),
+        stream_table(spark, data_dir, "policy_headers").where(VALID).select(
+            "policy_no", "row_no", *POLICY_COLUMNS
+        ),
         JobOutput(spark, "stream_current_policies", out_dir),
         prepare=lambda versions: versions,
         merge=lambda versions: latest_per_key(versions, ["policy_no"], ["row_no"]),
     )
 
 
-def stream_premium_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_premium_totals(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep each policy's number of receipts, premium received and last day of payment."""
     postings = stream_table(spark, data_dir, "ledger_entries").where(is_receipt())
-    receipts = postings.where("policy_no is not null").select("entry_no", "policy_no", "amount", "effective_date")
+    receipts = postings.where("policy_no is not null").select(
+        "entry_no", "policy_no", "amount", "effective_date"
+    )
 
     def as_totals(new: DataFrame) -> DataFrame:
         return new.withColumn("last_paid", real_date("effective_date")).selectExpr(
@@ -90,7 +109,9 @@ def stream_premium_totals(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("policy_no").agg(
-            F.expr("sum(receipts) as receipts"), F.expr("sum(premium) as premium"), F.expr("max(last_paid) as last_paid")
+            F.expr("sum(receipts) as receipts"), F.expr("sum(premium) as premium"), F.expr(
+                "max(last_paid) as last_paid"
+            )
         )
 
     output = JobOutput(spark, "stream_premium_totals", out_dir)

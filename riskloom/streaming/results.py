@@ -76,5 +76,8 @@ def keep_up_to_date(stream: DataFrame, output: JobOutput, prepare: Step, merge:
     """Upsert ``prepare`` of each batch into the job's ``ResultTable``, and return its content."""
     no_rows = small_frame(output.spark, [], stream.schema.toDDL())
     table = ResultTable(output.spark, output.path("result"), merge(prepare(no_rows)).schema, merge)
-    catch_up(stream.writeStream.foreachBatch(lambda rows, number: table.upsert(prepare(rows), number)), output)
+    catch_up(
+        stream.writeStream.foreachBatch(lambda rows, number: table.upsert(prepare(rows), number)),
+        output,
+    )
     return table.read()

@@ -31,7 +31,7 @@ def tables(spark, request) -> Tables:
 
 @pytest.fixture(scope="session")
 def rough_tables(spark, tables, tmp_path_factory) -> Tables:
-    """The tables with many more nulls, repeated rows and a few keys that hold a third of the rows."""
+    """The tables with more nulls, repeated rows, and keys that hold a third of the rows."""
     folder = tmp_path_factory.mktemp("rough")
     roughen(tables.folder, folder)
     return Tables(spark, str(folder))

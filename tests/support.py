@@ -93,9 +93,13 @@ def roughen(source: str, target: Path) -> None:
         for index, column in enumerate(table.column_names):
             values = table[column]
             if HOT_COLUMNS.get(name) == column:
-                values = pc.if_else(random.random(len(table)) < 1 / 3, values.drop_null()[0], values)
+                values = pc.if_else(
+                    random.random(len(table)) < 1 / 3, values.drop_null()[0], values
+                )
             if index and column not in REQUIRED.get(name, []):
-                values = values.take(pa.array(np.arange(len(table)), mask=random.random(len(table)) < 0.04))
+                values = values.take(
+                    pa.array(np.arange(len(table)), mask=random.random(len(table)) < 0.04)
+                )
             table = table.set_column(index, column, values)
         if name in DELIVERED_TWICE:
             table = pa.concat_tables([table, table.filter(random.random(len(table)) < 0.1)])
@@ -116,7 +120,9 @@ def _in_order(table: pa.Table) -> list[tuple]:
 
     def position(row: tuple) -> tuple:
         exact = [repr(cell) for cell, double in zip(row, doubles) if not double]
-        rounded = [(cell is None, round(cell or 0, 5)) for cell, double in zip(row, doubles) if double]
+        rounded = [
+            (cell is None, round(cell or 0, 5)) for cell, double in zip(row, doubles) if double
+        ]
         return exact, rounded
 
     return sorted(zip(*table.to_pydict().values()), key=position)

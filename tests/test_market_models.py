@@ -85,7 +85,9 @@ def test_arima_order_selection(rough_tables, markets):
         z = z - z.mean()
         errors = textbook.arma_residuals(z, [fit.ar1, fit.ar2], [fit.ma1])
         assert fit.mse == pytest.approx(np.mean(errors**2)) and abs(fit.ma1) <= q
-        assert fit.aic == pytest.approx(len(z) * (math.log(2 * math.pi * fit.mse) + 1) + 2 * (p + q + 2))
+        assert fit.aic == pytest.approx(
+            len(z) * (math.log(2 * math.pi * fit.mse) + 1) + 2 * (p + q + 2)
+        )
         grid = np.linspace(-1, 1, 41) if q else np.zeros(1)
         filtered = textbook.arma_residuals(np.outer(z, np.ones_like(grid)), [], [grid])
         assert fit.mse <= 1.02 * min(textbook.least_autoregression_error(u, p) for u in filtered.T)
@@ -108,7 +110,9 @@ def test_market_price_forecast(rough_tables, markets, tmp_path):
         assert_allclose(past.get_group(market), fitted)
 
         for _ in range(120):
-            z.append(fit.ar1 * z[-1] + fit.ar2 * z[-2] + fit.ma1 * errors[-1] + fit.ma2 * errors[-2])
+            z.append(
+                fit.ar1 * z[-1] + fit.ar2 * z[-2] + fit.ma1 * errors[-1] + fit.ma2 * errors[-2]
+            )
             errors.append(0)
         changes = series.log_diff.mean() + np.array(z[-120:])
         assert_allclose(steps.forecast_price, series.price.iloc[-1] * np.exp(changes.cumsum()))

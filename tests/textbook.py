@@ -41,10 +41,14 @@ def distances_from(row: np.ndarray, points: np.ndarray, metric: str = "euclidean
         shared = (~np.isnan(gaps)).sum(axis=1)
         squares = np.nansum(gaps**2, axis=1) * len(row) / np.maximum(shared, 1)
         return np.where(shared > 0, np.sqrt(squares), np.inf)
-    return np.linalg.norm(gaps, {"euclidean": 2, "manhattan": 1, "chebyshev": np.inf}[metric], axis=1)
+    return np.linalg.norm(
+        gaps, {"euclidean": 2, "manhattan": 1, "chebyshev": np.inf}[metric], axis=1
+    )
 
 
-def nearest(row, points, allowed, k: int, metric: str = "euclidean") -> tuple[np.ndarray, np.ndarray]:
+def nearest(
+    row, points, allowed, k: int, metric: str = "euclidean"
+) -> tuple[np.ndarray, np.ndarray]:
     """The numbers and distances of the ``k`` nearest allowed points, ties to the earlier."""
     distances = np.where(allowed, distances_from(row, points, metric), np.inf)
     within = np.flatnonzero((distances <= np.sort(distances)[:k][-1]) & np.isfinite(distances))
@@ -84,7 +88,9 @@ def kmeans_inertia(x: np.ndarray, k: int, runs: int = 3) -> float:
 
 def within_clusters(x: np.ndarray, labels) -> float:
     labels = np.asarray(labels)
-    return sum(x[labels == label].var(axis=0).sum() * (labels == label).sum() for label in set(labels))
+    return sum(
+        x[labels == label].var(axis=0).sum() * (labels == label).sum() for label in set(labels)
+    )
 
 
 def ward(means: np.ndarray, sizes: np.ndarray, clusters: int) -> np.ndarray:
@@ -170,7 +176,9 @@ def cox(x: np.ndarray, durations: np.ndarray, events: np.ndarray) -> tuple[np.nd
                 risks = np.exp(there @ beta) * (1 - gone * tied)
                 mean = risks @ there / risks.sum()
                 gradient = gradient - mean
-                information = information + there.T * risks @ there / risks.sum() - np.outer(mean, mean)
+                information = (
+                    information + there.T * risks @ there / risks.sum() - np.outer(mean, mean)
+                )
         beta = beta + np.linalg.solve(information, gradient)
     return beta, np.linalg.inv(information)
 
