@@ -7,9 +7,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.expressions import double, quoted
+from riskloom.functions.expressions import constant, double, quoted, vector
 from riskloom.models.moments import column_moments
 
+# A longer sum written out term by term makes a method too large for the JVM to compile.
+MOST_INLINE_TERMS = 28
+
 
 def feature_terms(inputs: str | Sequence[str], width: int) -> list[str]:
     """SQL text for each feature, from one array column's name or a list of column names."""
@@ -24,6 +27,11 @@ class LinearModel:
     intercept: float
 
     def column(self, inputs: str | Sequence[str] = "features") -> Column:
+        if len(self.coefficients) > MOST_INLINE_TERMS:
+            row = F.col(inputs) if isinstance(inputs, str) else vector(inputs)
+            weights = constant(self.coefficients.tolist(), "array<double>")
+            products = F.zip_with(row, weights, lambda x, weight: x * weight)
+            return F.aggregate(products, F.lit(float(self.intercept)), lambda s, term: s + term)
         terms = feature_terms(inputs, len(self.coefficients))
         products = [f"{double(weight)} * {term}" for weight, term in zip(self.coefficients, terms)]
         return F.expr(" + ".join([double(self.intercept), *products]))

@@ -1,18 +1,21 @@
-"""Exact, linearly interpolated quantiles of any number of values.
+"""Exact, linearly interpolated quantiles of any number of finite values.
 
 Spark's own ``percentile`` holds all distinct values of a group in one task's memory.
 """
 
+import math
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.expressions import double, quoted
+from riskloom.functions.expressions import constant, double, quoted, vector
 from riskloom.operators.ranking import running_totals
+from riskloom.runtime.blocks import to_numpy
 
-SKETCH_ACCURACY = 2000
-MOST_VALUES_IN_ONE_TASK = 1_000_000
+BUCKETS_PER_SCAN = 30_000
 
 
 def quantiles_of_counts(
@@ -43,51 +46,62 @@ def grouped_quantiles(
     return quantiles_of_counts(counts, by, value, fractions)
 
 
+class _Stretch(NamedTuple):
+    """A run of a column's sorted values: from ``low`` to ``high``, after ``before`` others."""
+
+    place: int
+    low: float
+    high: float
+    before: int
+
+
 def column_quantiles(
     frame: DataFrame, columns: Sequence[str], fractions: Sequence[float]
 ) -> dict[str, list[float | None]]:
-    """Each column's quantiles over all rows, in two scans and without sorting the table.
+    """Each column's quantiles over all rows, without sorting or shuffling the table.
 
-    A sketch brackets each quantile. Moving every value outside the brackets onto a bracket's edge
-    keeps the order and the quantiles, and leaves few distinct values to count exactly.
+    A scan counts the values in equal buckets of each stretch that holds a wanted rank. The bucket
+    with the rank becomes the next stretch, until only one value is left in it. That takes two or
+    three scans for millions of rows and about five for a trillion.
     """
-    margin = 3 / SKETCH_ACCURACY
-    ends = [min(max(f + side, 0), 1) for f in sorted(fractions) for side in (-margin, margin)]
-    sketches = frame.selectExpr(
-        *[
-            f"struct(count({quoted(name)}), "
-            f"percentile_approx(double({quoted(name)}), {_array(ends)}, {SKETCH_ACCURACY}))"
-            for name in columns
-        ]
-    ).first()
-    narrowed = frame.selectExpr(
-        *[
-            f"{_narrowed(name, edges if count > 2 * SKETCH_ACCURACY else [])} as {quoted(name)}"
-            for name, (count, edges) in zip(columns, sketches)
-        ]
-    )
-    remaining = sum(count for count, _ in sketches) * len(fractions) * 3 * margin
-    if remaining <= MOST_VALUES_IN_ONE_TASK:
-        exact = [f"percentile({quoted(name)}, {_array(fractions)})" for name in columns]
-        found = dict(zip(columns, narrowed.selectExpr(*exact).first()))
-    else:
-        cells = narrowed.unpivot([], list(columns), "name", "value")
-        wanted = {f"q{index}": fraction for index, fraction in enumerate(fractions)}
-        rows = grouped_quantiles(cells, ["name"], "value", wanted).collect()
-        found = {name: values for name, *values in rows}
-    return {name: found.get(name) or [None] * len(fractions) for name in columns}
-
-
-def _array(values: Sequence[float]) -> str:
-    return f"array({', '.join(map(double, values))})"
-
-
-def _narrowed(name: str, edges: Sequence[float]) -> str:
-    value = f"double({quoted(name)})"
-    if not edges:
-        return value
-    branches = " ".join(
-        f"when {value} <= {double(high)} then greatest({value}, {double(low)})"
-        for low, high in zip(edges[::2], edges[1::2])
-    )
-    return f"case {branches} when {value} is not null then {double(edges[-1])} end"
+    cells = frame.select(F.posexplode(vector(columns)).alias("place", "x")).where("x is not null")
+    ranges = cells.groupBy("place").agg(F.min("x"), F.max("x"), F.count("*")).collect()
+    indexes = {place: [f * (rows - 1) for f in fractions] for place, _, _, rows in ranges}
+    holders = {
+        (place, rank): _Stretch(place, low, high, 0)
+        for place, low, high, _ in ranges
+        for index in indexes[place]
+        for rank in (math.floor(index), math.ceil(index))
+    }
+    while unsettled := sorted({s for s in holders.values() if s.low < s.high}):
+        parts = _subdivide(cells, len(columns), unsettled)
+        for (place, rank), stretch in holders.items():
+            if stretch in parts:
+                lows, highs, befores = parts[stretch]
+                part = np.searchsorted(befores, rank, side="right") - 1
+                holders[place, rank] = _Stretch(place, lows[part], highs[part], befores[part])
+
+    def value_at(place: int, index: float) -> float:
+        low, high = holders[place, math.floor(index)].low, holders[place, math.ceil(index)].low
+        return float(low + (high - low) * (index % 1))
+
+    found = {columns[p]: [value_at(p, index) for index in wanted] for p, wanted in indexes.items()}
+    return {name: found.get(name, [None] * len(fractions)) for name in columns}
+
+
+def _subdivide(cells: DataFrame, width: int, stretches: list[_Stretch]) -> dict[_Stretch, tuple]:
+    """Each stretch's non-empty buckets in order: their lows, highs and counts of values before."""
+    per_column = [[] for _ in range(width)]
+    for number, (place, low, high, _) in enumerate(stretches):
+        per_column[place].append({"number": number, "low": low, "high": high})
+    own = constant(per_column, "array<array<struct<number: int, low: double, high: double>>>")
+    inside = cells.select("x", F.inline(own[F.col("place")])).where("x between low and high")
+    buckets = max(BUCKETS_PER_SCAN // len(stretches), 16)
+    bucket = F.expr(f"int((x - low) / (high - low) * {buckets}) as bucket")
+    counted = inside.groupBy("number", bucket).agg(F.min("x"), F.max("x"), F.count("*"))
+    numbers, _, lows, highs, rows = map(to_numpy, counted.toArrow().sort_by("bucket").columns)
+    parts = {}
+    for number, stretch in enumerate(stretches):
+        mine = numbers == number
+        parts[stretch] = lows[mine], highs[mine], stretch.before + rows[mine].cumsum() - rows[mine]
+    return parts

@@ -93,5 +93,5 @@ def _scaler(parameters: dict[str, tuple[float, float]]) -> Scaler:
 
 def row_length(columns: Sequence[str]) -> Column:
     """The divisor that gives a row's non-null values unit length; 1 for a row of zeros."""
-    squares = " + ".join(f"coalesce(double({quoted(c)}) * {quoted(c)}, 0D)" for c in columns)
-    return F.expr(f"coalesce(nullif(sqrt({squares}), 0D), 1D)")
+    squares = F.aggregate(vector(columns), F.lit(0.0), lambda total, x: total + F.zeroifnull(x * x))
+    return F.when(squares > 0, F.sqrt(squares)).otherwise(1.0)

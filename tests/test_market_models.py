@@ -146,3 +146,13 @@ def test_arima_recovers_a_known_process_and_undoes_differencing(spark):
     assert_allclose([*fit.ar, *fit.ma], [0.6, 0.4], atol=0.05)
     assert abs(fit.forecast[0] - walk[-1]) < 8
     assert np.diff(fit.forecast)[-1] == pytest.approx(fit.drift)
+
+
+def test_arma_model_comparison(rough_tables, markets):
+    fits = rough_tables.run("arma_model_comparison", ["market_id", "p", "q"])
+    assert len(fits) == 3 * len(varying(markets))
+    for (market, _, _), fit in fits.iterrows():
+        z = markets[market].log_diff.dropna().to_numpy()
+        errors = textbook.arma_residuals(z - z.mean(), fit.ar, fit.ma)
+        assert fit.rss == pytest.approx(errors @ errors)
+        assert fits.rss[market, 2, 2] <= fit.rss * 1.001
