@@ -5,9 +5,11 @@ import pytest
 from riskloom.runtime.session import build_session
 from tests.support import Tables, roughen
 
+DEFAULT_TABLES = "sf0.01"
+
 
 def pytest_addoption(parser):
-    parser.addoption("--tables", default="sf0.01", help="the folder under TEST_DATA_DIR to test on")
+    parser.addoption("--tables", default=DEFAULT_TABLES, help="a folder under TEST_DATA_DIR")
 
 
 @pytest.fixture(scope="session")
@@ -26,7 +28,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def tables(spark, request) -> Tables:
-    return Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], request.config.option.tables))
+    folder = request.config.getoption("tables", DEFAULT_TABLES)
+    return Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder))
 
 
 @pytest.fixture(scope="session")
