@@ -26,6 +26,9 @@ JOB_MODULES = (
     "plans.vehicles.cleaning",
     "plans.vehicles.pricing",
     "plans.vehicles.body_types",
+    "plans.vehicles.lookalikes",
+    "plans.vehicles.saloons",
+    "plans.vehicles.families",
     "plans.retail.coupons",
     "plans.quality.profiles",
     "plans.exchange.transfers",

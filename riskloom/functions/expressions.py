@@ -33,3 +33,8 @@ def constant(value: list | dict, sql_type: str) -> Column:
 def vector(names: Sequence[str]) -> Column:
     """The named columns as one array of doubles."""
     return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in names)})")
+
+
+def once(costly: Column) -> Column:
+    """A column that later filters will read instead of computing it again. One per projection."""
+    return F.explode(F.array(costly))

@@ -34,7 +34,8 @@ def fit_arima(
     """An array with one fit per order (p, d, q); see ``FITS``.
 
     With a ``horizon`` the models are kept stationary and invertible, and each fit also has its
-    ``residuals`` and a ``forecast`` of the series itself. A flat series has zero coefficients.
+    ``residuals`` and a ``forecast`` of the series itself. No series can stop the others: one whose
+    regression has no unique solution is marked ``singular``, and a flat one gets zero coefficients.
     """
     layout = to_arrow_type(DataType.fromDDL(FITS))
 

@@ -11,9 +11,12 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 SEED = 20240630
 
 
-def fit_forest_classifier(examples: DataFrame, **settings) -> RandomForestClassificationModel:
+def fit_forest_classifier(
+    examples: DataFrame, classes: int, **settings
+) -> RandomForestClassificationModel:
     """Fit on ``features`` and a ``label`` numbered from 0; ``settings`` are Spark ML's."""
-    return RandomForestClassifier(seed=SEED, **settings).fit(_with_vector(examples))
+    declared = examples.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": classes}})
+    return RandomForestClassifier(seed=SEED, **settings).fit(_with_vector(declared))
 
 
 def fit_forest_regressor(examples: DataFrame, **settings) -> RandomForestRegressionModel:
@@ -23,11 +26,11 @@ def fit_forest_regressor(examples: DataFrame, **settings) -> RandomForestRegress
 def with_probabilities(
     frame: DataFrame, forest: RandomForestClassificationModel, names: dict[int, str]
 ) -> DataFrame:
-    """Add a named probability column per class; 0 for a class that training lacked."""
+    """Add a named probability column per class."""
     quiet = {forest.predictionCol: "", forest.rawPredictionCol: ""}
     scored = forest.transform(_with_vector(frame), quiet)
     shares = scored.withColumn("probability", vector_to_array("probability"))
-    columns = {name: F.zeroifnull(F.get("probability", label)) for label, name in names.items()}
+    columns = {name: F.get("probability", label) for label, name in names.items()}
     return shares.withColumns(columns).drop("features", "probability")
 
 
@@ -38,9 +41,10 @@ def with_estimate(frame: DataFrame, forest: RandomForestRegressionModel, name: s
 def sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """A Spark ML sparse vector from rising ``indices`` and their ``values``, built in the JVM."""
     parts = F.struct(
-        F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias(
-            "indices"
-        ), values.alias("values")
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        indices.alias("indices"),
+        values.alias("values"),
     )
     holder = StructType([StructField("vector", VectorUDT())])
     return F.from_json(F.to_json(F.struct(parts.alias("vector"))), holder)["vector"]

@@ -68,9 +68,11 @@ def fit_logistic(examples: DataFrame, width: int, cost: float = 1.0) -> Logistic
 def fit_sparse_logistic(examples: DataFrame, rows: int, cost: float) -> LogisticModel:
     """The L1-penalised model of so many ``rows``, which sets weak coefficients to zero."""
     estimator = LogisticRegression(
-        regParam=1 / (
-            cost * rows
-        ), elasticNetParam=1, standardization=False, maxIter=1000, tol=1e-10
+        regParam=1 / (cost * rows),
+        elasticNetParam=1,
+        standardization=False,
+        maxIter=1000,
+        tol=1e-10,
     )
     model = estimator.fit(examples.select(array_to_vector("features").alias("features"), "label"))
     return LogisticModel(np.append(model.coefficients.toArray(), model.intercept))

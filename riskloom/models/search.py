@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from riskloom.models.gaussian import class_moments_per_split, discriminant, naive_bayes
 from riskloom.models.logistic import logistic_per_split
 from riskloom.models.trees import CRITERIA, Tree, bin_edges, grow_trees, with_fold_uses
-from riskloom.models.validation import Folds, Verdict, judge
+from riskloom.models.validation import Folds, Outcome, evaluate
 from riskloom.runtime.blocks import RowBlocks
 from riskloom.runtime.workspace import concurrently
 
@@ -40,8 +40,8 @@ def choose_classifier(examples: DataFrame, folds: Folds) -> tuple[str, object, d
             "naive_bayes": [naive_bayes(classes) for classes in moments],
             **{f"tree(depth={d})": [tree.pruned(d) for tree in trees] for d in TREE_DEPTHS},
         }
-        verdicts = judge(blocks, folds, candidates, 2)
-    accuracies = {name: verdict.balanced().accuracy for name, verdict in verdicts.items()}
+        outcomes = evaluate(blocks, folds, candidates, 2)
+    accuracies = {name: outcome.balanced().accuracy for name, outcome in outcomes.items()}
     winner = max(accuracies, key=accuracies.get)
     return winner, candidates[winner][folds.refit], accuracies
 
@@ -56,14 +56,14 @@ def trees_per_split(
 
 def tune_tree(
     examples: DataFrame, folds: Folds, classes: int, depths: range
-) -> tuple[tuple[str, int], Tree, dict[tuple[str, int], Verdict]]:
-    """The most accurate (criterion, depth), its refitted tree, and every tried setting's verdict.
+) -> tuple[tuple[str, int], Tree, dict[tuple[str, int], Outcome]]:
+    """The most accurate (criterion, depth), its refitted tree, and every tried setting's outcome.
 
     A deeper tree contains the shallower ones, so the search grows each tree only once.
     """
     edges = bin_edges(examples, TREE_BINS)
     plans = [(split, criterion) for criterion in CRITERIA for split in folds.splits]
-    verdicts = {}
+    outcomes = {}
     with RowBlocks(examples.drop("id"), with_fold_uses(edges, folds)) as blocks:
         for level, trees in enumerate(
             islice(grow_trees(blocks, edges, classes, plans), depths[-1]), 1
@@ -73,8 +73,8 @@ def tune_tree(
                 confusions = np.array(
                     [grown[split, criterion].confusion() for split in folds.splits]
                 )
-                verdicts[criterion, max(level, depths[0])] = Verdict(confusions)
-            criterion, depth = max(verdicts, key=lambda setting: verdicts[setting].accuracy)
+                outcomes[criterion, max(level, depths[0])] = Outcome(confusions)
+            criterion, depth = max(outcomes, key=lambda setting: outcomes[setting].accuracy)
             if level >= depth + DEPTH_PATIENCE:
                 break
-    return (criterion, depth), grown[folds.refit, criterion].pruned(depth), verdicts
+    return (criterion, depth), grown[folds.refit, criterion].pruned(depth), outcomes

@@ -1,7 +1,7 @@
 """Cross-validation in which all folds and candidates share each pass over the rows.
 
 Blocks hold ``features``, a ``label`` numbered from 0, and ``folds``: the row's fold in each
-repeat, or -1 for a test row. Rows marked ``synthetic`` are trained on but never judged.
+repeat, or -1 for a test row. Rows marked ``synthetic`` are trained on but never evaluated.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,7 +17,7 @@ SCORE_BINS = 1000
 
 @dataclass(frozen=True)
 class Folds:
-    """Numbers the splits: one per repeat and fold, then the refit, judged on the test rows."""
+    """Numbers the splits: one per repeat and fold, then the refit, evaluated on the test rows."""
 
     count: int
     repeats: int = 1
@@ -33,7 +33,7 @@ class Folds:
     def training(self, block: Block, split: int) -> np.ndarray:
         return (block["folds"][:, 0] != TEST_FOLD) & ~self._left_out(block, split)
 
-    def judged(self, block: Block, split: int) -> np.ndarray:
+    def evaluated(self, block: Block, split: int) -> np.ndarray:
         return self._left_out(block, split) & ~block.get("synthetic", np.False_)
 
     def _left_out(self, block: Block, split: int) -> np.ndarray:
@@ -42,7 +42,7 @@ class Folds:
 
 
 @dataclass
-class Verdict:
+class Outcome:
     """A candidate's confusion matrices, indexed by split, actual class and predicted class."""
 
     confusions: np.ndarray
@@ -57,9 +57,9 @@ class Verdict:
     def accuracy(self) -> float:
         return float(self.fold_accuracies.mean()) if len(self.fold_accuracies) else 0.0
 
-    def balanced(self) -> "Verdict":
-        """The verdict if every class had equally many rows."""
-        return Verdict(self.confusions / np.maximum(self.confusions.sum(axis=2, keepdims=True), 1))
+    def balanced(self) -> "Outcome":
+        """The outcome if every class had equally many rows."""
+        return Outcome(self.confusions / np.maximum(self.confusions.sum(axis=2, keepdims=True), 1))
 
     @property
     def test_accuracy(self) -> float | None:
@@ -67,15 +67,15 @@ class Verdict:
         return float(test.trace() / test.sum()) if test.any() else None
 
 
-def judge(
+def evaluate(
     blocks: RowBlocks, folds: Folds, candidates: Mapping[object, Sequence], classes: int
-) -> dict[object, Verdict]:
-    """Judge candidates, each a model per split with a ``predict``, in one pass."""
+) -> dict[object, Outcome]:
+    """Evaluate candidates, each a model per split with a ``predict``, in one pass."""
 
     def confusions(block: Block) -> np.ndarray:
         counts = np.zeros((len(candidates), len(folds.splits), classes, classes), np.int64)
         for split in folds.splits:
-            rows = folds.judged(block, split)
+            rows = folds.evaluated(block, split)
             x, actual = block["features"][rows], block["label"][rows]
             for table, models in zip(counts[:, split], candidates.values()):
                 np.add.at(table, (actual, models[split].predict(x)), 1)
@@ -84,7 +84,7 @@ def judge(
     counts = blocks.summarise(confusions)
     if counts is None:
         raise ValueError("there are no rows to validate on")
-    return dict(zip(candidates, map(Verdict, counts)))
+    return dict(zip(candidates, map(Outcome, counts)))
 
 
 def mean_fold_auc(
@@ -95,7 +95,7 @@ def mean_fold_auc(
     def histograms(block: Block) -> np.ndarray:
         counts = np.zeros((len(candidates), folds.refit, 2, SCORE_BINS), np.float32)
         for split in range(folds.refit):
-            rows = folds.judged(block, split)
+            rows = folds.evaluated(block, split)
             x, actual = block["features"][rows], block["label"][rows]
             for table, models in zip(counts[:, split], candidates.values()):
                 bins = (models[split].probability(x) * (SCORE_BINS - 1)).round().astype(np.int64)

@@ -88,9 +88,9 @@ def nearest_fills(frame: DataFrame, key: str, columns: Sequence[str], k: int = 3
     Without donors the column's mean is used.
     """
     points = frame.select(
-        F.col(key).alias("id"), vector(columns).alias(
-            "features"
-        ), missing_pattern(columns).alias("tags")
+        F.col(key).alias("id"),
+        vector(columns).alias("features"),
+        missing_pattern(columns).alias("tags"),
     )
     means = list(fit_filler(frame, columns, "mean").values.values())
     cells = points.selectExpr("*", "posexplode(features) as (place, value)").where("value is null")

@@ -10,6 +10,11 @@ from riskloom.functions.expressions import constant, quoted
 # Spark searches a map literal entry by entry, so only short code lists are faster than a join.
 MOST_INLINE_CODES = 200
 
+# A group beyond the thousand largest holds under a thousandth of the rows.
+HOT_ROWS = 20_000
+HOT_SAMPLE_SHARE = 0.005
+MOST_HOT_KEYS = 1000
+
 
 def attach(
     rows: DataFrame, details: DataFrame, on: str | Sequence[str], how: str = "left"
@@ -34,14 +39,29 @@ def attach(
 def with_totals(
     rows: DataFrame, facts: DataFrame, on: str | Sequence[str], **totals: Column
 ) -> DataFrame:
-    """Add aggregates of the ``facts`` that share a row's key; 0 where there is nothing to add.
-
-    With ``rows`` as its own facts this replaces a window, which would put a key in one task.
-    """
+    """Add aggregates of the ``facts`` that share a row's key; 0 where there is nothing to add."""
     per_key = facts.groupBy(on).agg(*[total.alias(name) for name, total in totals.items()])
     return attach(rows, per_key, on).fillna(0, subset=list(totals))
 
 
+def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+    """Add aggregates over the rows with the same non-null ``keys``; 0 if there is nothing to add.
+
+    A window does that in one shuffle, but sends each group to one task. Groups that a sample shows
+    to be hot are therefore aggregated and joined back instead. The sample only picks the method.
+    """
+    rows, key = materialize(rows), F.xxhash64(*keys)
+    sampled = rows.sample(HOT_SAMPLE_SHARE, seed=0).groupBy(key).count()
+    hottest = sampled.where(F.col("count") >= HOT_ROWS * HOT_SAMPLE_SHARE).orderBy(F.desc("count"))
+    hot = [found for found, _ in hottest.take(MOST_HOT_KEYS)]
+    windows = {name: total.over(Window.partitionBy(*keys)) for name, total in totals.items()}
+    ordinary = rows.where(~key.isin(hot)).withColumns(windows).fillna(0, subset=list(totals))
+    if not hot:
+        return ordinary
+    crowded = rows.where(key.isin(hot))
+    return ordinary.union(with_totals(crowded, crowded, keys, **totals))
+
+
 def with_exists(rows: DataFrame, facts: DataFrame, on: str, name: str) -> DataFrame:
     """Add ``name``: 1 if any of the ``facts`` has the row's key, else 0."""
     return with_totals(rows, facts, on, **{name: F.max(F.lit(1))})

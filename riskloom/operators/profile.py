@@ -56,8 +56,7 @@ def histograms(
     )
     cells = _cells(frame, columns, "double", by).where("item is not null")
     ranged = cells.withColumns({"low": low[cells.column_name], "high": high[cells.column_name]})
-    reached = f"coalesce(floor(try_divide((item - low) * {bins}, high - low)), 0)"
-    bin_no = f"int(least({reached}, {bins - 1}))"
+    bin_no = f"least(int((item - low) * {bins} / if(high > low, high - low, 1)), {bins - 1})"
     counts = (
         ranged.groupBy("column_name", "low", "high", F.expr(bin_no).alias("bin_no"), *by).count()
     )

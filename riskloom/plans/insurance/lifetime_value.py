@@ -49,6 +49,13 @@ LIFETIME_VALUE_FILE = """
     occupation string, latitude double, longitude double"""
 
 
+def _policies_with_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current policies; ``has_receipt`` is true or null, and ``paid`` sums the receipts."""
+    receipts = records.ledger_totals(spark, data_dir, records.is_receipt(), "policy_no", "paid")
+    policies = records.current_policies(spark, data_dir, "client_no", "status", "start_date")
+    return policies.join(receipts.withColumn("has_receipt", F.lit(True)), "policy_no", "left")
+
+
 def lifetime_value_extract(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY
 ) -> DataFrame:
@@ -57,17 +64,19 @@ def lifetime_value_extract(
     One row per client: days since their first policy started, whether none is in force any more,
     bands of entry age and premium paid, whether they hold fund units, and where they live.
     """
+    return _survival_table(_policies_with_receipts(spark, data_dir), data_dir, as_of)
+
+
+def _survival_table(policies: DataFrame, data_dir: str, as_of: date) -> DataFrame:
+    spark = policies.sparkSession
     ledger = read_table(spark, data_dir, "ledger_entries")
-    receipts = records.ledger_totals(spark, data_dir, records.is_receipt(), "policy_no", "paid")
     funds = ledger.where(records.has_codes(sub_code=["UN"])).select("policy_no").distinct()
     first_lives = read_table(spark, data_dir, "insured_lives").where(f"{VALID} and life_no = '01'")
     entry_ages = first_lives.groupBy("policy_no", "client_no").agg(
         F.min("entry_age").alias("entry_age")
     )
     holdings = (
-        records.current_policies(spark, data_dir, "client_no", "status", "start_date")
-        .join(receipts.withColumn("has_receipt", F.lit(True)), "policy_no", "left")
-        .join(funds.withColumn("has_units", F.lit(True)), "policy_no", "left")
+        policies.join(funds.withColumn("has_units", F.lit(True)), "policy_no", "left")
         .join(entry_ages.withColumn("is_insured", F.lit(True)), ["policy_no", "client_no"], "left")
         .groupBy("client_no")
         .agg(
@@ -106,15 +115,21 @@ def lifetime_value_extract(
 
 def client_net_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Premium received less benefits paid, for each personal client who has paid any premium."""
-    receipts = records.ledger_totals(spark, data_dir, records.is_receipt(), "policy_no", "premium")
+    return _net_profits(_policies_with_receipts(spark, data_dir), data_dir)
+
+
+def _net_profits(policies: DataFrame, data_dir: str) -> DataFrame:
+    spark = policies.sparkSession
     benefits = records.claims_of_kind(spark, data_dir, "benefit").groupBy("policy_no")
     totals = (
-        records.current_policies(spark, data_dir, "client_no")
-        .join(receipts.fillna(0, "premium"), "policy_no", "left")
-        .join(benefits.agg(F.sum("amount").alias("benefits")), "policy_no", "left")
+        policies.join(benefits.agg(F.sum("amount").alias("benefits")), "policy_no", "left")
         .groupBy("client_no")
-        .agg(F.expr("sum(premium) as premium"), F.expr("coalesce(sum(benefits), 0) as claims_paid"))
-        .where("premium is not null")
+        .agg(
+            F.expr("coalesce(sum(paid), 0) as premium"),
+            F.expr("coalesce(sum(benefits), 0) as claims_paid"),
+            F.expr("max(has_receipt) as has_receipt"),
+        )
+        .where("has_receipt")
     )
     clients = records.current_clients(spark, data_dir, "client_type", "client_role")
     persons = clients.where("client_type = 'P' and client_role = 'C'")
@@ -201,35 +216,41 @@ def customer_lifetime_value(
     they stay so long, and discounted.
     """
     output = JobOutput(spark, "customer_lifetime_value", out_dir)
+    policies = materialize(_policies_with_receipts(spark, data_dir))
     extract, profits = concurrently(
         spark,
-        lambda: materialize(lifetime_value_extract(spark, data_dir, as_of)),
-        lambda: materialize(client_net_profit(spark, data_dir).select("client_no", "net_profit")),
+        lambda: materialize(_survival_table(policies, data_dir, as_of)),
+        lambda: materialize(_net_profits(policies, data_dir).select("client_no", "net_profit")),
     )
     coded, model = _fit_churn(extract)
-    years = range(1, len(DISCOUNT_RATES) + 1)
-    chances = model.survival("elapsed_days", [365 * year for year in years])
-    survivals = coded.join(profits, "client_no").withColumn("chances", chances).selectExpr(
-        "client_no",
-        "churned",
-        "elapsed_days",
-        "net_profit",
-        *[f"if(churned = 0, chances[{year - 1}], null) as survival_{year}" for year in years],
-    )
-    discounted = " + ".join(
-        f"survival_{y} / pow(1 + {rate}, {y})" for y, rate in zip(years, DISCOUNT_RATES)
-    )
-    scored = materialize(survivals.selectExpr("*", f"net_profit * ({discounted}) as cltv_score"))
-    ranked = with_ranks(scored, "cltv_score").selectExpr(
-        *scored.columns, "100 * at_most / ranked as percentile"
-    )
-    result = materialize(ranked.withColumn("cltv_band", band("percentile", VALUE_BANDS)))
+    values = materialize(value_clients(coded.join(profits, "client_no"), model))
 
     names = records.current_clients(spark, data_dir, "given_name", "surname")
     details = extract.join(names, "client_no").select(
         "client_no", records.client_name(), "sex", "marital", "occupation", "latitude", "longitude"
     )
-    output.csv(result.join(details, "client_no"))
+    output.csv(values.join(details, "client_no"))
     output.report("coefficients", _coefficient_table(spark, model))
     output.report("proportional_hazards", _drift_table(spark, model))
-    return result
+    return values
+
+
+def value_clients(clients: DataFrame, model: HazardModel) -> DataFrame:
+    """Survival chances, value, percentile and band, from covariates and ``net_profit``."""
+    rates = dict(enumerate(DISCOUNT_RATES, 1))
+    chances = model.survival("elapsed_days", [365 * year for year in rates])
+    survivals = clients.withColumn("chances", chances).selectExpr(
+        "client_no",
+        "churned",
+        "elapsed_days",
+        "net_profit",
+        *[f"if(churned = 0, chances[{year - 1}], null) as survival_{year}" for year in rates],
+    )
+    discounted = " + ".join(f"survival_{year} / pow(1 + {rates[year]}, {year})" for year in rates)
+    scored = materialize(survivals.selectExpr("*", f"net_profit * ({discounted}) as cltv_score"))
+    percentile = F.expr("100 * at_most / ranked")
+    return with_ranks(scored, "cltv_score").select(
+        *scored.columns,
+        percentile.alias("percentile"),
+        band(percentile, VALUE_BANDS).alias("cltv_band"),
+    )

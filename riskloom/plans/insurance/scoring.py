@@ -137,9 +137,9 @@ def _balanced_examples(
     real = target.examples(table, preparation)
     assigned = stratified_folds(real, "id", "label", folds.count, folds.repeats)
     real, balance = concurrently(
-        table.sparkSession, lambda: materialize(
-            real.join(assigned, "id")
-        ), lambda: class_balance(real)
+        table.sparkSession,
+        lambda: materialize(real.join(assigned, "id")),
+        lambda: class_balance(real),
     )
     made = synthetic_rows(real, balance, len(preparation.columns)).select(*real.columns)
     examples = real.selectExpr("*", "false as synthetic").union(made.selectExpr("*", "true"))

@@ -76,10 +76,10 @@ def arima_order_selection(spark: SparkSession, data_dir: str) -> DataFrame:
             for name, value in figures.items()
         ],
     )
-    judged = fits.selectExpr("*", "n_obs * (ln(2 * pi() * mse) + 1) + 2 * (p + q + 2) as aic")
+    evaluated = fits.selectExpr("*", "n_obs * (ln(2 * pi() * mse) + 1) + 2 * (p + q + 2) as aic")
     standing = F.expr("if(aic is null, null, struct(aic, p, d, q))")
     is_best = F.coalesce(standing == F.min(standing).over(MARKETS.whole), F.lit(False))
-    return judged.withColumn("is_best", is_best)
+    return evaluated.withColumn("is_best", is_best)
 
 
 def arma_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

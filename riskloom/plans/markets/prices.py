@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import month_start
+from riskloom.functions.expressions import once
 from riskloom.models.autoregression import partial_autocorrelation, unit_root_test
 from riskloom.operators.evaluation import regression_scores
 from riskloom.operators.series import Series
@@ -31,10 +32,9 @@ def monthly_prices(spark: SparkSession, data_dir: str, fewest_months: int = 0) -
     Identical reports count once; those without a readable month or a positive price do not count.
     """
     reports = read_table(spark, data_dir, "market_prices").where("price_mod > 0")
-    dated = reports.distinct().groupBy(
-        "market_id", month_start("report_month").alias("month_start")
-    )
-    months = dated.agg(F.avg("price_mod").alias("price")).where("month_start is not null")
+    dated = reports.distinct().withColumn("month_start", once(month_start("report_month")))
+    per_month = dated.where("month_start is not null").groupBy("market_id", "month_start")
+    months = per_month.agg(F.avg("price_mod").alias("price"))
     months = months.repartition(task_count(reports), "market_id")
     if fewest_months:
         months = MARKETS.at_least(months, fewest_months)

@@ -22,9 +22,9 @@ def read_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def as_examples(payments: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """The payments that have been judged, as ``id``, ``label`` and ``features``."""
+    """The labelled payments, as ``id``, ``label`` and ``features``."""
     return payments.where(LABELLED).select(
-        F.col(
-            "payment_id"
-        ).alias("id"), F.col("is_fraud").alias("label"), vector(features).alias("features")
+        F.col("payment_id").alias("id"),
+        F.col("is_fraud").alias("label"),
+        vector(features).alias("features"),
     )

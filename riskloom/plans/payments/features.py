@@ -37,11 +37,11 @@ EXPLAINED_SHARE = 0.95
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every numeric feature of every payment on five scales, side by side."""
     columns = ["elapsed_seconds", "amount", *FEATURES]
-    payments = spread(read_payments(spark, data_dir))
+    payments = read_payments(spark, data_dir)
     spreads, robust = concurrently(
-        spark, lambda: column_spreads(payments, columns), lambda: fit_scaler(
-            payments, columns, "robust"
-        )
+        spark,
+        lambda: column_spreads(payments, columns),
+        lambda: fit_scaler(payments, columns, "robust"),
     )
     scalers = {
         kind: robust if kind == "robust" else scaler_from_spreads(spreads, kind)
@@ -75,7 +75,7 @@ def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features by their share of the impurity that ten randomised trees remove."""
     examples = spread(as_examples(read_payments(spark, data_dir)))
     importances = (
-        fit_forest_classifier(examples, numTrees=10, maxDepth=6).featureImportances.toArray()
+        fit_forest_classifier(examples, 2, numTrees=10, maxDepth=6).featureImportances.toArray()
     )
     order = np.argsort(-importances, kind="stable")
     rows = [(FEATURES[i], importances[i], position) for position, i in enumerate(order, 1)]

@@ -39,7 +39,7 @@ __all__ = [
 ABOVE_HALF = "int(p_fraud > 0.5) as predicted"
 
 FORESTS = {
-    "large": {"numTrees": 100, "impurity": "gini", "maxDepth": 8},
+    "large": {"numTrees": 100, "impurity": "gini", "maxDepth": 8, "minInstancesPerNode": 4},
     "small": {"numTrees": 15, "impurity": "entropy", "maxDepth": 3, "minInstancesPerNode": 4},
 }
 
@@ -55,19 +55,20 @@ def fraud_naive_bayes(spark: SparkSession, data_dir: str, out_dir: str | None =
     output = JobOutput(spark, "fraud_naive_bayes", out_dir)
     payments = read_payments(spark, data_dir)
     log_odds = output.model(fit_fraud_bayes(payments)).log_odds(TELLING_FEATURES)
-    scored = payments.select(
-        "payment_id", "is_fraud", F.expr(EVERY_FIFTH_IS_TEST), log_odds.alias("log_odds")
-    )
-    scored = scored.select(
-        "*", sigmoid("log_odds").alias("p_fraud"), F.expr("int(log_odds > 0) as predicted")
+    scored = payments.withColumn("log_odds", log_odds).select(
+        "payment_id",
+        "is_fraud",
+        F.expr(EVERY_FIFTH_IS_TEST),
+        "log_odds",
+        sigmoid("log_odds").alias("p_fraud"),
+        F.expr("int(log_odds > 0) as predicted"),
     )
     scored = materialize(scored)
+    training, test = scored.where("not is_test"), scored.where("is_test")
     concurrently(
         spark,
-        lambda: output.report("training", binary_summary(scored.where("not is_test"), "is_fraud")),
-        lambda: output.report(
-            "test", binary_summary(scored.where("is_test"), "is_fraud", "log_odds")
-        ),
+        lambda: output.report("training", binary_summary(training, "is_fraud")),
+        lambda: output.report("test", binary_summary(test, "is_fraud", "log_odds")),
     )
     return scored
 
@@ -116,17 +117,15 @@ def fraud_forest_scores(
     training = prepared.where(f"not is_test and {LABELLED}").withColumnRenamed("is_fraud", "label")
 
     def score_with(name: str) -> DataFrame:
-        forest = fit_forest_classifier(training, **FORESTS[name])
+        forest = fit_forest_classifier(training, 2, **FORESTS[name])
         chances = with_probabilities(prepared, forest, {1: "p_fraud"})
         scored = materialize(chances.selectExpr(f"'{name}' as model", "*", ABOVE_HALF))
-        output.report(
-            f"test_{name}", binary_summary(scored.where("is_test"), "is_fraud", "p_fraud")
-        )
+        summary = binary_summary(scored.where("is_test"), "is_fraud", "p_fraud")
+        output.report(f"test_{name}", summary)
         return scored
 
-    return reduce(
-        DataFrame.union, concurrently(spark, *[partial(score_with, name) for name in FORESTS])
-    )
+    per_forest = concurrently(spark, *[partial(score_with, name) for name in FORESTS])
+    return reduce(DataFrame.union, per_forest)
 
 
 def logistic_threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,9 +146,8 @@ def linear_svm(
     scored = scaled.withColumn("margin", model.column(FEATURES)).selectExpr(
         "payment_id", "is_fraud", "is_test", "margin", "int(margin > 0) as predicted"
     )
-    JobOutput(spark, "linear_svm", out_dir).report(
-        "test", binary_summary(scored.where("is_test"), "is_fraud")
-    )
+    output = JobOutput(spark, "linear_svm", out_dir)
+    output.report("test", binary_summary(scored.where("is_test"), "is_fraud"))
     return scored
 
 

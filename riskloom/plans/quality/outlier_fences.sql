@@ -12,7 +12,7 @@ WITH amounts AS (
         ('iqr', q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)),
         ('wide', p5 - (p95 - p5), p95 + (p95 - p5)),
         ('upper', lowest, q3 + 1.5 * (q3 - q1))) rules(fence, low, high)
-), judged AS (
+), evaluated AS (
     SELECT *, CASE
         WHEN x < lower_bound OR fence = 'upper' AND x = lower_bound THEN 'below'
         WHEN x > upper_bound OR fence = 'upper' AND x = upper_bound THEN 'above'
@@ -22,4 +22,4 @@ WITH amounts AS (
 SELECT fence, lower_bound, upper_bound, count(*) FILTER (side = 'below') AS below,
     count(*) FILTER (side = 'above') AS above, count(*) FILTER (side = 'kept') AS kept,
     avg(x) FILTER (side = 'kept') AS kept_mean
-FROM judged GROUP BY ALL
+FROM evaluated GROUP BY ALL

@@ -107,20 +107,18 @@ def outlier_fences(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     The entries are also delivered as a table with an outlier flag per rule.
     """
     entries = read_table(spark, data_dir, "ledger_entries").where("amount is not null")
-    entries = materialize(entries.distinct())
-    fences = {
-        rule: found["amount"].rounded(6) for rule, found in fit_fences(entries, ["amount"]).items()
-    }
+    amounts = materialize(entries.select("entry_no", "amount").distinct().select("amount"))
+    fitted = fit_fences(amounts, ["amount"])
+    fences = {rule: per_column["amount"].rounded(6) for rule, per_column in fitted.items()}
     flags = {f"outlier_{rule}": fence.side("amount") != 0 for rule, fence in fences.items()}
-    flagged = JobOutput(spark, "outlier_fences", out_dir).parquet(
-        entries.withColumns(flags), "entries"
-    )
+    output = JobOutput(spark, "outlier_fences", out_dir)
+    output.parquet(entries.distinct().withColumns(flags), "entries")
 
-    verdicts = [
+    outcomes = [
         F.struct(F.lit(rule).alias("fence"), fence.side("amount").alias("side"))
         for rule, fence in fences.items()
     ]
-    tallies = flagged.select("amount", F.inline(F.array(verdicts))).groupBy("fence").agg(
+    tallies = amounts.select("amount", F.inline(F.array(outcomes))).groupBy("fence").agg(
         F.expr("count_if(side < 0) as below"),
         F.expr("count_if(side > 0) as above"),
         F.expr("count_if(side = 0) as kept"),

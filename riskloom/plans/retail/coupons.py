@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import span_lengths
-from riskloom.operators.joins import attach, with_totals
+from riskloom.operators.joins import attach, with_group_totals, with_totals
 from riskloom.operators.reshape import wide_aggregate
 from riskloom.runtime.workspace import materialize
 from riskloom.sources.tables import read_table
@@ -56,16 +56,13 @@ def coupon_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_purchases(purchases: DataFrame, items: DataFrame) -> DataFrame:
     """Join purchases to their item and its array of ``coupons``, and derive the row features."""
-    rows = (
-        attach(purchases.distinct(), items, "item_id")
-        .withColumn("coupon_id", F.explode_outer("coupons"))
-        .withColumn("marked_price", F.expr("selling_price - other_discount - coupon_discount"))
-        .withColumn(
-            "disc_percent", F.expr("try_divide(marked_price - selling_price, selling_price)")
-        )
+    described = attach(purchases.distinct(), items, "item_id")
+    rows = described.withColumn("coupon_id", F.explode_outer("coupons")).drop("coupons").selectExpr(
+        "*",
+        "selling_price - other_discount - coupon_discount as marked_price",
+        "try_divide(marked_price - selling_price, selling_price) as disc_percent",
     )
-    totalled = with_totals(
-        rows,
+    totalled = with_group_totals(
         rows,
         ["customer_id", "sale_date"],
         coupons_acquired=F.count("coupon_id"),
@@ -110,8 +107,7 @@ def redemption_features(
     rows = attach(offers, campaigns.withColumns(lengths), "campaign_id")
     days = F.count_distinct("sale_date")
     rows = with_totals(rows, transactions, ["customer_id", "coupon_id"], days_bought=days)
-    rows = attach(
-        rows, wide_aggregate(transactions, "customer_id", CUSTOMER_AGGREGATES), "customer_id"
-    )
+    habits = wide_aggregate(transactions, "customer_id", CUSTOMER_AGGREGATES)
+    rows = attach(rows, habits.join(customers, "customer_id", "full"), "customer_id")
     described = customers.drop("customer_id").columns
-    return attach(rows, customers, "customer_id").fillna("Other", described).fillna(0, described)
+    return rows.fillna("Other", described).fillna(0, described)

@@ -1,79 +1,43 @@
-"""Recognising a vehicle's body type from its measures, and grouping vehicles without it."""
-
-import random
-from functools import partial
-from itertools import groupby, product
+"""Recognising a vehicle's body type from its measures."""
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.draws import held_out, integer_below
 from riskloom.functions.expressions import constant, vector
 from riskloom.models.gaussian import class_moments_per_split, discriminant, naive_bayes
 from riskloom.models.logistic import logistic_per_split
 from riskloom.models.moments import grouped_moments
 from riskloom.models.search import TREE_BINS, trees_per_split, tune_tree
-from riskloom.models.support_vectors import (
-    Kernel,
-    classifiers_per_split,
-    draw_landmarks,
-    linear_classifiers_per_split,
-    sharpened,
-)
+from riskloom.models.support_vectors import Kernel, classifiers_per_split, draw_landmarks
 from riskloom.models.trees import bin_edges, with_fold_uses
-from riskloom.models.validation import TEST_FOLD, Folds, Verdict, judge
-from riskloom.models.ward import fit_hierarchy
+from riskloom.models.validation import TEST_FOLD, Outcome, evaluate
 from riskloom.operators.encoding import column_levels, level_code, level_name
-from riskloom.operators.evaluation import class_scores, multiclass_summary
+from riskloom.operators.evaluation import class_scores
 from riskloom.operators.neighbours import NeighbourIndex, apart_by_fold, majority_vote
 from riskloom.operators.profile import most_frequent
 from riskloom.plans.vehicles.listings import (
     EVERY_FIFTH_IS_TEST,
     MEASURES,
-    THREE_IN_TEN_ARE_TEST,
+    TEN_FOLDS,
     as_points,
     read_listings,
     typed_listings,
+    with_random_folds,
 )
 from riskloom.runtime.blocks import RowBlocks, apply_to_matrix
-from riskloom.runtime.workspace import concurrently, materialize, small_frame, spread
+from riskloom.runtime.workspace import concurrently, small_frame, spread
 from riskloom.sources.output import JobOutput
 
 __all__ = [
     "classification_report",
     "linear_discriminant",
     "decision_tree_search",
-    "nearest_neighbour_classifier",
-    "nearest_neighbour_random_search",
-    "linear_svm_cost_search",
-    "kernel_svm_search",
     "classifier_comparison",
-    "ward_clusters",
 ]
 
-TEN_FOLDS = Folds(10)
-LANDMARKS = 64
 COMPARED_TREE_DEPTH = 12
 
-LINEAR_COSTS = [tenths / 10 for tenths in range(1, 10)]
-GAMMA = 1 / len(MEASURES)
-# Each kernel to try, with the setting that it stands for.
-KERNEL_SETTINGS = {
-    **{Kernel("rbf", 10.0**power): 10.0**power for power in range(-4, 3)},
-    **{Kernel("poly", GAMMA, degree): float(degree) for degree in range(2, 7)},
-    Kernel("sigmoid", GAMMA): None,
-}
-
-NEIGHBOUR_SETTINGS = list(product(range(1, 30), ("euclidean", "manhattan", "chebyshev")))
-
-
-def _with_random_folds(points: DataFrame) -> DataFrame:
-    """Hold out a random fifth as ``is_test`` and deal the rest into ten ``folds``."""
-    is_test = held_out(0.2, "id")
-    fold = F.when(is_test, TEST_FOLD).otherwise(integer_below(TEN_FOLDS.count, "id", seed="folds"))
-    return points.withColumns({"is_test": is_test, "folds": F.array(fold)})
-
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline to beat: per-class scores of guessing each maker's most common body type."""
@@ -105,13 +69,13 @@ def decision_tree_search(
         "features": vector(MEASURES),
         "label": level_code("body_type", classes),
     }
-    examples = _with_random_folds(listings.withColumns(columns))
-    (criterion, depth), tree, verdicts = tune_tree(
+    examples = with_random_folds(listings.withColumns(columns))
+    (criterion, depth), tree, outcomes = tune_tree(
         examples.select(*columns, "folds"), TEN_FOLDS, len(classes), range(2, 60)
     )
-    best = verdicts[criterion, depth]
+    best = outcomes[criterion, depth]
     output.report(
-        "accuracy", {f"{name} {limit}": v.accuracy for (name, limit), v in verdicts.items()}
+        "accuracy", {f"{name} {limit}": v.accuracy for (name, limit), v in outcomes.items()}
     )
     output.report("test", {"classes": classes, "confusion": best.confusions[-1].astype(int)})
 
@@ -131,119 +95,6 @@ def decision_tree_search(
     )
 
 
-def nearest_neighbour_classifier(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 3
-) -> DataFrame:
-    """Classify the test listings by the vote of their ``k`` nearest training listings."""
-    points = as_points(typed_listings(spark, data_dir))
-    points = points.selectExpr("id", "features", "body_type", THREE_IN_TEN_ARE_TEST)
-    index = NeighbourIndex(points.where("not is_test"), k, carry=["body_type"])
-    voted = index.search(points.where("is_test")).select(
-        F.col("id").alias("listing_id"),
-        "body_type",
-        F.col("neighbours.id").alias("neighbours"),
-        majority_vote("neighbours.body_type").alias("predicted"),
-    )
-    voted = materialize(voted)
-    output = JobOutput(spark, "nearest_neighbour_classifier", out_dir)
-    output.report("test", multiclass_summary(voted, "body_type"))
-    return voted
-
-
-def nearest_neighbour_random_search(
-    spark: SparkSession, data_dir: str, trials: int = 25
-) -> DataFrame:
-    """The five-fold accuracy of a random choice of neighbour counts and distance metrics.
-
-    One search per metric, for its largest count, serves all of that metric's trials.
-    """
-    settings = random.Random(0).sample(NEIGHBOUR_SETTINGS, trials)
-    points = as_points(typed_listings(spark, data_dir))
-    points = apart_by_fold(points.selectExpr("id", "features", "body_type", "pmod(id, 5) as fold"))
-    index = NeighbourIndex(points, max(k for k, _ in settings), carry=["body_type"])
-
-    def try_metric(metric: str) -> dict:
-        ks = [k for k, name in settings if name == metric]
-        found = index.search(points, max(ks), metric)
-        tried = found.select("fold", "body_type", "neighbours", F.explode(F.lit(ks)).alias("k"))
-        votes = tried.withColumn("votes", F.expr("slice(neighbours.body_type, 1, k)"))
-        right = majority_vote("votes").eqNullSafe(F.col("body_type")).cast("int")
-        per_fold = votes.groupBy("k", "fold").agg(
-            F.count("*").alias("rows"), F.avg(right).alias("right")
-        )
-        per_k = per_fold.groupBy("k").agg(F.sum("rows"), F.avg("right")).collect()
-        return {(k, metric): (rows, accuracy) for k, rows, accuracy in per_k}
-
-    metrics = sorted({metric for _, metric in settings})
-    per_metric = concurrently(spark, *[partial(try_metric, metric) for metric in metrics])
-    results = {
-        setting: found[setting] for setting in settings for found in per_metric if setting in found
-    }
-    best = max(results, key=lambda setting: results[setting][1], default=None)
-    rows = [
-        (trial, used_rows, *setting, accuracy, setting == best)
-        for trial, (setting, (used_rows, accuracy)) in enumerate(results.items(), 1)
-    ]
-    schema = "trial int, used_rows bigint, k int, metric string, accuracy double, is_best boolean"
-    return small_frame(spark, rows, schema)
-
-
-def _saloon_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    points = _with_random_folds(as_points(typed_listings(spark, data_dir)))
-    return points.selectExpr(
-        "id", "features", "int(body_type = 'saloon') as label", "is_test", "folds"
-    )
-
-
-def linear_svm_cost_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten-fold and test accuracy of telling saloons by a linear boundary, for nine values of C."""
-    with RowBlocks(spread(_saloon_examples(spark, data_dir))) as blocks:
-        machines = linear_classifiers_per_split(blocks, TEN_FOLDS, len(MEASURES), LINEAR_COSTS)
-        verdicts = judge(blocks, TEN_FOLDS, machines, 2)
-    best = max(verdicts, key=lambda cost: verdicts[cost].accuracy)
-    rows = [(cost, v.accuracy, v.test_accuracy, cost == best) for cost, v in verdicts.items()]
-    return small_frame(
-        spark, rows, "cost double, cv_accuracy double, test_accuracy double, is_best boolean"
-    )
-
-
-def kernel_svm_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Tell saloons from the rest with the best radial, polynomial and sigmoid kernel machine."""
-    output = JobOutput(spark, "kernel_svm_search", out_dir)
-    examples = _saloon_examples(spark, data_dir)
-    landmarks = draw_landmarks(examples.where("not is_test"), LANDMARKS)
-    with RowBlocks(spread(examples)) as blocks:
-        machines = classifiers_per_split(blocks, TEN_FOLDS, list(KERNEL_SETTINGS), landmarks)
-        accuracy = {
-            kernel: v.accuracy for kernel, v in judge(blocks, TEN_FOLDS, machines, 2).items()
-        }
-        best = [max(alike, key=accuracy.get) for _, alike in groupby(accuracy, lambda k: k.name)]
-        refits = sharpened(
-            blocks, TEN_FOLDS, [machines[kernel][TEN_FOLDS.refit] for kernel in best]
-        )
-    output.report(
-        "accuracy", {f"{k.name} {setting}": accuracy[k] for k, setting in KERNEL_SETTINGS.items()}
-    )
-
-    winners = [
-        F.struct(
-            F.lit(kernel.name).alias("kernel"),
-            F.lit(KERNEL_SETTINGS[kernel]).cast("double").alias("setting"),
-            machine.column().alias("margin"),
-        )
-        for kernel, machine in zip(best, output.model(refits))
-    ]
-    return examples.select("*", F.inline(F.array(winners))).selectExpr(
-        "kernel",
-        "id as listing_id",
-        "label",
-        "is_test",
-        "setting",
-        "margin",
-        "int(margin > 0) as predicted",
-    )
-
-
 def classifier_comparison(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -256,44 +107,35 @@ def classifier_comparison(
         "id", "features", level_code("body_type", classes).alias("label"), fold
     )
     fitted, voting = concurrently(
-        spark, lambda: _fitted_verdicts(examples, len(classes)), lambda: _neighbour_verdict(
-            examples, len(classes)
-        )
+        spark,
+        lambda: _fitted_outcomes(examples, len(classes)),
+        lambda: _neighbour_outcome(examples, len(classes)),
     )
-    verdicts = dict(sorted((fitted | {"neighbours": voting}).items()))
-    best = max(verdicts, key=lambda name: verdicts[name].accuracy)
+    outcomes = dict(sorted((fitted | {"neighbours": voting}).items()))
+    best = max(outcomes, key=lambda name: outcomes[name].accuracy)
 
-    cells = [
-        (*pair, n) for pair, n in zip(product(classes, classes), verdicts[best].confusions[-1].flat)
-    ]
+    tested = np.ndenumerate(outcomes[best].confusions[TEN_FOLDS.refit])
+    cells = [(classes[actual], classes[predicted], n) for (actual, predicted), n in tested]
     confusion = small_frame(spark, cells, "actual string, predicted string, count bigint")
     output.report("test_confusion", confusion)
     output.report("test_classes", class_scores(confusion))
+    training_rows = outcomes[best].confusions[: TEN_FOLDS.refit].sum()
     rows = [
-        (
-            name,
-            v.confusions[:-1].sum(),
-            v.accuracy,
-            v.fold_accuracies.std(),
-            v.test_accuracy,
-            name == best,
-        )
-        for name, v in verdicts.items()
+        (name, training_rows, v.accuracy, v.fold_accuracies.std(), v.test_accuracy, name == best)
+        for name, v in outcomes.items()
     ]
     schema = """model string, train_rows bigint, mean_accuracy double, std_accuracy double,
                 test_accuracy double, is_best boolean"""
     return small_frame(spark, rows, schema)
 
 
-def _fitted_verdicts(examples: DataFrame, classes: int) -> dict[str, Verdict]:
+def _fitted_outcomes(examples: DataFrame, classes: int) -> dict[str, Outcome]:
     spark, training = examples.sparkSession, examples.where(f"fold != {TEST_FOLD}")
     edges, landmarks = concurrently(
-        spark, lambda: bin_edges(training, TREE_BINS // 2), lambda: draw_landmarks(
-            training, LANDMARKS
-        )
+        spark, lambda: bin_edges(training, TREE_BINS // 2), lambda: draw_landmarks(training)
     )
     rows = spread(examples.selectExpr("features", "label", "array(fold) as folds"))
-    radial = Kernel("rbf", GAMMA)
+    radial = Kernel("rbf", gamma=1 / len(MEASURES))
     with RowBlocks(rows, with_fold_uses(edges, TEN_FOLDS)) as blocks:
         moments = class_moments_per_split(blocks, TEN_FOLDS)
         logistic, tree, svm = concurrently(
@@ -309,28 +151,14 @@ def _fitted_verdicts(examples: DataFrame, classes: int) -> dict[str, Verdict]:
             "bayes": [naive_bayes(split) for split in moments],
             "svm": svm,
         }
-        return judge(blocks, TEN_FOLDS, candidates, classes)
+        return evaluate(blocks, TEN_FOLDS, candidates, classes)
 
 
-def _neighbour_verdict(examples: DataFrame, classes: int, k: int = 5) -> Verdict:
+def _neighbour_outcome(examples: DataFrame, classes: int, k: int = 5) -> Outcome:
     points = apart_by_fold(examples)
     found = NeighbourIndex(points.where(f"fold != {TEST_FOLD}"), k, carry=["label"]).search(points)
     votes = found.groupBy("fold", "label", F.zeroifnull(majority_vote("neighbours.label"))).count()
     confusions = np.zeros((len(TEN_FOLDS.splits), classes, classes), np.int64)
     for fold, actual, predicted, count in votes.collect():
         confusions[TEN_FOLDS.refit if fold == TEST_FOLD else fold, actual, predicted] = count
-    return Verdict(confusions)
-
-
-def ward_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group vehicles by weight and power into twelve branches, and those into three clusters."""
-    axes = ["curb_weight", "horsepower"]
-    points = as_points(read_listings(spark, data_dir, axes), axes)
-    hierarchy = fit_hierarchy(points)
-    if hierarchy is None:
-        return points.selectExpr("listing_id", "int(null) as branch", "int(null) as cluster")
-    return points.withColumn("twig", hierarchy.twigs.column()).select(
-        "listing_id", hierarchy.cut(
-            12, "twig"
-        ).alias("branch"), hierarchy.cut(3, "twig").alias("cluster")
-    )
+    return Outcome(confusions)

@@ -9,7 +9,7 @@ from riskloom.functions.expressions import constant
 from riskloom.functions.values import range_ends
 from riskloom.models.linear import fit_least_squares
 from riskloom.models.logistic import logistic_per_split
-from riskloom.models.validation import Folds, judge
+from riskloom.models.validation import Folds, evaluate
 from riskloom.operators.encoding import encode_cells
 from riskloom.operators.impute import (
     Blanker,
@@ -97,8 +97,8 @@ def imputation_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         with RowBlocks(examples) as blocks:
             models = logistic_per_split(blocks, folds, len(MEASURES), [1.0])
-            (verdict,) = judge(blocks, folds, models, 2).values()
-        return strategy, verdict.confusions.sum(), verdict.accuracy
+            (outcome,) = evaluate(blocks, folds, models, 2).values()
+        return strategy, outcome.confusions.sum(), outcome.accuracy
 
     rows = concurrently(spark, *[partial(accuracy_after, strategy) for strategy in TREATMENTS])
     return small_frame(spark, rows, "strategy string, used_rows bigint, accuracy double")

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.draws import held_out, integer_below
+from riskloom.models.validation import TEST_FOLD, Folds
 from riskloom.operators.scaling import fit_scaler
 from riskloom.sources.tables import read_table
 
@@ -12,6 +14,7 @@ MEASURES = ["wheelbase", "width", "curb_weight", "engine_size", "horsepower", "f
 
 EVERY_FIFTH_IS_TEST = "listing_id % 5 = 0 as is_test"
 THREE_IN_TEN_ARE_TEST = "abs(listing_id % 10) < 3 as is_test"
+TEN_FOLDS = Folds(10)
 
 
 def read_listings(spark: SparkSession, data_dir: str, known: Sequence[str] = ()) -> DataFrame:
@@ -29,3 +32,10 @@ def as_points(listings: DataFrame, columns: Sequence[str] = MEASURES) -> DataFra
     """Add ``id``, and ``features``: the columns standardised over these listings."""
     features = fit_scaler(listings, columns).vector()
     return listings.withColumns({"id": F.col("listing_id"), "features": features})
+
+
+def with_random_folds(points: DataFrame) -> DataFrame:
+    """Hold out a random fifth as ``is_test`` and deal the rest into ten ``folds``."""
+    is_test = held_out(0.2, "id")
+    fold = F.when(is_test, TEST_FOLD).otherwise(integer_below(TEN_FOLDS.count, "id", seed="folds"))
+    return points.withColumns({"is_test": is_test, "folds": F.array(fold)})

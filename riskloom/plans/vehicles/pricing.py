@@ -1,7 +1,6 @@
-"""What vehicles cost, how well they sell and how thirsty they are."""
+"""What vehicles cost and how well they sell."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.models.components import fit_components
 from riskloom.models.linear import fit_least_squares, fit_subsets
@@ -10,14 +9,12 @@ from riskloom.models.support_vectors import Kernel, fit_kernel_regression
 from riskloom.operators.encoding import fit_encoder
 from riskloom.operators.evaluation import regression_scores
 from riskloom.operators.impute import Blanker, fill_by_group_median, fit_filler
-from riskloom.operators.neighbours import NeighbourIndex, apart_by_fold
 from riskloom.operators.outliers import drop_outliers, fit_fences
 from riskloom.operators.scaling import fit_scaler
 from riskloom.plans.vehicles.listings import (
     EVERY_FIFTH_IS_TEST,
     MEASURES,
     THREE_IN_TEN_ARE_TEST,
-    as_points,
     read_listings,
 )
 from riskloom.runtime.workspace import concurrently, materialize, small_frame, spread
@@ -28,7 +25,6 @@ __all__ = [
     "vehicle_price_subset_models",
     "vehicle_sales_regression",
     "vehicle_price_kernel_regression",
-    "nearest_neighbour_best_k",
 ]
 
 PRICE_MEASURES = ["wheelbase", "curb_weight", "horsepower", "fuel_economy"]
@@ -144,30 +140,3 @@ def _reduce_to_components(training: DataFrame) -> tuple[Preparation, float]:
     )
     preparation = Preparation([*steps, scaler, components], components.columns)
     return preparation, float(components.variances[:KERNEL_COMPONENTS].sum())
-
-
-def nearest_neighbour_best_k(
-    spark: SparkSession, data_dir: str, most_neighbours: int = 49
-) -> DataFrame:
-    """The ten-fold error of predicting fuel economy from the k most similar vehicles, for odd k.
-
-    One search for the largest k serves all smaller ones.
-    """
-    others = [name for name in MEASURES if name != "fuel_economy"]
-    points = as_points(read_listings(spark, data_dir, MEASURES), others)
-    points = apart_by_fold(
-        points.selectExpr("id", "features", "fuel_economy", "abs(id % 10) as fold")
-    )
-    found = NeighbourIndex(points, most_neighbours, carry=["fuel_economy"]).search(points)
-
-    ks = range(1, most_neighbours + 1, 2)
-    nearest = found.selectExpr("fold", "fuel_economy", "neighbours.fuel_economy as nearest")
-    total = "aggregate(slice(nearest, 1, k), 0D, (total, value) -> total + value)"
-    error = f"pow(try_divide({total}, least(k, size(nearest))) - fuel_economy, 2)"
-    tried = nearest.withColumn("k", F.explode(F.lit(list(ks))))
-    per_fold = tried.groupBy("k", "fold").agg(
-        F.count("*").alias("rows"), F.expr(f"avg({error}) as mse")
-    )
-    per_k = per_fold.groupBy("k").agg(F.sum("rows"), F.avg("mse").alias("mse"))
-    rows = [(*row, place == 0) for place, row in enumerate(per_k.orderBy("mse", "k").take(len(ks)))]
-    return small_frame(spark, sorted(rows), "k int, used_rows bigint, mse double, is_best boolean")

@@ -18,7 +18,7 @@ from riskloom.plans.reviews.feed import parse_tweets, tweet_captures
 from riskloom.plans.reviews.sentiment import clean_reviews, read_lexicon
 from riskloom.sources.output import JobOutput
 from riskloom.sources.tables import lookup_lists, stream_table
-from riskloom.streaming.results import catch_up, keep_up_to_date
+from riskloom.streaming.results import catch_up, first_arrivals, keep_up_to_date
 
 __all__ = [
     "stream_tweet_sentiment",
@@ -53,10 +53,9 @@ def stream_tweet_sentiment(
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in (*counts, "compound")])
 
-    captures = tweet_captures(stream_table(spark, data_dir, "social_captures"))
-    totals = keep_up_to_date(
-        captures, JobOutput(spark, "stream_tweet_sentiment", out_dir), rate, add_up
-    )
+    arriving = tweet_captures(stream_table(spark, data_dir, "social_captures"))
+    output = JobOutput(spark, "stream_tweet_sentiment", out_dir)
+    totals = keep_up_to_date(first_arrivals(arriving, "capture_id"), output, rate, add_up)
     return totals.selectExpr(*keys, *counts, "compound / tweets as mean_compound")
 
 
@@ -83,10 +82,9 @@ def stream_current_policies(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep each policy's last recorded valid version, in whatever order versions arrive."""
+    arriving = stream_table(spark, data_dir, "policy_headers").where(VALID)
     return keep_up_to_date(
-        stream_table(spark, data_dir, "policy_headers").where(VALID).select(
-            "policy_no", "row_no", *POLICY_COLUMNS
-        ),
+        arriving.select("policy_no", "row_no", *POLICY_COLUMNS),
         JobOutput(spark, "stream_current_policies", out_dir),
         prepare=lambda versions: versions,
         merge=lambda versions: latest_per_key(versions, ["policy_no"], ["row_no"]),
@@ -109,11 +107,11 @@ def stream_premium_totals(
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("policy_no").agg(
-            F.expr("sum(receipts) as receipts"), F.expr("sum(premium) as premium"), F.expr(
-                "max(last_paid) as last_paid"
-            )
+            F.expr("sum(receipts) as receipts"),
+            F.expr("sum(premium) as premium"),
+            F.expr("max(last_paid) as last_paid"),
         )
 
     output = JobOutput(spark, "stream_premium_totals", out_dir)
-    totals = keep_up_to_date(receipts.dropDuplicates(["entry_no"]), output, as_totals, add_up)
+    totals = keep_up_to_date(first_arrivals(receipts, "entry_no"), output, as_totals, add_up)
     return totals.withColumn("premium", money("premium"))

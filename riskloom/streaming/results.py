@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -58,6 +59,20 @@ class ResultTable:
         return self.spark.read.schema(self.schema).parquet(*parts)
 
 
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """One row per integer ``key``, however long after the first its copies arrive.
+
+    Spark shuffles all copies of a key to the task that remembers it, so tasks first drop the copies
+    that they read together.
+    """
+
+    def thin(batches):
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+
+
 def catch_up(writer: DataStreamWriter, output: JobOutput) -> None:
     """Process whatever has arrived since the last run with this output folder, then stop."""
     settings = output.spark.conf

@@ -60,11 +60,11 @@ def test_trees_equal_exhaustive_ones_when_bins_hold_every_value(spark, monkeypat
     with blocks.RowBlocks(examples, trees.with_fold_uses(edges, folds)) as rows:
         *_, grown = islice(trees.grow_trees(rows, edges, 3, [(s, "gini") for s in folds.splits]), 3)
     for tree, out in zip(grown, (0, 1, -1)):
-        training, judged = (fold != out) & (fold >= 0), fold == out
+        training, evaluated = (fold != out) & (fold >= 0), fold == out
         for depth in (2, 3):
-            expected = textbook.tree_predictions(x[training], y[training], x[judged], depth)
-            assert list(tree.pruned(depth).predict(x[judged])) == list(expected)
-            assert tree.pruned(depth).confusion().trace() == (expected == y[judged]).sum()
+            expected = textbook.tree_predictions(x[training], y[training], x[evaluated], depth)
+            assert list(tree.pruned(depth).predict(x[evaluated])) == list(expected)
+            assert tree.pruned(depth).confusion().trace() == (expected == y[evaluated]).sum()
 
 
 def test_kmeans_stops_at_the_number_of_distinct_points(spark):

@@ -83,11 +83,8 @@ def test_column_quantiles(spark, rows, monkeypatch, buckets):
 
 def test_describe_columns_with_few_values(spark):
     frame = spark.createDataFrame(
-        [
-            (None, 1.0, 0.1),
-            (None, None, 0.1),
-            (None, None, 0.1),
-        ], "none double, one double, flat double"
+        [(None, 1.0, 0.1), (None, None, 0.1), (None, None, 0.1)],
+        "none double, one double, flat double",
     )
     found = describe(frame, frame.columns).select(
         "column_name", "filled", "std", "skewness", "median"
