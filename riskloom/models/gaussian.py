@@ -146,6 +146,6 @@ def class_moments_per_split(blocks: RowBlocks, folds: Folds) -> list[dict[int, M
         return found
 
     splits = [{} for _ in folds.splits]
-    for (split, label), moments in sorted((blocks.summarise(of_block, merge_by_key) or {}).items()):
+    for (split, label), moments in sorted(blocks.summarise(of_block, merge_by_key, {}).items()):
         splits[split][label] = Moments(*moments)
     return splits

@@ -78,8 +78,10 @@ def merge_by_key(left: dict, right: dict) -> dict:
 def grouped_moments(frame: DataFrame, features: Column, by: Column | str) -> dict[object, Moments]:
     """The moments of an array column without nulls, per non-null value of ``by``, in its order."""
     rows = frame.select(features.alias("x"), as_column(by).alias("key")).where("key is not null")
-    found = summarise(rows, lambda block: moments_by_key(block["x"], block["key"]), merge_by_key)
-    return {key: Moments(*found[key]) for key in sorted(found or {})}
+    found = summarise(
+        rows, lambda block: moments_by_key(block["x"], block["key"]), merge_by_key, {}
+    )
+    return {key: Moments(*found[key]) for key in sorted(found)}
 
 
 def column_moments(frame: DataFrame, columns: Sequence[str]) -> Moments:

@@ -75,13 +75,14 @@ class Fit(NamedTuple):
 
 @dataclass
 class Solution:
-    """``weights`` end with the intercept. ``step`` is the next move to try."""
+    """``weights`` end with the intercept. ``step`` is the next move to try, and ``promised`` is how
+    far it would lower the ``objective`` if the slope held."""
 
     weights: np.ndarray
     step: np.ndarray
+    curvature: np.ndarray
     objective: float = np.inf
     promised: float = 0.0
-    curvature: np.ndarray | None = None
     done: bool = False
 
     def advance(self, cost: float, sums: list, tolerance: float) -> None:
@@ -120,7 +121,7 @@ def minimise(
 
     Neighbouring fits with the same ``expand`` and ``split`` share the preparation of their rows.
     """
-    solutions = [Solution(start, np.zeros_like(start)) for start in starts]
+    solutions = [Solution(start, np.zeros_like(start), np.eye(len(start))) for start in starts]
     for _ in range(MOST_PASSES):
         unfinished = [(fit, s) for fit, s in zip(fits, solutions, strict=True) if not s.done]
         trials = [(fit, solution.weights + solution.step) for fit, solution in unfinished]

@@ -103,7 +103,7 @@ def fit_prototypes(
     space = MixedSpace(
         list(numbers), column_levels(frame, categories), float(np.mean(deviations)) / 2
     )
-    points = frame.select(space.features().alias("features"))
+    points = frame.select(F.col(key).alias("id"), space.features().alias("features"))
     for clustering in fit_kmeans(points, [k], iterations, snap=space.snap):
         return Prototypes(space, clustering)
     return None

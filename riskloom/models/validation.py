@@ -71,9 +71,10 @@ def evaluate(
     blocks: RowBlocks, folds: Folds, candidates: Mapping[object, Sequence], classes: int
 ) -> dict[object, Outcome]:
     """Evaluate candidates, each a model per split with a ``predict``, in one pass."""
+    shape = (len(candidates), len(folds.splits), classes, classes)
 
     def confusions(block: Block) -> np.ndarray:
-        counts = np.zeros((len(candidates), len(folds.splits), classes, classes), np.int64)
+        counts = np.zeros(shape, np.int64)
         for split in folds.splits:
             rows = folds.evaluated(block, split)
             x, actual = block["features"][rows], block["label"][rows]
@@ -81,9 +82,7 @@ def evaluate(
                 np.add.at(table, (actual, models[split].predict(x)), 1)
         return counts
 
-    counts = blocks.summarise(confusions)
-    if counts is None:
-        raise ValueError("there are no rows to validate on")
+    counts = blocks.summarise(confusions, empty=np.zeros(shape, np.int64))
     return dict(zip(candidates, map(Outcome, counts)))
 
 
@@ -91,9 +90,10 @@ def mean_fold_auc(
     blocks: RowBlocks, folds: Folds, candidates: Mapping[object, Sequence]
 ) -> dict[object, float]:
     """Each two-class candidate's mean ROC AUC, from histograms of its ``probability``."""
+    shape = (len(candidates), folds.refit, 2, SCORE_BINS)
 
     def histograms(block: Block) -> np.ndarray:
-        counts = np.zeros((len(candidates), folds.refit, 2, SCORE_BINS), np.float32)
+        counts = np.zeros(shape, np.float32)
         for split in range(folds.refit):
             rows = folds.evaluated(block, split)
             x, actual = block["features"][rows], block["label"][rows]
@@ -102,7 +102,8 @@ def mean_fold_auc(
                 np.add.at(table, (actual, bins), 1)
         return counts
 
-    negatives, positives = np.moveaxis(blocks.summarise(histograms).astype(float), 2, 0)
+    counts = blocks.summarise(histograms, empty=np.zeros(shape))
+    negatives, positives = np.moveaxis(counts.astype(float), 2, 0)
     wins = (positives * (negatives.cumsum(axis=2) - negatives / 2)).sum(axis=2)
     pairs = positives.sum(axis=2) * negatives.sum(axis=2)
     means = (wins / np.maximum(pairs, 1)).sum(axis=1) / np.maximum((pairs > 0).sum(axis=1), 1)

@@ -116,7 +116,7 @@ def customer_segment_clusters(
 def segment_clients(feed: DataFrame, output: JobOutput) -> DataFrame:
     """Cluster the clients of known age by k-prototypes, and report each segment's prototype."""
     clients = materialize(feed.where("age is not null"))
-    model = fit_prototypes(clients, NUMBERS, CATEGORIES, SEGMENTS)
+    model = fit_prototypes(clients, "client_no", NUMBERS, CATEGORIES, SEGMENTS)
     if model is None:
         return clients.selectExpr("*", "int(null) as cluster", "double(null) as distance")
     output.report("prototypes", model.describe())

@@ -21,6 +21,11 @@ def read_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "card_payments")
 
 
+def as_points(payments: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """All payments, as ``id`` and ``features``."""
+    return payments.select(F.col("payment_id").alias("id"), vector(features).alias("features"))
+
+
 def as_examples(payments: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The labelled payments, as ``id``, ``label`` and ``features``."""
     return payments.where(LABELLED).select(

@@ -16,7 +16,13 @@ from riskloom.operators.evaluation import curve_areas, regression_scores, score_
 from riskloom.operators.profile import constant_columns
 from riskloom.operators.scaling import column_spreads, fit_scaler, row_length, scaler_from_spreads
 from riskloom.operators.selection import anova_scores
-from riskloom.plans.payments.examples import FEATURES, LABELLED, as_examples, read_payments
+from riskloom.plans.payments.examples import (
+    FEATURES,
+    LABELLED,
+    as_examples,
+    as_points,
+    read_payments,
+)
 from riskloom.runtime.workspace import concurrently, materialize, small_frame, spread
 from riskloom.sources.output import JobOutput
 
@@ -114,6 +120,8 @@ def amount_forest_on_components(
     payments = read_payments(spark, data_dir).where("amount >= 0")
     dropped = constant_columns(payments, FEATURES)
     features = [name for name in FEATURES if name not in dropped]
+    if not features:
+        raise ValueError("no feature varies among the payments that have an amount")
     components = fit_components(payments, features)
     components = components.leading(components.needed(EXPLAINED_SHARE))
     inputs = {"predicted_full": features, "predicted_reduced": components.columns}
@@ -149,7 +157,7 @@ def amount_forest_on_components(
 
 def kmeans_elbow(spark: SparkSession, data_dir: str, most_clusters: int = 19) -> DataFrame:
     """k-means of the first three features for each k, to see where more clusters stop paying."""
-    points = read_payments(spark, data_dir).select(vector(FEATURES[:3]).alias("features"))
+    points = as_points(read_payments(spark, data_dir), FEATURES[:3])
     clusterings = fit_kmeans(points, range(1, most_clusters + 1), tolerance=0.01, restarts=4)
     rows = [(len(c.sizes), c.centres.tolist(), c.sizes.tolist(), c.inertia) for c in clusterings]
     return small_frame(

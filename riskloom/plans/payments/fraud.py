@@ -22,6 +22,7 @@ from riskloom.plans.payments.examples import (
     LABELLED,
     TELLING_FEATURES,
     as_examples,
+    as_points,
     read_payments,
 )
 from riskloom.runtime.workspace import concurrently, materialize, spread
@@ -153,7 +154,6 @@ def linear_svm(
 
 def isolation_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag unusual payments without labels, by how few random splits set them apart."""
-    payments = read_payments(spark, data_dir)
-    points = payments.select(F.col("payment_id").alias("id"), vector(FEATURES).alias("features"))
+    points = as_points(read_payments(spark, data_dir))
     scored = spread(points).withColumn("score", fit_isolation_forest(points).column())
     return scored.selectExpr("id as payment_id", "score", "score > 0.5 as is_outlier")

@@ -39,6 +39,12 @@ __all__ = [
 COMPARED_TREE_DEPTH = 12
 
 
+def _body_types(listings: DataFrame) -> list[str]:
+    if found := column_levels(listings, ["body_type"])["body_type"]:
+        return found
+    raise ValueError("no listing has a body type and all measures")
+
+
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline to beat: per-class scores of guessing each maker's most common body type."""
     listings = read_listings(spark, data_dir).where("maker is not null and body_type is not null")
@@ -63,7 +69,7 @@ def decision_tree_search(
     """Classify listings with the tree whose criterion and depth do best in cross-validation."""
     output = JobOutput(spark, "decision_tree_search", out_dir)
     listings = typed_listings(spark, data_dir)
-    classes = column_levels(listings, ["body_type"])["body_type"]
+    classes = _body_types(listings)
     columns = {
         "id": F.col("listing_id"),
         "features": vector(MEASURES),
@@ -101,7 +107,7 @@ def classifier_comparison(
     """Compare six kinds of classifier on the same ten folds, and on every fifth listing."""
     output = JobOutput(spark, "classifier_comparison", out_dir)
     listings = typed_listings(spark, data_dir)
-    classes = column_levels(listings, ["body_type"])["body_type"]
+    classes = _body_types(listings)
     fold = F.expr(f"if(id % 5 = 0, {TEST_FOLD}, int(abs(id div 10 % 10))) as fold")
     examples = as_points(listings).select(
         "id", "features", level_code("body_type", classes).alias("label"), fold

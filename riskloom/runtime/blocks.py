@@ -19,6 +19,7 @@ from pyspark.sql.types import BinaryType, StructType
 from riskloom.runtime.workspace import cores
 
 Block = dict[str, np.ndarray]
+Summary = Callable[[Block], object]
 
 TASKS_PER_CORE = 4
 MOST_SUMMARIES_COLLECTED = 64
@@ -68,9 +69,9 @@ def add(left, right):
     return left + right
 
 
-def summarise(frame: DataFrame, summary: Callable[[Block], object], merge: Callable = add):
-    """Merge ``summary`` of every batch of ``frame`` in one pass. None if there are no rows."""
-    return _merge_over_tasks(frame, lambda batches: map(summary, _as_blocks(batches)), merge)
+def summarise(frame: DataFrame, summary: Summary, merge: Callable = add, empty=None):
+    """Merge ``summary`` of every batch of ``frame`` in one pass; ``empty`` if there are no rows."""
+    return _merge_over_tasks(frame, lambda batches: map(summary, _as_blocks(batches)), merge, empty)
 
 
 class RowBlocks:
@@ -94,9 +95,11 @@ class RowBlocks:
     def __exit__(self, *_) -> None:
         self.packed.unpersist()
 
-    def summarise(self, summary: Callable[[Block], object], merge: Callable = add):
-        """Merge ``summary`` of every block in one pass. None if there are no rows."""
-        return _merge_over_tasks(self.packed, lambda batches: map(summary, _unwrap(batches)), merge)
+    def summarise(self, summary: Summary, merge: Callable = add, empty=None):
+        """Merge ``summary`` of every block in one pass; ``empty`` if there are no rows."""
+        return _merge_over_tasks(
+            self.packed, lambda rows: map(summary, _unwrap(rows)), merge, empty
+        )
 
     def map_partitions(self, function: Callable, schema: str) -> DataFrame:
         """For summaries too large to collect: the batches ``function`` makes of a core's blocks."""
@@ -118,7 +121,7 @@ def _unwrap(batches: Iterable[pa.RecordBatch]) -> Iterator:
     return (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["payload"])
 
 
-def _merge_over_tasks(frame: DataFrame, summaries: Callable, merge: Callable):
+def _merge_over_tasks(frame: DataFrame, summaries: Callable, merge: Callable, empty):
     def merging(source):
         def task(batches):
             parts = source(batches)
@@ -133,4 +136,4 @@ def _merge_over_tasks(frame: DataFrame, summaries: Callable, merge: Callable):
         partial = partial.repartition(math.isqrt(tasks), F.spark_partition_id())
         partial = partial.mapInArrow(merging(_unwrap), PAYLOAD)
     collected = [pickle.loads(row.payload) for row in partial.collect()]
-    return reduce(merge, collected) if collected else None
+    return reduce(merge, collected) if collected else empty

@@ -68,7 +68,7 @@ def test_trees_equal_exhaustive_ones_when_bins_hold_every_value(spark, monkeypat
 
 
 def test_kmeans_stops_at_the_number_of_distinct_points(spark):
-    points = spark.range(900).selectExpr("array(double(least(id % 9, 2)), 1D) as features")
+    points = spark.range(900).selectExpr("id", "array(double(least(id % 9, 2)), 1D) as features")
     found = fit_kmeans(points, range(1, 6))
     assert [sorted(clustering.sizes) for clustering in found] == [
         [900],
@@ -79,10 +79,9 @@ def test_kmeans_stops_at_the_number_of_distinct_points(spark):
 
 
 def test_prototypes_tell_rows_apart_by_category_alone(spark):
-    frame = spark.createDataFrame(
-        [(1.0, kind) for kind in ("a", "A", None) * 4], "x double, kind string"
-    )
-    found = fit_prototypes(frame, ["x"], ["kind"], k=3).transform(frame).distinct().collect()
+    frame = spark.range(12).selectExpr("id", "1D as x", "array('a', 'A', null)[id % 3] as kind")
+    clustered = fit_prototypes(frame, "id", ["x"], ["kind"], k=3).transform(frame)
+    found = clustered.drop("id").distinct().collect()
     assert sorted((row.cluster, row.distance) for row in found) == [(0, 0), (1, 0), (2, 0)]
 
 
