@@ -91,9 +91,12 @@ class Prototypes:
 
 
 def fit_prototypes(
-    frame: DataFrame, numbers: Sequence[
-        str
-    ], categories: Sequence[str], k: int, iterations: int = 20
+    frame: DataFrame,
+    key: str,
+    numbers: Sequence[str],
+    categories: Sequence[str],
+    k: int,
+    iterations: int = 20,
 ) -> Prototypes | None:
     """Fit on rows without null numbers; None without rows.
 
