@@ -57,9 +57,8 @@ def column_documents_to_rows(
     """Export the listings as column-oriented JSON documents, rebuild the rows and publish them."""
     output = JobOutput(spark, "column_documents_to_rows", out_dir)
     listings = read_table(spark, data_dir, "vehicle_listings").select(*LISTING_COLUMNS)
-    documents = spark.read.text(
-        output.text(to_column_documents(listings, "listing_id"), "documents")
-    )
+    packed = to_column_documents(listings, "listing_id")
+    documents = spark.read.text(output.publish("documents", packed.write.text))
     rows = materialize(from_column_documents(documents, "value", "listing_id", listings.schema))
     output.csv(rows)
     return rows

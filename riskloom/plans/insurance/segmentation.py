@@ -44,7 +44,7 @@ def _published(
     spark: SparkSession, out_dir: str, job: str, schema: str, *columns: str
 ) -> DataFrame:
     """Columns of an earlier job's file. Client numbers there may be zero-padded."""
-    path = JobOutput(spark, job, out_dir).path("result")
+    path = JobOutput(spark, job, out_dir).current()
     return read_csv(spark, path, schema, columns=["client_no", *columns])
 
 

@@ -22,14 +22,10 @@ CSV_ROWS_PER_FILE = 1_000_000
 
 
 def write_csv(
-    frame: DataFrame,
-    path: str,
-    header: bool = True,
-    split_by: Sequence[str] = (),
-    mode: str = "error",
+    frame: DataFrame, path: str, header: bool = True, split_by: Sequence[str] = ()
 ) -> None:
-    """Write a folder of files, with a subfolder per value of the ``split_by`` columns."""
-    writer = frame.write.mode(mode).options(**CSV_DIALECT).partitionBy(*split_by)
+    """Write a new folder of files, with a subfolder per value of the ``split_by`` columns."""
+    writer = frame.write.options(**CSV_DIALECT).partitionBy(*split_by)
     writer.option("maxRecordsPerFile", CSV_ROWS_PER_FILE).csv(path, header=header)
 
 
@@ -46,9 +42,9 @@ def read_csv(
     return reader.csv(path, schema=schema, header=header, mode="FAILFAST").select(*columns)
 
 
-def write_json(frame: DataFrame, path: str, mode: str = "error") -> None:
+def write_json(frame: DataFrame, path: str) -> None:
     """Write one JSON object per line."""
-    frame.write.mode(mode).json(path, lineSep="\n")
+    frame.write.json(path, lineSep="\n")
 
 
 def read_json(

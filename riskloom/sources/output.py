@@ -2,13 +2,16 @@
 
 import json
 import logging
+import uuid
+from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.runtime.workspace import new_folder
 from riskloom.sources.files import write_csv, write_json
 from riskloom.sources.model_store import load_model, save_model
-from riskloom.sources.storage import exists, write_text
+from riskloom.sources.storage import exists, read_text, write_text
 
 log = logging.getLogger("riskloom")
 
@@ -16,9 +19,11 @@ MOST_REPORT_ROWS = 10_000
 
 
 class JobOutput:
-    """The folder ``<out_dir>/<job>``. A rerun replaces the entries that the job writes there.
+    """The folder ``<out_dir>/<job>``; without ``out_dir``, a new one in the shared folder.
 
-    Without ``out_dir`` each run gets a new folder under ``spark.checkpoint.dir``.
+    A rerun replaces a published table as a whole: it writes a new edition and then names that in
+    the table's ``CURRENT`` file. Readers never see a mix of two runs, a failed run leaves the last
+    edition in force, and nothing under ``out_dir`` is ever deleted.
     """
 
     def __init__(self, spark: SparkSession, job: str, out_dir: str | None = None):
@@ -29,34 +34,40 @@ class JobOutput:
     def path(self, name: str) -> str:
         return f"{self.root}/{self.job}/{name}"
 
+    def current(self, name: str = "result") -> str:
+        """The folder that holds a published table's files."""
+        edition = read_text(self.spark, self.path(f"{name}/CURRENT"))
+        return self.path(f"{name}/{edition}")
+
+    def publish(self, name: str, write: Callable[[str], None]) -> str:
+        """Have ``write`` fill a new folder, make that the current edition, and return it."""
+        edition = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        folder = self.path(f"{name}/{edition}")
+        write(folder)
+        write_text(self.spark, self.path(f"{name}/CURRENT"), edition)
+        log.info("%s published %s", self.job, folder)
+        return folder
+
     def csv(self, frame: DataFrame, name: str = "result", **layout) -> str:
-        """Publish a table; ``layout`` is passed to ``write_csv``."""
-        write_csv(frame, self.path(name), mode="overwrite", **layout)
-        return self._written(name)
+        """Publish as CSV, with a header unless the ``layout`` for ``write_csv`` says otherwise."""
+        return self.publish(name, lambda folder: write_csv(frame, folder, **layout))
 
     def json(self, frame: DataFrame, name: str) -> str:
-        write_json(frame, self.path(name), mode="overwrite")
-        return self._written(name)
-
-    def text(self, frame: DataFrame, name: str) -> str:
-        frame.write.mode("overwrite").text(self.path(name))
-        return self._written(name)
+        return self.publish(name, lambda folder: write_json(frame, folder))
 
     def parquet(self, frame: DataFrame, name: str) -> DataFrame:
-        """Write a table and return it as read from its files."""
-        frame.write.mode("overwrite").parquet(self.path(name))
-        return self.spark.read.schema(frame.schema).parquet(self._written(name))
+        """Publish a table and return it as read from its files."""
+        return self.spark.read.schema(frame.schema).parquet(self.publish(name, frame.write.parquet))
 
-    def model(self, model, name: str = "model.json"):
+    def model(self, model):
         """Save a model and return the reloaded one, so that what scores is what was kept."""
-        save_model(self.spark, model, self.path(name))
-        return load_model(self.spark, self._written(name))
+        save_model(self.spark, model, self.path("model.json"))
+        return self.saved_model()
 
-    def earlier_model(self, name: str = "model.json"):
-        """The model that an earlier run saved here, if any."""
-        return (
-            load_model(self.spark, self.path(name)) if exists(self.spark, self.path(name)) else None
-        )
+    def saved_model(self):
+        """The model that this run or an earlier one saved, if any."""
+        path = self.path("model.json")
+        return load_model(self.spark, path) if exists(self.spark, path) else None
 
     def report(self, name: str, figures: dict | list | DataFrame) -> None:
         """Log figures, or a small table of them, and keep them as ``reports/<name>.json``."""
@@ -70,10 +81,6 @@ class JobOutput:
         write_text(self.spark, self.path(f"reports/{name}.json"), text)
         log.info("%s %s: %s", self.job, name, text)
 
-    def _written(self, name: str) -> str:
-        log.info("%s wrote %s", self.job, self.path(name))
-        return self.path(name)
-
 
 def _plain(value):
     return value.tolist() if hasattr(value, "tolist") else str(value)

@@ -67,7 +67,7 @@ def stream_fraud_alerts(
     The model is fitted on the first run and kept for later ones.
     """
     output = JobOutput(spark, "stream_fraud_alerts", out_dir)
-    model = output.earlier_model() or output.model(fit_fraud_bayes(read_payments(spark, data_dir)))
+    model = output.saved_model() or output.model(fit_fraud_bayes(read_payments(spark, data_dir)))
     scored = stream_table(spark, data_dir, "card_payments").withColumn(
         "log_odds", model.log_odds(TELLING_FEATURES)
     )

@@ -1,5 +1,7 @@
 """Result tables that a stream keeps up to date, exactly once, in plain Parquet."""
 
+import math
+import uuid
 from collections.abc import Callable
 
 import numpy as np
@@ -35,21 +37,23 @@ class ResultTable:
         self.merge = merge
 
     def upsert(self, rows: DataFrame, batch_no: int) -> None:
-        name = f"{batch_no:012d}"
-        earlier = self._parts(before=name)
+        name = f"{batch_no:012d}-{uuid.uuid4().hex[:8]}"
+        earlier = self._parts(before=batch_no)
         if len(earlier) >= BATCHES_PER_SNAPSHOT:
             rows, name = rows.unionByName(self._rows_of(earlier)), f"{name}-snapshot"
-        self.merge(rows).write.mode("overwrite").parquet(f"{self.folder}/{name}")
+        self.merge(rows).write.parquet(f"{self.folder}/{name}")
 
     def read(self) -> DataFrame:
         parts = self._parts()
         return self.merge(self._rows_of(parts)) if len(parts) > 1 else self._rows_of(parts)
 
-    def _parts(self, before: str | None = None) -> list[str]:
-        """The latest snapshot and the batches after it."""
+    def _parts(self, before: float = math.inf) -> list[str]:
+        """The latest snapshot and the batches after it, each in one of its finished attempts."""
+        folders = finished_folders(self.spark, self.folder)
+        batches = {int(path.rsplit("/", 1)[-1].split("-")[0]): path for path in folders}
         parts = []
-        for path in finished_folders(self.spark, self.folder):
-            if before is None or path.rsplit("/", 1)[-1] < before:
+        for batch_no, path in batches.items():
+            if batch_no < before:
                 parts = [path] if path.endswith("-snapshot") else [*parts, path]
         return parts
 

@@ -15,7 +15,7 @@ def pytest_addoption(parser):
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*, 2]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -85,6 +85,7 @@ def _indexed(table: pa.Table, key) -> pd.DataFrame:
 
 
 def roughen(source: str, target: Path) -> None:
+    """Copy the tables with damage that is made up for the tests."""
     random = np.random.default_rng(7)
     for name in SCHEMAS:
         table = pq.read_table(f"{source}/{name}.parquet")
@@ -141,4 +142,8 @@ def report(out_dir: Path, job: str, name: str):
 
 
 def published(out_dir: Path, job: str, name: str = "result") -> pd.DataFrame:
-    return pd.concat(map(pd.read_csv, (out_dir / job / name).rglob("*.csv")))
+    """The current edition of a table that a job published as CSV or Parquet."""
+    table = out_dir / job / name
+    edition = table / (table / "CURRENT").read_text()
+    files = list(edition.rglob("*.csv"))
+    return pd.concat(map(pd.read_csv, files)) if files else pd.read_parquet(edition)

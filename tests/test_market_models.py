@@ -8,6 +8,7 @@ from numpy.testing import assert_allclose
 from riskloom.functions.dates import MONTH_NAMES
 from riskloom.models.arima import fit_arima
 from tests import textbook
+from tests.support import published
 
 
 @pytest.fixture(scope="module")
@@ -95,7 +96,7 @@ def test_arima_order_selection(rough_tables, markets):
 
 def test_market_price_forecast(rough_tables, markets, tmp_path):
     found = rough_tables.run("market_price_forecast", ["market_id", "step"], out_dir=str(tmp_path))
-    past = pd.read_parquet(tmp_path / "market_price_forecast" / "fitted_prices")
+    past = published(tmp_path, "market_price_forecast", "fitted_prices")
     past = past.sort_values("month_start").groupby("market_id").fitted_price
     assert len(found) == 120 * len(markets)
     gains = []

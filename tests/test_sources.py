@@ -8,8 +8,10 @@ from riskloom.__main__ import main
 from riskloom.sources.database import Database
 from riskloom.sources.documents import from_column_documents, to_column_documents
 from riskloom.sources.model_store import load_model
+from riskloom.sources.output import JobOutput
 from tests.support import assert_same_rows, published
 
+# Made up for these tests.
 AWKWARD_TEXTS = [
     *(None, "", " ", " padded ", '""', 'a,"b"', "back\\slash\\", '\\"', "#hash", "null", "\\N"),
     *("unix\nline", "dos\r\nline", "\rmac", "tab\t", "é😀", "nul\0", "long, " * 50_000),
@@ -142,3 +144,18 @@ def test_a_rerun_from_the_command_line_replaces_what_was_published(tables, tmp_p
     main(["payment_defaults", tables.folder, "--out-dir", str(tmp_path), "--as-of", "2020-01-01"])
     rows = published(tmp_path, "payment_defaults")
     assert rows.from_date.max() < "2020" and rows.row_no.is_unique
+
+
+def test_a_failed_rerun_leaves_the_last_edition_in_force(spark, tmp_path):
+    output = JobOutput(spark, "numbers", str(tmp_path))
+    output.csv(spark.range(3))
+    with pytest.raises(Exception, match="broken"):
+        output.csv(spark.range(9).selectExpr("if(id < 8, id, raise_error('broken')) as id"))
+    assert sorted(published(tmp_path, "numbers").id) == [0, 1, 2]
+
+
+def test_recommendations_are_published_per_business(tables, tmp_path):
+    advice = tables.run("product_recommendations", out_dir=str(tmp_path))
+    for business, rows in advice.groupby("business"):
+        files = tmp_path.rglob(f"business={business}/*.csv")
+        assert sum(len(file.read_text().splitlines()) - 1 for file in files) == len(rows)
