@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from riskloom.functions.expressions import double, quoted
 from riskloom.functions.values import sigmoid
 from riskloom.models.linear import LinearModel, feature_terms
-from riskloom.models.moments import Moments, is_singular, merge_by_key, moments_by_key
 from riskloom.models.validation import Folds
+from riskloom.operators.moments import Moments, is_singular, merge_by_key, moments_by_key
 from riskloom.runtime.blocks import Block, RowBlocks
 
 # Every variance grows by this share of the largest one, so that none is zero.

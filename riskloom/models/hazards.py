@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.expressions import vector
-from riskloom.models.moments import column_moments
+from riskloom.operators.moments import column_moments
 from riskloom.runtime.blocks import Block, RowBlocks, apply_to_matrix, to_numpy
 
 MOST_DURATIONS = 400_000
@@ -52,9 +52,8 @@ class HazardModel:
         cumulative, ahead = np.append(0, self.hazard.cumsum()), np.array([0, *horizons])
 
         def chances(rows: np.ndarray) -> np.ndarray:
-            risk = np.exp(
-                ((rows[:, 1:] - self.means) * self.coefficients).sum(axis=1, keepdims=True)
-            )
+            effects = (rows[:, 1:] - self.means) * self.coefficients
+            risk = np.exp(effects.sum(axis=1, keepdims=True))
             reached = cumulative[np.searchsorted(self.durations, rows[:, :1] + ahead, side="right")]
             return np.exp(-risk * (reached[:, 1:] - reached[:, :1]))
 
@@ -78,50 +77,63 @@ def fit_hazards(
 
     rows = frame.select(vector(covariates), duration, event).toDF("x", "duration", "event")
     with RowBlocks(rows, prepare) as blocks:
-        beta = np.zeros(len(varying))
-        sums = _risk_sums(blocks, beta, len(durations))
-        observed = sums[:, 1, 0, 1:]
-        likelihood = _PartialLikelihood(events, observed.sum(axis=0))
-        value, gradient, information = likelihood.at(beta, sums)
-        step = np.linalg.pinv(information) @ gradient
-        for _ in range(MOST_STEPS):
-            if gradient @ step < 1e-16:
-                break
-            trial_sums = _risk_sums(blocks, beta + step, len(durations))
-            trial = likelihood.at(beta + step, trial_sums)
-            if trial[0] >= value - 1e-12 * abs(value):
-                beta, sums, (value, gradient, information) = beta + step, trial_sums, trial
-                step = np.linalg.pinv(information) @ gradient
-            else:
-                step = step / 2
+        beta, covariance, risk_sets, observed = _maximise(blocks, len(varying), events)
+    expected = events[:, None] * risk_sets[:, 1:] / risk_sets[:, :1]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        drift = _drift(observed - expected, events, covariance)
+        correlations = moments.scatter[-1, :-1] / np.sqrt(scatter[:-1] * scatter[-1])
 
     def per_covariate(values: np.ndarray, otherwise: float = np.nan) -> np.ndarray:
         full = np.full(len(covariates), otherwise)
         full[varying] = values
         return full
 
-    covariance = np.linalg.pinv(information)
-    risk_sets = _still_there(sums[:, :, 0].sum(axis=1))
-    residuals = observed - events[:, None] * risk_sets[:, 1:] / risk_sets[:, :1]
-    ranks = events.cumsum() - (events + events.sum()) / 2
-    with np.errstate(divide="ignore", invalid="ignore"):
-        trend = covariance @ (ranks @ residuals)
-        drift = events.sum() * trend**2 / (covariance.diagonal() * (events @ ranks**2))
-        correlations = moments.scatter[-1, :-1] / np.sqrt(scatter[:-1] * scatter[-1])
     return HazardModel(
-        list(covariates),
-        moments.mean[:-1],
-        per_covariate(beta, 0.0),
-        per_covariate(np.sqrt(covariance.diagonal())),
-        correlations,
-        per_covariate(drift),
-        durations,
-        _still_there(subjects),
-        events,
-        events / risk_sets[:, 0],
+        covariates=list(covariates),
+        means=moments.mean[:-1],
+        coefficients=per_covariate(beta, 0.0),
+        std_errors=per_covariate(np.sqrt(covariance.diagonal())),
+        event_correlations=correlations,
+        drift=per_covariate(drift),
+        durations=durations,
+        at_risk=_still_there(subjects),
+        events=events,
+        hazard=events / risk_sets[:, 0],
     )
 
 
+def _maximise(blocks: RowBlocks, width: int, events: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Newton's method with step halving.
+
+    Gives the coefficients, their covariance, and per duration the risk set's sum of ``risk * z``
+    and the events' sum of covariates.
+    """
+    beta = np.zeros(width)
+    sums = _risk_sums(blocks, beta, len(events))
+    observed = sums[:, 1, 0, 1:]
+    likelihood = _PartialLikelihood(events, observed.sum(axis=0))
+    value, gradient, information = likelihood.at(beta, sums)
+    step = np.linalg.pinv(information) @ gradient
+    for _ in range(MOST_STEPS):
+        if gradient @ step < 1e-19 * (1 + abs(value)):
+            break
+        trial_sums = _risk_sums(blocks, beta + step, len(events))
+        trial = likelihood.at(beta + step, trial_sums)
+        if trial[0] >= value - 1e-12 * abs(value):
+            beta, sums, (value, gradient, information) = beta + step, trial_sums, trial
+            step = np.linalg.pinv(information) @ gradient
+        else:
+            step = step / 2
+    return beta, np.linalg.pinv(information), _still_there(sums[:, :, 0].sum(axis=1)), observed
+
+
+def _drift(residuals: np.ndarray, events: np.ndarray, covariance: np.ndarray) -> np.ndarray:
+    """How strongly the Schoenfeld ``residuals``, summed per duration, follow the events' ranks."""
+    centred_ranks = events.cumsum() - (events + events.sum()) / 2
+    trend = covariance @ (centred_ranks @ residuals)
+    return events.sum() * trend**2 / (covariance.diagonal() * (events @ centred_ranks**2))
+
+
 def _duration_counts(frame: DataFrame, duration: str, event: str) -> list[np.ndarray]:
     counts = frame.groupBy(duration).agg(F.count("*"), F.sum(event))
     table = counts.orderBy(duration).limit(MOST_DURATIONS + 1).toArrow()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.expressions import constant, double, quoted, vector
-from riskloom.models.moments import column_moments
+from riskloom.operators.moments import column_moments
 
 # A longer sum written out term by term makes a method too large for the JVM to compile.
 MOST_INLINE_TERMS = 28

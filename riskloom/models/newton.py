@@ -100,7 +100,8 @@ class Solution:
         self.curvature = np.zeros((len(trial), len(trial)))
         upper = np.triu_indices(len(trial))
         self.curvature[upper] = self.curvature[upper[::-1]] = cost * triangle
-        self.curvature += np.diag(penalised + 1e-9)
+        # Over very many rows the penalty vanishes in rounding; damping keeps the step defined.
+        self.curvature += np.diag(penalised + 1e-9 + 1e-13 * self.curvature.diagonal())
         gradient = cost * gradient + penalised * trial
         self.weights, self.objective = trial, objective
         self.step = -np.linalg.solve(self.curvature, gradient)

@@ -1,19 +1,29 @@
 """Choosing a classifier automatically from several families and settings."""
 
-from itertools import islice
+from itertools import batched, islice
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.models.gaussian import class_moments_per_split, discriminant, naive_bayes
 from riskloom.models.logistic import logistic_per_split
-from riskloom.models.trees import CRITERIA, Tree, bin_edges, grow_trees, with_fold_uses
+from riskloom.models.trees import (
+    CRITERIA,
+    Bag,
+    Tree,
+    bin_edges,
+    gini_trees,
+    grow_trees,
+    with_fold_uses,
+)
 from riskloom.models.validation import Folds, Outcome, evaluate
 from riskloom.runtime.blocks import RowBlocks
 from riskloom.runtime.workspace import concurrently
 
 LOGISTIC_COSTS = (0.1, 1.0, 10.0, 100.0)
-TREE_DEPTHS = (4, 6)
+BAGGED_TREES = 12
+BAGGED_DEPTHS = (3, 5)
 TREE_BINS = 64
 
 # A search for the best depth gives up after so many levels without a better accuracy.
@@ -23,35 +33,35 @@ DEPTH_PATIENCE = 2
 def choose_classifier(examples: DataFrame, folds: Folds) -> tuple[str, object, dict[str, float]]:
     """The name and refitted model of the most accurate two-class candidate, and all accuracies.
 
-    ``examples`` have ``id``, ``features``, ``label``, ``folds`` and ``synthetic``. Accuracy is that
-    on balanced classes, measured on real rows by weighing the classes equally.
+    ``examples`` have ``id``, ``features``, ``label``, ``folds`` and ``synthetic``.
     """
     edges = bin_edges(examples.where("not synthetic"), TREE_BINS // 2)
-    with RowBlocks(examples.drop("id"), with_fold_uses(edges, folds)) as blocks:
+    rows = examples.withColumn("coin_flips", F.xxhash64("id"))
+    with RowBlocks(rows, with_fold_uses(edges, folds, BAGGED_TREES)) as blocks:
         moments = class_moments_per_split(blocks, folds)
-        logistic, trees = concurrently(
+        logistic, bags = concurrently(
             examples.sparkSession,
             lambda: logistic_per_split(blocks, folds, len(edges), LOGISTIC_COSTS),
-            lambda: trees_per_split(blocks, folds, edges, 2, max(TREE_DEPTHS)),
+            lambda: _bags_per_split(blocks, folds, edges),
         )
         candidates = {
             **{f"logistic(C={cost:g})": models for cost, models in logistic.items()},
             "linear_discriminant": [discriminant(classes) for classes in moments],
             "naive_bayes": [naive_bayes(classes) for classes in moments],
-            **{f"tree(depth={d})": [tree.pruned(d) for tree in trees] for d in TREE_DEPTHS},
+            **{f"bagged_trees(depth={depth})": models for depth, models in bags.items()},
         }
         outcomes = evaluate(blocks, folds, candidates, 2)
-    accuracies = {name: outcome.balanced().accuracy for name, outcome in outcomes.items()}
+    accuracies = {name: outcome.accuracy for name, outcome in outcomes.items()}
     winner = max(accuracies, key=accuracies.get)
     return winner, candidates[winner][folds.refit], accuracies
 
 
-def trees_per_split(
-    blocks: RowBlocks, folds: Folds, edges: np.ndarray, classes: int, depth: int
-) -> list[Tree]:
-    """A Gini tree per split, from blocks prepared by ``with_fold_uses``."""
-    levels = grow_trees(blocks, edges, classes, [(split, "gini") for split in folds.splits])
-    return list(islice(levels, depth))[-1]
+def _bags_per_split(blocks: RowBlocks, folds: Folds, edges: np.ndarray) -> dict[int, list[Bag]]:
+    trees = gini_trees(blocks, len(folds.splits) * BAGGED_TREES, edges, 2, max(BAGGED_DEPTHS))
+    return {
+        depth: [Bag([tree.pruned(depth) for tree in bag]) for bag in batched(trees, BAGGED_TREES)]
+        for depth in BAGGED_DEPTHS
+    }
 
 
 def tune_tree(

@@ -57,10 +57,6 @@ class Outcome:
     def accuracy(self) -> float:
         return float(self.fold_accuracies.mean()) if len(self.fold_accuracies) else 0.0
 
-    def balanced(self) -> "Outcome":
-        """The outcome if every class had equally many rows."""
-        return Outcome(self.confusions / np.maximum(self.confusions.sum(axis=2, keepdims=True), 1))
-
     @property
     def test_accuracy(self) -> float | None:
         test = self.confusions[-1]

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.expressions import constant, quoted, vector
-from riskloom.models.moments import Moments, grouped_moments, is_singular
 from riskloom.operators.joins import attach
+from riskloom.operators.moments import Moments, grouped_moments, is_singular
 from riskloom.operators.neighbours import NeighbourIndex
 from riskloom.operators.profile import column_modes
 from riskloom.operators.quantiles import column_quantiles, grouped_quantiles

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from riskloom.functions.expressions import constant, vector
 from riskloom.models.gaussian import class_moments_per_split, discriminant, naive_bayes
 from riskloom.models.logistic import logistic_per_split
-from riskloom.models.moments import grouped_moments
-from riskloom.models.search import TREE_BINS, trees_per_split, tune_tree
+from riskloom.models.search import TREE_BINS, tune_tree
 from riskloom.models.support_vectors import Kernel, classifiers_per_split, draw_landmarks
-from riskloom.models.trees import bin_edges, with_fold_uses
+from riskloom.models.trees import bin_edges, gini_trees, with_fold_uses
 from riskloom.models.validation import TEST_FOLD, Outcome, evaluate
 from riskloom.operators.encoding import column_levels, level_code, level_name
 from riskloom.operators.evaluation import class_scores
+from riskloom.operators.moments import grouped_moments
 from riskloom.operators.neighbours import NeighbourIndex, apart_by_fold, majority_vote
 from riskloom.operators.profile import most_frequent
 from riskloom.plans.vehicles.listings import (
@@ -147,7 +147,7 @@ def _fitted_outcomes(examples: DataFrame, classes: int) -> dict[str, Outcome]:
         logistic, tree, svm = concurrently(
             spark,
             lambda: logistic_per_split(blocks, TEN_FOLDS, len(edges), [1.0], classes)[1.0],
-            lambda: trees_per_split(blocks, TEN_FOLDS, edges, classes, COMPARED_TREE_DEPTH),
+            lambda: gini_trees(blocks, len(TEN_FOLDS.splits), edges, classes, COMPARED_TREE_DEPTH),
             lambda: classifiers_per_split(blocks, TEN_FOLDS, [radial], landmarks, classes)[radial],
         )
         candidates = {

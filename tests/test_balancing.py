@@ -3,6 +3,7 @@ import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 
+from riskloom.models import centroids
 from riskloom.operators import balancing
 
 
@@ -22,11 +23,11 @@ def points() -> np.ndarray:
 
 @pytest.mark.parametrize("rare", [3, 90])
 def test_centroids_across_many_cells(spark, monkeypatch, points, rare):
-    monkeypatch.setattr(balancing, "CLUSTERED_AT_ONCE", 50)
-    monkeypatch.setattr(balancing, "MOST_CELL_ROWS", 100)
+    monkeypatch.setattr(centroids, "CLUSTERED_AT_ONCE", 50)
+    monkeypatch.setattr(centroids, "MOST_CELL_ROWS", 100)
     examples, balance = examples_of(spark, points, points[:rare])
     first, second = (
-        balancing.common_class_centroids(
+        centroids.common_class_centroids(
             examples.repartition(n), balance
         ).orderBy("centroid_no").toPandas()
         for n in (1, 5)
@@ -38,7 +39,7 @@ def test_centroids_across_many_cells(spark, monkeypatch, points, rare):
 
 def test_no_more_centroids_than_distinct_points(spark, points):
     examples, balance = examples_of(spark, np.repeat(points[:2], 10, axis=0), points[:5])
-    centres = balancing.common_class_centroids(examples, balance).collect()
+    centres = centroids.common_class_centroids(examples, balance).collect()
     assert [centre.members for centre in centres] == [10, 10]
 
 
@@ -46,7 +47,7 @@ def test_a_single_class_is_left_as_it_is(spark, points):
     examples, balance = examples_of(spark, points[:30], points[:0])
     copies = balancing.random_copies(examples, balance).select(*balancing.RANDOM_METHODS)
     assert copies.collect() == [(1, 1, 1)] * 30
-    assert balancing.common_class_centroids(examples, balance).isEmpty()
+    assert centroids.common_class_centroids(examples, balance).isEmpty()
     assert balancing.synthetic_rows(examples, balance, width=3).isEmpty()
 
 

@@ -13,11 +13,13 @@ from riskloom.models.hazards import fit_hazards
 from riskloom.models.kmeans import fit_kmeans
 from riskloom.models.linear import fit_least_squares
 from riskloom.models.prototypes import fit_prototypes
+from riskloom.models.search import choose_classifier
 from riskloom.models.validation import Folds
 from riskloom.operators.encoding import fit_encoder
 from riskloom.plans.payments.examples import FEATURES
 from riskloom.plans.vehicles.listings import MEASURES
 from riskloom.runtime import blocks
+from riskloom.sources.output import JobOutput
 from tests import textbook
 
 
@@ -67,6 +69,21 @@ def test_trees_equal_exhaustive_ones_when_bins_hold_every_value(spark, monkeypat
             assert tree.pruned(depth).confusion().trace() == (expected == y[evaluated]).sum()
 
 
+def test_the_search_picks_trees_where_no_line_or_bell_curve_fits(spark, tmp_path):
+    examples = spark.range(3000).selectExpr(
+        "id",
+        "array(id % 101 / 101, id % 37 / 37) as features",
+        "int(id % 101 div 26 % 2) as label",
+        "array(id % 3) as folds",
+        "false as synthetic",
+    )
+    name, model, accuracies = choose_classifier(examples, Folds(3))
+    assert name.startswith("bagged_trees") and accuracies[name] > 0.95
+    reloaded = JobOutput(spark, "search", str(tmp_path)).model(model)
+    scored = examples.withColumn("chance", reloaded.column())
+    assert scored.selectExpr("avg(abs(chance - label))").first()[0] < 0.1
+
+
 def test_kmeans_stops_at_the_number_of_distinct_points(spark):
     points = spark.range(900).selectExpr("id", "array(double(least(id % 9, 2)), 1D) as features")
     found = fit_kmeans(points, range(1, 6))
