@@ -36,10 +36,11 @@ def read_csv(
     header: bool = True,
     columns: Sequence[str] = ("*",),
 ) -> DataFrame:
-    """Read ``columns`` of files whose fields are named and typed by ``schema``."""
+    """Read ``columns`` of files that ``schema`` describes. A header that disagrees is an error."""
     # Spark's default null marker is the empty string, which would also turn a quoted "" into null.
     reader = spark.read.options(**CSV_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
-    return reader.csv(path, schema=schema, header=header, mode="FAILFAST").select(*columns)
+    rows = reader.csv(path, schema=schema, header=header, enforceSchema=False, mode="FAILFAST")
+    return rows.select(*columns)
 
 
 def write_json(frame: DataFrame, path: str) -> None:

@@ -7,6 +7,7 @@ import pytest
 from riskloom.__main__ import main
 from riskloom.sources.database import Database
 from riskloom.sources.documents import from_column_documents, to_column_documents
+from riskloom.sources.files import read_csv
 from riskloom.sources.model_store import load_model
 from riskloom.sources.output import JobOutput
 from tests.support import assert_same_rows, published
@@ -34,6 +35,13 @@ def test_files_give_back_awkward_text(own_tables):
     assert_same_rows(returned, own_tables.sql("FROM $claim_file_round_trip"))
 
 
+def test_a_header_that_disagrees_with_the_schema_is_refused(spark, tmp_path):
+    path = JobOutput(spark, "pairs", str(tmp_path)).csv(spark.sql("SELECT 1 AS a, 2 AS b"))
+    assert read_csv(spark, path, "a int, b int", columns=["b"]).collect() == [(2,)]
+    with pytest.raises(Exception, match="header"):
+        read_csv(spark, path, "b int, a int").collect()
+
+
 def test_documents_are_bounded_and_matched_by_key(spark):
     rows = spark.createDataFrame(list(enumerate(AWKWARD_TEXTS)), "id bigint, text string")
     rows = rows.selectExpr("*", "length(text) / 3 as size")
