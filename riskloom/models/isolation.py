@@ -65,9 +65,8 @@ def fit_isolation_forest(
 def _grow_tree(sample: pa.Table, depth: int) -> pa.Table:
     random = np.random.default_rng(sample["sample"][0].as_py())
     nodes = 2 << depth
-    features, thresholds, lengths = (
-        np.zeros(nodes, np.int64), np.full(nodes, np.inf), np.zeros(nodes)
-    )
+    features, lengths = np.zeros(nodes, np.int64), np.zeros(nodes)
+    thresholds = np.full(nodes, np.inf)
     pending = [(1, to_numpy(sample["features"]))]
     for node, rows in pending:
         level = node.bit_length() - 1

@@ -35,6 +35,5 @@ class Scorer:
     model: object
 
     def transform(self, frame: DataFrame, name: str) -> DataFrame:
-        return (
-            self.preparation.transform(frame).withColumn(name, self.model.column()).drop("features")
-        )
+        prepared = self.preparation.transform(frame)
+        return prepared.withColumn(name, self.model.column()).drop("features")

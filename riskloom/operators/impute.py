@@ -57,22 +57,17 @@ def fit_filler(frame: DataFrame, columns: Sequence[str], strategy: str) -> Fille
         case "median":
             return Filler({n: q[0] for n, q in column_quantiles(frame, columns, [0.5]).items()})
         case "mode":
-            chosen, modes = frame.select(*columns), {}
-            for kind, names in ("double", numeric_columns(chosen)), (
-                "string",
-                text_columns(chosen),
-            ):
-                modes |= column_modes(frame, names, kind) if names else {}
-            return Filler(modes)
+            chosen = frame.select(*columns)
+            numbers = column_modes(frame, numeric_columns(chosen), "double")
+            return Filler(numbers | column_modes(frame, text_columns(chosen), "string"))
     raise ValueError(f"unknown strategy {strategy!r}")
 
 
 def fill_by_group_median(frame: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     """Fill a column with its group's exact median. Rows with a null in ``by`` have no group."""
     medians = grouped_quantiles(frame.dropna(subset=by), by, column, {"_median": 0.5})
-    return (
-        attach(frame, medians, by).withColumn(column, F.coalesce(column, "_median")).drop("_median")
-    )
+    filled = attach(frame, medians, by).withColumn(column, F.coalesce(column, "_median"))
+    return filled.drop("_median")
 
 
 def missing_pattern(columns: Sequence[str]) -> Column:

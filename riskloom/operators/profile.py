@@ -37,7 +37,7 @@ def describe(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -
         "min_value",
         "max_value",
         "mean_value",
-        "if(distinct_values = 1, 0 * std, std) as std",
+        "if(distinct_values = 1, nvl2(std, 0, null), std) as std",
         *QUARTILES,
         """case when filled < 3 then null when distinct_values = 1 then 0
            else skewness * sqrt(double(filled) * (filled - 1)) / (filled - 2) end as skewness""",
@@ -57,10 +57,8 @@ def histograms(
     cells = _cells(frame, columns, "double", by).where("item is not null")
     ranged = cells.withColumns({"low": low[cells.column_name], "high": high[cells.column_name]})
     bin_no = f"least(int((item - low) * {bins} / if(high > low, high - low, 1)), {bins - 1})"
-    counts = (
-        ranged.groupBy("column_name", "low", "high", F.expr(bin_no).alias("bin_no"), *by).count()
-    )
-    return counts.selectExpr(
+    binned = ranged.withColumn("bin_no", F.expr(bin_no))
+    return binned.groupBy("column_name", "low", "high", "bin_no", *by).count().selectExpr(
         "column_name",
         "bin_no",
         f"low + (high - low) * bin_no / {bins} as bin_start",
@@ -93,9 +91,8 @@ def _cells(
 
 
 def _cell_counts(frame: DataFrame, columns: Sequence[str], kind: str) -> DataFrame:
-    return _cells(frame, columns, kind).where("item is not null").groupBy(
-        "column_name", "item"
-    ).count()
+    filled = _cells(frame, columns, kind).where("item is not null")
+    return filled.groupBy("column_name", "item").count()
 
 
 def most_frequent(counts: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -106,6 +103,8 @@ def most_frequent(counts: DataFrame, by: Sequence[str], value: str) -> DataFrame
 
 def column_modes(frame: DataFrame, columns: Sequence[str], kind: str) -> dict:
     """The most frequent non-null value of each column, all of the SQL type ``kind``."""
+    if not columns:
+        return {}
     modes = most_frequent(_cell_counts(frame, columns, kind), ["column_name"], "item")
     return dict.fromkeys(columns) | dict(modes.collect())
 
@@ -163,7 +162,7 @@ def correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
         "all", "posexplode(all) as (a, x)"
     )
     pairs = cells.selectExpr("a", "x", "posexplode(all) as (b, y)").where("a <= b")
-    both = pairs.selectExpr("a", "b", "x + 0 * y as x", "y + 0 * x as y")
+    both = pairs.selectExpr("a", "b", "nvl2(y, x, null) as x", "nvl2(x, y, null) as y")
     upper_half = both.groupBy("a", "b").agg(
         F.count("x").alias("pairs"),
         F.expr(

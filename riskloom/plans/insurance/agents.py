@@ -169,6 +169,5 @@ def score_agent_file(extract: DataFrame, output: JobOutput) -> DataFrame:
     scaler, encoder = fit_scaler(filled, numbers), fit_encoder(filled, texts)
     preparation = Preparation([*filling, scaler, encoder], numbers + encoder.columns)
     model = fit_logistic(AGENT_CHURN.examples(table, preparation), len(preparation.columns))
-    return (
-        publish_scores(table, Scorer(preparation, model), AGENT_CHURN, output).drop("p_not_churn")
-    )
+    scores = publish_scores(table, Scorer(preparation, model), AGENT_CHURN, output)
+    return scores.drop("p_not_churn")

@@ -68,12 +68,9 @@ def _due_instalments(spark: SparkSession, data_dir: str, as_of: date) -> DataFra
     matched = with_first_event(due, receipts, "policy_no", "from_date", "to_date", "effective_date")
 
     policies = records.current_policies(spark, data_dir, "client_no", "product", "start_date")
-    clients = (
-        read_table(spark, data_dir, "client_master").where(VALID).select("client_no").distinct()
-    )
-    owned = attach(policies, clients, "client_no", "inner").withColumn(
-        "started", real_date("start_date")
-    )
+    clients = read_table(spark, data_dir, "client_master").where(VALID).select("client_no")
+    dated = policies.withColumn("started", real_date("start_date"))
+    owned = attach(dated, clients.distinct(), "client_no", "inner")
 
     billed = attach(matched, owned, "policy_no", "inner").withColumns(
         {

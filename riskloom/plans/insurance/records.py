@@ -26,9 +26,8 @@ LIFE_PROFILE = ["sex", "marital", "profession", "age_band", "smoker", "bmi_band"
 
 def latest(versions: DataFrame, key: str, *columns: str) -> DataFrame:
     """The named columns of each key's last recorded row."""
-    return (
-        latest_per_key(versions.select(key, "row_no", *columns), [key], ["row_no"]).drop("row_no")
-    )
+    needed = versions.select(key, "row_no", *columns)
+    return latest_per_key(needed, [key], ["row_no"]).drop("row_no")
 
 
 def current_clients(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -80,9 +80,8 @@ def recursive_feature_elimination(spark: SparkSession, data_dir: str, keep: int
 def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features by their share of the impurity that ten randomised trees remove."""
     examples = spread(as_examples(read_payments(spark, data_dir)))
-    importances = (
-        fit_forest_classifier(examples, 2, numTrees=10, maxDepth=6).featureImportances.toArray()
-    )
+    forest = fit_forest_classifier(examples, classes=2, numTrees=10, maxDepth=6)
+    importances = forest.featureImportances.toArray()
     order = np.argsort(-importances, kind="stable")
     rows = [(FEATURES[i], importances[i], position) for position, i in enumerate(order, 1)]
     return small_frame(spark, rows, "feature string, importance double, position int")

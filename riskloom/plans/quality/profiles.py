@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import real_date_sql
-from riskloom.functions.values import map_values
 from riskloom.operators.outliers import fit_fences
 from riskloom.operators.profile import (
     correlations,
@@ -114,26 +113,16 @@ def outlier_fences(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     output = JobOutput(spark, "outlier_fences", out_dir)
     output.parquet(entries.distinct().withColumns(flags), "entries")
 
-    outcomes = [
-        F.struct(F.lit(rule).alias("fence"), fence.side("amount").alias("side"))
-        for rule, fence in fences.items()
-    ]
-    tallies = amounts.select("amount", F.inline(F.array(outcomes))).groupBy("fence").agg(
+    sides = amounts.withColumns({rule: fence.side("amount") for rule, fence in fences.items()})
+    tallies = sides.unpivot("amount", None, "fence", "side").groupBy("fence").agg(
         F.expr("count_if(side < 0) as below"),
         F.expr("count_if(side > 0) as above"),
         F.expr("count_if(side = 0) as kept"),
         F.expr("avg(if(side = 0, double(amount), null)) as kept_mean"),
     )
-    return tallies.select(
-        "fence",
-        map_values(
-            "fence", {rule: f.lower for rule, f in fences.items()}
-        ).cast("double").alias("lower_bound"),
-        map_values(
-            "fence", {rule: f.upper for rule, f in fences.items()}
-        ).cast("double").alias("upper_bound"),
-        *tallies.columns[1:],
-    )
+    rows = [(rule, fence.lower, fence.upper) for rule, fence in fences.items()]
+    bounds = small_frame(spark, rows, "fence string, lower_bound double, upper_bound double")
+    return bounds.join(tallies, "fence")
 
 
 def repeated_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:

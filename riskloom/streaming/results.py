@@ -3,20 +3,20 @@
 import math
 import uuid
 from collections.abc import Callable
+from contextlib import contextmanager
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from riskloom.runtime.workspace import small_frame
+from riskloom.runtime.workspace import cores, is_local, small_frame
 from riskloom.sources.output import JobOutput
 from riskloom.sources.storage import finished_folders
 
 BATCHES_PER_SNAPSHOT = 16
 
 # Remembering every id ever seen needs state on disk, not on the executors' heaps.
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 Step = Callable[[DataFrame], DataFrame]
@@ -79,16 +79,27 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
 
 def catch_up(writer: DataStreamWriter, output: JobOutput) -> None:
     """Process whatever has arrived since the last run with this output folder, then stop."""
-    settings = output.spark.conf
-    chosen = settings.get(STATE_STORE_SETTING, None)
-    settings.set(STATE_STORE_SETTING, chosen or DISK_STATE_STORE)
+    resumable = writer.option("checkpointLocation", output.path("checkpoint"))
+    with _stream_defaults(output.spark):
+        query = resumable.trigger(availableNow=True).start()
+    query.awaitTermination()
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession):
+    """Settings that a starting stream copies, wherever the session has not chosen its own."""
+    defaults = {"spark.sql.streaming.stateStore.providerClass": DISK_STATE_STORE}
+    if is_local(spark):
+        # Each partition opens a state store, and streams cannot merge small partitions.
+        defaults["spark.sql.shuffle.partitions"] = cores(spark)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     try:
-        writer = writer.option("checkpointLocation", output.path("checkpoint"))
-        query = writer.trigger(availableNow=True).start()
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        yield
     finally:
-        if chosen is None:
-            settings.unset(STATE_STORE_SETTING)
-    query.awaitTermination()
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def keep_up_to_date(stream: DataFrame, output: JobOutput, prepare: Step, merge: Step) -> DataFrame:
