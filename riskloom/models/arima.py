@@ -48,9 +48,8 @@ def fit_arima(
             size = max(VALUES_AT_ONCE // max(len(series[waiting[0]]), 1), 1)
             chunk, waiting = waiting[:size], waiting[size:]
             for order in orders:
-                for index, fit in zip(
-                    chunk, _fit_together([series[i] for i in chunk], order, horizon)
-                ):
+                fitted = _fit_together([series[index] for index in chunk], order, horizon)
+                for index, fit in zip(chunk, fitted):
                     fits[index].append(fit)
         return pa.array(fits, layout)
 
@@ -101,17 +100,22 @@ def _search(z: np.ndarray, p: int, q: int, stable: bool) -> tuple[np.ndarray, ..
     for reach in [half] + [1] * (REFINEMENTS if q else 0):
         offsets = np.array(list(product(sorted(range(-reach, reach + 1), key=abs), repeat=q)))
         angles = best + step * offsets
-        ma = angles[..., :0]
-        for partial in np.moveaxis(np.sin(angles) * (LARGEST_STABLE_ROOT if stable else 1), -1, 0):
-            ma = np.concatenate(
-                [ma + partial[..., None] * ma[..., ::-1], partial[..., None]], axis=-1
-            )
+        ma = _from_partial_correlations(np.sin(angles) * (LARGEST_STABLE_ROOT if stable else 1))
         ar, squares, singular = _best_autoregression(_undo_moving_average(z, ma), p, stable)
         winner = squares.argmin(axis=1)
         best, step = angles[columns, winner][:, None], step / 2
     return ar[columns, winner], ma[columns, winner], singular[columns, winner]
 
 
+def _from_partial_correlations(partials: np.ndarray) -> np.ndarray:
+    """Lag coefficients along the last axis, by the Durbin-Levinson recursion."""
+    coefficients = partials[..., :0]
+    for lag in range(partials.shape[-1]):
+        newest = partials[..., [lag]]
+        coefficients = np.concatenate([coefficients + newest * coefficients[..., ::-1], newest], -1)
+    return coefficients
+
+
 def _undo_moving_average(z: np.ndarray, ma: np.ndarray) -> np.ndarray:
     """``u(t) = z(t) - ma . (u(t-1), ...)``, indexed by time, series and grid point."""
     u = np.repeat(z[:, :, None], ma.shape[1], axis=2)
@@ -123,6 +127,7 @@ def _undo_moving_average(z: np.ndarray, ma: np.ndarray) -> np.ndarray:
 
 
 def _best_autoregression(u: np.ndarray, p: int, stable: bool) -> tuple[np.ndarray, ...]:
+    """Per series and grid point: coefficients, summed squared residuals, and whether singular."""
     lagged = [u[p - lag : len(u) - lag] for lag in range(p + 1)]
     gram = np.empty((*u.shape[1:], p + 1, p + 1))
     for i, j in zip(*np.triu_indices(p + 1)):
@@ -131,12 +136,18 @@ def _best_autoregression(u: np.ndarray, p: int, stable: bool) -> tuple[np.ndarra
     singular = np.linalg.det(past) <= 1e-12 * past.diagonal(axis1=-2, axis2=-1).prod(axis=-1)
     ridge = (singular * (1e-9 * gram[..., 0, 0] + 1e-300))[..., None, None] * np.eye(p)
     ar = np.linalg.solve(past + ridge, cross[..., None])[..., 0]
-    if stable and (doubtful := np.abs(ar).sum(axis=-1) >= LARGEST_STABLE_ROOT**p).any():
-        companion = np.tile(np.eye(p, k=-1), (doubtful.sum(), 1, 1))
-        companion[:, 0] = ar[doubtful]
-        shrink = np.minimum(
-            LARGEST_STABLE_ROOT / np.abs(np.linalg.eigvals(companion)).max(axis=1), 1
-        )
-        ar[doubtful] *= shrink[:, None] ** np.arange(1, p + 1)
+    if stable:
+        _make_stationary(ar)
     fitted = np.einsum("...i,...ij,...j", ar, past, ar)
     return ar, gram[..., 0, 0] - 2 * (ar * cross).sum(axis=-1) + fitted, singular
+
+
+def _make_stationary(ar: np.ndarray) -> None:
+    """Scale coefficients, in place, until no root exceeds ``LARGEST_STABLE_ROOT``."""
+    p = ar.shape[-1]
+    doubtful = np.abs(ar).sum(axis=-1) >= LARGEST_STABLE_ROOT**p
+    if doubtful.any():
+        companion = np.tile(np.eye(p, k=-1), (doubtful.sum(), 1, 1))
+        companion[:, 0] = ar[doubtful]
+        largest = np.abs(np.linalg.eigvals(companion)).max(axis=1, keepdims=True)
+        ar[doubtful] *= np.minimum(LARGEST_STABLE_ROOT / largest, 1) ** np.arange(1, p + 1)

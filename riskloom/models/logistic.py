@@ -81,7 +81,7 @@ def fit_sparse_logistic(examples: DataFrame, rows: int, cost: float) -> Logistic
 def logistic_per_split(
     blocks: RowBlocks, folds: Folds, width: int, costs: Sequence[float], classes: int = 2
 ) -> dict[float, list[LogisticModel]]:
-    """For each cost a model per split. All start from one rough fit on every training row."""
+    """For each cost a model per split. Several costs start from one rough fit that they share."""
     positives = against_the_rest(classes)
     pilots = [Fit(min(costs), folds.refit, positive) for positive in positives]
     starts = [np.zeros(width + 1)] * len(pilots)

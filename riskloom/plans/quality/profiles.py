@@ -20,7 +20,7 @@ from riskloom.operators.reshape import numeric_columns, text_columns
 from riskloom.plans.insurance.lapse import GENERAL_LAPSE, POLICY_CODES, general_lapse_extract
 from riskloom.plans.payments.examples import LABELLED
 from riskloom.plans.vehicles.listings import MEASURES
-from riskloom.runtime.workspace import materialize
+from riskloom.runtime.workspace import materialize, small_frame
 from riskloom.sources.output import JobOutput
 from riskloom.sources.tables import read_table
 
