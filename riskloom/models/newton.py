@@ -2,7 +2,7 @@
 
 A fit minimises ``cost * sum of losses + half the squared coefficients``; the intercept is free.
 One pass over the table sums the gradient and curvature of every unfinished fit, so a search over
-hundreds of folds and settings reads the rows about ten times in all.
+hundreds of folds and settings reads the rows ten to twenty times in all.
 """
 
 import logging
