@@ -1,40 +1,51 @@
-"""Fitted models as readable JSON. Loading builds only this package's model classes."""
+"""Fitted models as a folder of readable JSON. Loading builds only this package's model classes."""
 
 import dataclasses
 import importlib
 import json
+from itertools import count
 
 import numpy as np
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.sources.storage import read_text, write_text
 
 
-def save_model(spark: SparkSession, model, path: str) -> None:
-    """Save a dataclass of numbers, text, lists, arrays and further such dataclasses."""
-    write_text(spark, path, json.dumps(model, default=_encode))
-
-
-def load_model(spark: SparkSession, path: str):
-    return json.loads(read_text(spark, path), object_hook=_decode)
-
-
-def _encode(value):
-    if isinstance(value, np.ndarray):
-        return {"@array": value.tolist(), "dtype": value.dtype.name, "shape": value.shape}
-    if isinstance(value, np.generic):
-        return value.item()
-    fields = {field.name: getattr(value, field.name) for field in dataclasses.fields(value)}
-    return {"@model": f"{type(value).__module__}:{type(value).__name__}", **fields}
-
-
-def _decode(entry: dict):
-    if "@array" in entry:
-        return np.array(entry["@array"], entry["dtype"]).reshape(entry["shape"])
-    if "@model" not in entry:
-        return entry
-    module, name = entry.pop("@model").split(":")
-    kind = module.startswith("riskloom.") and getattr(importlib.import_module(module), name)
-    if not dataclasses.is_dataclass(kind):
-        raise ValueError(f"{module}:{name} is not a model class")
-    return kind(**entry)
+def save_model(spark: SparkSession, model, folder: str) -> None:
+    """Save a dataclass of numbers, text, lists, arrays and further such dataclasses.
+
+    A part that grows with the data, such as a weight per level, is a DataFrame and is written as
+    Parquet beside ``model.json``.
+    """
+    numbers = count()
+
+    def encode(value):
+        if isinstance(value, DataFrame):
+            name = f"table-{next(numbers)}"
+            value.write.parquet(f"{folder}/{name}")
+            return {"@table": name, "schema": value.schema.toDDL()}
+        if isinstance(value, np.ndarray):
+            return {"@array": value.tolist(), "dtype": value.dtype.name, "shape": value.shape}
+        if isinstance(value, np.generic):
+            return value.item()
+        fields = {field.name: getattr(value, field.name) for field in dataclasses.fields(value)}
+        return {"@model": f"{type(value).__module__}:{type(value).__name__}", **fields}
+
+    write_text(spark, f"{folder}/model.json", json.dumps(model, default=encode))
+
+
+def load_model(spark: SparkSession, folder: str):
+    def decode(entry: dict):
+        if "@table" in entry:
+            return spark.read.schema(entry["schema"]).parquet(f"{folder}/{entry['@table']}")
+        if "@array" in entry:
+            return np.array(entry["@array"], entry["dtype"]).reshape(entry["shape"])
+        if "@model" not in entry:
+            return entry
+        module, name = entry.pop("@model").split(":")
+        kind = module.startswith("riskloom.") and getattr(importlib.import_module(module), name)
+        if not dataclasses.is_dataclass(kind):
+            raise ValueError(f"{module}:{name} is not a model class")
+        return kind(**entry)
+
+    return json.loads(read_text(spark, f"{folder}/model.json"), object_hook=decode)

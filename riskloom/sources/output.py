@@ -4,26 +4,28 @@ import json
 import logging
 import uuid
 from collections.abc import Callable
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.runtime.workspace import new_folder
 from riskloom.sources.files import write_csv, write_json
 from riskloom.sources.model_store import load_model, save_model
-from riskloom.sources.storage import exists, read_text, write_text
+from riskloom.sources.storage import finished_folders, write_text
 
 log = logging.getLogger("riskloom")
 
-MOST_REPORT_ROWS = 10_000
+PUBLISHED = "_PUBLISHED"
+MOST_LOGGED_ROWS = 1000
 
 
 class JobOutput:
     """The folder ``<out_dir>/<job>``; without ``out_dir``, a new one in the shared folder.
 
-    A rerun replaces a published table as a whole: it writes a new edition and then names that in
-    the table's ``CURRENT`` file. Readers never see a mix of two runs, a failed run leaves the last
-    edition in force, and nothing under ``out_dir`` is ever deleted.
+    A rerun replaces a table, model or report as a whole. It fills a new edition with the next
+    number and then puts an empty ``_PUBLISHED`` file there; the last edition that has one is in
+    force. No file is ever rewritten or deleted, so readers never see a mix of two runs, and a run
+    that stops at any point leaves the edition before it in force.
     """
 
     def __init__(self, spark: SparkSession, job: str, out_dir: str | None = None):
@@ -34,17 +36,22 @@ class JobOutput:
     def path(self, name: str) -> str:
         return f"{self.root}/{self.job}/{name}"
 
+    def editions(self, name: str = "result") -> list[str]:
+        """The folders that were published under a name, oldest first."""
+        return finished_folders(self.spark, self.path(name), PUBLISHED)
+
     def current(self, name: str = "result") -> str:
-        """The folder that holds a published table's files."""
-        edition = read_text(self.spark, self.path(f"{name}/CURRENT"))
-        return self.path(f"{name}/{edition}")
+        """The folder of the edition in force."""
+        if not (editions := self.editions(name)):
+            raise FileNotFoundError(f"nothing has been published in {self.path(name)}")
+        return editions[-1]
 
     def publish(self, name: str, write: Callable[[str], None]) -> str:
         """Have ``write`` fill a new folder, make that the current edition, and return it."""
-        edition = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        folder = self.path(f"{name}/{edition}")
+        numbers = [int(path.rsplit("/", 1)[-1].split("-")[0]) for path in self.editions(name)]
+        folder = self.path(f"{name}/{max(numbers, default=0) + 1:08d}-{uuid.uuid4().hex[:8]}")
         write(folder)
-        write_text(self.spark, self.path(f"{name}/CURRENT"), edition)
+        write_text(self.spark, f"{folder}/{PUBLISHED}", "")
         log.info("%s published %s", self.job, folder)
         return folder
 
@@ -61,24 +68,26 @@ class JobOutput:
 
     def model(self, model):
         """Save a model and return the reloaded one, so that what scores is what was kept."""
-        save_model(self.spark, model, self.path("model.json"))
+        self.publish("model", lambda folder: save_model(self.spark, model, folder))
         return self.saved_model()
 
     def saved_model(self):
         """The model that this run or an earlier one saved, if any."""
-        path = self.path("model.json")
-        return load_model(self.spark, path) if exists(self.spark, path) else None
+        editions = self.editions("model")
+        return load_model(self.spark, editions[-1]) if editions else None
 
     def report(self, name: str, figures: dict | list | DataFrame) -> None:
-        """Log figures, or a small table of them, and keep them as ``reports/<name>.json``."""
+        """Log figures and publish them under ``reports/<name>``, a table as a JSON line per row."""
         if isinstance(figures, DataFrame):
-            rows = figures.take(MOST_REPORT_ROWS + 1)
-            if len(rows) > MOST_REPORT_ROWS:
-                self.json(figures, f"reports/{name}")
+            lines = figures.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+            rows = lines.take(MOST_LOGGED_ROWS + 1)
+            if len(rows) > MOST_LOGGED_ROWS:
+                self.publish(f"reports/{name}", lines.write.text)
                 return
-            figures = [row.asDict(recursive=True) for row in rows]
-        text = json.dumps(figures, default=_plain)
-        write_text(self.spark, self.path(f"reports/{name}.json"), text)
+            file, text = "part-00000.txt", "\n".join(line for (line,) in rows)
+        else:
+            file, text = "figures.json", json.dumps(figures, default=_plain)
+        self.publish(f"reports/{name}", lambda to: write_text(self.spark, f"{to}/{file}", text))
         log.info("%s %s: %s", self.job, name, text)
 
 

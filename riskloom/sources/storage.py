@@ -8,14 +8,10 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new file. One that exists already is an error."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
+    stream = file_system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
@@ -31,8 +27,8 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The folders directly under ``parent`` that Spark has finished writing, in name order."""
-    file_system, markers = _locate(spark, f"{parent}/*/_SUCCESS")
+def finished_folders(spark: SparkSession, parent: str, marker: str = "_SUCCESS") -> list[str]:
+    """The folders directly under ``parent`` that hold the file ``marker``, in name order."""
+    file_system, markers = _locate(spark, f"{parent}/*/{marker}")
     found = file_system.globStatus(markers) or []
-    return sorted(marker.getPath().getParent().toString() for marker in found)
+    return sorted(file.getPath().getParent().toString() for file in found)

@@ -137,13 +137,21 @@ def _alike(found, wanted) -> bool:
     return found == wanted
 
 
+def edition(out_dir: Path, job: str, name: str) -> Path:
+    """The folder of the edition in force."""
+    return max((out_dir / job / name).glob("*/_PUBLISHED")).parent
+
+
 def report(out_dir: Path, job: str, name: str):
-    return json.loads((out_dir / job / "reports" / f"{name}.json").read_text())
+    folder = edition(out_dir, job, f"reports/{name}")
+    if (folder / "figures.json").exists():
+        return json.loads((folder / "figures.json").read_text())
+    parts = sorted(folder.glob("part-*"))
+    return [json.loads(line) for part in parts for line in part.read_text().splitlines()]
 
 
 def published(out_dir: Path, job: str, name: str = "result") -> pd.DataFrame:
     """The current edition of a table that a job published as CSV or Parquet."""
-    table = out_dir / job / name
-    edition = table / (table / "CURRENT").read_text()
-    files = list(edition.rglob("*.csv"))
-    return pd.concat(map(pd.read_csv, files)) if files else pd.read_parquet(edition)
+    folder = edition(out_dir, job, name)
+    files = list(folder.rglob("*.csv"))
+    return pd.concat(map(pd.read_csv, files)) if files else pd.read_parquet(folder)
