@@ -71,6 +71,7 @@ class Box:
     headline: bool = False
     has_prose: bool = False
     chars: int = 0
+    has_text: bool = False
     shape: int = 0
     node: int | None = None
     children: list["Box"] = field(default_factory=list)
@@ -85,8 +86,9 @@ def outline(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
     boxes, blocks = _read(html)
     blocks = [(box, text) for box, text, is_links in blocks if box.has_prose or not is_links]
     for box, text in blocks:
-        box.chars += len(text)
-    total = sum(box.chars for box in boxes if not box.unwanted)
+        if not box.unwanted:
+            box.chars, box.has_text = box.chars + len(text), True
+    total = sum(box.chars for box in boxes)
     shapes = {}
     for box in reversed(boxes):
         box.children.reverse()
@@ -94,10 +96,11 @@ def outline(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
         box.shape = shapes.setdefault((box.label, box.headline, *runs), len(shapes))
         # Some sites wrap the whole article in a form, or in a box that is named after a neighbour.
         holds_article = box.headline and (box.in_article or 2 * box.chars > total)
-        if box.parent and box.chars and not box.unwanted and (holds_article or not box.suspect):
-            box.parent.children.append(box)
-            box.parent.chars += box.chars
-            box.parent.headline |= box.headline
+        if parent := box.parent:
+            parent.chars += box.chars
+            if box.has_text and (holds_article or not box.suspect):
+                parent.children.append(box)
+                parent.has_text, parent.headline = True, parent.headline or box.headline
     layout, places = [Node(-1, "", boxes[0].headline)], {}
     boxes[0].node = 0
     for box in (box for box in boxes if box.node is not None):
