@@ -5,7 +5,7 @@ where the Column API costs several per operator.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,3 +38,24 @@ def vector(names: Sequence[str]) -> Column:
 def once(costly: Column) -> Column:
     """A column that later filters will read instead of computing it again. One per projection."""
     return F.explode(F.array(costly))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed only once, however often the body reads it."""
+    return F.transform(F.array(value), lambda known: body(known))[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """An array's running sums, maxima or the like, by combining at distances 1, 2, 4 and so on."""
+
+    def reach_back(so_far: Column, power: Column) -> Column:
+        distance = F.pow(2, power).cast("int")
+        return F.transform(
+            so_far,
+            lambda own, i: F.when(i < distance, own).otherwise(combine(so_far[i - distance], own)),
+        )
+
+    def scan(known: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(known))) - 1), known, reach_back)
+
+    return let(values, scan)
