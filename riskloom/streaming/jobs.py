@@ -16,6 +16,7 @@ from riskloom.plans.payments.examples import TELLING_FEATURES, read_payments
 from riskloom.plans.payments.fraud import fit_fraud_bayes
 from riskloom.plans.reviews.feed import parse_tweets, tweet_captures
 from riskloom.plans.reviews.sentiment import clean_reviews, read_lexicon
+from riskloom.runtime.workspace import small_frame
 from riskloom.sources.output import JobOutput
 from riskloom.sources.tables import lookup_lists, stream_table
 from riskloom.streaming.results import catch_up, first_arrivals, keep_up_to_date
@@ -28,6 +29,7 @@ __all__ = [
 ]
 
 POLICY_COLUMNS = ["tran_no", "business", "owner_no", "agent_no", "product", "status", "start_date"]
+ALERTS = "payment_id bigint, elapsed_hours double, amount double, log_odds double"
 
 
 def stream_tweet_sentiment(
@@ -64,10 +66,15 @@ def stream_fraud_alerts(
 ) -> DataFrame:
     """Score arriving payments with the saved naive Bayes model, and append the suspicious ones.
 
-    The model is fitted on the first run and kept for later ones.
+    The model is fitted by the first run that finds both classes among the training rows, and kept
+    for later ones. Until then the stream does not start, so no payment passes unscored.
     """
     output = JobOutput(spark, "stream_fraud_alerts", out_dir)
-    model = output.saved_model() or output.model(fit_fraud_bayes(read_payments(spark, data_dir)))
+    if (model := output.saved_model()) is None:
+        fitted = fit_fraud_bayes(read_payments(spark, data_dir))
+        if fitted.classes != [0, 1]:
+            return small_frame(spark, [], ALERTS)
+        model = output.model(fitted)
     scored = stream_table(spark, data_dir, "card_payments").withColumn(
         "log_odds", model.log_odds(TELLING_FEATURES)
     )
@@ -75,7 +82,7 @@ def stream_fraud_alerts(
         "payment_id", "elapsed_seconds / 3600 as elapsed_hours", "amount", "log_odds"
     )
     catch_up(alerts.writeStream.format("parquet").option("path", output.path("result")), output)
-    return spark.read.schema(alerts.schema).parquet(output.path("result"))
+    return spark.read.schema(ALERTS).parquet(output.path("result"))
 
 
 def stream_current_policies(

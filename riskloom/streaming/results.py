@@ -1,6 +1,5 @@
 """Result tables that a stream keeps up to date, exactly once, in plain Parquet."""
 
-import math
 import uuid
 from collections.abc import Callable
 from contextlib import contextmanager
@@ -26,8 +25,9 @@ class ResultTable:
     """A table that takes upserts: ``merge`` reduces any rows of ``schema`` to one per key.
 
     A batch writes only its own keys, to a folder named by its number, so its cost does not depend
-    on the table's size and a replay changes nothing. Every so often a batch writes a snapshot of
-    the whole table instead. Readers merge the latest snapshot with the batches after it.
+    on the table's size and a replay changes nothing. Every 16th batch folds the 15 before it into
+    a snapshot, every 256th the 255 before it, and so on. A row is therefore rewritten only a few
+    times in all, and readers merge a few dozen folders.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, merge: Step):
@@ -35,26 +35,26 @@ class ResultTable:
         self.folder = folder
         self.schema = schema
         self.merge = merge
+        written = finished_folders(spark, folder)
+        self.batches = {int(path.rsplit("/", 1)[-1].split("-")[0]): path for path in written}
 
     def upsert(self, rows: DataFrame, batch_no: int) -> None:
-        name = f"{batch_no:012d}-{uuid.uuid4().hex[:8]}"
-        earlier = self._parts(before=batch_no)
-        if len(earlier) >= BATCHES_PER_SNAPSHOT:
-            rows, name = rows.unionByName(self._rows_of(earlier)), f"{name}-snapshot"
-        self.merge(rows).write.parquet(f"{self.folder}/{name}")
+        path = f"{self.folder}/{batch_no:012d}-{uuid.uuid4().hex[:8]}"
+        if earlier := self._parts(batch_no - 1, after=batch_no - _batches_held(batch_no)):
+            rows, path = rows.unionByName(self._rows_of(earlier)), f"{path}-snapshot"
+        self.merge(rows).write.parquet(path)
+        self.batches[batch_no] = path
 
     def read(self) -> DataFrame:
-        parts = self._parts()
+        parts = self._parts(max(self.batches, default=-1))
         return self.merge(self._rows_of(parts)) if len(parts) > 1 else self._rows_of(parts)
 
-    def _parts(self, before: float = math.inf) -> list[str]:
-        """The latest snapshot and the batches after it, each in one of its finished attempts."""
-        folders = finished_folders(self.spark, self.folder)
-        batches = {int(path.rsplit("/", 1)[-1].split("-")[0]): path for path in folders}
+    def _parts(self, last: int, after: int = -1) -> list[str]:
+        """The fewest folders that hold the batches after one and up to another."""
         parts = []
-        for batch_no, path in batches.items():
-            if batch_no < before:
-                parts = [path] if path.endswith("-snapshot") else [*parts, path]
+        while last > after:
+            parts.append(self.batches[last])
+            last -= _batches_held(last)
         return parts
 
     def _rows_of(self, parts: list[str]) -> DataFrame:
@@ -63,6 +63,14 @@ class ResultTable:
         return self.spark.read.schema(self.schema).parquet(*parts)
 
 
+def _batches_held(batch_no: int) -> int:
+    """How many batches, up to its own, a batch's folder stands for."""
+    held = 1
+    while (batch_no + 1) % (held * BATCHES_PER_SNAPSHOT) == 0:
+        held *= BATCHES_PER_SNAPSHOT
+    return held
+
+
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """One row per integer ``key``, however long after the first its copies arrive.
 

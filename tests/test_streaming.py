@@ -1,5 +1,6 @@
 """Streams that are stopped, resumed and made to replay give the same result as one pass."""
 
+import pandas as pd
 import pytest
 
 from riskloom.streaming import results
@@ -44,3 +45,22 @@ def test_alerts_resume_with_the_saved_model(tables, own_tables, tmp_path):
         alerts = own_tables.frame("stream_fraud_alerts", out_dir=str(tmp_path / "out"))
         forget_last_commit(tmp_path / "out" / "stream_fraud_alerts" / "checkpoint")
     assert_same_rows(alerts.toArrow(), tables.sql("FROM $stream_fraud_alerts"))
+
+
+def test_alerts_wait_for_both_classes_and_then_cover_every_payment(tables, own_tables, tmp_path):
+    def after(arrival: str):
+        own_tables.add("card_payments", tables.sql(f"FROM card_payments WHERE {arrival}"))
+        return own_tables.frame("stream_fraud_alerts", out_dir=str(tmp_path / "out")).toArrow()
+
+    assert not len(after("is_fraud IS DISTINCT FROM 1"))
+    assert_same_rows(after("is_fraud = 1"), tables.sql("FROM $stream_fraud_alerts"))
+
+
+def test_snapshots_fold_recent_batches_and_only_rarely_the_whole_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(results, "BATCHES_PER_SNAPSHOT", 3)
+    table = results.ResultTable(spark, str(tmp_path), spark.range(0).schema, lambda rows: rows)
+    for number in range(13):
+        table.upsert(spark.range(number, number + 1, numPartitions=1), number)
+    sizes = [len(pd.read_parquet(folder)) for folder in sorted(tmp_path.glob("*-snapshot"))]
+    assert sizes == [3, 3, 9, 3]
+    assert sorted(table.read().collect()) == spark.range(13).collect()
