@@ -28,6 +28,14 @@ def real_date_sql(name: str) -> str:
     return f"date(try_make_timestamp_ntz({year}, {month}, {day}, 0, 0, 0))"
 
 
+def short_date(text: Column | str) -> Column:
+    """The day written dd/mm/yy, in the years 1969 to 2068; otherwise null."""
+    pattern = r"\A([0-9]{2})/([0-9]{2})/([0-9]{2})\z"
+    day, month, year = (F.regexp_extract(text, pattern, part).try_cast("int") for part in (1, 2, 3))
+    midnight = [F.lit(0)] * 3
+    return F.try_make_timestamp_ntz(1969 + (year + 31) % 100, month, day, *midnight).cast("date")
+
+
 def completed_years(birth: Column, as_of: date) -> Column:
     """Age in whole years, rising on the birthday."""
     birthday = F.month(birth) * 100 + F.dayofmonth(birth)

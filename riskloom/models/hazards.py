@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.expressions import vector
+from riskloom.models.newton import NotConverged
 from riskloom.operators.moments import column_moments
 from riskloom.runtime.blocks import Block, RowBlocks, apply_to_matrix, to_numpy
 
-MOST_DURATIONS = 400_000
-MOST_STEPS = 60
+MOST_STEPS = 200
 TIE_RESOLUTION = 64
 
 
@@ -124,6 +124,8 @@ def _maximise(blocks: RowBlocks, width: int, events: np.ndarray) -> tuple[np.nda
             step = np.linalg.pinv(information) @ gradient
         else:
             step = step / 2
+    else:
+        raise NotConverged(f"the hazard model was still moving after {MOST_STEPS} steps")
     return beta, np.linalg.pinv(information), _still_there(sums[:, :, 0].sum(axis=1)), observed
 
 
@@ -136,10 +138,7 @@ def _drift(residuals: np.ndarray, events: np.ndarray, covariance: np.ndarray) ->
 
 def _duration_counts(frame: DataFrame, duration: str, event: str) -> list[np.ndarray]:
     counts = frame.groupBy(duration).agg(F.count("*"), F.sum(event))
-    table = counts.orderBy(duration).limit(MOST_DURATIONS + 1).toArrow()
-    if len(table) > MOST_DURATIONS:
-        raise ValueError(f"{duration} has over {MOST_DURATIONS} distinct values; use coarser units")
-    return [to_numpy(column) for column in table.columns]
+    return [to_numpy(column) for column in counts.toArrow().sort_by(duration).columns]
 
 
 def _still_there(per_duration: np.ndarray) -> np.ndarray:

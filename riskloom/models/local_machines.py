@@ -1,0 +1,119 @@
+"""Support-vector classifiers with a narrow radial kernel, solved cell by cell.
+
+Under such a kernel only near rows bear on each other, so the dual problem falls apart into one
+per cell of nearby rows (Hsieh, Si and Dhillon, 2014). The cells share nothing but the intercept.
+"""
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.models.newton import NotConverged
+from riskloom.models.support_vectors import Kernel
+from riskloom.models.validation import Folds, Outcome
+from riskloom.operators.cells import Cells, by_slot, cut_frame, cut_points, index_groups
+from riskloom.runtime.blocks import Block, to_arrow, to_numpy
+from riskloom.runtime.workspace import materialize
+
+CELL_ROWS = 1500
+MOST_STEPS = 20_000
+
+# No row's margin is left further than this from where its weight requires it to be.
+MARGIN_TOLERANCE = 0.01
+TRIED_INTERCEPTS = np.array([-1.0, -0.6, -0.2, 0.2, 0.6, 1.0])
+
+
+@dataclass
+class LocalMachine:
+    """``rows`` has each example's ``id``, ``features``, signed dual ``weight`` and ``margin``."""
+
+    kernel: Kernel
+    cells: Cells
+    intercept: float
+    rows: DataFrame
+
+
+def fit_local_machine(
+    examples: DataFrame, folds: Folds, kernel: Kernel, cost: float = 1.0
+) -> tuple[LocalMachine, Outcome]:
+    """The two-class machine of all training rows, and the outcome of fitting one per split.
+
+    ``examples`` have ``id``, ``features``, ``label`` and ``folds``. A first pass finds the
+    intercept at which the weights of all cells cancel, and a second solves the cells for it.
+    """
+    count = examples.count()
+    cells = cut_frame(examples.select("id", "features"), count, math.ceil(count / CELL_ROWS))
+    placed = examples.select("id", "features", "label", "folds", cells.column().alias("slot"))
+    grouped = by_slot(materialize(placed), cells.count, count)
+    splits = np.array(folds.splits)
+
+    def imbalance(cell: pa.Table) -> pa.Table:
+        tried = splits.repeat(len(TRIED_INTERCEPTS)), np.tile(TRIED_INTERCEPTS, len(splits))
+        sums = sum(_solve(b, folds, kernel, cost, *tried)[0].sum(axis=0) for b in _blocks(cell))
+        return pa.table({"place": np.arange(len(sums)), "total": sums.astype(float)})
+
+    sums = np.zeros((len(splits), len(TRIED_INTERCEPTS)))
+    per_cell = grouped.applyInArrow(imbalance, "place long, total double")
+    for place, total in per_cell.groupBy("place").sum("total").collect():
+        sums.flat[place] = round(total, 6)
+    intercepts = np.array([np.interp(0, -own, TRIED_INTERCEPTS) for own in sums])
+
+    def solve(block: Block) -> pa.Table:
+        weights, margins = _solve(block, folds, kernel, cost, splits, intercepts)
+        evaluated = np.column_stack([folds.evaluated(block, split) for split in splits])
+        columns = {name: block[name] for name in ("id", "features", "label")}
+        columns |= {"weight": weights[:, -1].astype(float), "margin": margins[:, -1].astype(float)}
+        columns["verdicts"] = np.where(evaluated, margins > 0, -1)
+        return pa.table({name: to_arrow(values) for name, values in columns.items()})
+
+    schema = """id long, features array<double>, label int, weight double, margin double,
+        verdicts array<long>"""
+    solved = grouped.applyInArrow(lambda cell: pa.concat_tables(map(solve, _blocks(cell))), schema)
+    solved = materialize(solved)
+    verdicts = solved.select("label", F.posexplode("verdicts")).where("col >= 0")
+    confusions = np.zeros((len(splits), 2, 2), np.int64)
+    for split, label, predicted, rows in verdicts.groupBy("pos", "label", "col").count().collect():
+        confusions[split, label, predicted] = rows
+    machine = LocalMachine(kernel, cells, float(intercepts[-1]), solved.drop("label", "verdicts"))
+    return machine, Outcome(confusions)
+
+
+def _blocks(cell: pa.Table) -> list[Block]:
+    """A cell's rows, cut further if it came out too large."""
+    cell = cell.sort_by("id")
+    whole = {name: to_numpy(cell[name]) for name in cell.column_names}
+    leaves = cut_points(whole["features"], 2 * CELL_ROWS).locate(whole["features"])
+    return [{n: column[rows] for n, column in whole.items()} for rows in index_groups(leaves).values()]
+
+
+def _solve(block, folds, kernel, cost, splits, intercepts) -> tuple[np.ndarray, np.ndarray]:
+    """Signed weights and margins, with a column for each pair of a split and a fixed intercept.
+
+    Copies of a row act as one with a larger bound. All columns take accelerated projected gradient
+    steps together, and start afresh when their momentum points uphill.
+    """
+    points, point = np.unique(block["features"], axis=0, return_inverse=True)
+    kinds, kind = np.unique(2 * point + block["label"], return_inverse=True)
+    training = np.column_stack([folds.training(block, split) for split in splits])
+    copies = np.column_stack([np.bincount(kind, column) for column in training.T])
+    signs = (2 * (kinds % 2) - 1)[:, None]
+    similar = kernel.between(points, points[kinds // 2])
+    similar = np.where(similar > 1e-12, similar, 0).astype(np.float32)
+    table, wanted = similar[kinds // 2], (signs - intercepts).astype(np.float32)
+    low, high = (side(cost * signs * copies, 0).astype(np.float32) for side in (np.minimum, np.maximum))
+    stiffness = table.sum(axis=1, keepdims=True)
+    weights = ahead = np.zeros_like(wanted)
+    streak = np.zeros(len(splits), np.float32)
+    for _ in range(MOST_STEPS):
+        moved = np.clip(ahead + (wanted - table @ ahead) / stiffness, low, high)
+        pull, step, weights = (moved - ahead) * stiffness, moved - weights, moved
+        if np.abs(pull).max() <= MARGIN_TOLERANCE:
+            shared_out = (weights / np.maximum(copies, 1))[kind] * training
+            return shared_out, (similar @ weights + intercepts)[point]
+        streak = (streak + 1) * ((pull * step).sum(axis=0) > 0)
+        ahead = weights + streak / (streak + 3) * step
+    raise NotConverged(f"a cell's machine was still moving after {MOST_STEPS} steps")

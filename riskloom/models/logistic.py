@@ -11,34 +11,44 @@ import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from riskloom.functions.expressions import constant
 from riskloom.functions.values import sigmoid
 from riskloom.models.linear import LinearModel
-from riskloom.models.newton import Fit, Solution, minimise
+from riskloom.models.newton import Fit, Solution, minimise, sparse_margins
 from riskloom.models.validation import Folds, mean_fold_auc
-from riskloom.runtime.blocks import RowBlocks
+from riskloom.runtime.blocks import Block, RowBlocks
 
 FOLD_TOLERANCE = 1e-5
 
 
 @dataclass
 class LogisticModel:
-    """``weights`` end with the intercept. Several classes have a row each, against the rest."""
+    """``weights`` begin with those of so many ``sparse`` inputs and end with the intercept.
+
+    Several classes have a row each, against the rest.
+    """
 
     weights: np.ndarray
+    sparse: int = 0
 
     def log_odds(self, x: np.ndarray) -> np.ndarray:
-        return x @ self.weights[..., :-1].T + self.weights[..., -1]
+        """Of dense inputs alone. Equal rows tie exactly, which a BLAS product does not promise."""
+        slopes = self.weights[..., self.sparse : -1]
+        return np.einsum("ij,...j->i...", x, slopes) + self.weights[..., -1]
 
-    def probability(self, x: np.ndarray) -> np.ndarray:
-        return (1 + np.tanh(self.log_odds(x) / 2)) / 2
-
-    def predict(self, x: np.ndarray) -> np.ndarray:
-        return decide(self.log_odds(x))
+    def predict_block(self, block: Block) -> np.ndarray:
+        rare = sparse_margins(block, self.weights) if self.sparse else 0
+        return decide(self.log_odds(block["features"]) + rare)
 
     def column(self, inputs: str | Sequence[str] = "features") -> Column:
         """The probability of class 1 of two."""
-        return sigmoid(LinearModel(self.weights[:-1], self.weights[-1]).column(inputs))
+        margin = LinearModel(self.weights[self.sparse : -1], self.weights[-1]).column(inputs)
+        if self.sparse:
+            rare = constant(self.weights[: self.sparse].tolist(), "array<double>")
+            margin = F.aggregate("rare", margin, lambda total, e: total + rare[e.slot] * e.value)
+        return sigmoid(margin)
 
 
 def decide(margins: np.ndarray) -> np.ndarray:
@@ -59,10 +69,16 @@ def stack_weights(solutions: Sequence[Solution], classes: int) -> list[np.ndarra
     return [np.array(weights[first : first + classes]) for first in range(0, len(weights), classes)]
 
 
-def fit_logistic(examples: DataFrame, width: int, cost: float = 1.0) -> LogisticModel:
-    """The L2-penalised model, fully converged."""
-    with RowBlocks(examples.select("features", "label")) as blocks:
-        return LogisticModel(minimise(blocks, [Fit(cost)], [np.zeros(width + 1)])[0].weights)
+def fit_logistic(
+    examples: DataFrame, width: int, cost: float = 1.0, sparse: int = 0
+) -> LogisticModel:
+    """The L2-penalised model, fully converged. ``sparse`` counts the slots of a column ``rare``."""
+    # Without the whole curvature the last step no longer squares the error.
+    tolerance = 1e-19 if sparse else 1e-10
+    with RowBlocks(examples.select("features", "label", *["rare"] * bool(sparse))) as blocks:
+        start = np.zeros(sparse + width + 1)
+        (solution,) = minimise(blocks, [Fit(cost)], [start], tolerance=tolerance)
+    return LogisticModel(solution.weights, sparse)
 
 
 def fit_sparse_logistic(examples: DataFrame, rows: int, cost: float) -> LogisticModel:
@@ -79,18 +95,23 @@ def fit_sparse_logistic(examples: DataFrame, rows: int, cost: float) -> Logistic
 
 
 def logistic_per_split(
-    blocks: RowBlocks, folds: Folds, width: int, costs: Sequence[float], classes: int = 2
+    blocks: RowBlocks,
+    folds: Folds,
+    width: int,
+    costs: Sequence[float],
+    classes: int = 2,
+    sparse: int = 0,
 ) -> dict[float, list[LogisticModel]]:
     """For each cost a model per split. Several costs start from one rough fit that they share."""
     positives = against_the_rest(classes)
     pilots = [Fit(min(costs), folds.refit, positive) for positive in positives]
-    starts = [np.zeros(width + 1)] * len(pilots)
+    starts = [np.zeros(sparse + width + 1)] * len(pilots)
     if len(costs) > 1:
         starts = [s.weights for s in minimise(blocks, pilots, starts, folds=folds, tolerance=1e-2)]
     fits = [Fit(cost, split, p) for split in folds.splits for cost in costs for p in positives]
     starts *= len(fits) // len(starts)
     solutions = minimise(blocks, fits, starts, folds=folds, tolerance=FOLD_TOLERANCE)
-    models = [LogisticModel(weights) for weights in stack_weights(solutions, classes)]
+    models = [LogisticModel(weights, sparse) for weights in stack_weights(solutions, classes)]
     return {cost: models[index :: len(costs)] for index, cost in enumerate(costs)}
 
 
@@ -135,7 +156,8 @@ def _predict_eliminations(
     left: list[int], solution: Solution, keep: int
 ) -> dict[tuple, np.ndarray]:
     """The likely feature sets down to ``keep``, each with its likely weights."""
-    left, weights, inverse = list(left), solution.weights, np.linalg.inv(solution.curvature)
+    left, weights = list(left), solution.weights
+    inverse = np.eye(len(weights)) if solution.inverse is None else solution.inverse
     guesses = {}
     while len(left) > keep:
         out = _weakest(weights)

@@ -2,12 +2,15 @@
 
 A fit minimises ``cost * sum of losses + half the squared coefficients``; the intercept is free.
 One pass over the table sums the gradient and curvature of every unfinished fit, so a search over
-hundreds of folds and settings reads the rows ten to twenty times in all.
+hundreds of folds and settings reads the rows a few dozen times in all.
+
+Rows may have sparse inputs too, in a column ``rare`` of (slot, value) entries. Only the diagonal of
+their curvature is summed, and the last steps make up for the rest as in L-BFGS, so a fit takes
+memory in proportion to their number.
 """
 
-import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import groupby
 from typing import NamedTuple
 
@@ -16,9 +19,8 @@ import numpy as np
 from riskloom.models.validation import Folds
 from riskloom.runtime.blocks import Block, RowBlocks
 
-log = logging.getLogger("riskloom")
-
-MOST_PASSES = 100
+MOST_PASSES = 300
+REMEMBERED_STEPS = 20
 
 # From the rows' margins, targets and lengths to their losses, slopes and curvatures by the margin.
 Loss = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -73,42 +75,72 @@ class Fit(NamedTuple):
     expand: Callable[[np.ndarray], np.ndarray] | None = None
 
 
+class NotConverged(ArithmeticError):
+    """A fit used up its steps without reaching its optimum."""
+
+
 @dataclass
 class Solution:
-    """``weights`` end with the intercept. ``step`` is the next move to try, and ``promised`` is how
-    far it would lower the ``objective`` if the slope held."""
+    """``weights`` are those of the sparse inputs, of the dense ones, and the intercept.
+
+    ``step`` is the next move to try, and ``promised`` is how far it would lower the ``objective``
+    if the slope held. ``inverse`` is that of the dense inputs' curvature.
+    """
 
     weights: np.ndarray
     step: np.ndarray
-    curvature: np.ndarray
+    inverse: np.ndarray | None = None
+    gradient: np.ndarray | None = None
+    history: list = field(default_factory=list)
     objective: float = np.inf
     promised: float = 0.0
     done: bool = False
 
-    def advance(self, cost: float, sums: list, tolerance: float) -> None:
+    def advance(self, cost: float, sums: Sequence, tolerance: float) -> None:
         """Take in the loss, gradient and curvature summed at ``weights + step``."""
         trial = self.weights + self.step
         penalised = np.append(np.ones(len(trial) - 1), 0)
-        loss, gradient, triangle = sums
-        objective = cost * loss + penalised @ trial**2 / 2
-        if not objective <= self.objective:
+        loss, gradient, triangle, diagonal = (cost * part for part in sums)
+        objective = loss + penalised @ trial**2 / 2
+        if not objective <= self.objective * (1 + 1e-13):
             # Retreat to the low point of the parabola through what is known along the step.
             shrink = np.fmax(self.promised / 2 / (objective - self.objective + self.promised), 0.05)
             self.step, self.promised = self.step * shrink, self.promised * shrink
             self.done = self.promised <= 1e-3 * tolerance * (1 + self.objective)
             return
-        self.curvature = np.zeros((len(trial), len(trial)))
-        upper = np.triu_indices(len(trial))
-        self.curvature[upper] = self.curvature[upper[::-1]] = cost * triangle
-        # Over very many rows the penalty vanishes in rounding; damping keeps the step defined.
-        self.curvature += np.diag(penalised + 1e-9 + 1e-13 * self.curvature.diagonal())
-        gradient = cost * gradient + penalised * trial
-        self.weights, self.objective = trial, objective
-        self.step = -np.linalg.solve(self.curvature, gradient)
+        gradient += penalised * trial
+        if len(triangle):
+            self.inverse = _inverse(triangle, penalised[len(diagonal) :])
+        is_whole = len(triangle) and not len(diagonal)
+        if not is_whole and self.gradient is not None:
+            change = gradient - self.gradient
+            if (bend := change @ self.step) > 0:
+                self.history = [*self.history, (self.step, change, bend)][-REMEMBERED_STEPS:]
+        self.weights, self.objective, self.gradient = trial, objective, gradient
+        self.step = self._descent(1 + diagonal)
         self.promised = float(-gradient @ self.step)
         if self.promised <= tolerance * (1 + objective):
             self.weights, self.done = trial + self.step, True
 
+    def _descent(self, diagonal: np.ndarray) -> np.ndarray:
+        step, shares, sparse = -self.gradient, [], len(diagonal)
+        for move, change, bend in reversed(self.history):
+            shares.append(move @ step / bend)
+            step -= shares[-1] * change
+        step = np.append(step[:sparse] / diagonal, self.inverse @ step[sparse:])
+        for move, change, bend in self.history:
+            step += (shares.pop() - change @ step / bend) * move
+        return step
+
+
+def _inverse(triangle: np.ndarray, penalised: np.ndarray) -> np.ndarray:
+    curvature, upper = np.zeros((len(penalised), len(penalised))), np.triu_indices(len(penalised))
+    curvature[upper] = curvature[upper[::-1]] = triangle
+    # Over very many rows the penalty vanishes in rounding; damping keeps the step defined.
+    curvature += np.diag(penalised + 1e-9 + 1e-12 * curvature.diagonal())
+    scale = np.outer(*[np.sqrt(curvature.diagonal())] * 2)
+    return np.linalg.inv(curvature / scale) / scale
+
 
 def minimise(
     blocks: RowBlocks,
@@ -117,40 +149,70 @@ def minimise(
     loss: Loss = logistic_loss,
     folds: Folds | None = None,
     tolerance: float = 1e-10,
+    inverses: Sequence[np.ndarray] | None = None,
 ) -> list[Solution]:
     """Solve ``fits`` from their ``starts``, until a step promises under ``tolerance`` of gain.
 
-    Neighbouring fits with the same ``expand`` and ``split`` share the preparation of their rows.
+    Neighbouring fits with the same ``expand`` share one matrix product. Given the ``inverses`` of
+    similar fits' curvatures, passes sum only gradients, which is far cheaper for wide models.
     """
-    solutions = [Solution(start, np.zeros_like(start), np.eye(len(start))) for start in starts]
+    solutions = [
+        Solution(start, np.zeros_like(start), inverse)
+        for start, inverse in zip(starts, inverses or [None] * len(fits), strict=True)
+    ]
     for _ in range(MOST_PASSES):
         unfinished = [(fit, s) for fit, s in zip(fits, solutions, strict=True) if not s.done]
-        trials = [(fit, solution.weights + solution.step) for fit, solution in unfinished]
-        if not trials or (sums := blocks.summarise(_derivatives(trials, loss, folds))) is None:
+        groups = [list(alike) for _, alike in groupby(unfinished, lambda pair: pair[0].expand)]
+        trials = [
+            ([fit for fit, _ in group], np.array([s.weights + s.step for _, s in group]))
+            for group in groups
+        ]
+
+        def of_block(block: Block) -> list:
+            return [_derivatives(block, *trial, loss, folds, not inverses) for trial in trials]
+
+        if not trials or (sums := blocks.summarise(of_block)) is None:
             return solutions
-        for (fit, solution), summed in zip(unfinished, sums):
-            solution.advance(fit.cost, summed, tolerance)
-    if short := sum(not solution.done for solution in solutions):
-        log.warning("%d fits stopped short of convergence", short)
-    return solutions
-
-
-def _derivatives(trials: list[tuple[Fit, np.ndarray]], loss: Loss, folds: Folds | None) -> Callable:
-    def of_block(block: Block) -> list:
-        sums = []
-        for expand, alike in groupby(trials, lambda trial: trial[0].expand):
-            inputs = expand(block["features"]) if expand else block["features"]
-            design = np.vstack([inputs.T, np.ones(len(inputs))])
-            upper = np.triu_indices(len(design))
-            for split, sharing in groupby(alike, lambda trial: trial[0].split):
-                rows = slice(None) if split is None else folds.training(block, split)
-                x, label = np.ascontiguousarray(design[:, rows]), block["label"][rows]
-                length = np.sqrt(np.einsum("ij,ij->j", x[:-1], x[:-1])).clip(1) if expand else 1.0
-                for fit, weights in sharing:
-                    target = label if fit.positive is None else 1.0 * (label == fit.positive)
-                    value, slope, curve = loss(weights @ x, target, length)
-                    root = x * np.sqrt(curve)
-                    sums.append([value.sum(), x @ slope, (root @ root.T)[upper]])
-        return sums
-
-    return of_block
+        for (fit, solution), own in zip(unfinished, (row for group in sums for row in zip(*group))):
+            solution.advance(fit.cost, own, tolerance)
+    raise NotConverged(f"{len(unfinished)} fits were still moving after {MOST_PASSES} passes")
+
+
+def sparse_margins(block: Block, weights: np.ndarray) -> np.ndarray:
+    """What the sparse inputs add to each row's margin."""
+    rare = block["rare"]
+    return np.bincount(rare["row"], weights[rare["slot"]] * rare["value"], len(block["label"]))
+
+
+def _derivatives(block, fits, weights, loss: Loss, folds: Folds | None, curved: bool) -> list:
+    """Loss, gradient, dense curvature's upper triangle and sparse diagonal, with a row per fit."""
+    expand, label = fits[0].expand, block["label"]
+    inputs = expand(block["features"]) if expand else block["features"]
+    x = np.vstack([inputs.T, np.ones(len(inputs))])
+    sparse, upper = weights.shape[1] - len(x), np.triu_indices(len(x))
+    length = np.linalg.norm(inputs, axis=1).clip(1) if expand else 1.0
+    counts = {fit.split: 1.0 for fit in fits}
+    counts |= {split: 1.0 * folds.training(block, split) for split in counts if split is not None}
+    targets = {fit.positive: label for fit in fits}
+    targets |= {one: 1.0 * (label == one) for one in targets if one is not None}
+
+    margins = weights[:, sparse:] @ x
+    values, slopes, curves = np.zeros(len(fits)), margins, np.zeros_like(margins)
+    rare_slopes, rare_curves = np.zeros((2, len(fits), sparse))
+    for n, fit in enumerate(fits):
+        margin = margins[n] + sparse_margins(block, weights[n]) if sparse else margins[n]
+        value, slopes[n], curves[n] = (
+            part * counts[fit.split] for part in loss(margin, targets[fit.positive], length)
+        )
+        values[n] = value.sum()
+        if sparse:
+            row, slot, entry = (block["rare"][name] for name in ("row", "slot", "value"))
+            rare_slopes[n] = np.bincount(slot, slopes[n, row] * entry, sparse)
+            rare_curves[n] = np.bincount(slot, curves[n, row] * entry**2, sparse)
+    if not curved:
+        triangles = np.zeros((len(fits), 0))
+    elif len(fits) > len(x):
+        triangles = curves @ (x[upper[0]] * x[upper[1]]).T
+    else:
+        triangles = np.array([(root @ root.T)[upper] for root in map(x.__mul__, np.sqrt(curves))])
+    return [values, np.hstack([rare_slopes, slopes @ x.T]), triangles, rare_curves]

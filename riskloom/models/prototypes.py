@@ -1,93 +1,63 @@
 """k-prototypes (Huang, 1998): clusters of rows with both numbers and categories.
 
 A row's distance to a prototype is the sum of squared numeric differences plus ``gamma`` per
-differing category. That is the squared Euclidean distance once categories are one-hot coded at
-height ``sqrt(gamma / 2)``, so this is k-means whose centres snap to each category's mode.
+differing category. A round is one aggregation, so a category may have any number of levels.
 """
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from statistics import fmean
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.expressions import vector
-from riskloom.models.kmeans import Clustering, fit_kmeans
-from riskloom.operators.encoding import column_levels, level_code
+from riskloom.functions.draws import uniform
+from riskloom.functions.expressions import constant, once, vector
 from riskloom.operators.scaling import column_spreads
+from riskloom.runtime.workspace import materialize
+
+PROTOTYPES = "array<struct<size: long, means: array<double>, modes: array<string>>>"
 
 
 @dataclass
-class MixedSpace:
-    """Numbers, then for each category a place for null and one per level."""
+class Prototypes:
+    """Rows belong to the nearest of ``centres``, and ``clusters`` describes those rows.
+
+    Each entry of either has a ``size``, the ``means`` of the numbers and the categories' ``modes``.
+    """
 
     numbers: list[str]
-    levels: dict[str, list[str]]
+    categories: list[str]
     gamma: float
-
-    @property
-    def height(self) -> float:
-        # With constant numbers gamma is 0, yet the categories still have to tell rows apart.
-        return math.sqrt((self.gamma or 1.0) / 2)
-
-    def features(self) -> Column:
-        parts = [vector(self.numbers)]
-        for name, levels in self.levels.items():
-            before = level_code(name, levels) + 1
-            zeros = [F.array_repeat(F.lit(0.0), count) for count in (before, len(levels) - before)]
-            parts += [zeros[0], F.lit([self.height]), zeros[1]]
-        return F.concat(*parts)
-
-    def modes(self, means: np.ndarray) -> list[tuple[int, np.ndarray]]:
-        """Per category its first place, and each cluster's most common value; ties to the first."""
-        first, found = len(self.numbers), []
-        for levels in self.levels.values():
-            shares = means[:, first : first + len(levels) + 1] / self.height
-            found.append(
-                (first, (shares >= shares.max(axis=1, keepdims=True) - 1e-12).argmax(axis=1))
-            )
-            first += len(levels) + 1
-        return found
-
-    def snap(self, means: np.ndarray) -> np.ndarray:
-        centres = np.zeros_like(means)
-        centres[:, : len(self.numbers)] = means[:, : len(self.numbers)]
-        for first, mode in self.modes(means):
-            centres[np.arange(len(means)), first + mode] = self.height
-        return centres
-
-
-@dataclass
-class Prototypes:
-    space: MixedSpace
-    clustering: Clustering
+    centres: list[dict]
+    clusters: list[dict] | None = None
+    cost: float = 0.0
 
     def describe(self) -> list[dict]:
         """Each cluster's size, its mean of each number and its mode of each category."""
-        means = self.clustering.means
-        columns = {
-            "size": self.clustering.sizes.tolist(),
-            **dict(zip(self.space.numbers, means.T.tolist())),
-        }
-        for (name, levels), (_, mode) in zip(self.space.levels.items(), self.space.modes(means)):
-            columns[name] = [[None, *levels][place] for place in mode]
-        return [dict(zip(columns, values)) for values in zip(*columns.values())]
+        names = ["size", *self.numbers, *self.categories]
+        return [dict(zip(names, [c["size"], *c["means"], *c["modes"]])) for c in self.clusters]
 
     def transform(self, frame: DataFrame) -> DataFrame:
         """Add each row's ``cluster`` and its ``distance`` to that cluster's prototype."""
-        prototypes = self.describe()
+        cluster = self.nearest(constant(self.centres, PROTOTYPES))["cluster"]
+        own = constant(self.clusters, PROTOTYPES)[F.col("cluster")]
+        return frame.withColumn("cluster", cluster).withColumn("distance", self._to(own, self.gamma))
+
+    def nearest(self, centres: Column) -> Column:
+        """The ``distance`` to the nearest of an array of centres, and that one's ``cluster``."""
+
+        def measured(centre: Column, number: Column) -> Column:
+            # With constant numbers gamma is 0, yet the categories still have to tell rows apart.
+            distance = self._to(centre, self.gamma or 1.0)
+            return F.struct(distance.alias("distance"), number.alias("cluster"))
 
-        def own(name: str) -> Column:
-            return F.lit([prototype[name] for prototype in prototypes])[F.col("cluster")]
+        return F.array_min(F.transform(centres, measured))
 
-        numeric = sum((F.col(name) - own(name)) ** 2 for name in self.space.numbers)
-        differing = sum(
-            (~own(name).eqNullSafe(F.col(name))).cast("int") for name in self.space.levels
-        )
-        clustered = frame.withColumn("cluster", self.clustering.column(self.space.features()))
-        return clustered.withColumn("distance", numeric + self.space.gamma * differing)
+    def _to(self, centre: Column, gamma: float) -> Column:
+        squares = [(F.col(name) - centre["means"][i]) ** 2 for i, name in enumerate(self.numbers)]
+        alike = [centre["modes"][i].eqNullSafe(F.col(n)) for i, n in enumerate(self.categories)]
+        return sum(squares) + gamma * sum((~same).cast("int") for same in alike)
 
 
 def fit_prototypes(
@@ -97,16 +67,58 @@ def fit_prototypes(
     categories: Sequence[str],
     k: int,
     iterations: int = 20,
+    restarts: int = 4,
 ) -> Prototypes | None:
     """Fit on rows without null numbers; None without rows.
 
-    ``gamma`` is half the mean of the numbers' standard deviations.
+    ``gamma`` is half the mean of the numbers' standard deviations. All starts advance in the same
+    passes over all rows, until they settle or a cluster would empty, and the tightest is kept.
     """
-    deviations = [spread.deviation or 0.0 for spread in column_spreads(frame, numbers).values()]
-    space = MixedSpace(
-        list(numbers), column_levels(frame, categories), float(np.mean(deviations)) / 2
+    draw = uniform(F.min(key), seed="seeding").alias("_draw")
+    points = materialize(frame.groupBy(*numbers, *categories).agg(F.count("*").alias("_rows"), draw))
+    seeds = points.orderBy("_draw").select("_rows", vector(numbers), F.array(*categories))
+    seeds = [row.asDict() for row in seeds.toDF("size", "means", "modes").take(k * restarts)]
+    if not seeds:
+        return None
+    gamma = fmean(spread.deviation for spread in column_spreads(frame, numbers).values()) / 2
+    trials = {
+        start: Prototypes(list(numbers), list(categories), gamma, seeds[first : first + k])
+        for start, first in enumerate(range(0, max(len(seeds) - k, 0) + 1, k))
+    }
+    found = {}
+    for _ in range(iterations):
+        measured = _measured(points, trials)
+        found |= measured
+        moving = {n: run for n, run in measured.items() if run.clusters != run.centres}
+        if not (trials := {n: replace(run, centres=run.clusters) for n, run in moving.items()}):
+            break
+    return min(found.values(), key=lambda run: round(run.cost, 6))
+
+
+def _measured(points: DataFrame, trials: dict[int, Prototypes]) -> dict[int, Prototypes]:
+    """The trials with their ``clusters`` and ``cost``, leaving out those with an empty cluster."""
+    model = next(iter(trials.values()))
+    centres = constant([run.centres for run in trials.values()], f"array<{PROTOTYPES}>")
+    placed = points.select("*", F.posexplode(centres).alias("_trial", "_centres"))
+    placed = placed.withColumn("_own", once(model.nearest(F.col("_centres"))))
+    amounts = [F.lit(1), F.col("_own.distance"), *map(F.col, model.numbers)]
+    totals = [f"total_{place}" for place in range(len(amounts))]
+    cells = placed.select(
+        "_trial",
+        "_own.cluster",
+        F.posexplode(F.array(*model.categories)).alias("place", "value"),
+        *[(amount * F.col("_rows")).alias(name) for amount, name in zip(amounts, totals)],
     )
-    points = frame.select(F.col(key).alias("id"), space.features().alias("features"))
-    for clustering in fit_kmeans(points, [k], iterations, snap=space.snap):
-        return Prototypes(space, clustering)
-    return None
+    keys, sums = ["_trial", "cluster", "place"], [F.sum(name).alias(name) for name in totals]
+    mode = F.expr("min(struct(-total_0, value)).value")
+    table = cells.groupBy(*keys, "value").agg(*sums).groupBy(*keys).agg(mode, *sums)
+
+    runs = [replace(run, clusters=[], cost=0.0) for run in trials.values()]
+    for trial, cluster, place, value, size, cost, *own in sorted(table.collect()):
+        if place == 0:
+            # Rounding hides the order in which tasks happened to add up.
+            means = [float(f"{total / size:.12g}") for total in own]
+            runs[trial].clusters.append({"size": size, "means": means, "modes": []})
+            runs[trial].cost += cost
+        runs[trial].clusters[-1]["modes"].append(value)
+    return {n: run for n, run in zip(trials, runs) if len(run.clusters) == len(run.centres)}

@@ -10,10 +10,18 @@ from riskloom.functions.expressions import vector
 
 @dataclass
 class Preparation:
-    """Fitted ``steps``, each with a ``transform``, and the resulting ``columns`` to model on."""
+    """Fitted ``steps``, each with a ``transform``, and the resulting ``columns`` to model on.
+
+    If there are ``sparse`` inputs as well, the steps leave them in the column ``rare``.
+    """
 
     steps: list
     columns: list[str]
+    sparse: int = 0
+
+    @property
+    def inputs(self) -> list[str]:
+        return ["features", "rare"] if self.sparse else ["features"]
 
     def apply(self, frame: DataFrame) -> DataFrame:
         """The frame as the steps leave it."""
@@ -22,9 +30,9 @@ class Preparation:
         return frame
 
     def transform(self, frame: DataFrame) -> DataFrame:
-        """The frame unchanged, with the array ``features`` added."""
+        """The frame unchanged, with the arrays named in ``inputs`` added."""
         prepared = self.apply(frame.select("*", F.struct("*").alias("_source")))
-        return prepared.select("_source.*", vector(self.columns).alias("features"))
+        return prepared.select("_source.*", vector(self.columns).alias("features"), *self.inputs[1:])
 
 
 @dataclass
@@ -36,4 +44,4 @@ class Scorer:
 
     def transform(self, frame: DataFrame, name: str) -> DataFrame:
         prepared = self.preparation.transform(frame)
-        return prepared.withColumn(name, self.model.column()).drop("features")
+        return prepared.withColumn(name, self.model.column()).drop(*self.preparation.inputs)

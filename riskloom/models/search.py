@@ -1,6 +1,7 @@
 """Choosing a classifier automatically from several families and settings."""
 
-from itertools import batched, islice
+from dataclasses import replace
+from itertools import batched
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -11,13 +12,14 @@ from riskloom.models.logistic import logistic_per_split
 from riskloom.models.trees import (
     CRITERIA,
     Bag,
+    Growth,
     Tree,
     bin_edges,
-    gini_trees,
+    finished_trees,
     grow_trees,
     with_fold_uses,
 )
-from riskloom.models.validation import Folds, Outcome, evaluate
+from riskloom.models.validation import TEST_FOLD, Folds, Outcome, evaluate
 from riskloom.runtime.blocks import RowBlocks
 from riskloom.runtime.workspace import concurrently
 
@@ -30,10 +32,14 @@ TREE_BINS = 64
 DEPTH_PATIENCE = 2
 
 
-def choose_classifier(examples: DataFrame, folds: Folds) -> tuple[str, object, dict[str, float]]:
+def choose_classifier(
+    examples: DataFrame, folds: Folds, sparse: int = 0
+) -> tuple[str, object, dict[str, float]]:
     """The name and refitted model of the most accurate two-class candidate, and all accuracies.
 
-    ``examples`` have ``id``, ``features``, ``label``, ``folds`` and ``synthetic``.
+    ``examples`` have ``id``, ``features``, ``label``, ``folds`` and ``synthetic``. The logistic
+    candidates also weigh the ``sparse`` indicators in ``rare``, which have too few rows each to
+    give a variance or a split.
     """
     edges = bin_edges(examples.where("not synthetic"), TREE_BINS // 2)
     rows = examples.withColumn("coin_flips", F.xxhash64("id"))
@@ -41,7 +47,7 @@ def choose_classifier(examples: DataFrame, folds: Folds) -> tuple[str, object, d
         moments = class_moments_per_split(blocks, folds)
         logistic, bags = concurrently(
             examples.sparkSession,
-            lambda: logistic_per_split(blocks, folds, len(edges), LOGISTIC_COSTS),
+            lambda: logistic_per_split(blocks, folds, len(edges), LOGISTIC_COSTS, sparse=sparse),
             lambda: _bags_per_split(blocks, folds, edges),
         )
         candidates = {
@@ -57,7 +63,8 @@ def choose_classifier(examples: DataFrame, folds: Folds) -> tuple[str, object, d
 
 
 def _bags_per_split(blocks: RowBlocks, folds: Folds, edges: np.ndarray) -> dict[int, list[Bag]]:
-    trees = gini_trees(blocks, len(folds.splits) * BAGGED_TREES, edges, 2, max(BAGGED_DEPTHS))
+    growth = Growth(max_depth=max(BAGGED_DEPTHS))
+    trees = finished_trees(blocks, len(folds.splits) * BAGGED_TREES, edges, 2, growth)
     return {
         depth: [Bag([tree.pruned(depth) for tree in bag]) for bag in batched(trees, BAGGED_TREES)]
         for depth in BAGGED_DEPTHS
@@ -65,26 +72,24 @@ def _bags_per_split(blocks: RowBlocks, folds: Folds, edges: np.ndarray) -> dict[
 
 
 def tune_tree(
-    examples: DataFrame, folds: Folds, classes: int, depths: range
+    examples: DataFrame, folds: Folds, classes: int, depths: range, limits: Growth
 ) -> tuple[tuple[str, int], Tree, dict[tuple[str, int], Outcome]]:
     """The most accurate (criterion, depth), its refitted tree, and every tried setting's outcome.
 
-    A deeper tree contains the shallower ones, so the search grows each tree only once.
+    All trees keep to the other ``limits``. A deeper tree grows out of the shallower ones, so the
+    search grows each tree only once.
     """
-    edges = bin_edges(examples, TREE_BINS)
-    plans = [(split, criterion) for criterion in CRITERIA for split in folds.splits]
-    outcomes = {}
+    edges = bin_edges(examples.where(f"folds[0] != {TEST_FOLD}"), TREE_BINS)
+    growths = [replace(limits, criterion=name, max_depth=depths[-1]) for name in CRITERIA]
+    plans = [(split, growth) for growth in growths for split in folds.splits]
+    outcomes, refits = {}, {}
     with RowBlocks(examples.drop("id"), with_fold_uses(edges, folds)) as blocks:
-        for level, trees in enumerate(
-            islice(grow_trees(blocks, edges, classes, plans), depths[-1]), 1
-        ):
-            grown = dict(zip(plans, trees))
-            for criterion in CRITERIA:
-                confusions = np.array(
-                    [grown[split, criterion].confusion() for split in folds.splits]
-                )
-                outcomes[criterion, max(level, depths[0])] = Outcome(confusions)
-            criterion, depth = max(outcomes, key=lambda setting: outcomes[setting].accuracy)
-            if level >= depth + DEPTH_PATIENCE:
+        for level, grown in enumerate(grow_trees(blocks, edges, classes, plans), 1):
+            for criterion, trees in zip(CRITERIA, batched(grown, len(folds.splits))):
+                setting = criterion, max(level, depths[0])
+                outcomes[setting] = Outcome(np.array([tree.confusion() for tree in trees]))
+                refits[setting] = trees[folds.refit]
+            best = max(outcomes, key=lambda setting: outcomes[setting].accuracy)
+            if level >= best[1] + DEPTH_PATIENCE:
                 break
-    return (criterion, depth), grown[folds.refit, criterion].pruned(depth), outcomes
+    return best, refits[best], outcomes

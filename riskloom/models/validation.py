@@ -1,18 +1,21 @@
 """Cross-validation in which all folds and candidates share each pass over the rows.
 
 Blocks hold ``features``, a ``label`` numbered from 0, and ``folds``: the row's fold in each
-repeat, or -1 for a test row. Rows marked ``synthetic`` are trained on but never evaluated.
+repeat, or -1 for a test row. Rows marked ``synthetic`` are never evaluated, and are left out of
+training with either of their parents; the second one's folds are ``neighbour_folds``.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 
+from riskloom.operators.ranking import running_totals
 from riskloom.runtime.blocks import Block, RowBlocks
 
 TEST_FOLD = -1
-SCORE_BINS = 1000
 
 
 @dataclass(frozen=True)
@@ -31,14 +34,32 @@ class Folds:
         return range(self.refit + 1)
 
     def training(self, block: Block, split: int) -> np.ndarray:
-        return (block["folds"][:, 0] != TEST_FOLD) & ~self._left_out(block, split)
+        """Whether each row is trained on; in a ``collapsed`` block, how often."""
+        if "training" in block:
+            return block["training"][split]
+        parents = [block[name] for name in ("folds", "neighbour_folds") if name in block]
+        left_out = np.any([self._left_out(folds, split) for folds in parents], axis=0)
+        return (block["folds"][:, 0] != TEST_FOLD) & ~left_out
 
     def evaluated(self, block: Block, split: int) -> np.ndarray:
-        return self._left_out(block, split) & ~block.get("synthetic", np.False_)
-
-    def _left_out(self, block: Block, split: int) -> np.ndarray:
+        """Whether each row is evaluated; in a ``collapsed`` block, how often."""
+        if "evaluated" in block:
+            return block["evaluated"][split]
+        return self._left_out(block["folds"], split) & ~block.get("synthetic", np.False_)
+
+    def collapsed(self, block: Block) -> Block:
+        """Each distinct pair of features and label once, with its counts in every split."""
+        table = np.column_stack([block["features"], block["label"]])
+        distinct, rows = np.unique(table, axis=0, return_inverse=True)
+        counts = {
+            name: np.array([np.bincount(rows, role(block, s)) for s in self.splits], np.int32)
+            for name, role in (("training", self.training), ("evaluated", self.evaluated))
+        }
+        return {"features": distinct[:, :-1], "label": distinct[:, -1].astype(np.int64), **counts}
+
+    def _left_out(self, folds: np.ndarray, split: int) -> np.ndarray:
         repeat, fold = (0, TEST_FOLD) if split == self.refit else divmod(split, self.count)
-        return block["folds"][:, repeat] == fold
+        return folds[:, repeat] == fold
 
 
 @dataclass
@@ -66,7 +87,10 @@ class Outcome:
 def evaluate(
     blocks: RowBlocks, folds: Folds, candidates: Mapping[object, Sequence], classes: int
 ) -> dict[object, Outcome]:
-    """Evaluate candidates, each a model per split with a ``predict``, in one pass."""
+    """Evaluate candidates, each a model per split with a ``predict``, in one pass.
+
+    A model that also reads sparse inputs has ``predict_block`` instead.
+    """
     shape = (len(candidates), len(folds.splits), classes, classes)
 
     def confusions(block: Block) -> np.ndarray:
@@ -75,7 +99,10 @@ def evaluate(
             rows = folds.evaluated(block, split)
             x, actual = block["features"][rows], block["label"][rows]
             for table, models in zip(counts[:, split], candidates.values()):
-                np.add.at(table, (actual, models[split].predict(x)), 1)
+                if hasattr(model := models[split], "predict_block"):
+                    np.add.at(table, (actual, model.predict_block(block)[rows]), 1)
+                else:
+                    np.add.at(table, (actual, model.predict(x)), 1)
         return counts
 
     counts = blocks.summarise(confusions, empty=np.zeros(shape, np.int64))
@@ -85,22 +112,37 @@ def evaluate(
 def mean_fold_auc(
     blocks: RowBlocks, folds: Folds, candidates: Mapping[object, Sequence]
 ) -> dict[object, float]:
-    """Each two-class candidate's mean ROC AUC, from histograms of its ``probability``."""
-    shape = (len(candidates), folds.refit, 2, SCORE_BINS)
-
-    def histograms(block: Block) -> np.ndarray:
-        counts = np.zeros(shape, np.float32)
-        for split in range(folds.refit):
-            rows = folds.evaluated(block, split)
-            x, actual = block["features"][rows], block["label"][rows]
-            for table, models in zip(counts[:, split], candidates.values()):
-                bins = (models[split].probability(x) * (SCORE_BINS - 1)).round().astype(np.int64)
-                np.add.at(table, (actual, bins), 1)
-        return counts
-
-    counts = blocks.summarise(histograms, empty=np.zeros(shape))
-    negatives, positives = np.moveaxis(counts.astype(float), 2, 0)
-    wins = (positives * (negatives.cumsum(axis=2) - negatives / 2)).sum(axis=2)
-    pairs = positives.sum(axis=2) * negatives.sum(axis=2)
-    means = (wins / np.maximum(pairs, 1)).sum(axis=1) / np.maximum((pairs > 0).sum(axis=1), 1)
-    return dict(zip(candidates, means.tolist()))
+    """Each two-class candidate's exact ROC AUC by its ``log_odds``, averaged over the folds.
+
+    Folds that lack a class are skipped; if all do, the mean is 0.
+    """
+    per_candidate = list(candidates.values())
+
+    def scores(partition):
+        for block in partition:
+            for split in range(folds.refit):
+                counts = folds.evaluated(block, split).astype(np.int64)
+                x, label, counts = (a[counts > 0] for a in (block["features"], block["label"], counts))
+                yield pa.record_batch(
+                    {
+                        "candidate": np.arange(len(per_candidate)).repeat(len(x)),
+                        "split": np.full(len(per_candidate) * len(x), split),
+                        "score": np.ravel([models[split].log_odds(x) for models in per_candidate]),
+                        "ones": np.tile(counts * label, len(per_candidate)),
+                        "zeros": np.tile(counts * (1 - label), len(per_candidate)),
+                    }
+                )
+
+    by = ["candidate", "split"]
+    schema = "candidate long, split long, score double, ones long, zeros long"
+    sums = [F.sum(name).alias(name) for name in ("ones", "zeros")]
+    steps = blocks.map_partitions(scores, schema).groupBy(*by, "score").agg(*sums)
+    beaten = "sum(ones * (below - zeros / 2))"
+    areas = running_totals(steps, ["score"], {"below": "zeros"}, by).groupBy(*by).agg(
+        F.expr(f"try_divide({beaten}, double(sum(ones)) * sum(zeros)) as auc")
+    )
+    found = sorted(areas.where("auc is not null").collect())
+    return {
+        name: float(np.mean([auc for owner, _, auc in found if owner == number] or 0))
+        for number, name in enumerate(candidates)
+    }

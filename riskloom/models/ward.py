@@ -53,6 +53,6 @@ def ward_merges(sizes: np.ndarray, means: np.ndarray) -> list:
 
 def fit_hierarchy(frame: DataFrame, twigs: int = TWIGS) -> Hierarchy | None:
     """The hierarchy of rows with an ``id`` and ``features``; None without rows."""
-    for condensed in fit_kmeans(frame, [twigs], iterations=3, restarts=1):
+    for condensed in fit_kmeans(frame, [twigs], restarts=3):
         return Hierarchy(condensed, ward_merges(condensed.sizes, condensed.means))
     return None

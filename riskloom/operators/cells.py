@@ -1,7 +1,7 @@
 """Cutting a feature space into cells, so that Spark can shuffle nearby rows to the same task."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,10 @@ from riskloom.functions.draws import uniform
 from riskloom.runtime.blocks import apply_to_matrix, to_numpy
 from riskloom.runtime.workspace import cores
 
+# A tree of cells travels with every task. Beyond this many, each cell is dealt into parts instead.
 MOST_CELLS = 1 << 16
+# A table is cut into at least so many cells as soon as they would not be tiny.
+FEWEST_CELLS = 16
 SAMPLE_PER_CELL = 16
 SMALLEST_SAMPLE = 1024
 ROWS_PER_TASK = 500_000
@@ -24,6 +27,7 @@ class Cells:
     """A k-d tree cut at medians. Nodes are numbered from the root, 0; leaves are the cells.
 
     With missing coordinates a node has a third child, ``BLANK``, for rows that lack its axis.
+    Each cell's rows are dealt by hash into so many ``parts``, and each part is a slot.
     """
 
     axis: np.ndarray
@@ -31,11 +35,20 @@ class Cells:
     children: np.ndarray
     centre: np.ndarray
     cell: np.ndarray
+    parts: int = 1
 
     @property
     def count(self) -> int:
         return int(self.cell.max()) + 1
 
+    @property
+    def slots(self) -> int:
+        return self.count * self.parts
+
+    def slot(self, guess: bool = False) -> Column:
+        part = F.pmod(F.xxhash64("features"), F.lit(self.parts)).cast("int")
+        return self.column(guess=guess) * self.parts + part
+
     def column(self, features: str = "features", guess: bool = False) -> Column:
         """``locate`` as a Spark column."""
         if self.count == 1:
@@ -121,18 +134,23 @@ def _median_cut(values: np.ndarray) -> float | None:
 
 
 def cut_frame(points: DataFrame, rows: int, cells: int, blanks: bool = False) -> Cells:
-    """About ``cells`` balanced cells for the ``features`` of a frame of so many ``rows``.
+    """About ``cells`` balanced slots for the ``features`` of a frame of so many ``rows``.
 
     Like a range partitioner, this learns only boundaries from a bounded sample.
     """
-    cells = min(cells, MOST_CELLS)
     if cells <= 1:
         return cut_points(np.empty((0, 1)), 1)
+    cells, parts = min(cells, MOST_CELLS), math.ceil(cells / MOST_CELLS)
     share = max(SMALLEST_SAMPLE, SAMPLE_PER_CELL * cells) / rows
     drawn = points.where(uniform(*points.columns, seed="cells") < share).select("features")
     sample = to_numpy(drawn.toArrow()["features"])
     sample = sample[np.lexsort(sample.T)]
-    return cut_points(sample, math.ceil(1.2 * len(sample) / cells), blanks)
+    return replace(cut_points(sample, math.ceil(1.2 * len(sample) / cells), blanks), parts=parts)
+
+
+def cell_count(rows: int, fewest_rows: int, most_rows: int) -> int:
+    """How many cells so many rows need. The cluster's size plays no part, so results never vary."""
+    return math.ceil(rows / np.clip(rows / FEWEST_CELLS, fewest_rows, most_rows))
 
 
 def by_slot(frame: DataFrame, slots: int, rows: int):

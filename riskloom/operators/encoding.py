@@ -2,16 +2,24 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.expressions import as_column, constant, quoted
 from riskloom.operators.joins import attach
-from riskloom.operators.ranking import running_totals
+from riskloom.operators.ranking import positions, running_totals
+from riskloom.runtime.workspace import materialize
 
-# A model holds a coefficient per level, so its levels must be few.
-MOST_LEVELS = 10_000
+# Dense code books and classes need matrices of levels by levels. ``Indicators`` has no limit.
+MOST_DENSE_LEVELS = 10_000
+
+# Spark searches an array literal entry by entry, so only so many levels are faster than a join.
+MOST_INLINE_LEVELS = 500
+
+# A level with this share of the rows is common, so no column has over 256 such levels.
+COMMON_SHARE = 1 / 256
 
 # Each code book gives a level's array from its ``code`` (-1 for null) and the count of ``levels``:
 # the array's length, and its entry number ``j`` from 1.
@@ -30,19 +38,29 @@ CODE_BOOKS = {
 
 
 def column_levels(frame: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """The levels of text columns, for use in a model."""
-    if not columns:
-        return {}
-    cells = frame.select(*columns).unpivot([], None, "name", "value").where("value is not null")
-    found = cells.distinct().orderBy("name", "value").take(MOST_LEVELS + 1)
-    if len(found) > MOST_LEVELS:
-        raise ValueError(f"{list(columns)} have over {MOST_LEVELS} levels; group rare ones first")
+    """The levels of text columns, for use as classes or in a dense code book."""
+    levels = _listed(_cells(frame, columns).distinct(), columns, MOST_DENSE_LEVELS)
+    if levels is None:
+        raise ValueError(f"{list(columns)} have too many levels for a dense model")
+    return levels
+
+
+def _cells(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    pairs = [F.struct(F.lit(name), F.col(name).cast("string")) for name in columns]
+    cells = F.array(*pairs).cast("array<struct<name: string, value: string>>")
+    return frame.select(F.inline(cells)).where("value is not null")
+
+
+def _listed(levels: DataFrame, columns: Sequence[str], most: int) -> dict[str, list[str]] | None:
+    found = levels.orderBy("name", "value").take(most + 1)
+    if len(found) > most:
+        return None
     return {column: [value for name, value in found if name == column] for column in columns}
 
 
 def level_code(column: Column | str, levels: Sequence[str]) -> Column:
     """A value's position among the levels, from 0; -1 for null and for unseen values."""
-    position = F.array_position(constant(levels, "array<string>"), as_column(column))
+    position = F.array_position(constant(levels, "array<string>"), as_column(column).cast("string"))
     return (F.zeroifnull(position) - 1).cast("int")
 
 
@@ -93,6 +111,79 @@ def fit_encoder(frame: DataFrame, columns: Sequence[str], book: str = "one_hot")
     return CategoryEncoder(column_levels(frame, columns), book)
 
 
+@dataclass
+class LevelCodes:
+    """Replaces text columns by their ``level_code``, however many levels they have.
+
+    ``levels`` are lists if they are few, and otherwise a table of ``name``, ``value`` and ``code``.
+    """
+
+    counts: dict[str, int]
+    levels: dict[str, list[str]] | DataFrame
+
+    def transform(self, frame: DataFrame) -> DataFrame:
+        if isinstance(self.levels, dict):
+            return frame.withColumns({n: level_code(n, own) for n, own in self.levels.items()})
+        for name, count in self.counts.items():
+            own = self.levels.where((F.col("name") == name) & F.lit(count > 0))
+            frame = frame.withColumn(name, F.col(name).cast("string"))
+            frame = attach(frame, own.select("value", "code").toDF(name, "_code"), name)
+            frame = frame.withColumn(name, F.coalesce("_code", F.lit(-1))).drop("_code")
+        return frame
+
+
+def fit_level_codes(frame: DataFrame, columns: Sequence[str]) -> LevelCodes:
+    return _numbered(_cells(frame, columns).distinct(), columns)
+
+
+def _numbered(levels: DataFrame, columns: Sequence[str]) -> LevelCodes:
+    if (few := _listed(levels, columns, MOST_INLINE_LEVELS)) is not None:
+        return LevelCodes({name: len(own) for name, own in few.items()}, few)
+    numbered = positions(levels, ["value"], ["name"])
+    table = materialize(numbered.selectExpr("name", "value", "int(position) - 1 as code"))
+    counts = dict(table.groupBy("name").count().collect())
+    return LevelCodes({name: counts.get(name, 0) for name in columns}, table)
+
+
+@dataclass
+class Indicators:
+    """One indicator per level, for any number of levels. Null and unseen values give none.
+
+    Common levels get the dense ``columns``. The others are entries (slot, value) of the array
+    ``rare``, whose slots run up to ``sparse``.
+    """
+
+    common: CategoryEncoder
+    rare: LevelCodes
+
+    @property
+    def columns(self) -> list[str]:
+        return self.common.columns
+
+    @property
+    def sparse(self) -> int:
+        return sum(self.rare.counts.values())
+
+    def transform(self, frame: DataFrame) -> DataFrame:
+        frame = self.common.transform(frame)
+        if not self.sparse:
+            return frame
+        entries = [
+            f"if({quoted(name)} < 0, null, struct({quoted(name)} + {first} as slot, 1D as value))"
+            for name, first in zip(self.rare.counts, accumulate(self.rare.counts.values(), initial=0))
+        ]
+        rare = F.expr(f"array_compact(array({', '.join(entries)}))")
+        return self.rare.transform(frame).withColumn("rare", rare)
+
+
+def fit_indicators(frame: DataFrame, columns: Sequence[str]) -> Indicators:
+    counts = materialize(_cells(frame, columns).groupBy("name", "value").count())
+    is_common = F.col("count") >= COMMON_SHARE * frame.count()
+    common = _listed(counts.where(is_common).drop("count"), columns, int(len(columns) / COMMON_SHARE))
+    rare = _numbered(counts.where(~is_common).drop("count"), columns)
+    return Indicators(CategoryEncoder(common), rare)
+
+
 def encode_cells(frame: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """One row per key and ``column_name`` with the value's ``code`` and each code book's array.
 

@@ -1,6 +1,7 @@
 """What a table holds: distributions, gaps, repeats and correlations."""
 
 from collections.abc import Mapping, Sequence
+from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -158,18 +159,17 @@ def constant_columns(frame: DataFrame, columns: Sequence[str]) -> list[str]:
 
 def correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's correlation of every ordered pair of columns, over the rows that have both."""
-    cells = frame.select(vector(columns).alias("all")).selectExpr(
-        "all", "posexplode(all) as (a, x)"
-    )
-    pairs = cells.selectExpr("a", "x", "posexplode(all) as (b, y)").where("a <= b")
-    both = pairs.selectExpr("a", "b", "nvl2(y, x, null) as x", "nvl2(x, y, null) as y")
-    upper_half = both.groupBy("a", "b").agg(
-        F.count("x").alias("pairs"),
-        F.expr(
-            """if(min(x) < max(x) and min(y) < max(y),
-                  try_divide(covar_pop(x, y), sqrt(var_pop(x) * var_pop(y))), null) as raw"""
-        ),
-    )
+    values = [f"double({quoted(name)})" for name in columns]
+    sums = [
+        f"""struct({a} as a, {b} as b, regr_count({y}, {x}) as pairs, regr_sxy({y}, {x}) as xy,
+            regr_sxx({y}, {x}) as xx, regr_syy({y}, {x}) as yy,
+            regr_avgx({y}, {x}) as x, regr_avgy({y}, {x}) as y)"""
+        for (a, x), (b, y) in combinations_with_replacement(enumerate(values), 2)
+    ]
+    # Rounding in a merge of means can leave a constant column this much of a spread.
+    varies = "xx > 1e-28 * pairs * x * x and yy > 1e-28 * pairs * y * y"
+    totals = frame.agg(F.expr(f"array({', '.join(sums)}) as sums")).selectExpr("inline(sums)")
+    upper_half = totals.withColumn("raw", F.expr(f"if({varies}, xy / sqrt(xx * yy), null)"))
     names = F.lit(list(columns))
     return upper_half.withColumn("first", F.expr("explode(array_distinct(array(a, b)))")).select(
         names[F.col("first")].alias("column_a"),

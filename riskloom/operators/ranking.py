@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from riskloom.functions.draws import uniform
 from riskloom.functions.expressions import constant, quoted
 from riskloom.operators.joins import attach
-from riskloom.runtime.workspace import cores, materialize
+from riskloom.runtime.workspace import materialize
 
-SLICES_PER_CORE = 16
+SLICES_PER_PARTITION = 16
 
 
 def latest_per_key(
@@ -110,7 +110,7 @@ def shuffled_positions(
 
     Draws are uniform, so equal ranges of them are balanced slices and no sample is needed.
     """
-    slices = SLICES_PER_CORE * cores(frame.sparkSession)
+    slices = SLICES_PER_PARTITION * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     drawn = frame.withColumn("_draw", uniform(key, *by, seed=seed))
     sliced = drawn.withColumn("_slice", F.expr(f"int(_draw * {slices})"))
     return _sum_over_slices(sliced, ["_draw", key], {"position": F.lit(1)}, by).drop("_draw")

@@ -70,13 +70,14 @@ def database_load_and_extract(
     out_dir: str | None = None,
     connection: Mapping[str, str] | None = None,
     table: str = "agents",
+    connections: int = 4,
 ) -> DataFrame:
     """Append the life agents and then the others to a database table; publish those still serving.
 
     ``connection`` holds JDBC options. Without it they are taken from the session's settings
-    ``spark.riskloom.jdbc.<option>``.
+    ``spark.riskloom.jdbc.<option>``. ``connections`` is how many tasks load or read at once.
     """
-    database = Database(spark, connection or _configured_connection(spark))
+    database = Database(spark, connection or _configured_connection(spark), connections)
     agents = read_table(spark, data_dir, "agents")
     database.append(agents.where("business <=> 'life'"), table)
     database.append(agents.where("not business <=> 'life'"), table)

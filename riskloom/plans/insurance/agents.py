@@ -9,7 +9,7 @@ from riskloom.functions.dates import NO_DATE, days_apart, real_date
 from riskloom.functions.values import flag
 from riskloom.models.logistic import fit_logistic
 from riskloom.models.scorer import Preparation, Scorer
-from riskloom.operators.encoding import fit_encoder
+from riskloom.operators.encoding import fit_indicators
 from riskloom.operators.impute import Blanker, Filler, fit_filler
 from riskloom.operators.joins import attach
 from riskloom.operators.reshape import numeric_columns, text_columns
@@ -166,8 +166,10 @@ def score_agent_file(extract: DataFrame, output: JobOutput) -> DataFrame:
     medians = fit_filler(training, numbers, "median").or_zero()
     filling = [medians, Blanker(non_empty=texts), Filler(dict.fromkeys(texts, "missing"))]
     filled = Preparation(filling, []).apply(training)
-    scaler, encoder = fit_scaler(filled, numbers), fit_encoder(filled, texts)
-    preparation = Preparation([*filling, scaler, encoder], numbers + encoder.columns)
-    model = fit_logistic(AGENT_CHURN.examples(table, preparation), len(preparation.columns))
+    scaler, encoder = fit_scaler(filled, numbers), fit_indicators(filled, texts)
+    columns = numbers + encoder.columns
+    preparation = Preparation([*filling, scaler, encoder], columns, encoder.sparse)
+    examples = AGENT_CHURN.examples(table, preparation)
+    model = fit_logistic(examples, len(columns), sparse=encoder.sparse)
     scores = publish_scores(table, Scorer(preparation, model), AGENT_CHURN, output)
     return scores.drop("p_not_churn")

@@ -53,7 +53,7 @@ def engagement_scores(
         claims = records.claims_of_kind(spark, data_dir, "benefit").where(VALID)
         scored = materialize(_client_scores(instalments, claims, as_of))
         percent_rank = "100 * below / greatest(ranked - 1, 1) as percentile_rank"
-        ranked = materialize(with_ranks(scored, "score").selectExpr(*scored.columns, percent_rank))
+        ranked = with_ranks(scored, "score").selectExpr(*scored.columns, percent_rank)
         output.csv(ranked)
         return ranked
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.dates import NO_DATE, real_date
 from riskloom.functions.values import band, text_or
 from riskloom.models.hazards import HazardModel, fit_hazards
-from riskloom.operators.encoding import column_levels, level_code
+from riskloom.operators.encoding import fit_level_codes
 from riskloom.operators.joins import attach
 from riskloom.operators.ranking import first_per_key, with_ranks
 from riskloom.plans.insurance import records
@@ -33,6 +33,12 @@ PAID_BAND = """
          when paid > 1000000 then 'high value' else 'medium value' end"""
 DAYS_IF_NOT_STARTED = 10
 
+SURVIVAL_COLUMNS = [
+    *("client_no", "sex", "marital", "occupation", "age_band", "paid_band", "market_based"),
+    *("churned", "elapsed_days", "latitude", "longitude"),
+]
+PUBLISHED_DETAILS = ["client_name", "sex", "marital", "occupation", "latitude", "longitude"]
+
 CODED_COVARIATES = ["sex", "marital", "occupation", "age_band", "paid_band"]
 RELEVANT_CORRELATION = 0.1
 DRIFT_SIGNIFICANCE = 0.01
@@ -49,13 +55,6 @@ LIFETIME_VALUE_FILE = """
     occupation string, latitude double, longitude double"""
 
 
-def _policies_with_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current policies; ``has_receipt`` is true or null, and ``paid`` sums the receipts."""
-    receipts = records.ledger_totals(spark, data_dir, records.is_receipt(), "policy_no", "paid")
-    policies = records.current_policies(spark, data_dir, "client_no", "status", "start_date")
-    return policies.join(receipts.withColumn("has_receipt", F.lit(True)), "policy_no", "left")
-
-
 def lifetime_value_extract(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY
 ) -> DataFrame:
@@ -64,88 +63,75 @@ def lifetime_value_extract(
     One row per client: days since their first policy started, whether none is in force any more,
     bands of entry age and premium paid, whether they hold fund units, and where they live.
     """
-    return _survival_table(_policies_with_receipts(spark, data_dir), data_dir, as_of)
+    return _client_facts(spark, data_dir, as_of).where("is_observed").select(*SURVIVAL_COLUMNS)
+
+
+def client_net_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Premium received less benefits paid, for each personal client who has paid any premium."""
+    persons = _client_facts(spark, data_dir, REPORTING_DAY).where("is_person")
+    return persons.select("client_no", "premium", "claims_paid", "net_profit")
+
 
+def _client_facts(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
+    """Survival facts and profit of each current client with a receipt, from one aggregate.
 
-def _survival_table(policies: DataFrame, data_dir: str, as_of: date) -> DataFrame:
-    spark = policies.sparkSession
+    Every side that is joined has one row per key, so the optimizer drops those that go unread.
+    """
+    receipts = records.ledger_totals(spark, data_dir, records.is_receipt(), "policy_no", "paid")
     ledger = read_table(spark, data_dir, "ledger_entries")
     funds = ledger.where(records.has_codes(sub_code=["UN"])).select("policy_no").distinct()
+    benefits = records.claims_of_kind(spark, data_dir, "benefit").groupBy("policy_no")
     first_lives = read_table(spark, data_dir, "insured_lives").where(f"{VALID} and life_no = '01'")
     entry_ages = first_lives.groupBy("policy_no", "client_no").agg(
         F.min("entry_age").alias("entry_age")
     )
     holdings = (
-        policies.join(funds.withColumn("has_units", F.lit(True)), "policy_no", "left")
+        records.current_policies(spark, data_dir, "client_no", "status", "start_date")
+        .join(receipts.withColumn("has_receipt", F.lit(True)), "policy_no", "left")
+        .join(funds.withColumn("has_units", F.lit(True)), "policy_no", "left")
+        .join(benefits.agg(F.sum("amount").alias("benefits")), "policy_no", "left")
         .join(entry_ages.withColumn("is_insured", F.lit(True)), ["policy_no", "client_no"], "left")
         .groupBy("client_no")
         .agg(
             F.datediff(F.lit(as_of), F.min(real_date("start_date"))).alias("days"),
             F.expr("sum(paid) as paid"),
+            F.expr("sum(benefits) as claims_paid"),
             F.expr("min(entry_age) as entry_age"),
             F.expr("int(count(has_units) > 0) as market_based"),
             F.expr("int(count_if(status = 'IF') = 0) as churned"),
-            F.expr("max(has_receipt) and max(is_insured) as qualifies"),
+            F.expr("max(has_receipt) as has_receipt"),
+            F.expr("max(is_insured) as is_insured"),
         )
-        .where("qualifies and days is not null")
+        .where("has_receipt")
     )
     clients = records.current_clients(
-        spark, data_dir, "death_date", "sex", "marital", "occupation", "province"
-    )
-    living = clients.where(f"death_date = {NO_DATE}").withColumn(
-        "province", F.upper(F.trim("province"))
-    )
+        spark,
+        data_dir,
+        *("death_date", "sex", "marital", "occupation", "province"),
+        *("client_type", "client_role", "given_name", "surname"),
+    ).withColumn("province", F.upper(F.trim("province")))
     provinces = lookup_lists(spark, data_dir, "province")
     provinces = provinces.select(F.upper(F.trim("item")).alias("province"), "entry_no", "place")
     places = first_per_key(provinces, ["province"], ["entry_no"])
-    return attach(living.join(holdings, "client_no"), places, "province").select(
-        "client_no",
-        "sex",
-        "marital",
+    return attach(clients.join(holdings, "client_no"), places, "province").select(
+        *("client_no", "sex", "marital", "market_based", "churned", "place.*"),
         text_or("occupation", "ANYS").alias("occupation"),
         band("entry_age", ENTRY_AGE_BANDS).alias("age_band"),
         F.expr(PAID_BAND).alias("paid_band"),
-        "market_based",
-        "churned",
         F.expr(f"if(days < 0, {DAYS_IF_NOT_STARTED}, days) as elapsed_days"),
-        "place.latitude",
-        "place.longitude",
-    )
-
-
-def client_net_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Premium received less benefits paid, for each personal client who has paid any premium."""
-    return _net_profits(_policies_with_receipts(spark, data_dir), data_dir)
-
-
-def _net_profits(policies: DataFrame, data_dir: str) -> DataFrame:
-    spark = policies.sparkSession
-    benefits = records.claims_of_kind(spark, data_dir, "benefit").groupBy("policy_no")
-    totals = (
-        policies.join(benefits.agg(F.sum("amount").alias("benefits")), "policy_no", "left")
-        .groupBy("client_no")
-        .agg(
-            F.expr("coalesce(sum(paid), 0) as premium"),
-            F.expr("coalesce(sum(benefits), 0) as claims_paid"),
-            F.expr("max(has_receipt) as has_receipt"),
-        )
-        .where("has_receipt")
-    )
-    clients = records.current_clients(spark, data_dir, "client_type", "client_role")
-    persons = clients.where("client_type = 'P' and client_role = 'C'")
-    return totals.join(persons, "client_no").select(
-        "client_no",
-        records.money("premium"),
+        records.client_name(),
+        records.money("paid", "premium"),
         records.money("claims_paid"),
-        records.money("premium - claims_paid", "net_profit"),
+        records.money("zeroifnull(paid) - zeroifnull(claims_paid)", "net_profit"),
+        F.expr(f"death_date = {NO_DATE} and is_insured and days is not null as is_observed"),
+        F.expr("client_type = 'P' and client_role = 'C' as is_person"),
     )
 
 
 def _fit_churn(extract: DataFrame) -> tuple[DataFrame, HazardModel]:
     """The extract with its categories as numbers, and the Cox model of it."""
     filled = extract.fillna("", CODED_COVARIATES)
-    levels = column_levels(filled, CODED_COVARIATES)
-    coded = filled.withColumns({name: level_code(name, levels[name]) for name in CODED_COVARIATES})
+    coded = fit_level_codes(filled, CODED_COVARIATES).transform(filled)
     return coded, fit_hazards(coded, ["market_based", *CODED_COVARIATES], "elapsed_days", "churned")
 
 
@@ -216,26 +202,19 @@ def customer_lifetime_value(
     they stay so long, and discounted.
     """
     output = JobOutput(spark, "customer_lifetime_value", out_dir)
-    policies = materialize(_policies_with_receipts(spark, data_dir))
-    extract, profits = concurrently(
+    clients = materialize(_client_facts(spark, data_dir, as_of).where("is_observed"))
+    coded, model = _fit_churn(clients.withColumn("details", F.struct(*PUBLISHED_DETAILS)))
+    values = materialize(value_clients(coded.where("is_person"), model, "details"))
+    concurrently(
         spark,
-        lambda: materialize(_survival_table(policies, data_dir, as_of)),
-        lambda: materialize(_net_profits(policies, data_dir).select("client_no", "net_profit")),
-    )
-    coded, model = _fit_churn(extract)
-    values = materialize(value_clients(coded.join(profits, "client_no"), model))
-
-    names = records.current_clients(spark, data_dir, "given_name", "surname")
-    details = extract.join(names, "client_no").select(
-        "client_no", records.client_name(), "sex", "marital", "occupation", "latitude", "longitude"
+        lambda: output.csv(values.select("*", "details.*").drop("details")),
+        lambda: output.report("coefficients", _coefficient_table(spark, model)),
+        lambda: output.report("proportional_hazards", _drift_table(spark, model)),
     )
-    output.csv(values.join(details, "client_no"))
-    output.report("coefficients", _coefficient_table(spark, model))
-    output.report("proportional_hazards", _drift_table(spark, model))
-    return values
+    return values.drop("details")
 
 
-def value_clients(clients: DataFrame, model: HazardModel) -> DataFrame:
+def value_clients(clients: DataFrame, model: HazardModel, *kept: str) -> DataFrame:
     """Survival chances, value, percentile and band, from covariates and ``net_profit``."""
     rates = dict(enumerate(DISCOUNT_RATES, 1))
     chances = model.survival("elapsed_days", [365 * year for year in rates])
@@ -244,6 +223,7 @@ def value_clients(clients: DataFrame, model: HazardModel) -> DataFrame:
         "churned",
         "elapsed_days",
         "net_profit",
+        *kept,
         *[f"if(churned = 0, chances[{year - 1}], null) as survival_{year}" for year in rates],
     )
     discounted = " + ".join(f"survival_{year} / pow(1 + {rates[year]}, {year})" for year in rates)

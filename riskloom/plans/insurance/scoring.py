@@ -12,7 +12,7 @@ from riskloom.models.scorer import Preparation, Scorer
 from riskloom.models.search import choose_classifier
 from riskloom.models.validation import Folds
 from riskloom.operators.balancing import class_balance, synthetic_rows
-from riskloom.operators.encoding import CategoryEncoder, fit_encoder
+from riskloom.operators.encoding import CategoryEncoder, fit_indicators
 from riskloom.operators.evaluation import binary_summary
 from riskloom.operators.impute import fit_filler
 from riskloom.operators.profile import null_counts
@@ -45,9 +45,9 @@ class Target:
         return table.drop(*self.ids, *self.leaks, self.label, "is_test")
 
     def examples(self, table: DataFrame, preparation: Preparation) -> DataFrame:
-        """The training rows as ``id``, ``label`` and ``features``."""
+        """The training rows as ``id``, ``label`` and the preparation's inputs."""
         training = preparation.transform(table.where("not is_test"))
-        return training.select(self.ids[0], self.label, "features").toDF("id", "label", "features")
+        return training.selectExpr(f"{self.ids[0]} id", f"{self.label} label", *preparation.inputs)
 
 
 def score_with_logistic(extract: DataFrame, target: Target, output: JobOutput) -> DataFrame:
@@ -57,7 +57,8 @@ def score_with_logistic(extract: DataFrame, target: Target, output: JobOutput) -
     chosen = scores.orderBy(*best_first()).take(KEPT_FEATURES)
     preparation = _preparation_of(chosen)
     folds = Folds(10, repeats=3)
-    with RowBlocks(_balanced_examples(table, target, preparation, folds)) as blocks:
+    examples = _balanced_examples(table, target, preparation, folds)
+    with RowBlocks(examples, folds.collapsed) as blocks:
         model, cost, aucs = tune_logistic(blocks, folds, len(preparation.columns), LOGISTIC_COSTS)
     features = {row.feature: row.score for row in chosen}
     output.report("selection", {"features": features, "C": cost, "roc_auc_by_C": aucs})
@@ -73,12 +74,13 @@ def score_with_best_model(extract: DataFrame, target: Target, output: JobOutput)
         output.spark,
         lambda: fit_filler(training, numbers, "median"),
         lambda: fit_scaler(training, numbers, "min_max"),
-        lambda: fit_encoder(training, text_columns(training)),
+        lambda: fit_indicators(training, text_columns(training)),
     )
-    preparation = Preparation([filler.or_zero(), scaler, encoder], numbers + encoder.columns)
+    steps = [filler.or_zero(), scaler, encoder]
+    preparation = Preparation(steps, numbers + encoder.columns, encoder.sparse)
     folds = Folds(5)
     name, model, accuracies = choose_classifier(
-        _balanced_examples(table, target, preparation, folds), folds
+        _balanced_examples(table, target, preparation, folds), folds, encoder.sparse
     )
     output.report("selection", {"model": name, "accuracy_by_model": accuracies})
     named = table.withColumn("model", F.lit(name))
@@ -132,7 +134,7 @@ def _balanced_examples(
 ) -> DataFrame:
     """Training rows with their folds, topped up with synthetic rows of the rarer class.
 
-    A synthetic row stays in the folds of the row it was made from, so it is left out along with it.
+    A synthetic row knows the folds of both its parents, so it is left out along with either.
     """
     real = target.examples(table, preparation)
     assigned = stratified_folds(real, "id", "label", folds.count, folds.repeats)
@@ -141,6 +143,7 @@ def _balanced_examples(
         lambda: materialize(real.join(assigned, "id")),
         lambda: class_balance(real),
     )
-    made = synthetic_rows(real, balance, len(preparation.columns)).select(*real.columns)
-    examples = real.selectExpr("*", "false as synthetic").union(made.selectExpr("*", "true"))
-    return examples.repartition(task_count(real))
+    made = synthetic_rows(real, balance, carry=["folds"]).selectExpr(
+        *real.columns, "neighbour_folds", "true as synthetic"
+    )
+    return made.union(real.selectExpr("*", "folds", "false")).repartition(task_count(real))

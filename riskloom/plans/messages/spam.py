@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.text import tokens
 from riskloom.models.word_bayes import fit_word_bayes
-from riskloom.operators.evaluation import class_scores, confusion_matrix, multiclass_summary
+from riskloom.operators.evaluation import class_scores, multiclass_summary
 from riskloom.operators.terms import term_counts
-from riskloom.runtime.workspace import concurrently, materialize, spread
+from riskloom.runtime.workspace import concurrently, materialize, small_frame, spread
 from riskloom.sources.output import JobOutput
 from riskloom.sources.tables import read_table
 
@@ -29,17 +29,20 @@ def spam_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = No
     documents = read_table(spark, data_dir, "documents").join(labels, "doc_id", "left").selectExpr(
         "doc_id", "toxic as label", "doc_id % 5 = 0 as is_test"
     )
-    counts = output.parquet(document_term_counts(spark, data_dir), "term_counts")
+    documents, counts = concurrently(
+        spark,
+        lambda: materialize(documents),
+        lambda: output.parquet(document_term_counts(spark, data_dir), "term_counts"),
+    )
     model = fit_word_bayes(documents.where("not is_test and label is not null"), counts, "doc_id")
     scored = model.log_odds(documents, counts, "doc_id").selectExpr(
         "*", "int(log_odds > 0) as predicted"
     )
     scored = materialize(scored)
 
-    tested = scored.where("is_test and label is not null")
-    concurrently(
-        spark,
-        lambda: output.report("test", multiclass_summary(tested, "label")),
-        lambda: output.report("test_classes", class_scores(confusion_matrix(tested, "label"))),
-    )
+    summary = multiclass_summary(scored.where("is_test and label is not null"), "label")
+    cells = [cell.values() for cell in summary["confusion"]]
+    confusion = small_frame(spark, cells, "actual int, predicted int, count bigint")
+    output.report("test", summary)
+    output.report("test_classes", class_scores(confusion))
     return scored

@@ -157,7 +157,7 @@ def amount_forest_on_components(
 def kmeans_elbow(spark: SparkSession, data_dir: str, most_clusters: int = 19) -> DataFrame:
     """k-means of the first three features for each k, to see where more clusters stop paying."""
     points = as_points(read_payments(spark, data_dir), FEATURES[:3])
-    clusterings = fit_kmeans(points, range(1, most_clusters + 1), tolerance=0.01, restarts=4)
+    clusterings = fit_kmeans(points, range(1, most_clusters + 1), restarts=4)
     rows = [(len(c.sizes), c.centres.tolist(), c.sizes.tolist(), c.inertia) for c in clusterings]
     return small_frame(
         spark, rows, "k int, centres array<array<double>>, sizes array<bigint>, inertia double"

@@ -8,13 +8,20 @@ from pyspark.sql import functions as F
 from riskloom.functions.draws import held_out
 from riskloom.functions.expressions import vector
 from riskloom.functions.values import sigmoid
+from riskloom.models.deep_trees import tree_nodes
 from riskloom.models.forests import fit_forest_classifier, with_probabilities
 from riskloom.models.gaussian import NaiveBayes, fit_naive_bayes
 from riskloom.models.isolation import fit_isolation_forest
 from riskloom.models.logistic import fit_logistic, fit_sparse_logistic
 from riskloom.models.support_vectors import fit_linear_classifier
+from riskloom.models.trees import Growth
 from riskloom.operators.balancing import class_balance, random_copies
-from riskloom.operators.evaluation import binary_scores, binary_summary, threshold_sweep
+from riskloom.operators.evaluation import (
+    binary_scores,
+    binary_summary,
+    class_scores,
+    threshold_sweep,
+)
 from riskloom.operators.scaling import fit_scaler
 from riskloom.plans.payments.examples import (
     EVERY_FIFTH_IS_TEST,
@@ -25,7 +32,7 @@ from riskloom.plans.payments.examples import (
     as_points,
     read_payments,
 )
-from riskloom.runtime.workspace import concurrently, materialize, spread
+from riskloom.runtime.workspace import concurrently, materialize, small_frame, spread
 from riskloom.sources.output import JobOutput
 
 __all__ = [
@@ -35,6 +42,7 @@ __all__ = [
     "logistic_threshold_report",
     "linear_svm",
     "isolation_outliers",
+    "tree_limit_comparison",
 ]
 
 ABOVE_HALF = "int(p_fraud > 0.5) as predicted"
@@ -44,6 +52,13 @@ FORESTS = {
     "small": {"numTrees": 15, "impurity": "entropy", "maxDepth": 3, "minInstancesPerNode": 4},
 }
 
+TREES = {
+    "full": Growth(),
+    "sqrt": Growth(max_features=5),
+    "log2": Growth(max_features=4),
+    "limited": Growth("entropy", max_depth=3, max_leaves=10, min_split_rows=5, min_leaf_rows=4),
+}
+
 
 def fit_fraud_bayes(payments: DataFrame) -> NaiveBayes:
     """The naive Bayes model of the telling features, fitted without every fifth payment."""
@@ -157,3 +172,45 @@ def isolation_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     points = as_points(read_payments(spark, data_dir))
     scored = spread(points).withColumn("score", fit_isolation_forest(points).column())
     return scored.selectExpr("id as payment_id", "score", "score > 0.5 as is_outlier")
+
+
+def tree_limit_comparison(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, task_rows: int = 15_000
+) -> DataFrame:
+    """Every node of four fraud trees, grown with and without limits on leaves and features.
+
+    Payments whose number ends in 0, 1 or 2 are the test rows. The reports show what the limits cost
+    in recall. A node with under ``task_rows`` training rows is finished by a single task.
+    """
+    output = JobOutput(spark, "tree_limit_comparison", out_dir)
+    examples = as_examples(read_payments(spark, data_dir))
+    examples = examples.selectExpr("features", "label", "abs(id % 10) < 3 as held_out")
+    nodes = tree_nodes(examples, TREES, classes=2, task_rows=task_rows).withColumns(
+        {
+            "feature": F.get(F.lit(FEATURES), "feature"),
+            "predicted": F.expr("int(training[1] > training[0])"),
+        }
+    )
+    nodes = materialize(nodes)
+
+    leaves = nodes.where("feature is null").select("model", "predicted", F.posexplode("held_out"))
+    cells = leaves.groupBy("model", "pos", "predicted").sum("col").collect()
+
+    def report_errors(name: str) -> float:
+        own = sorted(cell[1:] for cell in cells if cell.model == name)
+        confusion = small_frame(spark, own, "actual int, predicted int, count bigint")
+        output.report(f"confusion_{name}", confusion)
+        output.report(f"classes_{name}", class_scores(confusion))
+        frauds = {predicted: count for actual, predicted, count in own if actual == 1}
+        return frauds.get(1, 0) / max(sum(frauds.values()), 1)
+
+    recall = dict(zip(TREES, concurrently(spark, *[partial(report_errors, n) for n in TREES])))
+    output.report("recall", recall | {"full_less_limited": recall["full"] - recall["limited"]})
+    return nodes.selectExpr(
+        *("model", "path", "feature", "threshold"),
+        "training[0] + training[1] as train_rows",
+        "training[1] as train_frauds",
+        "held_out[0] + held_out[1] as test_rows",
+        "held_out[1] as test_frauds",
+        "predicted",
+    )

@@ -8,8 +8,13 @@ from riskloom.functions.expressions import constant, vector
 from riskloom.models.gaussian import class_moments_per_split, discriminant, naive_bayes
 from riskloom.models.logistic import logistic_per_split
 from riskloom.models.search import TREE_BINS, tune_tree
-from riskloom.models.support_vectors import Kernel, classifiers_per_split, draw_landmarks
-from riskloom.models.trees import bin_edges, gini_trees, with_fold_uses
+from riskloom.models.support_vectors import (
+    Kernel,
+    classifiers_per_split,
+    draw_landmarks,
+    grow_bases,
+)
+from riskloom.models.trees import Growth, bin_edges, finished_trees, with_fold_uses
 from riskloom.models.validation import TEST_FOLD, Outcome, evaluate
 from riskloom.operators.encoding import column_levels, level_code, level_name
 from riskloom.operators.evaluation import class_scores
@@ -36,7 +41,8 @@ __all__ = [
     "classifier_comparison",
 ]
 
-COMPARED_TREE_DEPTH = 12
+# Cross-validated trees are held in memory, so they stop at so many leaves.
+MOST_LEAVES = 1024
 
 
 def _body_types(listings: DataFrame) -> list[str]:
@@ -64,7 +70,12 @@ def linear_discriminant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decision_tree_search(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_leaves: int = MOST_LEAVES,
+    min_leaf_rows: int = 1,
+    max_features: int = len(MEASURES),
 ) -> DataFrame:
     """Classify listings with the tree whose criterion and depth do best in cross-validation."""
     output = JobOutput(spark, "decision_tree_search", out_dir)
@@ -76,8 +87,9 @@ def decision_tree_search(
         "label": level_code("body_type", classes),
     }
     examples = with_random_folds(listings.withColumns(columns))
+    limits = Growth(max_leaves=max_leaves, min_leaf_rows=min_leaf_rows, max_features=max_features)
     (criterion, depth), tree, outcomes = tune_tree(
-        examples.select(*columns, "folds"), TEN_FOLDS, len(classes), range(2, 60)
+        examples.select(*columns, "folds"), TEN_FOLDS, len(classes), range(2, 60), limits
     )
     best = outcomes[criterion, depth]
     output.report(
@@ -141,14 +153,15 @@ def _fitted_outcomes(examples: DataFrame, classes: int) -> dict[str, Outcome]:
         spark, lambda: bin_edges(training, TREE_BINS // 2), lambda: draw_landmarks(training)
     )
     rows = spread(examples.selectExpr("features", "label", "array(fold) as folds"))
-    radial = Kernel("rbf", gamma=1 / len(MEASURES))
+    radial, growth = Kernel("rbf", gamma=1 / len(MEASURES)), Growth(max_leaves=MOST_LEAVES)
     with RowBlocks(rows, with_fold_uses(edges, TEN_FOLDS)) as blocks:
         moments = class_moments_per_split(blocks, TEN_FOLDS)
+        (basis,) = grow_bases(blocks, [radial], landmarks)
         logistic, tree, svm = concurrently(
             spark,
             lambda: logistic_per_split(blocks, TEN_FOLDS, len(edges), [1.0], classes)[1.0],
-            lambda: gini_trees(blocks, len(TEN_FOLDS.splits), edges, classes, COMPARED_TREE_DEPTH),
-            lambda: classifiers_per_split(blocks, TEN_FOLDS, [radial], landmarks, classes)[radial],
+            lambda: finished_trees(blocks, len(TEN_FOLDS.splits), edges, classes, growth),
+            lambda: classifiers_per_split(blocks, TEN_FOLDS, [(basis, 1.0)], classes)[0],
         )
         candidates = {
             "logistic": logistic,

@@ -5,7 +5,6 @@ aggregates. Tasks summarise their batches with numpy, and Spark merges the summa
 size depends on the model, never on the number of rows.
 """
 
-import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
@@ -21,7 +20,7 @@ from riskloom.runtime.workspace import cores
 Block = dict[str, np.ndarray]
 Summary = Callable[[Block], object]
 
-TASKS_PER_CORE = 4
+TASK_BYTES = 128 << 20
 MOST_SUMMARIES_COLLECTED = 64
 
 PAYLOAD = StructType().add("payload", BinaryType())
@@ -77,19 +76,28 @@ def summarise(frame: DataFrame, summary: Summary, merge: Callable = add, empty=N
 class RowBlocks:
     """A numeric frame cached as ready-made matrices, for fits that pass over it many times.
 
-    Use it in a ``with`` block, which releases the cache. Lost partitions are rebuilt from lineage.
-    ``prepare`` converts each block once, before it is cached.
+    Use it in a ``with`` block, which releases the cache. Lost partitions are rebuilt from lineage,
+    and a task covers about ``TASK_BYTES``. ``prepare`` converts each block once, before it is
+    cached. ``unfold`` turns a cached block into several in every pass, for rows that are cheaper
+    to make again than to keep.
     """
 
-    def __init__(self, frame: DataFrame, prepare: Callable[[Block], Block] | None = None):
+    def __init__(
+        self,
+        frame: DataFrame,
+        prepare: Callable[[Block], Block] | None = None,
+        unfold: Callable[[Block], Iterable[Block]] = lambda block: [block],
+    ):
         def pack(batches):
             for block in _as_blocks(batches):
                 yield _wrap(prepare(block) if prepare else block)
 
         self.packed = frame.mapInArrow(pack, PAYLOAD)
+        self.read = lambda batches: (part for block in _unwrap(batches) for part in unfold(block))
 
     def __enter__(self) -> "RowBlocks":
-        self.packed.persist()
+        size = self.packed.persist().agg(F.sum(F.octet_length("payload"))).first()[0] or 0
+        self.tasks = self.packed.coalesce(max(cores(self.packed.sparkSession), size // TASK_BYTES))
         return self
 
     def __exit__(self, *_) -> None:
@@ -97,14 +105,13 @@ class RowBlocks:
 
     def summarise(self, summary: Summary, merge: Callable = add, empty=None):
         """Merge ``summary`` of every block in one pass; ``empty`` if there are no rows."""
-        return _merge_over_tasks(
-            self.packed, lambda rows: map(summary, _unwrap(rows)), merge, empty
-        )
+        read = self.read
+        return _merge_over_tasks(self.tasks, lambda rows: map(summary, read(rows)), merge, empty)
 
     def map_partitions(self, function: Callable, schema: str) -> DataFrame:
-        """For summaries too large to collect: the batches ``function`` makes of a core's blocks."""
-        per_core = self.packed.coalesce(cores(self.packed.sparkSession))
-        return per_core.mapInArrow(lambda batches: function(_unwrap(batches)), schema)
+        """For summaries too large to collect: the batches ``function`` makes of a task's blocks."""
+        read = self.read
+        return self.tasks.mapInArrow(lambda batches: function(read(batches)), schema)
 
 
 def _as_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
@@ -122,18 +129,18 @@ def _unwrap(batches: Iterable[pa.RecordBatch]) -> Iterator:
 
 
 def _merge_over_tasks(frame: DataFrame, summaries: Callable, merge: Callable, empty):
-    def merging(source):
-        def task(batches):
-            parts = source(batches)
-            if (first := next(parts, None)) is not None:
-                yield _wrap(reduce(merge, parts, first))
-
-        return task
-
-    tasks = TASKS_PER_CORE * cores(frame.sparkSession)
-    partial = frame.coalesce(tasks).mapInArrow(merging(summaries), PAYLOAD)
-    if tasks > MOST_SUMMARIES_COLLECTED:
-        partial = partial.repartition(math.isqrt(tasks), F.spark_partition_id())
-        partial = partial.mapInArrow(merging(_unwrap), PAYLOAD)
-    collected = [pickle.loads(row.payload) for row in partial.collect()]
+    def task(batches):
+        parts = summaries(batches)
+        if (first := next(parts, None)) is not None:
+            yield _wrap(reduce(merge, parts, first))
+
+    def merge_lists(left: list, right: list) -> list:
+        return [merge(*left, *right)] if left and right else left or right
+
+    partial = frame.mapInArrow(task, PAYLOAD)
+    if partial.rdd.getNumPartitions() > MOST_SUMMARIES_COLLECTED:
+        loaded = partial.rdd.map(lambda row: [pickle.loads(row.payload)])
+        collected = loaded.treeAggregate([], merge_lists, merge_lists, depth=3)
+    else:
+        collected = [pickle.loads(row.payload) for row in partial.collect()]
     return reduce(merge, collected) if collected else empty

@@ -65,6 +65,14 @@ SCHEMAS = {
     "part": """
         p_partkey bigint, p_name string, p_brand string, p_type string, p_size int,
         p_retailprice double""",
+    "coupon_campaigns": """
+        campaign_id bigint, campaign_type string, start_text string, end_text string""",
+    "coupon_offers": """
+        offer_id bigint, campaign_id bigint, coupon_id bigint, customer_id bigint,
+        redemption_status int""",
+    "customer_demographics": """
+        customer_id bigint, age_range string, marital_status string, rented int, family_size string,
+        no_of_children string, income_bracket int""",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "pages": "page_id bigint, url string, html string",

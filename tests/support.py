@@ -66,6 +66,15 @@ class Tables:
     def rows(self, statement: str, key=None) -> pd.DataFrame:
         return _indexed(self.sql(statement), key)
 
+    def cells(self, job: str, columns: str = "*") -> list[tuple]:
+        """The named columns of a job's result, in the order of their values."""
+        chosen = self.frame(job).select(*columns.split())
+        return list(map(tuple, chosen.orderBy(*chosen.columns).collect()))
+
+    def fill(self, name: str, columns: str, *rows: tuple, **shared) -> None:
+        """Add rows that list the named columns' values; those that a row leaves off are null."""
+        self.add(name, [dict(zip(columns.split(), row)) | shared for row in rows])
+
     def create_empty(self) -> None:
         for name in SCHEMAS:
             self.add(name, [])

@@ -4,7 +4,15 @@ import pytest
 from numpy.testing import assert_allclose
 
 from riskloom.models import centroids
-from riskloom.operators import balancing
+from riskloom.models.validation import Folds
+from riskloom.operators import balancing, cells, neighbours
+from riskloom.operators.sampling import stratified_folds
+from riskloom.operators.synthesis import plan_synthesis, synthesise
+from riskloom.plans.payments import resampling
+from riskloom.plans.payments.examples import as_examples, read_payments
+from riskloom.runtime.blocks import to_numpy
+from riskloom.runtime.workspace import materialize
+from tests import textbook
 
 
 def examples_of(spark, common: np.ndarray, rare: np.ndarray):
@@ -48,13 +56,13 @@ def test_a_single_class_is_left_as_it_is(spark, points):
     copies = balancing.random_copies(examples, balance).select(*balancing.RANDOM_METHODS)
     assert copies.collect() == [(1, 1, 1)] * 30
     assert centroids.common_class_centroids(examples, balance).isEmpty()
-    assert balancing.synthetic_rows(examples, balance, width=3).isEmpty()
+    assert balancing.synthetic_rows(examples, balance).isEmpty()
 
 
 @pytest.mark.parametrize("rare, made", [(1, 0), (2, 28)])
 def test_synthetic_rows_need_two_rare_ones(spark, points, rare, made):
     examples, balance = examples_of(spark, points[:30], np.ones((rare, 3)))
-    rows = balancing.synthetic_rows(examples, balance, width=3).collect()
+    rows = balancing.synthetic_rows(examples, balance).collect()
     assert [(row.label, row.features) for row in rows] == [(0, [1, 1, 1])] * made
 
 
@@ -62,3 +70,69 @@ def test_repeat_rows_unrolls_large_counts(spark):
     counted = spark.createDataFrame([("a", 0), ("b", 1), ("c", 1000), ("d", 2501)], ["tag", "n"])
     found = balancing.repeat_rows(counted, "n").groupBy("tag").count()
     assert sorted(found.collect()) == [("b", 1), ("c", 1000), ("d", 2501)]
+
+
+@pytest.mark.parametrize("width", [3, 28])
+def test_results_do_not_depend_on_the_number_of_cores(spark, monkeypatch, width):
+    monkeypatch.setattr(centroids, "CLUSTERED_AT_ONCE", 400)
+    monkeypatch.setattr(neighbours, "FEWEST_CELL_ROWS", 150)
+    x = np.random.default_rng(0).normal(size=(3600, width))
+    common, rare = x[:3000], x[3000:]
+    examples, balance = examples_of(spark, common, rare)
+
+    def with_cores(count: int) -> list:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", count)
+        rows = examples.repartition(count)
+        return [
+            centroids.common_class_centroids(rows, balance).toArrow().sort_by("centroid_no"),
+            balancing.synthetic_rows(rows, balance).toArrow().sort_by("synthetic_no"),
+        ]
+
+    centres, made = with_cores(2)
+    assert with_cores(12) == [centres, made]
+    inertia = textbook.squared_distances(common, to_numpy(centres["features"])).min(axis=1).sum()
+    assert inertia <= 1.25 * textbook.kmeans_inertia(common, len(rare), runs=1)
+    base, neighbour = (-to_numpy(made[name]) - len(common) for name in ("id", "neighbour_id"))
+    distances = textbook.squared_distances(rare, rare).clip(0) ** 0.5
+    assert (distances[base, neighbour] <= 1.1 * np.sort(distances)[base, 5]).mean() >= 0.95
+
+
+def test_centroids_beyond_the_largest_tree_of_cells(spark, monkeypatch, points):
+    monkeypatch.setattr(centroids, "CLUSTERED_AT_ONCE", 100)
+    monkeypatch.setattr(cells, "MOST_CELLS", 2)
+    centres = centroids.common_class_centroids(*examples_of(spark, points, points[:60])).toPandas()
+    assert sorted(centres.centroid_no) == list(range(1, 61))
+    assert_allclose(centres.members.to_numpy() @ np.stack(centres.features), points.sum(axis=0))
+
+
+def test_a_synthetic_row_is_left_out_with_either_parent():
+    block = {
+        "features": np.zeros((3, 1)),
+        "label": np.zeros(3),
+        "folds": np.array([[0], [0], [1]]),
+        "neighbour_folds": np.array([[0], [2], [1]]),
+        "synthetic": np.array([False, True, False]),
+    }
+    folds = Folds(3)
+    assert [folds.training(block, split)[1] for split in folds.splits] == [False, True, False, True]
+    counts = folds.collapsed(block)
+    assert counts["training"].ravel().tolist() == [1, 2, 2, 3]
+    assert counts["evaluated"].ravel().tolist() == [1, 1, 0, 0]
+
+
+def test_rows_made_in_a_pass_lie_towards_the_nearest_training_rows():
+    near = {"row": np.ones(8, int), "features": np.eye(8), "folds": np.c_[[1, 2, 2, 1, 2, 2, 2, 2]]}
+    block = {"id": np.array([5, -6]), "features": np.zeros((2, 8)), "neighbours": near}
+    seeds = {"row": np.array([0, 1]), "split": np.array([1, 1]), "count": np.array([9, 5000])}
+    ((seed, serial, rows),) = synthesise(plan_synthesis(block, seeds, folds=3))
+    assert set(seed) == {1} and serial.tolist() == list(range(5000))
+    assert_allclose((rows > 0).mean(axis=0), [0, 0.2, 0.2, 0, 0.2, 0.2, 0.2, 0], atol=0.02)
+    assert_allclose(np.quantile(rows.sum(axis=1), [0, 0.3, 1]), [0, 0.3, 1], atol=0.02)
+
+
+def test_the_comparison_holds_each_real_row_once(spark, tables):
+    examples = as_examples(read_payments(spark, tables.folder))
+    folded = materialize(examples.join(stratified_folds(examples, "id", "label", 10, 3), "id"))
+    (sizes,) = balancing.class_balance(examples)
+    centres = 27 * sizes.rare
+    assert resampling._resampled_folds(folded).count() == sizes.rare + sizes.common + centres

@@ -1,20 +1,20 @@
 """Models on small tables built to be awkward."""
 
-from itertools import islice
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 
-from riskloom.models import trees
+from riskloom.models import hazards, newton, trees
+from riskloom.models.deep_trees import tree_nodes
 from riskloom.models.hazards import fit_hazards
 from riskloom.models.kmeans import fit_kmeans
 from riskloom.models.linear import fit_least_squares
+from riskloom.models.logistic import LogisticModel, fit_logistic
 from riskloom.models.prototypes import fit_prototypes
 from riskloom.models.search import choose_classifier
-from riskloom.models.validation import Folds
+from riskloom.models.validation import Folds, mean_fold_auc
 from riskloom.operators.encoding import fit_encoder
 from riskloom.plans.payments.examples import FEATURES
 from riskloom.plans.vehicles.listings import MEASURES
@@ -60,7 +60,7 @@ def test_trees_equal_exhaustive_ones_when_bins_hold_every_value(spark, monkeypat
     examples = spark.createDataFrame(pa.table(table))
     edges = trees.bin_edges(examples, 32)
     with blocks.RowBlocks(examples, trees.with_fold_uses(edges, folds)) as rows:
-        *_, grown = islice(trees.grow_trees(rows, edges, 3, [(s, "gini") for s in folds.splits]), 3)
+        grown = trees.finished_trees(rows, len(folds.splits), edges, 3, trees.Growth(max_depth=3))
     for tree, out in zip(grown, (0, 1, -1)):
         training, evaluated = (fold != out) & (fold >= 0), fold == out
         for depth in (2, 3):
@@ -69,6 +69,61 @@ def test_trees_equal_exhaustive_ones_when_bins_hold_every_value(spark, monkeypat
             assert tree.pruned(depth).confusion().trace() == (expected == y[evaluated]).sum()
 
 
+def test_thresholds_are_quantiles_of_all_rows(spark):
+    frame = spark.range(100_000).selectExpr("array(1e6 + id, double(id = 77)) as features")
+    wide, flag = trees.bin_edges(frame, 4)
+    assert_allclose(wide - 1e6, [25_000, 50_000, 75_000], atol=150)
+    assert list(flag) == [0.5, np.inf, np.inf]
+
+
+def test_limits_hold_and_a_tree_is_the_same_however_much_is_left_to_tasks(spark):
+    random = np.random.default_rng(0)
+    x = random.integers(0, 20, (3000, 3)) * 1.0
+    y = (x @ [1, 2, -1] + random.normal(0, 5, len(x)) > 20).astype(int)
+    table = pa.table({"features": x.tolist(), "label": y, "held_out": np.arange(len(x)) % 4 == 0})
+    growths = {
+        "leaf": trees.Growth(max_depth=5, min_leaf_rows=60),
+        "split": trees.Growth("entropy", max_depth=5, min_split_rows=300),
+        "few": trees.Growth(max_leaves=3),
+        "two_levels": trees.Growth(max_depth=2),
+    }
+    nodes, other = (
+        tree_nodes(spark.createDataFrame(table), growths, 2, task_rows).toPandas()
+        for task_rows in (500, 9000)
+    )
+    nodes, other = (one.set_index(["model", "path"]).sort_index() for one in (nodes, other))
+    assert nodes.training.map(list).equals(other.training.map(list))
+    rows, is_leaf = nodes.training.map(sum), nodes.feature.isna()
+    assert rows[is_leaf]["leaf"].min() >= 60 and rows[~is_leaf]["split"].min() >= 300
+    assert (nodes.held_out[is_leaf].map(sum).groupby("model").sum() == 750).all()
+
+    impurity = nodes.training["two_levels"].map(np.array).map(trees.CRITERIA["gini"])
+    best = max("LR", key=lambda side: impurity[side] - impurity[side + "L"] - impurity[side + "R"])
+    assert set(nodes.loc["few"].index) == {"", "L", "R", best + "L", best + "R"}
+
+
+def test_fold_aucs_are_exact_for_scores_that_barely_differ(spark):
+    x = np.random.default_rng(0).integers(0, 30, (900, 2)) * 1.0
+    y, fold, folds = (x @ [1, 1] + np.arange(900) % 17 > 38) * 1, np.arange(900) % 3, Folds(3)
+    table = pa.table({"features": x.tolist(), "label": y, "folds": fold[:, None].tolist()})
+    candidates = {axis: [LogisticModel(1e-9 * np.eye(3)[axis])] * 3 for axis in (0, 1)}
+    with blocks.RowBlocks(spark.createDataFrame(table), folds.collapsed) as rows:
+        found = mean_fold_auc(rows, folds, candidates)
+    for axis, auc in found.items():
+        exact = [textbook.auc(y[fold == out], x[fold == out, axis]) for out in range(3)]
+        assert auc == pytest.approx(np.mean(exact), abs=1e-12)
+
+
+def test_a_fit_that_runs_out_of_steps_raises(spark, monkeypatch):
+    monkeypatch.setattr(newton, "MOST_PASSES", 2)
+    monkeypatch.setattr(hazards, "MOST_STEPS", 1)
+    frame = spark.range(200).selectExpr(
+        "id % 7 as x", "array(double(x)) as features", "int(x + id % 5 > 5) as label", "id % 9 days"
+    )
+    pytest.raises(newton.NotConverged, fit_logistic, frame, 1)
+    pytest.raises(newton.NotConverged, fit_hazards, frame, ["x"], "days", "label")
+
+
 def test_the_search_picks_trees_where_no_line_or_bell_curve_fits(spark, tmp_path):
     examples = spark.range(3000).selectExpr(
         "id",

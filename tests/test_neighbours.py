@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from riskloom.operators import cell_search, neighbours
+from riskloom.operators import cell_search, cells, neighbours
 from riskloom.operators.impute import fill_iteratively, nearest_fills
 from riskloom.operators.outliers import outlier_factors
 from tests import textbook
@@ -45,6 +45,24 @@ def test_search_in_other_folds_is_exact(spark, metric):
     assert neighbour_ids(found) == expected
 
 
+def test_crowded_cells_are_split_on_both_sides_and_stay_exact(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MOST_CELL_QUERIES", 40)
+    monkeypatch.setattr(cells, "MOST_CELLS", 3)
+    loads = []
+
+    def watched(side, slots, rows):
+        if "point" not in side.columns:
+            loads.extend(row["count"] for row in side.groupBy("slot").count().collect())
+        return cells.by_slot(side, slots, rows)
+
+    monkeypatch.setattr(neighbours, "by_slot", watched)
+    x, queries = grid_points(), np.random.default_rng(1).normal(4, 0.3, (300, 3))
+    index = neighbours.NeighbourIndex(as_frame(spark, x), 4)
+    found = neighbour_ids(index.search(as_frame(spark, queries)))
+    assert found == [list(textbook.nearest(row, x, True, 4)[0]) for row in queries]
+    assert index.cells.parts > 1 and max(loads) < 60
+
+
 def test_groups_are_searched_apart_however_small(spark):
     x = grid_points()
     ids = np.arange(len(x))

@@ -5,12 +5,15 @@ from decimal import Decimal
 import pytest
 
 from riskloom.__main__ import main
+from riskloom.operators.impute import Filler
+from riskloom.sources import model_store, storage
+from riskloom.sources import output as publishing
 from riskloom.sources.database import Database
 from riskloom.sources.documents import from_column_documents, to_column_documents
 from riskloom.sources.files import read_csv
 from riskloom.sources.model_store import load_model
 from riskloom.sources.output import JobOutput
-from tests.support import assert_same_rows, published
+from tests.support import assert_same_rows, published, report
 
 # Made up for these tests.
 AWKWARD_TEXTS = [
@@ -90,7 +93,7 @@ def test_tasks_that_commit_twice_append_once(spark, connection, monkeypatch):
 def test_only_model_classes_are_loaded(spark, tmp_path):
     (tmp_path / "model.json").write_text('{"@model": "os:getcwd"}')
     with pytest.raises(ValueError, match="not a model class"):
-        load_model(spark, str(tmp_path / "model.json"))
+        load_model(spark, str(tmp_path))
 
 
 def capture(number: int, kind: str, target: str, body: str | None, day: int = 1) -> dict:
@@ -162,6 +165,37 @@ def test_a_failed_rerun_leaves_the_last_edition_in_force(spark, tmp_path):
     assert sorted(published(tmp_path, "numbers").id) == [0, 1, 2]
 
 
+def test_a_crash_while_switching_leaves_the_last_table_model_and_report(spark, tmp_path, monkeypatch):
+    output = JobOutput(spark, "numbers", str(tmp_path))
+
+    def steps(n: int) -> list:
+        table, model = spark.range(n), Filler({"a": n})
+        return [lambda: output.csv(table), lambda: output.model(model), lambda: output.report("n", [n])]
+
+    def break_off(session, path: str, text: str) -> None:
+        if text:
+            storage.write_text(session, path, text[:2])
+        raise OSError("this crash is made up for the test")
+
+    for step in steps(3):
+        step()
+    with monkeypatch.context() as patch:
+        patch.setattr(publishing, "write_text", break_off)
+        patch.setattr(model_store, "write_text", break_off)
+        for step in steps(5):
+            pytest.raises(OSError, step)
+    assert read_csv(spark, output.current(), "id long").count() == 3
+    assert output.saved_model() == Filler({"a": 3}) and report(tmp_path, "numbers", "n") == [3]
+    assert output.model(Filler({"a": 7})) == Filler({"a": 7})
+
+
+@pytest.mark.parametrize("rows", [2, 2000])
+def test_reports_of_any_size_have_one_place_and_form(spark, tmp_path, rows):
+    table = spark.range(rows).selectExpr("nullif(id, 0) as n")
+    JobOutput(spark, "numbers", str(tmp_path)).report("all", table)
+    assert report(tmp_path, "numbers", "all") == [{"n": n or None} for n in range(rows)]
+
+
 def test_recommendations_are_published_per_business(tables, tmp_path):
     advice = tables.run("product_recommendations", out_dir=str(tmp_path))
     for business, rows in advice.groupby("business"):
