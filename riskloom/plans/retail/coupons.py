@@ -1,15 +1,35 @@
-"""Features for predicting which customers redeem a coupon."""
+"""Which customers redeem a coupon: features of their shopping, and a model of the offers."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.dates import span_lengths
+from riskloom.functions.dates import short_date, span_lengths
+from riskloom.models.logistic import fit_logistic
+from riskloom.models.scorer import Preparation, Scorer
+from riskloom.operators.encoding import fit_indicators
+from riskloom.operators.evaluation import binary_summary
+from riskloom.operators.impute import Filler
 from riskloom.operators.joins import attach, with_group_totals, with_totals
-from riskloom.operators.reshape import wide_aggregate
-from riskloom.runtime.workspace import materialize
+from riskloom.operators.reshape import numeric_columns, wide_aggregate
+from riskloom.operators.scaling import column_spreads, scaler_from_spreads
+from riskloom.runtime.workspace import concurrently, materialize
+from riskloom.sources.output import JobOutput
 from riskloom.sources.tables import read_table
 
-__all__ = ["coupon_transactions", "coupon_customer_features"]
+__all__ = [
+    "coupon_transactions",
+    "coupon_customer_features",
+    "coupon_redemption_features",
+    "coupon_redemption_scores",
+]
+
+OFFER_COLUMNS = ["offer_id", "campaign_id", "coupon_id", "customer_id", "redemption_status"]
+OFFER_CATEGORIES = [
+    *("campaign_type", "coupon_id", "age_range", "marital_status", "rented", "family_size"),
+    *("no_of_children", "income_bracket"),
+]
 
 # An item has the coupon of its size up to this size, and a promoted item one more, numbered higher.
 LARGEST_SIZE_WITH_COUPON = 40
@@ -93,6 +113,55 @@ def coupon_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide_aggregate(transactions, "customer_id", CUSTOMER_AGGREGATES)
 
 
+def coupon_redemption_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modelling table of offers: campaign, days bought, shopping habits and household."""
+    campaigns = read_table(spark, data_dir, "coupon_campaigns").select(
+        "campaign_id",
+        "campaign_type",
+        short_date("start_text").alias("start_date"),
+        short_date("end_text").alias("end_date"),
+    )
+    offers = read_table(spark, data_dir, "coupon_offers")
+    households = read_table(spark, data_dir, "customer_demographics")
+    return redemption_features(offers, campaigns, coupon_transactions(spark, data_dir), households)
+
+
+def coupon_redemption_scores(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    later_from: date = date(2000, 1, 1),
+    cost: float = 0.3,
+) -> DataFrame:
+    """Each offer's chance of being redeemed, learned from the campaigns before ``later_from``.
+
+    The model is a logistic regression on indicators of the categories and on the standardised
+    numbers, whose gaps take the training mean. It is judged on the labelled later offers.
+    """
+    output = JobOutput(spark, "coupon_redemption_scores", out_dir)
+    is_later = F.coalesce(F.col("start_date") >= later_from, F.lit(False))
+    table = materialize(coupon_redemption_features(spark, data_dir).withColumn("is_later", is_later))
+    training = table.where("not is_later and redemption_status in (0, 1)")
+    numbers = numeric_columns(table.drop(*OFFER_COLUMNS, *OFFER_CATEGORIES))
+    spreads, encoder = concurrently(
+        spark,
+        lambda: column_spreads(training, numbers),
+        lambda: fit_indicators(training, OFFER_CATEGORIES),
+    )
+    means = Filler({name: spread.mean for name, spread in spreads.items()}).or_zero()
+    steps = [means, scaler_from_spreads(spreads, "standard"), encoder]
+    preparation = Preparation(steps, numbers + encoder.columns, encoder.sparse)
+    examples = preparation.transform(training).withColumnRenamed("redemption_status", "label")
+    model = fit_logistic(examples, len(preparation.columns), cost, encoder.sparse)
+
+    scored = output.model(Scorer(preparation, model)).transform(table, "p_redeem")
+    predicted = "int(p_redeem > 0.5) as predicted"
+    scored = materialize(scored.selectExpr(*OFFER_COLUMNS, "is_later", "p_redeem", predicted))
+    output.csv(scored)
+    output.report("later", binary_summary(scored.where("is_later"), "redemption_status", "p_redeem"))
+    return scored
+
+
 def redemption_features(
     offers: DataFrame, campaigns: DataFrame, transactions: DataFrame, customers: DataFrame
 ) -> DataFrame:
