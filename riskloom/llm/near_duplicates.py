@@ -1,10 +1,11 @@
 """Groups of near-duplicate documents: circulant MinHash, banding, and exact verification.
 
 1. Documents with the same shingle set collapse into the one with the smallest id.
-2. Sets that agree in a band of their signatures share a bucket.
-3. A task takes a bucket, or a block of a large one, compares the full sets, and returns one link
-   per member it could tie to an earlier one. Pairs never become rows.
-4. In a bucket of several blocks, members that are still apart meet block by block, unless their
+2. Sets that agree in a band of their signatures share a bucket. Buckets with the same first member
+   overlap heavily and form one pool, so that a text is sent to few places.
+3. A task takes a pool, or a block of a large one, compares the full sets, and returns one link per
+   member it could tie to an earlier one. Pairs never become rows.
+4. In a pool of several blocks, members that are still apart meet block by block, unless their
    count of shared shingles proves that they cannot be linked.
 5. Connected components turn the links into groups.
 """
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.components import connected_components
-from riskloom.llm.frames import broadcast_if_small, join_salted
+from riskloom.llm.frames import join_salted
 from riskloom.llm.shingles import band_keys, shingle_sets, signature, spanning_links
 from riskloom.llm.texts import Texts, as_lists, chunks, map_texts
 from riskloom.operators.joins import attach
@@ -28,6 +29,9 @@ from riskloom.runtime.workspace import materialize
 # What a member of a block counts for besides its text, so that short texts are bounded in number.
 MEMBER_BYTES = 500
 
+# One member in so many visits a second block of its pool, which ties a large group together.
+VISITOR_RATIO = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -35,7 +39,7 @@ class Similarity:
 
     With the default banding a pair right at 80 percent shares no bucket about once in eight
     million times, and a closer pair far more rarely. ``block_bytes`` is about how much text of one
-    bucket goes to one task; it has no bearing on the result.
+    pool goes to one task; it has no bearing on the result.
     """
 
     shingle_words: int = 5
@@ -66,7 +70,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     changed = materialize(
         _groups(docs, similarity).where("not kept or repeated").select("doc_id", "version", "kept")
     )
-    untouched = docs.join(broadcast_if_small(changed.select("doc_id"), 16), "doc_id", "left_anti")
+    untouched = docs.join(changed.select("doc_id"), "doc_id", "left_anti")
     repeated = changed.where("kept").selectExpr("struct(doc_id, version) as name")
     name = F.struct("doc_id", F.xxhash64("text").alias("version")).alias("name")
     rows = docs.select(F.struct("*").alias("row"), name)
@@ -85,12 +89,11 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     copies = materialize(same.where("n_rows > 1"))
 
     firsts = worded.groupBy("digest").agg(F.min_by(F.struct("*"), "doc_id").alias("first"))
-    members = _shared_buckets(firsts.select("first.*").withColumnRenamed("doc_id", "node"))
+    members = _pools(firsts.select("first.*").withColumnRenamed("doc_id", "node"))
     candidates = _texts_of(members, texts.withColumnRenamed("doc_id", "node"))
-    blocks = F.ceil(F.col("bucket_bytes") / similarity.block_bytes)
-    tile = F.struct("bucket", F.pmod(F.xxhash64("bucket", "node"), blocks)).alias("tile")
-    roots = connected_components(_verified(members.select(tile, "node"), candidates, similarity))
-    crowded = members.where(blocks > 1)
+    members = members.withColumn("blocks", F.ceil(F.col("pool_bytes") / similarity.block_bytes))
+    roots = connected_components(_verified(_tiles_of_one_block(members), candidates, similarity))
+    crowded = members.where("blocks > 1")
     if not crowded.isEmpty():
         tiles = _tiles_across_blocks(_unsettled(crowded, candidates, roots, similarity), similarity)
         roots = connected_components(roots.union(_verified(tiles, candidates, similarity)))
@@ -125,33 +128,31 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return chosen.select("doc_id", "repeated", "one.*")
 
 
-def _shared_buckets(sets: DataFrame) -> DataFrame:
-    """The members of buckets that have several. Buckets with the very same members count once."""
+def _pools(sets: DataFrame) -> DataFrame:
+    """One row per ``pool`` and member, with the size of each. A set alone in a bucket is in none."""
     sets = materialize(sets.select("node", "version", "n_shingles", "n_bytes", "buckets"))
     entries = sets.select("node", F.explode("buckets").alias("bucket"))
-    sizes = materialize(entries.groupBy("bucket").agg(F.count("*").alias("n_rows")).where("n_rows > 1"))
-    shared = join_salted(entries, sizes, "bucket", "node", row_bytes=16)
-    shared = materialize(shared.join(sets.drop("buckets"), "node"))
-    described = shared.groupBy("bucket").agg(
-        F.min("node").alias("first"),
-        F.bit_xor(F.xxhash64("node")).alias("membership"),
-        F.count("*").alias("n_rows"),
-        F.sum("n_bytes").alias("bucket_bytes"),
-    )
-    distinct = described.groupBy("first", "membership", "n_rows", "bucket_bytes").agg(
-        F.min("bucket").alias("bucket")
-    )
-    buckets = materialize(distinct.drop("first", "membership"))
-    return materialize(join_salted(shared, buckets, "bucket", "node"))
+    n_rows = F.count("*").alias("n_rows")
+    shared = entries.groupBy("bucket").agg(F.min("node").alias("pool"), n_rows).where("n_rows > 1")
+    pooled = join_salted(entries, materialize(shared), "bucket", "node").select("pool", "node")
+    members = materialize(pooled.distinct().join(sets.drop("buckets"), "node"))
+    sizes = members.groupBy("pool").agg(F.sum("n_bytes").alias("pool_bytes"), n_rows)
+    return materialize(join_salted(members, materialize(sizes), "pool", "node"))
 
 
 def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """``node`` and ``text`` of the members, fetched from the corpus once."""
-    wanted = broadcast_if_small(materialize(members.select("node", "version").distinct()), 32)
-    fetched = texts.join(wanted, ["node", "version"], "left_semi")
+    """``node`` and ``text`` of the members."""
+    fetched = texts.join(members.select("node", "version"), ["node", "version"], "left_semi")
     return fetched.select("node", "text").dropDuplicates(["node"])
 
 
+def _tiles_of_one_block(members: DataFrame) -> DataFrame:
+    visits = f"sequence(0, int(pmod(xxhash64(node), {VISITOR_RATIO}) = 0))"
+    blocks = f"array_distinct(transform({visits}, n -> pmod(xxhash64(pool, node, n), blocks)))"
+    dealt = members.selectExpr("pool", "node", f"explode({blocks}) as block")
+    return dealt.selectExpr("struct(pool, block) as tile", "node")
+
+
 def _verified(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links from ``node`` to ``root`` that span the similar members of each ``tile``."""
 
@@ -175,7 +176,7 @@ def _verified(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 def _unsettled(
     crowded: DataFrame, texts: DataFrame, roots: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """The members of large buckets that could still be linked to another group, with ``root``.
+    """The members of large pools that could still be linked to another group, with ``root``.
 
     A member has at most ``n_shared`` shingles in common with anyone outside its group. That rules
     out those that only share a passage, and edited copies that are too far from all others.
@@ -199,26 +200,26 @@ def _unsettled(
     possible = materialize(
         crowded.join(counts, "node").where(f"100 * n_shared >= {percent} * n_shingles")
     )
-    smallest = possible.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"))
+    smallest = possible.groupBy("pool").agg(F.min("n_shingles").alias("smallest"))
     enough = f"100 * n_shared >= {percent} * (n_shingles + smallest - n_shared)"
-    return materialize(attach(possible, smallest, "bucket").where(enough))
+    return materialize(attach(possible, smallest, "pool").where(enough))
 
 
 def _tiles_across_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles of two blocks each. A bucket's largest group is not compared with itself."""
-    groups = members.groupBy("bucket", "root").agg(F.sum("n_bytes").alias("n_bytes"))
-    layout = groups.groupBy("bucket").agg(
+    """Tiles of two blocks each. A pool's largest group is not compared with itself."""
+    groups = members.groupBy("pool", "root").agg(F.sum("n_bytes").alias("n_bytes"))
+    layout = groups.groupBy("pool").agg(
         F.max_by("root", F.struct("n_bytes", "root")).alias("largest"),
         F.ceil(F.max("n_bytes") / similarity.block_bytes).alias("settled"),
         F.ceil((F.sum("n_bytes") - F.max("n_bytes")) / similarity.block_bytes).alias("loose"),
     )
-    dealt = attach(members, layout.where("loose > 0"), "bucket", "inner").selectExpr(
-        "bucket",
+    dealt = attach(members, layout.where("loose > 0"), "pool", "inner").selectExpr(
+        "pool",
         "node",
         """if(root = largest, loose + pmod(xxhash64(node), settled), pmod(xxhash64(node), loose))
             as block""",
         "explode(sequence(0, if(root = largest, loose, loose + settled) - 1)) as other",
     )
     return dealt.selectExpr(
-        "struct(bucket, least(block, other), greatest(block, other)) as tile", "node"
+        "struct(pool, least(block, other), greatest(block, other)) as tile", "node"
     )

@@ -49,7 +49,7 @@ def test_groups_of_the_whole_corpus_equal_brute_force(spark, tables):
     assert records(jobs.near_duplicate_components(spark, tables.folder)) == wanted
 
 
-def test_no_link_is_lost_when_buckets_are_cut_into_blocks(spark, settings):
+def test_no_link_is_lost_when_pools_are_cut_into_blocks(spark, settings):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     words = prose(0, 400).split()
     texts = [edited(prose(1, 150), seed % 6 + 1, seed) for seed in range(70)]
