@@ -28,15 +28,19 @@ from riskloom.runtime.workspace import materialize
 SENTENCE_ENDS = list(b".!?")
 CLOSERS = list(b"\"')]")
 
+# In a run-on sentence, about one word in so many ends a part.
+WORDS_PER_PART = 4
+
 RANGES = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
 @dataclass(frozen=True)
 class SpanRule:
-    """A span starts at every sentence and takes ``sentences`` of them.
+    """A span is a shortest run of ``sentences`` sentences, one from and one up to every sentence.
 
     It goes on until it has ``min_words``, since a few short sentences repeat by chance, and it
-    stops early at ``enough_words``, so that a passage of one or two long sentences is found too.
+    stops early at ``enough_words``. A sentence that is longer than that counts as several, parted
+    after words that their hash picks, so passages are found in run-on text too.
     """
 
     sentences: int = 3
@@ -70,7 +74,9 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     hashes = map_texts("text", "array<long>", lambda: distinct_spans).alias("spans")
     spans = docs.where("doc_id is not null").select("doc_id", hashes)
     spans = spans.select("doc_id", F.explode("spans").alias("span"))
-    counted = spans.groupBy("span").agg(F.min("doc_id").alias("first"), F.count("*").alias("n_rows"))
+    counted = spans.groupBy("span").agg(
+        F.min("doc_id").alias("first"), F.count("*").alias("n_rows")
+    )
     repeated = materialize(counted.where("n_rows > 1"))
     later = join_salted(spans, repeated, "span", "doc_id").where("doc_id > first")
     seen = later.groupBy("doc_id").agg(F.collect_set("span").alias("seen"))
@@ -94,37 +100,55 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
 
 class Spans:
-    """The sentences of some texts, and the span that starts at each if the text is long enough."""
+    """The sentences of some texts and their spans. A span runs from ``firsts`` to ``ends``."""
 
     def __init__(self, texts: Texts, rule: SpanRule):
-        words = Words(texts)
-        data = np.frombuffer(texts.raw, np.uint8)
-        is_closed = np.isin(data[words.ends - 1], CLOSERS) & (words.ends - words.starts > 1)
-        is_edge = np.append(True, np.isin(data[words.ends - 1 - is_closed], SENTENCE_ENDS))
-        is_edge[np.searchsorted(words.starts, np.flatnonzero(data == ord("\n")))] = True
-        edges = np.flatnonzero(is_edge)
+        words = Words(texts.lower())
+        edges = _sentence_edges(texts, words, rule)
 
         # A sentence takes the white space after it along, up to the end of its text.
         self.sentence_rows = words.rows[edges[:-1]]
         self.sentence_bounds = np.searchsorted(edges, words.bounds)
         self.sentence_starts = words.starts[edges[:-1]]
-        following = np.append(words.starts, len(data))[edges[1:]]
+        following = np.append(words.starts, len(texts.raw))[edges[1:]]
         self.sentence_ends = np.minimum(following, texts.bounds[self.sentence_rows + 1] - 1)
 
-        firsts = np.arange(len(edges) - 1)
-        shortest = np.searchsorted(edges, edges[:-1] + rule.min_words)
-        longest = np.searchsorted(edges, edges[:-1] + rule.enough_words)
-        ends = np.clip(firsts + rule.sentences, shortest, longest)
-        fits = ends <= self.sentence_bounds[self.sentence_rows + 1]
-        self.firsts, self.ends, self.rows = firsts[fits], ends[fits], self.sentence_rows[fits]
+        firsts, ends = _shortest_runs(edges, rule)
+        rows = self.sentence_rows[firsts]
+        fits = ends <= self.sentence_bounds[rows + 1]
+        self.firsts, self.ends, self.rows = firsts[fits], ends[fits], rows[fits]
 
-        cuts, packed = offsets(words.ends - words.starts)[edges], words.packed.lower()
+        cuts, packed = offsets(words.ends - words.starts)[edges], words.packed
         ranges = zip(cuts[self.firsts].tolist(), cuts[self.ends].tolist())
         digests = [xxhash.xxh3_64_intdigest(packed[start:end]) for start, end in ranges]
         self.hashes = np.array(digests, np.uint64).view(np.int64)
         self.keys = _keys(self.hashes, self.rows)
 
 
+def _sentence_edges(texts: Texts, words: Words, rule: SpanRule) -> np.ndarray:
+    """The number of words before each sentence, and in all."""
+    data = np.frombuffer(texts.raw, np.uint8)
+    is_closed = np.isin(data[words.ends - 1], CLOSERS) & (words.ends - words.starts > 1)
+    is_edge = np.append(True, np.isin(data[words.ends - 1 - is_closed], SENTENCE_ENDS))
+    is_edge[np.searchsorted(words.starts, np.flatnonzero(data == ord("\n")))] = True
+    sizes = np.diff(np.flatnonzero(is_edge))
+    runs_on = np.repeat(sizes > rule.enough_words, sizes)
+    is_edge[1:] |= runs_on & (words.hashes() % WORDS_PER_PART == 0)
+    return np.flatnonzero(is_edge)
+
+
+def _shortest_runs(edges: np.ndarray, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the end of the shortest span from each sentence, and of that up to each."""
+    firsts = np.arange(len(edges) - 1)
+    shortest = np.searchsorted(edges, edges[:-1] + rule.min_words)
+    longest = np.searchsorted(edges, edges[:-1] + rule.enough_words)
+    ends = np.clip(firsts + rule.sentences, shortest, longest)
+    # A span also stretches to each end that comes before the end of the next sentence's span.
+    stretches = np.diff(ends, append=len(edges)).clip(1)
+    further = np.arange(stretches.sum()) - offsets(stretches)[:-1].repeat(stretches)
+    return firsts.repeat(stretches), ends.repeat(stretches) + further
+
+
 def _keys(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Equal only for the same span in the same text."""
     return hashes.view(np.uint64) ^ (rows.astype(np.uint64) * ODD_MULTIPLIER)

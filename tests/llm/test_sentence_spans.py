@@ -1,7 +1,9 @@
 import re
 
+import xxhash
+
 from riskloom.llm import jobs
-from riskloom.llm.sentence_spans import SpanRule, remove_repeated_spans
+from riskloom.llm.sentence_spans import remove_repeated_spans
 from tests.llm.corpus import (
     ODD_ROWS,
     assert_clashes_survive,
@@ -12,21 +14,35 @@ from tests.llm.corpus import (
 )
 
 
-def brute_force(texts: list[str], rule: SpanRule = SpanRule()) -> list[str]:
+def sentences_of(text: str) -> list[str]:
+    found = []
+    for sentence in re.findall(r"""(?=\S).*?(?:[.!?]["')\]]?(?=\s)|$)\s*""", text, re.A | re.M):
+        words, part = re.findall(r"\S+\s*", sentence, re.A), ""
+        for word in words:
+            part += word
+            if len(words) > 30 and xxhash.xxh3_64_intdigest(word.encode().lower().strip()) % 4 == 0:
+                found, part = [*found, part], ""
+        found += [part] * bool(part)
+    return found
+
+
+def brute_force(texts: list[str]) -> list[str]:
     seen, results = set(), []
     for text in texts:
-        sentences = re.findall(r"""(?=\S).*?(?:[.!?]["')\]]?(?=\s)|$)\s*""", text, re.A | re.M)
+        sentences = sentences_of(text)
         words, gone = [sentence.encode().lower().split() for sentence in sentences], set()
+
+        def suffices(first: int, end: int) -> bool:
+            return sum(map(len, words[first:end])) >= (20 if end - first >= 3 else 30)
+
         for first in range(len(sentences)):
-            span = []
             for end in range(first + 1, len(sentences) + 1):
-                span += words[end - 1]
-                long_enough = end - first >= rule.sentences and len(span) >= rule.min_words
-                if long_enough or len(span) >= rule.enough_words:
-                    if b"".join(span) in seen:
-                        gone.update(range(first, end))
-                    seen.add(b"".join(span))
+                if suffices(first + 1, end) and suffices(first, end - 1):
                     break
+                if suffices(first, end):
+                    span = b"".join(sum(words[first:end], []))
+                    gone.update(range(first, end) if span in seen else [])
+                    seen.add(span)
         kept = [sentence for place, sentence in enumerate(sentences) if place not in gone]
         results.append(re.match(r"\s*", text, re.A)[0] + "".join(kept))
     return results
@@ -36,7 +52,9 @@ def test_the_whole_corpus_equals_brute_force(spark, tables):
     texts = tables.rows("FROM documents", "doc_id").text.tolist()
     found = records(jobs.documents_without_repeats(spark, tables.folder))
     assert [row["text"] for row in found] == brute_force(texts)
-    assert [row["has_repeats"] for row in found] == [row["text"] != text for row, text in zip(found, texts)]
+    assert [row["has_repeats"] for row in found] == [
+        row["text"] != text for row, text in zip(found, texts)
+    ]
     for row, text in zip(found, texts):
         for cut in reversed(row["removed"]):
             text = text[: cut["start"]] + text[cut["end"] :]
@@ -64,6 +82,12 @@ def test_short_runs_stay_and_long_sentences_go(spark):
     assert found == [texts[0], "Yes. No. Maybe.\nÉtoile 🙂\nEnd", f"{prose(3, 24)} Between. "]
 
 
+def test_a_passage_is_found_in_text_without_punctuation(spark):
+    texts = [f"{prose(n, 40)} {prose(0, 55)} {prose(-n - 9, 40)}".replace(".", "") for n in (1, 2)]
+    first, second = records(remove_repeated_spans(documents(spark, texts)))
+    assert first["text"] == texts[0] and 80 <= len(second["text"].split()) < 95
+
+
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, (9, prose(6)), (10, prose(7, 200_000)[-1_000:])]
     found = records(remove_repeated_spans(with_clashes(documents(spark, rows), "removed")))
