@@ -9,6 +9,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import groupby, product
 from typing import NamedTuple
 
 import numpy as np
@@ -55,6 +56,8 @@ LINK_SHARE = 0.7
 
 
 class Node(NamedTuple):
+    """``label`` is a box's tag and first name. ``headline`` says whether an h1 lies in it."""
+
     parent: int
     label: str
     headline: bool
@@ -62,7 +65,8 @@ class Node(NamedTuple):
 
 @dataclass(slots=True)
 class Box:
-    tag: str
+    """An ``unwanted`` box is furniture for certain, a ``suspect`` one unless it has the story."""
+
     label: str
     parent: "Box | None"
     in_article: bool = False
@@ -83,16 +87,81 @@ def outline(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
     Left out is what the page alone shows to be furniture: hidden parts, parts that are tagged or
     named as such, and boxes of nothing but links.
     """
-    boxes, blocks = _read(html)
-    blocks = [(box, text) for box, text, is_links in blocks if box.has_prose or not is_links]
+    reader = _Reader()
+    parts = [*MARKUP.split(html), None, "/", "html", ""]
+    for text, slash, name, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
+        if text:
+            reader.add_text(text)
+        if name:
+            reader.add_tag(name.lower(), attributes, is_end=bool(slash))
+    blocks = [(box, text) for box, text, is_links in reader.blocks if box.has_prose or not is_links]
+    _keep_boxes_with_content(reader.boxes, blocks)
+    layout = _folded(reader.boxes)
+    return layout, [(box.node, text) for box, text in blocks if box.node is not None]
+
+
+class _Reader:
+    """Gathers a page's boxes, and each block with its box and whether it is mostly links."""
+
+    def __init__(self):
+        self.boxes, self.blocks = [Box("", None)], []
+        self.stack, self.open_tags = [("", self.boxes[0])], Counter()
+        self.pieces, self.link_chars, self.links, self.in_link = [], 0, 0, False
+
+    def add_text(self, text: str) -> None:
+        self.pieces.append(unescape(text))
+        self.link_chars += len(text) * self.in_link
+
+    def add_tag(self, name: str, attributes: str, is_end: bool) -> None:
+        if name == "a":
+            self.in_link = not is_end and "href" in attributes.lower()
+            self.links += self.in_link
+        elif name == "br":
+            self.pieces.append(" ")
+        elif name in ("hr", "body", "html"):
+            self._end_block()
+        elif name in PROSE or name in CONTAINERS:
+            self._end_block()
+            if is_end:
+                self._close(name)
+            else:
+                self._open(name, attributes)
+
+    def _end_block(self) -> None:
+        tag, box = self.stack[-1]
+        if block := " ".join("".join(self.pieces).split()):
+            is_links = self.link_chars >= LINK_SHARE * len(block) and tag != "h1"
+            is_menu = self.links > 1 and 2 * self.link_chars >= len(block) and tag not in PROSE
+            box.has_prose |= not is_links or box.label == "article"
+            box.headline |= tag == "h1"
+            if not is_menu and not box.unwanted:
+                self.blocks.append((box, block, is_links))
+        self.pieces, self.link_chars, self.links = [], 0, 0
+
+    def _open(self, name: str, attributes: str) -> None:
+        while (last := self.stack[-1][0]) == "p" or last in ENDED_BY.get(name, ()):
+            self._close(last)
+        box = self.stack[-1][1]
+        if inner := (attributes or name in CONTAINERS) and _box(name, attributes, box):
+            self.boxes.append(inner)
+        self.stack.append((name, inner or box))
+        self.open_tags[name] += 1
+
+    def _close(self, name: str) -> None:
+        closed, self.in_link = None, False
+        while closed != name and self.open_tags[name]:
+            closed, _ = self.stack.pop()
+            self.open_tags[closed] -= 1
+
+
+def _keep_boxes_with_content(boxes: list[Box], blocks: list[tuple[Box, str]]) -> None:
+    """From the last box up, hang each that stays under its parent and number its shape."""
     for box, text in blocks:
-        if not box.unwanted:
-            box.chars, box.has_text = box.chars + len(text), True
-    total = sum(box.chars for box in boxes)
-    shapes = {}
+        box.chars, box.has_text = box.chars + len(text), True
+    total, shapes = sum(box.chars for box in boxes), {}
     for box in reversed(boxes):
         box.children.reverse()
-        runs = [b.shape for a, b in zip([None, *box.children], box.children) if not a or a.shape != b.shape]
+        runs = [shape for shape, _ in groupby(child.shape for child in box.children)]
         box.shape = shapes.setdefault((box.label, box.headline, *runs), len(shapes))
         # Some sites wrap the whole article in a form, or in a box that is named after a neighbour.
         holds_article = box.headline and (box.in_article or 2 * box.chars > total)
@@ -101,57 +170,19 @@ def outline(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
             if box.has_text and (holds_article or not box.suspect):
                 parent.children.append(box)
                 parent.has_text, parent.headline = True, parent.headline or box.headline
-    layout, places = [Node(-1, "", boxes[0].headline)], {}
+
+
+def _folded(boxes: list[Box]) -> list[Node]:
+    """The layout of the boxes that stay. Each of them learns its node."""
+    layout, nodes = [Node(-1, "", boxes[0].headline)], {}
     boxes[0].node = 0
     for box in (box for box in boxes if box.node is not None):
-        run = 0
-        for before, child in zip([None, *box.children], box.children):
-            run += not before or before.shape != child.shape
-            child.node = places.setdefault((box.node, run), len(layout))
+        for run, (_, alike) in enumerate(groupby(box.children, lambda child: child.shape)):
+            for child in alike:
+                child.node = nodes.setdefault((box.node, run), len(layout))
             if child.node == len(layout):
                 layout.append(Node(box.node, child.label, child.headline))
-    return layout, [(box.node, text) for box, text in blocks if box.node is not None]
-
-
-def _read(html: str) -> tuple[list[Box], list[tuple[Box, str, bool]]]:
-    """All boxes in page order, and each block with its box and whether it is mostly links."""
-    boxes, blocks = [Box("", "", None)], []
-    stack, opened = [("", boxes[0])], Counter()
-    pieces, link_chars, links, in_link = [], 0, 0, False
-    parts = [*MARKUP.split(html), None, "/", "html", ""]
-    for text, slash, name, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
-        if text:
-            pieces.append(text)
-            link_chars += len(text) * in_link
-        name = name and name.lower()
-        if name == "a":
-            in_link = not slash and "href" in attributes.lower()
-            links += in_link
-        elif name == "br":
-            pieces.append(" ")
-        elif name in PROSE or name in CONTAINERS or name in ("hr", "body", "html"):
-            tag, box = stack[-1]
-            if block := pieces and " ".join("".join(map(unescape, pieces)).split()):
-                is_links = link_chars >= LINK_SHARE * len(block) and tag != "h1"
-                box.has_prose |= not is_links or box.label == "article"
-                box.headline |= tag == "h1"
-                if not (links > 1 and 2 * link_chars >= len(block) and tag not in PROSE):
-                    blocks.append((box, block, is_links))
-            pieces, link_chars, links, in_link = [], 0, 0, in_link and not slash
-            if slash:
-                while opened[name] and (closed := stack.pop()[0]):
-                    opened[closed] -= 1
-                    if closed == name:
-                        break
-            elif name in PROSE or name in CONTAINERS:
-                while stack[-1][0] == "p" or stack[-1][0] in ENDED_BY.get(name, ()):
-                    opened[stack.pop()[0]] -= 1
-                box = stack[-1][1]
-                if inner := (attributes or name in CONTAINERS) and _box(name, attributes, box):
-                    boxes.append(box := inner)
-                stack.append((name, box))
-                opened[name] += 1
-    return boxes, blocks
+    return layout
 
 
 def _box(tag: str, attributes: str, parent: Box) -> Box | None:
@@ -168,7 +199,6 @@ def _box(tag: str, attributes: str, parent: Box) -> Box | None:
     words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", STATE_CLASS.sub("", names))}
     own_header = tag == "header" and parent.in_article
     return Box(
-        tag,
         label,
         parent,
         in_article=parent.in_article or label in ("article", "main"),
@@ -187,8 +217,8 @@ def match_trees(first: list[Node], second: list[Node]) -> dict[int, int]:
     left, right = children_of(first), children_of(second)
     pairs = [(0, 0)]
     for a, b in pairs:
-        inner = [y for y in right[b] if right[y]]
-        pairs += [(x, y) for x in left[a] if left[x] for y in inner if first[x].label == second[y].label]
+        inner = product([x for x in left[a] if left[x]], [y for y in right[b] if right[y]])
+        pairs += [(x, y) for x, y in inner if first[x].label == second[y].label]
     scores, choices = {}, {}
     for a, b in reversed(pairs):
         weights = [

@@ -49,7 +49,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page, without its host's template."""
     extracted = extract_main_text(spread(read_table(spark, data_dir, "pages")))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def redacted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,5 +116,5 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies by four-word shingles, and whether it is the one kept."""
+    """Each document's group of near copies by four-word shingles, and whether it is kept."""
     return near_duplicate_groups(read_documents(spark, data_dir), Similarity(shingle_words=4))

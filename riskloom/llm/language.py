@@ -10,9 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.expressions import constant
 from riskloom.llm.frames import host_of, join_salted
 from riskloom.llm.texts import Texts, chunks, map_texts
-from riskloom.functions.expressions import constant
 from riskloom.runtime.blocks import to_arrow, to_numpy
 from riskloom.runtime.workspace import materialize
 
@@ -50,8 +50,8 @@ class TextModel:
     def log_likelihoods(self, texts: Texts) -> np.ndarray:
         """Per text and language. Each byte is in three runs, so the sum counts for a third."""
         grams, bounds = _grams(texts)
-        running = [np.append(0, own[grams].cumsum(dtype=float))[bounds] for own in self.log_probabilities]
-        return np.diff(running).T / GRAM_BYTES
+        running = (own[grams].cumsum(dtype=float) for own in self.log_probabilities)
+        return np.diff([np.append(0, sums)[bounds] for sums in running]).T / GRAM_BYTES
 
 
 @dataclass(frozen=True)
@@ -99,9 +99,9 @@ def fit_text_model(examples: DataFrame) -> TextModel:
 
 def declared_language(html: Column | str) -> Column:
     """The language that a page's ``html`` or ``meta`` tag declares; null if none does."""
-    on_root = r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?\s*([a-z]{2,3})\b"""
-    in_meta = r"""(?i)<meta\b(?=[^<>]*content-language)[^<>]*?\scontent\s*=\s*["']?\s*([a-z]{2,3})\b"""
-    found = [F.nullif(F.regexp_extract(html, pattern, 1), F.lit("")) for pattern in (on_root, in_meta)]
+    code = r"""\s*=\s*["']?\s*([a-z]{2,3})\b"""
+    places = [r"<html\b[^<>]*?[\s:]lang", r"<meta\b(?=[^<>]*content-language)[^<>]*?\scontent"]
+    found = [F.nullif(F.regexp_extract(html, f"(?i){at}{code}", 1), F.lit("")) for at in places]
     return F.lower(F.coalesce(*found))
 
 
@@ -123,17 +123,18 @@ def identify_languages(
     of no language gives nulls. Other columns are left out.
     """
     if not model.languages:
-        nothing = ["string(null) language", "double(null) probability", "string(null) text_language"]
-        return rows.select(*keys, *map(F.expr, nothing))
+        kinds = {"language": "string", "probability": "double", "text_language": "string"}
+        return rows.select(*keys, *[F.lit(None).cast(kinds[name]).alias(name) for name in kinds])
     names, width = constant(model.languages, "array<string>"), len(model.languages)
     evidence = materialize(_evidence(rows, model, keys))
     shares, log_declared = _corpus_figures(evidence, width, fusion)
 
     expected = F.try_element_at(constant(SUFFIX_LANGUAGES, "map<string,array<string>>"), "suffix")
-    odds = F.transform(
-        names, lambda name: F.when(F.array_contains(expected, name), fusion.suffix_odds).otherwise(1)
-    )
-    leaning = F.zip_with(constant(shares, "array<double>"), odds, lambda share, own: share * own)
+
+    def favoured(name: Column, share: Column) -> Column:
+        return share * F.when(F.array_contains(expected, name), fusion.suffix_odds).otherwise(1)
+
+    leaning = F.zip_with(names, constant(shares, "array<double>"), favoured)
     fused = evidence.withColumn("prior", leaning).withColumn("prior", _normalised("prior"))
     for level in ("suffix", "domain", "host"):
         groups = evidence.groupBy(level).agg(_summed(width), F.count("*").alias("n_rows"))
@@ -141,7 +142,7 @@ def identify_languages(
         fused = join_salted(fused, materialize(groups), level, "row", "left", size)
         others = F.zip_with("total", "belief", lambda total, own: F.greatest(total - own, F.lit(0)))
         mixed = F.zip_with(others, "prior", lambda count, prior: count + fusion.strength * prior)
-        fused = fused.withColumn("prior", F.when(F.col(level) != "", mixed).otherwise(F.col("prior")))
+        fused = fused.withColumn("prior", F.coalesce(F.when(F.col(level) != "", mixed), "prior"))
         fused = fused.withColumn("prior", _normalised("prior")).drop("total", level)
 
     declared = constant(log_declared, "array<array<double>>")[F.col("declared")]

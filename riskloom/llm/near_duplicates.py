@@ -129,7 +129,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _pools(sets: DataFrame) -> DataFrame:
-    """One row per ``pool`` and member, with the size of each. A set alone in a bucket is in none."""
+    """One row per ``pool`` and member, with the size of each. Most sets are in no pool."""
     sets = materialize(sets.select("node", "version", "n_shingles", "n_bytes", "buckets"))
     entries = sets.select("node", F.explode("buckets").alias("bucket"))
     n_rows = F.count("*").alias("n_rows")
@@ -166,7 +166,8 @@ def _verified(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
             for size in batch["members"].value_lengths().to_pylist():
                 ids, own = zip(*[(next(nodes), next(sets)) for _ in range(size)])
                 links += [(ids[a], ids[b]) for a, b in spanning_links(own, similarity.percent)]
-            yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "root"])
+            node, root = np.array(links, np.int64).reshape(-1, 2).T
+            yield pa.record_batch({"node": node, "root": root})
 
     members = F.sort_array(F.collect_list(F.struct("node", "text"))).alias("members")
     gathered = tiles.join(texts, "node").repartition("tile").groupBy("tile").agg(members)

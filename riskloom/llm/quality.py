@@ -104,7 +104,7 @@ def classify_quality(docs: DataFrame, model: BoostedTrees, threshold: float = 0.
 def _measured(model: BoostedTrees) -> Column:
     def measure(texts: Texts) -> pa.Array:
         counts = text_counts(texts)
-        columns = [*(counts[name] for name in BASE_COUNTS), model.probability(feature_matrix(counts))]
+        columns = [*map(counts.get, BASE_COUNTS), model.probability(feature_matrix(counts))]
         return pa.StructArray.from_arrays(columns, [*BASE_COUNTS, "score"])
 
     fields = ", ".join(f"{name} long" for name in BASE_COUNTS)

@@ -35,7 +35,13 @@ ISSUED = [
 RANDOM = ["<a24-64>", "<b40>", "<b42>=="]
 PASSWORDS = ["<p8-20>", "<a8-24>", "<n8-32>", "<h12-31>", "<l5-9><d2-4>!"]
 HASHES = ["<h32>", "<h40>", "<h64>", "<h8>-<h4>-<h4>-<h4>-<h12>"]
-NAMES = ["<w1><c3-5>", "<c3-4><d1-2>", "<w1>/<w1>/v<d1>/<w2>", "<w1>-<w1>-<w1>-v<d1-4>", "<l14-24><d1-2>"]
+NAMES = [
+    "<w1><c3-5>",
+    "<c3-4><d1-2>",
+    "<w1>/<w1>/v<d1>/<w2>",
+    "<w1>-<w1>-<w1>-v<d1-4>",
+    "<l14-24><d1-2>",
+]
 PLACEHOLDERS = [
     "your_<w1>_here", "<u2-3>HERE", "${<u2>KEY}", "{{<w1>.<w1>}}", "<w1>.get<c1-2>(", "<w2-3>",
     "xxxxxxxxxxxxxxxx", "********", "changeme", "0000000000000000", "sk-xxxxxxxxxxxxxxxxxxxxxxxx",
@@ -71,18 +77,16 @@ CASES = [
 
 def starter_findings(spark: SparkSession, rows: int = 2400) -> DataFrame:
     """``value``, ``before``, ``after``, ``path`` and ``is_secret``; the same on every call."""
+    paths = {True: SECRET_PATHS, False: HARMLESS_PATHS}
     cases = [
-        {
-            "is_secret": is_secret,
-            "forms": [values, PROSE, contexts, PROSE, SECRET_PATHS if is_secret else HARMLESS_PATHS],
-        }
+        {"is_secret": is_secret, "forms": [values, PROSE, contexts, PROSE, paths[is_secret]]}
         for is_secret, values, contexts in CASES
     ]
     listed = constant(cases, "array<struct<is_secret: boolean, forms: array<array<string>>>>")
     case = listed[(F.col("id") % len(cases)).cast("int")]
     parts = F.transform(case["forms"], lambda forms, part: _filled(_one_of(forms, part), part))
-    drawn = spark.range(rows, numPartitions=1).select(case["is_secret"].alias("is_secret"), parts.alias("parts"))
-    return drawn.selectExpr(
+    numbers = spark.range(rows, numPartitions=1)
+    return numbers.withColumns({"is_secret": case["is_secret"], "parts": parts}).selectExpr(
         "parts[0] as value",
         f"right(parts[1] || parts[2], {CONTEXT_CHARS}) as before",
         "' ' || parts[3] as after",
@@ -106,4 +110,5 @@ def _filled(form: Column, part: Column) -> Column:
         drawn = F.transform(draws, lambda draw: _one_of(alphabet, part, number, draw))
         return F.when(piece.startswith("<"), F.array_join(drawn, "")).otherwise(piece)
 
-    return F.array_join(F.transform(F.regexp_extract_all(form, F.lit("<[^>]+>|[^<]+"), 0), fill), "")
+    pieces = F.regexp_extract_all(form, F.lit("<[^>]+>|[^<]+"), 0)
+    return F.array_join(F.transform(pieces, fill), "")

@@ -4,8 +4,9 @@ Everything here is Spark SQL. Spark ML fits the forest, its trees become CASE ex
 scan is one pass over the texts without a shuffle.
 """
 
+import operator
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassifier
@@ -13,6 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.expressions import let, running
 from riskloom.llm.frames import with_outputs
 
 # How issuers' keys begin.
@@ -20,6 +22,8 @@ KEY_PREFIX = (
     r"(?:(?:AKIA|ASIA)(?=[A-Z0-9]{16}\b)|AIza|gh[oprsu]_|github_pat_|glpat-|npm_|sk-|[rs]k_live_"
     r"|xox[abprs]-|eyJ|-----BEGIN )"
 )
+# Words that announce a secret, words that announce a harmless code, and words that make up names
+# and placeholders.
 SECRET_NAMES = ("password", "passwd", "pwd", "passphrase", "secret", "token", "key", "credential")
 SECRET_WORDS = (*SECRET_NAMES, "auth", "bearer", "login", "private", "access")
 HARMLESS_WORDS = (
@@ -37,16 +41,27 @@ DICTIONARY = (
 
 # A candidate is a private key block, a value given to a secret's name or in an address, or a long
 # token that is no plain word or number. ``LEAD`` is the part of a match before the value.
-_NAMED = "|".join(SECRET_NAMES)
-LEAD = r"""(?:://[^\s/:@]{1,64}:|[:=]>?[ \t]*+["']?)"""
-CANDIDATE = rf"""(?x)
-    (?=[:=]) (?: (?=://){LEAD} [^\s/@]{{4,}}+(?=@)
-        | (?<=(?i:{_NAMED})s?["']?[\ \t]{{0,3}}) {LEAD.replace(" ", r"\ ")} [^\s"',;]{{6,}}(?<![.)]) )
-    | (?<![\w+/-]) (?: -----BEGIN\ [A-Z\ ]{{0,20}}PRIVATE\ KEY----- (?:[^-]++|-(?!----))*+
-            -----END\ [A-Z\ ]{{0,20}}PRIVATE\ KEY-----
-        | (?=[\w+/-]{{16}}) (?: eyJ[\w-]++(?:\.[\w-]++){{2}}
-            | (?={KEY_PREFIX}|[\w+/-]*?(?:[a-z][A-Z]|[A-Za-z]\d|\d[A-Za-z]))
-              [\w+/-]++ (?:={{1,2}}+(?![\w"']))? ) )"""
+LOGIN = r"://[^\s/:@]{1,64}:"
+ASSIGNMENT = r"""[:=]>?[ \t]*+["']?"""
+LEAD = f"(?:{LOGIN}|{ASSIGNMENT})"
+IN_ADDRESS = LOGIN + r"[^\s/@]{4,}+(?=@)"
+AFTER_NAME = rf"""(?<=(?i:{"|".join(SECRET_NAMES)})s?["']?[ \t]{{0,3}})"""
+ASSIGNED = AFTER_NAME + ASSIGNMENT + r"""[^\s"',;]{6,}(?<![.)])"""
+KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY-----"
+KEY_BLOCK = f"-----BEGIN {KEY_LABEL}(?:[^-]++|-(?!----))*+-----END {KEY_LABEL}"
+WEB_TOKEN = r"eyJ[\w-]++(?:\.[\w-]++){2}"
+IS_MIXED = r"[\w+/-]*?(?:[a-z][A-Z]|[A-Za-z]\d|\d[A-Za-z])"
+TOKEN = f"(?={KEY_PREFIX}|{IS_MIXED})" + r"""[\w+/-]++(?:={1,2}+(?![\w"']))?"""
+CANDIDATE = (
+    f"(?=[:=])(?:{IN_ADDRESS}|{ASSIGNED})"
+    rf"|(?<![\w+/-])(?:{KEY_BLOCK}|(?=[\w+/-]{{16}})(?:{WEB_TOKEN}|{TOKEN}))"
+)
+
+FEATURE_NAMES = (
+    "length", "transitions", "digits", "capitals", "symbols", "hexadecimal", "variety",
+    "dictionary_coverage", "key_prefix", "assigned", "secret_name", "secret_words",
+    "harmless_name", "harmless_words", "sample_path", "settings_path",
+)
 
 CONTEXT_CHARS = 40
 REDACTED = "[REDACTED]"
@@ -54,7 +69,7 @@ REDACTED = "[REDACTED]"
 
 @dataclass
 class SecretForest:
-    """Fitted trees, each as nested ``[feature, threshold, at most, above]`` with votes as leaves."""
+    """Fitted trees, each as nested ``[feature, threshold, at most, above]`` down to its votes."""
 
     trees: list
     dictionary: list[str]
@@ -72,13 +87,6 @@ class SecretForest:
         return sum(map(vote, self.trees)) / len(self.trees)
 
 
-FEATURE_NAMES = (
-    "length", "transitions", "digits", "capitals", "symbols", "hexadecimal", "variety",
-    "dictionary_coverage", "key_prefix", "assigned", "secret_name", "secret_words",
-    "harmless_name", "harmless_words", "sample_path", "settings_path",
-)
-
-
 def candidate_features(
     value: Column, before: Column, after: Column, path: Column, dictionary: Sequence[str]
 ) -> Column:
@@ -165,7 +173,7 @@ def scan_secrets(
         before = F.right(F.concat(gap_before, lead), F.lit(CONTEXT_CHARS))
         after = F.left(gap_after, F.lit(CONTEXT_CHARS // 2))
         features = candidate_features(value, before, after, path, forest.dictionary)
-        score = F.when(value == REDACTED, 0.0).otherwise(_let(features, forest.score))
+        score = F.when(value == REDACTED, 0.0).otherwise(let(features, forest.score))
         return F.struct(lead.alias("lead"), value.alias("value"), score.alias("score"))
 
     def redact(judged: Column, gaps: Column) -> Column:
@@ -177,10 +185,10 @@ def scan_secrets(
             start = end - F.length(one["value"])
             return F.struct(start.alias("start"), end.alias("end"), one["score"].alias("score"))
 
-        steps = F.transform(
-            judged, lambda one, i: F.length(F.concat(gaps[i], one["lead"], one["value"])).cast("long")
-        )
-        findings = F.zip_with(judged, _running_sums(steps, F.size(judged)), finding)
+        def step(one: Column, i: Column) -> Column:
+            return F.length(F.concat(gaps[i], one["lead"], one["value"])).cast("long")
+
+        findings = F.zip_with(judged, running(F.transform(judged, step), operator.add), finding)
         return F.struct(
             F.concat_ws("", F.transform(judged, piece), F.element_at(gaps, -1)).alias("text"),
             F.size(judged).alias("n_candidates"),
@@ -190,9 +198,9 @@ def scan_secrets(
     def scan(matches: Column) -> Column:
         def with_gaps(gaps: Column) -> Column:
             judged = F.transform(matches, lambda match, i: judge(match, gaps[i], gaps[i + 1]))
-            return _let(judged, lambda known: redact(known, gaps))
+            return let(judged, lambda known: redact(known, gaps))
 
-        return F.when(F.size(matches) > 0, _let(F.split(text, CANDIDATE), with_gaps))
+        return F.when(F.size(matches) > 0, let(F.split(text, CANDIDATE), with_gaps))
 
     def outputs(found: Column) -> dict[str, Column]:
         return {
@@ -201,22 +209,7 @@ def scan_secrets(
             "secrets": F.coalesce(found["secrets"], F.array()),
         }
 
-    return with_outputs(docs, _let(F.regexp_extract_all(text, F.lit(CANDIDATE), 0), scan), outputs)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed only once, however often the body reads it."""
-    return F.transform(F.array(value), lambda known: body(known))[0]
-
-
-def _running_sums(numbers: Column, size: Column) -> Column:
-    """An array's running totals, by adding at distances 1, 2, 4 and so on."""
-
-    def add_back(sums: Column, power: Column) -> Column:
-        distance = F.pow(2, power).cast("int")
-        return F.transform(sums, lambda own, i: own + F.zeroifnull(F.get(sums, i - distance)))
-
-    return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(size)) - 1), numbers, add_back)
+    return with_outputs(docs, let(F.regexp_extract_all(text, F.lit(CANDIDATE), 0), scan), outputs)
 
 
 def _read_tree(lines) -> list | float:

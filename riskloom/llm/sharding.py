@@ -88,7 +88,9 @@ def _place(rows: DataFrame, max_bytes: int) -> tuple[DataFrame, bool]:
         width = min(known + math.ceil(largest / max_bytes).bit_length() + SPARE_BITS, HASH_BITS)
         cells = materialize(_split(open_rows, known, width, max_bytes))
         global_depth, largest, any_overflow = cells.selectExpr(
-            f"max(coalesce(depth, {width}))", "max(if(depth is null, n_bytes, null))", "any(overflows)"
+            f"max(coalesce(depth, {width}))",
+            "max(if(depth is null, n_bytes, null))",
+            "any(overflows)",
         ).first()
         cell = _prefix(global_depth or 0).alias("cell")
         entries = cells.select(cell, F.struct("depth", "overflows").alias("entry")).distinct()
@@ -125,5 +127,7 @@ def _split(rows: DataFrame, known: int, width: int, max_bytes: int) -> DataFrame
     return (
         attach(levels, buckets, "bucket")
         .groupBy("home", "bits", "n_bytes")
-        .agg(F.expr("min(if(stops, depth, null)) depth"), F.expr("any(stops and crowded) overflows"))
+        .agg(
+            F.expr("min(if(stops, depth, null)) depth"), F.expr("any(stops and crowded) overflows")
+        )
     )

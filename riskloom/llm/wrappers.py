@@ -61,7 +61,8 @@ def extract_main_text(pages: DataFrame, induction: Induction = Induction()) -> D
     ).select("row", "host", F.xxhash64("host", "outline.layout").alias("layout_id"), "outline.*")
     wrappers = materialize(induce_wrappers(parsed, induction))
     size = 32 + 24 * F.size("wrapper") + 8 * F.size(F.flatten(F.array_compact("wrapper")))
-    wrapped = join_salted(parsed.drop("layout"), wrappers, "layout_id", "row", "left", size)
+    spread_by = F.col("row").cast("string")
+    wrapped = join_salted(parsed.drop("layout"), wrappers, "layout_id", spread_by, "left", size)
     content = F.expr("filter(blocks, b -> not array_contains(wrapper[b.node], xxhash64(b.text)))")
     row = F.col("row").withField("text", F.array_join(content["text"], "\n\n"))
     return wrapped.select(row.alias("row")).select("row.*")
@@ -85,8 +86,10 @@ def induce_wrappers(parsed: DataFrame, induction: Induction) -> DataFrame:
     A wrapper has an entry per node: null if the node is not read, and otherwise the hashes of the
     constant blocks to skip in it.
     """
-    cells = "transform(blocks, b -> struct(b.node, xxhash64(b.text) hash, octet_length(b.text) size))"
-    hashed = parsed.selectExpr("host", "layout_id", "layout", f"{cells} as cells")
+    cell = "struct(b.node, xxhash64(b.text) as hash, octet_length(b.text) as size)"
+    hashed = parsed.selectExpr(
+        "host", "layout_id", "layout", f"transform(blocks, b -> {cell}) cells"
+    )
     distinct = hashed.groupBy("layout_id", F.xxhash64("cells")).agg(
         F.first(F.struct("host", "layout", "cells")).alias("page"), F.count("*").alias("n_rows")
     )
@@ -94,8 +97,8 @@ def induce_wrappers(parsed: DataFrame, induction: Induction) -> DataFrame:
     layouts = materialize(_aligned_layouts(pages))
     nodes = layouts.select("layout_id", "n_pages", F.posexplode("slots").alias("node", "slot"))
     described = attach(nodes, _slots(pages, layouts, nodes, induction), "slot")
-    per_node = F.struct("node", "weight", "is_template", "constants")
-    lists = described.groupBy("layout_id").agg(F.sort_array(F.collect_list(per_node)).alias("nodes"))
+    per_node = F.collect_list(F.struct("node", "weight", "is_template", "constants"))
+    lists = described.groupBy("layout_id").agg(F.sort_array(per_node).alias("nodes"))
 
     @F.arrow_udf("array<array<long>>")
     def wrapper(layout: pa.Array, facts: pa.Array) -> pa.Array:
@@ -128,7 +131,7 @@ def _aligned_layouts(pages: DataFrame) -> DataFrame:
 
 def _slots(pages: DataFrame, layouts: DataFrame, nodes: DataFrame, rules: Induction) -> DataFrame:
     """Per slot with text: whether it is template, its constant blocks, and its varying bytes."""
-    placed = attach(pages.select("layout_id", "cells"), layouts.select("layout_id", "slots"), "layout_id")
+    placed = attach(pages, layouts.select("layout_id", "slots"), "layout_id")
     cells = placed.selectExpr(
         "sort_array(transform(cells, c -> struct(slots[c.node] slot, c.hash, c.size))) as cells"
     )
@@ -138,12 +141,13 @@ def _slots(pages: DataFrame, layouts: DataFrame, nodes: DataFrame, rules: Induct
     blocks = once_per_page.groupBy("slot", "hash", "size").agg(F.count("*").alias("n"))
     slot_pages = nodes.groupBy("slot").agg(F.sum("n_pages").alias("n_pages"))
     constant = f"n >= greatest({rules.min_pages}, {rules.block_share} * n_pages)"
+    recurring = "sum(if(n > 1, n * size, 0)) / sum(n * size)"
     return (
         attach(blocks, slot_pages, "slot")
         .groupBy("slot")
         .agg(
             F.expr(f"sum(if({constant}, 0, n * size)) / max(n_pages) as weight"),
-            F.expr(f"sum(if(n > 1, n * size, 0)) >= {rules.slot_share} * sum(n * size) is_template"),
+            F.expr(f"{recurring} >= {rules.slot_share} as is_template"),
             F.expr(f"collect_list(if({constant}, hash, null)) as constants"),
         )
     )
@@ -172,10 +176,8 @@ def _wrapper(layout: list[Node], facts: list[dict]) -> list[list[int] | None]:
         # A host that prints each of its articles several times still has articles.
         varies[weights.index(max(weights))] = True
     read = _article_nodes(layout, [weight * own for weight, own in zip(weights, varies)])
-    return [
-        ([] if is_article[node] else fact["constants"] or []) if read[node] and varies[node] else None
-        for node, fact in enumerate(facts)
-    ]
+    skipped = [[] if own else fact["constants"] or [] for fact, own in zip(facts, is_article)]
+    return [own if read[node] and varies[node] else None for node, own in enumerate(skipped)]
 
 
 def _article_nodes(layout: list[Node], weights: list[float]) -> list[bool]:

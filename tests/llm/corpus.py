@@ -13,7 +13,9 @@ CLASHING_NAMES = "row Number salt n_rows node ROOT bits seen digest found host k
 def prose(seed: int, words: int = 120, sentence: int = 8) -> str:
     """Sentences of invented words. Different seeds share no run of words."""
     draw = random.Random(seed)
-    made = ["".join(draw.choices("abcdefghiklmnoprstuw", k=draw.randint(2, 8))) for _ in range(words)]
+    made = [
+        "".join(draw.choices("abcdefghiklmnoprstuw", k=draw.randint(2, 8))) for _ in range(words)
+    ]
     starts = range(0, words, sentence)
     return " ".join(" ".join(made[i : i + sentence]).capitalize() + "." for i in starts)
 

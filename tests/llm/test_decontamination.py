@@ -62,7 +62,9 @@ def test_hits_point_into_the_original_text_and_never_span_documents(spark):
         "Which river flows through the",
         "old town of Zürich in spring? Not bathe Limmat or the Limmatquai.",
     ]
-    first, *clean = records(find_contamination(documents(spark, texts), benchmark, ["question", "answer"]))
+    first, *clean = records(
+        find_contamination(documents(spark, texts), benchmark, ["question", "answer"])
+    )
     quoted = [texts[0][hit["start"] : hit["end"]] for hit in first["hits"]]
     assert quoted == ["WHICH river,  flows\nthrough the old-town of Zürich in", "The LIMMAT"]
     assert (first["n_hit"], first["item_ids"]) == (12, ["9"])
@@ -72,14 +74,23 @@ def test_hits_point_into_the_original_text_and_never_span_documents(spark):
 def test_odd_rows_and_a_benchmark_in_several_parts(spark):
     words = prose(5).split()
     items = [(number, " ".join(words[7 * number :][:12])) for number in range(2, 12) if number != 6]
-    items += [(2, "ünïcödé"), (20, "漢字"), (None, prose(6)), (21, None), (22, "?!"), (23, prose(7, 50))]
+    items += [
+        (2, "ünïcödé"),
+        (20, "漢字"),
+        (None, prose(6)),
+        (21, None),
+        (22, "?!"),
+        (23, prose(7, 50)),
+    ]
     benchmark = spark.createDataFrame(items + items[:1], ITEMS)
     docs = with_clashes(documents(spark, ODD_ROWS), "hits", "N_HIT")
     whole = find_contamination(docs, benchmark)
     assert "Exchange" not in plan_of(whole)
     found, scan = records(whole), brute_force(items)
     assert len(found) == len(ODD_ROWS)
-    assert all((row["n_words"], row["n_hit"], row["item_ids"]) == scan(row["text"]) for row in found)
+    assert all(
+        (row["n_words"], row["n_hit"], row["item_ids"]) == scan(row["text"]) for row in found
+    )
     assert_clashes_survive(found)
     assert records(find_contamination(docs, benchmark, automaton_bytes=700)) == found
 

@@ -26,7 +26,9 @@ def identify(spark, model, rows) -> list[dict]:
 
 def test_accuracy_on_documents_that_the_model_never_saw(spark, tables, model):
     docs = read_table(spark, tables.folder, "documents").where("doc_id % 2 = 1")
-    found = identify_languages(docs.selectExpr("*", "source url", "string(null) declared"), model, ["lang"])
+    found = identify_languages(
+        docs.selectExpr("*", "source url", "string(null) declared"), model, ["lang"]
+    )
     assert found.agg(F.expr("avg(int(lang = language))")).first()[0] > 0.98
 
 
@@ -52,11 +54,15 @@ def test_the_posterior_equals_a_direct_computation(spark, model, settings):
     logs = model.log_likelihoods(Texts([text.encode() for text, _, _ in rows]))
     beliefs = np.exp(logs - logs.max(axis=1, keepdims=True))
     beliefs /= beliefs.sum(axis=1, keepdims=True)
-    declared = np.array([beliefs[[row[2] == name for row in rows]].sum(axis=0) for name in model.languages])
+    declared = np.array(
+        [beliefs[[row[2] == name for row in rows]].sum(axis=0) for name in model.languages]
+    )
     declared += strength * (trust * np.eye(4) + (1 - trust) / 4)
     declared /= declared.sum(axis=0)
     for (_, host, claim), belief, found in zip(rows, beliefs, identify(spark, model, rows)):
-        prior = (beliefs.sum(axis=0) + 1) * [odds if host.endswith(f".{name}") else 1 for name in model.languages]
+        prior = (beliefs.sum(axis=0) + 1) * [
+            odds if host.endswith(f".{name}") else 1 for name in model.languages
+        ]
         for labels in (1, 2, 3):
             peers = [row[1].split(".")[-labels:] == host.split(".")[-labels:] for row in rows]
             prior = beliefs[peers].sum(axis=0) - belief + strength * prior / prior.sum()
@@ -97,9 +103,16 @@ def test_odd_rows_and_empty_tables(spark, model):
 
 def test_declarations_and_hosts_are_read_from_markup_and_addresses(spark):
     cases = [
-        ("<HTML class=a LANG='de-AT'>", "HTTPS://user@Www.Site.org.:8080/a@b?c", "de", "www.site.org"),
+        (
+            "<HTML class=a LANG='de-AT'>",
+            "HTTPS://user@Www.Site.org.:8080/a@b?c",
+            "de",
+            "www.site.org",
+        ),
         ('<html><meta content="fr" http-equiv="Content-Language">', "site.fr/x", "fr", "site.fr"),
         ('<html lang=""><p lang="es">', None, None, ""),
     ]
     frame = spark.createDataFrame(cases, "html string, url string, declared string, host string")
-    assert frame.select(declared_language("html"), host_of("url")).collect() == [row[2:] for row in cases]
+    assert frame.select(declared_language("html"), host_of("url")).collect() == [
+        row[2:] for row in cases
+    ]

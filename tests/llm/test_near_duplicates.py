@@ -32,7 +32,12 @@ def brute_force(texts: dict[int, str], size: int) -> list[dict]:
         for one in own:
             holders[one].append(doc_id)
     return [
-        {"doc_id": i, "n_shingles": len(sets[i]), "component_id": min(group[i]), "kept": i == min(group[i])}
+        {
+            "doc_id": i,
+            "n_shingles": len(sets[i]),
+            "component_id": min(group[i]),
+            "kept": i == min(group[i]),
+        }
         for i in sorted(texts)
     ]
 
@@ -59,7 +64,9 @@ def test_no_link_is_lost_when_pools_are_cut_into_blocks(spark, settings):
     random.Random(0).shuffle(texts)
     wanted = brute_force(dict(enumerate(texts)), 5)
     assert 45 < sum(row["kept"] for row in wanted) < 100
-    assert records(near_duplicate_groups(documents(spark, texts), Similarity(block_bytes=3000))) == wanted
+    assert records(
+        near_duplicate_groups(documents(spark, texts), Similarity(block_bytes=3000))
+    ) == wanted
 
 
 def test_the_threshold_is_exact_and_short_texts_are_one_shingle(spark):
@@ -95,7 +102,9 @@ def test_signatures_are_circulant_and_estimate_the_jaccard_index():
     scattered = permute((hashes >> np.uint64(32)).astype(np.uint32), FIRST_PERMUTATION)
     shifted = [permute(scattered - np.uint32(k), SECOND_PERMUTATION).min() for k in range(1, 9)]
     assert signature(hashes, 8).tolist() == shifted
-    assert len(np.unique(permute(np.arange(1 << 20, dtype=np.uint32), SECOND_PERMUTATION))) == 1 << 20
+    assert len(
+        np.unique(permute(np.arange(1 << 20, dtype=np.uint32), SECOND_PERMUTATION))
+    ) == 1 << 20
     agree = signature(hashes[:900], 20_000) == signature(hashes[100:], 20_000)
     assert agree.mean() == pytest.approx(0.8, abs=0.01)
     assert agree.reshape(-1, 5).all(axis=1).mean() == pytest.approx(0.8**5, abs=0.025)
@@ -105,7 +114,9 @@ def test_components_of_a_long_path_and_a_hub(spark):
     path = random.Random(0).sample(range(40), 40)
     links = [*zip(path, path[1:]), *[(999, leaf) for leaf in range(100, 400)], (50, 50)]
     roots = connected_components(spark.createDataFrame(links, "node long, root long")).collect()
-    wanted = [(node, 0) for node in range(1, 40)] + [(node, 100) for node in [*range(101, 400), 999]]
+    wanted = [(node, 0) for node in range(1, 40)] + [
+        (node, 100) for node in [*range(101, 400), 999]
+    ]
     assert sorted(roots) == wanted
 
 
@@ -113,8 +124,12 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, settings):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     settings("spark.sql.adaptive.enabled", "false")
     rows = spark.range(9000).selectExpr("id", "if(id % 3 = 0, 0, nullif(id, 1)) as key")
-    details = rows.where("key < 100").groupBy("key").count().selectExpr("key", "count n_rows", "count")
-    joined = join_salted(rows, details, "key", "id", "left").selectExpr("*", "spark_partition_id() task")
+    details = rows.where("key < 100").groupBy("key").count().selectExpr(
+        "key", "count n_rows", "count"
+    )
+    joined = join_salted(rows, details, "key", "id", "left").selectExpr(
+        "*", "spark_partition_id() task"
+    )
     found = joined.toPandas()
     assert sorted(found.id) == list(range(9000)) and found["count"].notna().sum() == 3065
     assert found[found.key == 0].task.nunique() >= 4

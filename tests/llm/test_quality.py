@@ -37,7 +37,13 @@ def base_counts(text: str | None) -> list[int]:
     seen = Counter(windows)
     repeated = {i + k for i, window in enumerate(windows) if seen[window] > 1 for k in range(8)}
     symbols = re.findall(r"[#*$%&|<>]", text or "")
-    return [len(words), len("".join(words)), len(symbols), len(lines) - len(set(lines)), len(repeated)]
+    return [
+        len(words),
+        len("".join(words)),
+        len(symbols),
+        len(lines) - len(set(lines)),
+        len(repeated),
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -102,17 +108,26 @@ def test_scores_are_accurate_on_held_out_labels_and_never_learn_them(spark, tabl
 
     flipped = (labels.quality ^ labels.held_out).astype(int)
     own_tables.add("labels", [{"doc_id": i, "quality": label} for i, label in flipped.items()])
-    own_tables.add("documents", tables.sql("SELECT * REPLACE ('?' AS lang, '?' AS source) FROM documents"))
+    own_tables.add(
+        "documents", tables.sql("SELECT * REPLACE ('?' AS lang, '?' AS source) FROM documents")
+    )
     again = records(jobs.quality_scores(spark, own_tables.folder))
     assert [row["score"] for row in again] == pytest.approx(found.score.tolist())
 
 
 def test_the_sample_is_bounded_and_skips_unusable_labels(spark):
     docs = documents(spark, [prose(seed, 30) for seed in range(40)])
-    rows = [(number, number % 2) for number in range(2, 99)] + [(0, None), (1, 7), (None, 1), (3, 0)]
+    rows = [(number, number % 2) for number in range(2, 99)] + [
+        (0, None),
+        (1, 7),
+        (None, 1),
+        (3, 0),
+    ]
     labels = spark.createDataFrame(rows, LABELS)
     assert labelled_sample(docs, labels, "quality", 10).count() == 10
-    everything = {row["doc_id"]: row["label"] for row in records(labelled_sample(docs, labels, "quality", 99))}
+    everything = {
+        row["doc_id"]: row["label"] for row in records(labelled_sample(docs, labels, "quality", 99))
+    }
     assert everything == {number: number % 2 for number in range(2, 40)} | {3: 0}
     one_class = fit_quality_classifier(docs, labels.where("quality = 1 and doc_id between 4 and 9"))
     assert one_class.probability(np.zeros((1, 1))) == pytest.approx([0.8])
@@ -150,6 +165,8 @@ def test_flat_traversal_equals_a_walk_down_each_tree_also_after_saving(spark, tm
             return model.value[node]
         return leaf(model.left[node] + int(row[model.feature[node]] > model.threshold[node]), row)
 
-    margins = np.array([model.bias + sum(leaf(root, row) for root in model.roots) for row in features])
+    margins = np.array(
+        [model.bias + sum(leaf(root, row) for root in model.roots) for row in features]
+    )
     assert model.probability(features) == pytest.approx(1 / (1 + np.exp(-margins)))
     assert ((margins > 0) == labels).mean() > 0.88

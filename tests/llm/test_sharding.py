@@ -21,8 +21,12 @@ from tests.llm.corpus import (
 def split_recursively(rows: list[dict], limit: int, prefix: str = "") -> dict[int, str]:
     if len(rows) <= 1 or sum(row["n_bytes"] for row in rows) <= limit:
         return {row["doc_id"]: f"s{prefix}" for row in rows}
-    halves = {bit: [row for row in rows if row["hash"] >> 63 - len(prefix) & 1 == bit] for bit in (0, 1)}
-    return split_recursively(halves[0], limit, prefix + "0") | split_recursively(halves[1], limit, prefix + "1")
+    halves = {
+        bit: [row for row in rows if row["hash"] >> 63 - len(prefix) & 1 == bit] for bit in (0, 1)
+    }
+    return split_recursively(halves[0], limit, prefix + "0") | split_recursively(
+        halves[1], limit, prefix + "1"
+    )
 
 
 @pytest.mark.parametrize("limit, threshold", [(200_000, "10m"), (9_000, "-1")])

@@ -35,7 +35,9 @@ def site_pages(site: str, count: int) -> list[tuple[str, str, str]]:
     """Each page's address, markup and article."""
     pages = []
     for number in range(count):
-        blocks = [prose(1000 * number + part, 5 + 20 * bool(part)) for part in range(2 + number % 4)]
+        blocks = [
+            prose(1000 * number + part, 5 + 20 * bool(part)) for part in range(2 + number % 4)
+        ]
         markup = SITES[site].format(
             menu=MENU,
             title=blocks[0],
@@ -51,7 +53,10 @@ def site_pages(site: str, count: int) -> list[tuple[str, str, str]]:
 
 def extract(spark, pages) -> list[str]:
     rows = [(number, url, markup) for number, (url, markup, *_) in enumerate(pages)]
-    return [row["text"] for row in records(extract_main_text(spark.createDataFrame(rows, PAGES)), "page_id")]
+    return [
+        row["text"]
+        for row in records(extract_main_text(spark.createDataFrame(rows, PAGES)), "page_id")
+    ]
 
 
 def test_every_page_gives_exactly_its_article(spark, tables):
@@ -97,7 +102,10 @@ def test_tree_matching_is_as_large_as_the_recursive_definition():
     draw = random.Random(0)
 
     def tree():
-        return [Node(draw.randrange(n) if n else -1, draw.choice("ab") * bool(n), False) for n in range(14)]
+        return [
+            Node(draw.randrange(n) if n else -1, draw.choice("ab") * bool(n), False)
+            for n in range(14)
+        ]
 
     for first, second in ((tree(), tree()) for _ in range(100)):
         left, right = children_of(first), children_of(second)
@@ -129,7 +137,17 @@ def test_odd_rows_and_an_empty_table(spark):
     ]
     pages = with_clashes(spark.createDataFrame(rows, PAGES), "text", "layout", "blocks")
     found = records(extract_main_text(pages), "page_id")
-    wanted = ["", "", "Bare text", "Deep", "\n\n".join("x" * 20_000), long_text, "", "Twice", "Twice"]
+    wanted = [
+        "",
+        "",
+        "Bare text",
+        "Deep",
+        "\n\n".join("x" * 20_000),
+        long_text,
+        "",
+        "Twice",
+        "Twice",
+    ]
     assert [row["text"] for row in found] == wanted
     assert_clashes_survive(found)
     assert extract(spark, []) == []
