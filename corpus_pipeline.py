@@ -40,7 +40,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop each row that quotes the benchmark. Null and empty texts quote nothing."""
-    found = find_contamination(spread(docs.select(*DOCUMENT_COLUMNS)), read_benchmark(spark, sf_dir))
+    docs = spread(docs.select(*DOCUMENT_COLUMNS))
+    found = find_contamination(docs, read_benchmark(spark, sf_dir))
     return found.where("not contaminated").select(*DOCUMENT_COLUMNS)
 
 
@@ -52,7 +53,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece, with its token ids and place in a sequence. A null text is an empty one."""
+    """One row per piece, with its token ids and place in a sequence. A null text is empty."""
     pieces = cut_into_pieces(spread(docs.select("doc_id", "text")))
     return pack_pieces(pieces).withColumn("ids_crc32", F.crc32("ids"))
 
