@@ -56,6 +56,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         )
 
     def scan(known: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(known))) - 1), known, reach_back)
+        return F.aggregate(
+            F.sequence(F.lit(0), F.length(F.bin(F.size(known))) - 1), known, reach_back
+        )
 
     return let(values, scan)

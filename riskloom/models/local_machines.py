@@ -87,7 +87,9 @@ def _blocks(cell: pa.Table) -> list[Block]:
     cell = cell.sort_by("id")
     whole = {name: to_numpy(cell[name]) for name in cell.column_names}
     leaves = cut_points(whole["features"], 2 * CELL_ROWS).locate(whole["features"])
-    return [{n: column[rows] for n, column in whole.items()} for rows in index_groups(leaves).values()]
+    return [
+        {n: column[rows] for n, column in whole.items()} for rows in index_groups(leaves).values()
+    ]
 
 
 def _solve(block, folds, kernel, cost, splits, intercepts) -> tuple[np.ndarray, np.ndarray]:
@@ -104,7 +106,9 @@ def _solve(block, folds, kernel, cost, splits, intercepts) -> tuple[np.ndarray,
     similar = kernel.between(points, points[kinds // 2])
     similar = np.where(similar > 1e-12, similar, 0).astype(np.float32)
     table, wanted = similar[kinds // 2], (signs - intercepts).astype(np.float32)
-    low, high = (side(cost * signs * copies, 0).astype(np.float32) for side in (np.minimum, np.maximum))
+    low, high = (
+        side(cost * signs * copies, 0).astype(np.float32) for side in (np.minimum, np.maximum)
+    )
     stiffness = table.sum(axis=1, keepdims=True)
     weights = ahead = np.zeros_like(wanted)
     streak = np.zeros(len(splits), np.float32)

@@ -42,7 +42,8 @@ class Prototypes:
         """Add each row's ``cluster`` and its ``distance`` to that cluster's prototype."""
         cluster = self.nearest(constant(self.centres, PROTOTYPES))["cluster"]
         own = constant(self.clusters, PROTOTYPES)[F.col("cluster")]
-        return frame.withColumn("cluster", cluster).withColumn("distance", self._to(own, self.gamma))
+        distance = self._to(own, self.gamma)
+        return frame.withColumn("cluster", cluster).withColumn("distance", distance)
 
     def nearest(self, centres: Column) -> Column:
         """The ``distance`` to the nearest of an array of centres, and that one's ``cluster``."""
@@ -75,7 +76,9 @@ def fit_prototypes(
     passes over all rows, until they settle or a cluster would empty, and the tightest is kept.
     """
     draw = uniform(F.min(key), seed="seeding").alias("_draw")
-    points = materialize(frame.groupBy(*numbers, *categories).agg(F.count("*").alias("_rows"), draw))
+    points = materialize(
+        frame.groupBy(*numbers, *categories).agg(F.count("*").alias("_rows"), draw)
+    )
     seeds = points.orderBy("_draw").select("_rows", vector(numbers), F.array(*categories))
     seeds = [row.asDict() for row in seeds.toDF("size", "means", "modes").take(k * restarts)]
     if not seeds:

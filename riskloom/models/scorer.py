@@ -32,7 +32,9 @@ class Preparation:
     def transform(self, frame: DataFrame) -> DataFrame:
         """The frame unchanged, with the arrays named in ``inputs`` added."""
         prepared = self.apply(frame.select("*", F.struct("*").alias("_source")))
-        return prepared.select("_source.*", vector(self.columns).alias("features"), *self.inputs[1:])
+        return prepared.select(
+            "_source.*", vector(self.columns).alias("features"), *self.inputs[1:]
+        )
 
 
 @dataclass

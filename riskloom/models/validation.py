@@ -122,7 +122,8 @@ def mean_fold_auc(
         for block in partition:
             for split in range(folds.refit):
                 counts = folds.evaluated(block, split).astype(np.int64)
-                x, label, counts = (a[counts > 0] for a in (block["features"], block["label"], counts))
+                rows = counts > 0
+                x, label, counts = block["features"][rows], block["label"][rows], counts[rows]
                 yield pa.record_batch(
                     {
                         "candidate": np.arange(len(per_candidate)).repeat(len(x)),

@@ -168,9 +168,10 @@ class Indicators:
         frame = self.common.transform(frame)
         if not self.sparse:
             return frame
+        firsts = accumulate(self.rare.counts.values(), initial=0)
         entries = [
             f"if({quoted(name)} < 0, null, struct({quoted(name)} + {first} as slot, 1D as value))"
-            for name, first in zip(self.rare.counts, accumulate(self.rare.counts.values(), initial=0))
+            for name, first in zip(self.rare.counts, firsts)
         ]
         rare = F.expr(f"array_compact(array({', '.join(entries)}))")
         return self.rare.transform(frame).withColumn("rare", rare)
@@ -179,7 +180,9 @@ class Indicators:
 def fit_indicators(frame: DataFrame, columns: Sequence[str]) -> Indicators:
     counts = materialize(_cells(frame, columns).groupBy("name", "value").count())
     is_common = F.col("count") >= COMMON_SHARE * frame.count()
-    common = _listed(counts.where(is_common).drop("count"), columns, int(len(columns) / COMMON_SHARE))
+    common = _listed(
+        counts.where(is_common).drop("count"), columns, int(len(columns) / COMMON_SHARE)
+    )
     rare = _numbered(counts.where(~is_common).drop("count"), columns)
     return Indicators(CategoryEncoder(common), rare)
 

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from riskloom.functions.draws import held_out
@@ -15,7 +15,6 @@ from riskloom.operators.balancing import class_balance, synthetic_rows
 from riskloom.operators.encoding import CategoryEncoder, fit_indicators
 from riskloom.operators.evaluation import binary_summary
 from riskloom.operators.impute import fit_filler
-from riskloom.operators.profile import null_counts
 from riskloom.operators.reshape import numeric_columns, text_columns
 from riskloom.operators.sampling import stratified_folds
 from riskloom.operators.scaling import Spread, fit_scaler, scaler_from_spreads
@@ -97,15 +96,22 @@ def publish_scores(
         "*", f"1 - {chance} as {opposite}", f"int({chance} > 0.5) as predicted"
     )
     scored = materialize(scored)
+    seen = Observation()
+    counted = scored.observe(
+        seen,
+        F.array(*[F.count_if(F.col(target.label) == label) for label in (0, 1)]).alias("classes"),
+        F.array(*[F.count_if(F.isnull(name)) for name in table.columns]).alias("nulls"),
+    )
     concurrently(
         output.spark,
-        lambda: output.csv(scored),
-        lambda: output.report("nulls", null_counts(table)),
-        lambda: output.report("class_balance", table.groupBy(target.label).count()),
+        lambda: output.csv(counted),
         lambda: output.report(
             "test", binary_summary(scored.where("is_test"), target.label, chance)
         ),
     )
+    classes, nulls = seen.get["classes"], dict(zip(table.columns, seen.get["nulls"]))
+    output.report("nulls", {"rows": sum(classes), "nulls": nulls})
+    output.report("class_balance", [{target.label: k, "count": n} for k, n in enumerate(classes)])
     return scored.select(
         *target.ids, target.label, "is_test", *shown, chance, opposite, "predicted"
     )

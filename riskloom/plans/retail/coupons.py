@@ -140,7 +140,9 @@ def coupon_redemption_scores(
     """
     output = JobOutput(spark, "coupon_redemption_scores", out_dir)
     is_later = F.coalesce(F.col("start_date") >= later_from, F.lit(False))
-    table = materialize(coupon_redemption_features(spark, data_dir).withColumn("is_later", is_later))
+    table = materialize(
+        coupon_redemption_features(spark, data_dir).withColumn("is_later", is_later)
+    )
     training = table.where("not is_later and redemption_status in (0, 1)")
     numbers = numeric_columns(table.drop(*OFFER_COLUMNS, *OFFER_CATEGORIES))
     spreads, encoder = concurrently(
@@ -158,7 +160,9 @@ def coupon_redemption_scores(
     predicted = "int(p_redeem > 0.5) as predicted"
     scored = materialize(scored.selectExpr(*OFFER_COLUMNS, "is_later", "p_redeem", predicted))
     output.csv(scored)
-    output.report("later", binary_summary(scored.where("is_later"), "redemption_status", "p_redeem"))
+    output.report(
+        "later", binary_summary(scored.where("is_later"), "redemption_status", "p_redeem")
+    )
     return scored
 
 

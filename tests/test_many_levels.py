@@ -57,8 +57,12 @@ def test_the_model_search_learns_from_rare_branches(spark, agents, tmp_path):
 def test_hazards_and_prototypes_take_any_number_of_levels(spark, agents):
     frame = spark.createDataFrame(agents).selectExpr("*", "int(agent_no % 50) as days")
     coded = fit_level_codes(frame, ["branch", "sex"]).transform(frame)
-    assert coded.toArrow().sort_by("agent_no")["branch"].to_pylist() == list(map(int, agents.branch))
-    assert fit_hazards(coded, ["branch", "sex", "age"], "days", "churned").means[0] == pytest.approx(7499.5)
+    assert coded.toArrow().sort_by("agent_no")["branch"].to_pylist() == list(
+        map(int, agents.branch)
+    )
+    assert fit_hazards(
+        coded, ["branch", "sex", "age"], "days", "churned"
+    ).means[0] == pytest.approx(7499.5)
     segments = fit_prototypes(frame, "agent_no", ["age"], ["branch"], k=2, iterations=2).describe()
     assert sum(segment["size"] for segment in segments) == len(agents)
 

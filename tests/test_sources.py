@@ -165,12 +165,18 @@ def test_a_failed_rerun_leaves_the_last_edition_in_force(spark, tmp_path):
     assert sorted(published(tmp_path, "numbers").id) == [0, 1, 2]
 
 
-def test_a_crash_while_switching_leaves_the_last_table_model_and_report(spark, tmp_path, monkeypatch):
+def test_a_crash_while_switching_leaves_the_last_table_model_and_report(
+    spark, tmp_path, monkeypatch
+):
     output = JobOutput(spark, "numbers", str(tmp_path))
 
     def steps(n: int) -> list:
         table, model = spark.range(n), Filler({"a": n})
-        return [lambda: output.csv(table), lambda: output.model(model), lambda: output.report("n", [n])]
+        return [
+            lambda: output.csv(table),
+            lambda: output.model(model),
+            lambda: output.report("n", [n]),
+        ]
 
     def break_off(session, path: str, text: str) -> None:
         if text:

@@ -56,7 +56,9 @@ def test_alerts_wait_for_both_classes_and_then_cover_every_payment(tables, own_t
     assert_same_rows(after("is_fraud = 1"), tables.sql("FROM $stream_fraud_alerts"))
 
 
-def test_snapshots_fold_recent_batches_and_only_rarely_the_whole_table(spark, tmp_path, monkeypatch):
+def test_snapshots_fold_recent_batches_and_only_rarely_the_whole_table(
+    spark, tmp_path, monkeypatch
+):
     monkeypatch.setattr(results, "BATCHES_PER_SNAPSHOT", 3)
     table = results.ResultTable(spark, str(tmp_path), spark.range(0).schema, lambda rows: rows)
     for number in range(13):

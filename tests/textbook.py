@@ -134,20 +134,28 @@ def tree_predictions(x: np.ndarray, y: np.ndarray, unseen: np.ndarray, depth: in
     return predictions
 
 
-def tree_leaves(x: np.ndarray, y: np.ndarray, impurity, depth: int, fewest: int) -> list[np.ndarray]:
+def tree_leaves(
+    x: np.ndarray, y: np.ndarray, impurity, depth: int, fewest: int
+) -> list[np.ndarray]:
     """The two class counts of each leaf of a tree that tries every threshold."""
     best = None
     if depth and len(set(y)) > 1:
         for feature, order in enumerate(np.argsort(x, axis=0).T):
             counts = np.cumsum(y[order, None] == [0, 1], axis=0)
             left, right = counts[:-1], counts[-1] - counts[:-1]
-            allowed = (np.diff(x[order, feature]) > 0) & (left.sum(1) >= fewest) & (right.sum(1) >= fewest)
+            allowed = (np.diff(x[order, feature]) > 0) & (left.sum(1) >= fewest) & (
+                right.sum(1) >= fewest
+            )
             remaining = np.where(allowed, impurity(left) + impurity(right), np.inf)
             if remaining.min() < (best[0] if best else np.inf):
                 best = remaining.min(), np.split(order, [remaining.argmin() + 1])
     if not best:
         return [np.bincount(y, minlength=2)]
-    return [leaf for side in best[1] for leaf in tree_leaves(x[side], y[side], impurity, depth - 1, fewest)]
+    return [
+        leaf
+        for side in best[1]
+        for leaf in tree_leaves(x[side], y[side], impurity, depth - 1, fewest)
+    ]
 
 
 def gini(counts: np.ndarray) -> np.ndarray:
