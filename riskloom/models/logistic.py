@@ -20,7 +20,7 @@ from riskloom.models.newton import Fit, Solution, minimise, sparse_margins
 from riskloom.models.validation import Folds, mean_fold_auc
 from riskloom.runtime.blocks import Block, RowBlocks
 
-FOLD_TOLERANCE = 1e-5
+FOLD_TOLERANCE = 1e-6
 
 
 @dataclass
@@ -102,14 +102,10 @@ def logistic_per_split(
     classes: int = 2,
     sparse: int = 0,
 ) -> dict[float, list[LogisticModel]]:
-    """For each cost a model per split. Several costs start from one rough fit that they share."""
+    """For each cost a model per split."""
     positives = against_the_rest(classes)
-    pilots = [Fit(min(costs), folds.refit, positive) for positive in positives]
-    starts = [np.zeros(sparse + width + 1)] * len(pilots)
-    if len(costs) > 1:
-        starts = [s.weights for s in minimise(blocks, pilots, starts, folds=folds, tolerance=1e-2)]
     fits = [Fit(cost, split, p) for split in folds.splits for cost in costs for p in positives]
-    starts *= len(fits) // len(starts)
+    starts = [np.zeros(sparse + width + 1)] * len(fits)
     solutions = minimise(blocks, fits, starts, folds=folds, tolerance=FOLD_TOLERANCE)
     models = [LogisticModel(weights, sparse) for weights in stack_weights(solutions, classes)]
     return {cost: models[index :: len(costs)] for index, cost in enumerate(costs)}
@@ -122,9 +118,7 @@ def tune_logistic(
     candidates = logistic_per_split(blocks, folds, width, costs)
     aucs = mean_fold_auc(blocks, folds, candidates)
     cost = max(aucs, key=aucs.get)
-    start = candidates[cost][folds.refit].weights
-    (refit,) = minimise(blocks, [Fit(cost, folds.refit)], [start], folds=folds, tolerance=1e-8)
-    return LogisticModel(refit.weights), cost, aucs
+    return candidates[cost][folds.refit], cost, aucs
 
 
 def elimination_order(examples: DataFrame, width: int, keep: int, cost: float = 1.0) -> list[int]:

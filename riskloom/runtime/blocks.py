@@ -96,8 +96,10 @@ class RowBlocks:
         self.read = lambda batches: (part for block in _unwrap(batches) for part in unfold(block))
 
     def __enter__(self) -> "RowBlocks":
-        size = self.packed.persist().agg(F.sum(F.octet_length("payload"))).first()[0] or 0
-        self.tasks = self.packed.coalesce(max(cores(self.packed.sparkSession), size // TASK_BYTES))
+        self.tasks, fewest = self.packed.persist(), cores(self.packed.sparkSession)
+        if self.packed.rdd.getNumPartitions() > fewest:
+            size = self.packed.agg(F.sum(F.octet_length("payload"))).first()[0] or 0
+            self.tasks = self.packed.coalesce(max(fewest, size // TASK_BYTES))
         return self
 
     def __exit__(self, *_) -> None:
