@@ -2,6 +2,9 @@
 
 import json
 import os
+import string
+from array import array
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -14,11 +17,12 @@ from riskloom.llm.texts import Texts, as_lists, distinct_slices, map_texts, offs
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
-MOST_REMEMBERED_WORDS = 300_000
+MOST_REMEMBERED_WORDS = 400_000
 LONGEST_REMEMBERED_WORD = 40
 
 # The bytes with which a white-space character can begin in UTF-8.
 SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+LETTERS = list(string.ascii_letters.encode())
 
 
 def cut_into_pieces(
@@ -36,11 +40,12 @@ def cut_into_pieces(
     byte-level BPE in the folder that the environment variable ``TOKENIZER_DIR`` names.
     """
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    definition = path.read_text(encoding="utf-8")
+    # A worker keeps a broadcast value from task to task, and with it the words that it has met.
+    encoder = docs.sparkSession.sparkContext.broadcast({"text": path.read_text(encoding="utf-8")})
 
     def start_task():
-        encoder = Encoder(definition)
-        return lambda texts: _pieces(*encoder.encode(texts), max_tokens, end_id)
+        own = encoder.value.setdefault("encoder", Encoder(encoder.value["text"]))
+        return lambda texts: _pieces(*own.encode(texts), max_tokens, end_id)
 
     kind = "array<struct<piece: int, start: long, length: long, ids: binary>>"
     cut = docs.select("doc_id", map_texts("text", kind, start_task).alias("pieces"))
@@ -50,32 +55,41 @@ def cut_into_pieces(
 class Encoder:
     """A tokenizer that works out the ids of each distinct word once.
 
-    A byte-level BPE never merges across a space that is followed by a visible character, so a
-    text's ids are those of its words in a row. Other tokenizers are given whole texts.
+    A byte-level BPE never merges into the last white space before a visible character, nor from a
+    letter into punctuation. So a text's ids are those of its words in a row. Other tokenizers are
+    given whole texts.
     """
 
     def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.by_words = _keeps_words_apart(self.tokenizer)
+        self.definition = definition
         self.known: dict[bytes, bytes] = {}
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids begin and the last end."""
         raw, bounds = b"".join(texts.texts), offsets([len(text) for text in texts.texts])
         is_cut = np.zeros(len(raw) + 1, bool)
         is_cut[bounds] = True
-        if self.by_words:
+        if _keeps_words_apart(self.tokenizer):
             data = np.frombuffer(raw, np.uint8)
-            spaces = np.flatnonzero(data[:-1] == ord(" "))
-            is_cut[spaces[~np.isin(data[spaces + 1], SPACE_LEADS)]] = True
+            spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+            added = self.tokenizer.get_added_tokens_decoder().values()
+            unsafe = SPACE_LEADS + [token.content.encode()[0] for token in added]
+            is_cut[spaces[~np.isin(data[spaces + 1], unsafe)]] = True
+            marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+            is_cut[marks[np.isin(data[marks], LETTERS)] + 1] = True
         cuts = np.flatnonzero(is_cut)
         distinct, codes = distinct_slices(raw, cuts)
         encoded = self._encode_words(distinct)
         sizes = np.fromiter(map(len, encoded), np.int64) // ID_TYPE.itemsize
-        per_word = as_lists(np.frombuffer(b"".join(encoded), ID_TYPE), sizes)
+        per_word = as_lists(np.frombuffer(b"".join(encoded), np.uint32), sizes)
         ids = per_word.take(codes).flatten().to_numpy()
         return ids, offsets(sizes[codes])[np.searchsorted(cuts, bounds)]
 
@@ -87,7 +101,7 @@ class Encoder:
         readable = [words[place].decode(errors="replace") for place in new]
         results = self.tokenizer.encode_batch_fast(readable, add_special_tokens=False)
         for place, result in zip(new, results):
-            encoded[place] = np.array(result.ids, ID_TYPE).tobytes()
+            encoded[place] = array("I", result.ids).tobytes()
             if len(words[place]) <= LONGEST_REMEMBERED_WORD:
                 self.known[words[place]] = encoded[place]
         return encoded
@@ -102,12 +116,12 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
         splitter["type"] == "ByteLevel"
         and splitter["use_regex"]
         and not splitter["add_prefix_space"]
-        and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
+        and not any(set(one.content) & set(" \n.,") or one.lstrip or one.rstrip for one in added)
     )
 
 
 def _pieces(ids: np.ndarray, bounds: np.ndarray, max_tokens: int, end_id: int) -> pa.Array:
-    ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
+    ids, sizes = np.insert(ids, bounds[1:], end_id).astype(ID_TYPE), np.diff(bounds) + 1
     counts = -(-sizes // max_tokens)
     numbers = np.arange(counts.sum()) - np.repeat(offsets(counts)[:-1], counts)
     ends = np.repeat(sizes - (counts - 1) * max_tokens, counts) + numbers * max_tokens
