@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from riskloom.runtime.workspace import materialize
 
@@ -54,34 +53,38 @@ def pack_pieces(
 ) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, gapless from 0.
 
-    ``pieces`` has ``doc_id``, ``piece`` and a ``length`` of at most ``packing.longest_piece``.
+    ``pieces`` has ``doc_id``, ``piece`` and a ``length`` of at most ``packing.longest_piece``; a
+    null length takes no tokens.
+
     Full pieces are sequences as they are and do not move. The others are dealt by hash into pools
     of about ``pool_pieces``, each a fair sample of all lengths and packed by one task, longest
-    first. Equal lengths go by id. Repeated rows and null ids are packed like any other and crowd
-    no pool. Other columns pass through, except those named like the two new ones.
+    first; that task sees only lengths and ids. Equal lengths go by id. Repeated rows and null ids
+    are packed like any other and crowd no pool, and an empty table gives no sequences. Other
+    columns pass through, except those named like the two new ones.
     """
     pieces = pieces.drop("sequence_id", "offset")
     # Once written down, a row's number stays the same whichever tasks are run again.
     numbered = materialize(
         pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number"))
-    )
-    is_full = F.col("row.length") == packing.tokens
-    n_open, longest = numbered.agg(F.count_if(~is_full), F.max("row.length")).first()
+    ).withColumn("length", F.zeroifnull("row.length"))
+    is_full = F.col("length") == packing.tokens
+    n_open, longest = numbered.agg(F.count_if(~is_full), F.max("length")).first()
     if (longest or 0) > packing.longest_piece:
         raise ValueError(f"a piece of {longest} tokens fits no sequence of {packing}")
 
     def pack_pool(pool: pa.Table) -> pa.Table:
-        order = [(("row", name), "ascending") for name in ("doc_id", "piece")]
-        pool = pool.sort_by([(("row", "length"), "descending"), *order, ("number", "ascending")])
-        lengths = pool["row"].combine_chunks().field("length").to_numpy()
-        openers, places = best_fit(lengths, packing)
-        names = pool["number"].take(openers)
-        return pa.table({"row": pool["row"], "sequence_id": names, "offset": places})
+        ties = [(name, "ascending") for name in ("doc_id", "piece", "number")]
+        pool = pool.sort_by([("length", "descending"), *ties])
+        openers, places = best_fit(pool["length"].to_numpy(), packing)
+        numbers = pool["number"]
+        return pa.table({"number": numbers, "sequence_id": numbers.take(openers), "offset": places})
 
     pools = max(math.ceil(n_open / pool_pieces), 1)
-    dealt = numbered.where(~is_full).withColumn("pool", F.pmod(F.xxhash64("number"), F.lit(pools)))
-    schema = StructType([numbered.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    placed = dealt.repartition(pools, "pool").groupBy("pool").applyInArrow(pack_pool, schema)
+    pool = F.pmod(F.xxhash64("number"), F.lit(pools)).cast("int").alias("pool")
+    dealt = numbered.where(~is_full).select(pool, "number", "row.doc_id", "row.piece", "length")
+    by_pool = dealt.repartitionById(pools, "pool").groupBy("pool")
+    places = by_pool.applyInArrow(pack_pool, "number long, sequence_id long, offset long")
+    placed = numbered.where(~is_full).join(places, "number").drop("number", "length")
     alone = numbered.where(is_full).select("row", "number", F.lit(0).cast("long"))
     return placed.union(alone).select("row.*", "sequence_id", "offset")
 

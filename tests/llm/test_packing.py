@@ -6,8 +6,9 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from riskloom.llm import jobs
@@ -16,7 +17,7 @@ from riskloom.llm.texts import Texts
 from riskloom.llm.tokens import Encoder, cut_into_pieces
 from tests.llm.corpus import ODD_ROWS, assert_clashes_survive, documents, records, with_clashes
 
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 　a1.é🙂'", "'s", " the", "  ", "<|endoftext|>", "—"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 　a1.,é🙂'", "'s", " the", "  ", "<|endoftext|>", "—"]
 
 
 def definition(name: str = "byte_bpe_50k.json") -> str:
@@ -46,6 +47,7 @@ def sequences_of(pieces: list[dict], packing: Packing) -> list[list[int]]:
     return list(sequences.values())
 
 
+@example(["\n\n<|endoftext|>"])
 @settings(deadline=None, max_examples=300, database=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1, max_size=4))
 def test_word_by_word_encoding_equals_the_tokenizer_on_whole_texts(encoder, texts):
@@ -75,7 +77,11 @@ def test_odd_rows_come_back_whole_from_their_sequences(spark, ids_of):
     found = records(packed)
     assert_clashes_survive(found)
     sequences_of(found, Packing())
-    lengths = sorted((row["doc_id"], row["piece"], row["length"]) for row in found if row["doc_id"] in (1, 2, 9, 10))
+    lengths = sorted(
+        (row["doc_id"], row["piece"], row["length"])
+        for row in found
+        if row["doc_id"] in (1, 2, 9, 10)
+    )
     assert lengths == [(1, 0, 1), (2, 0, 1), (9, 0, 2048), (10, 0, 1), (10, 1, 2048)]
 
     restored, total = defaultdict(dict), 0
@@ -114,6 +120,8 @@ def test_document_and_attention_limits_bind_and_repeated_rows_spread(spark):
     for packing, most in [(Packing(100), 10), (Packing(100, 3), 3), (Packing(100, 9, 450), 4)]:
         sequences = sequences_of(records(pack_pieces(pieces, packing, pool_pieces=200)), packing)
         assert max(map(len, sequences)) == most and len(sequences) <= 600 / most + 3
+    unmeasured = pieces.withColumn("length", F.lit(None).cast("long"))
+    assert [row["offset"] for row in records(pack_pieces(unmeasured))] == [0] * 600
     with pytest.raises(ValueError, match="fits no sequence"):
         pack_pieces(pieces, Packing(100, attention=99))
 
