@@ -1,12 +1,12 @@
 """Find and redact credentials, with a random forest to weed out what only looks like one.
 
-Everything here is Spark SQL. Spark ML fits the forest, its trees become CASE expressions, and a
+Everything here is Spark SQL. Spark ML fits the forest, its nodes become an array literal, and a
 scan is one pass over the texts without a shuffle.
 """
 
 import operator
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassifier
@@ -14,8 +14,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.expressions import let, running
+from riskloom.functions.expressions import constant, let, running
 from riskloom.llm.frames import with_outputs
+from riskloom.runtime.workspace import materialize
 
 # How issuers' keys begin.
 KEY_PREFIX = (
@@ -66,25 +67,35 @@ FEATURE_NAMES = (
 CONTEXT_CHARS = 40
 REDACTED = "[REDACTED]"
 
+NODES = "array<struct<feature: int, threshold: double, low: int, high: int, vote: double>>"
+
 
 @dataclass
 class SecretForest:
-    """Fitted trees, each as nested ``[feature, threshold, at most, above]`` down to its votes."""
+    """The ``nodes`` of all trees, which begin at ``roots``.
+
+    A candidate goes on to ``low`` if its ``feature`` is at most ``threshold`` and else to ``high``.
+    A leaf leads to itself and has a ``vote``.
+    """
 
-    trees: list
+    nodes: list[dict]
+    roots: list[int]
+    depth: int
     dictionary: list[str]
 
     def score(self, features: Column) -> Column:
         """The share of trees that take a candidate for a secret."""
+        nodes = constant(self.nodes, NODES)
+
+        def descend(at: Column, _level: Column) -> Column:
+            is_low = features[nodes[at]["feature"]] <= nodes[at]["threshold"]
+            return F.when(is_low, nodes[at]["low"]).otherwise(nodes[at]["high"])
 
-        def vote(node) -> Column:
-            if not isinstance(node, list):
-                return F.lit(node)
-            feature, threshold, at_most, above = node
-            return F.when(values[feature] <= threshold, vote(at_most)).otherwise(vote(above))
+        def add_vote(votes: Column, root: Column) -> Column:
+            leaf = F.aggregate(F.array_repeat(F.lit(0), self.depth), root, descend)
+            return votes + nodes[leaf]["vote"]
 
-        values = [features[place] for place in range(len(FEATURE_NAMES))]
-        return sum(map(vote, self.trees)) / len(self.trees)
+        return F.aggregate(F.lit(self.roots), F.lit(0.0), add_vote) / len(self.roots)
 
 
 def candidate_features(
@@ -142,14 +153,15 @@ def fit_secret_forest(
         array_to_vector(candidate_features(*parts, dictionary)).alias("features"),
         F.col("is_secret").cast("double").alias("label"),
     ).withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
-    if known.isEmpty():
-        return SecretForest([1.0], list(dictionary))
+    examples = materialize(examples)
+    if examples.isEmpty():
+        return SecretForest([{"vote": 1.0}], [0], 0, list(dictionary))
     learner = RandomForestClassifier(
         numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", minInstancesPerNode=2, seed=0
     )
-    forest = learner.fit(examples)
-    lines = [iter(tree.toDebugString.splitlines()[1:]) for tree in forest.trees]
-    return SecretForest(list(map(_read_tree, lines)), list(dictionary))
+    forest, nodes = learner.fit(examples), []
+    roots = [_read_tree(iter(tree.toDebugString.splitlines()[1:]), nodes) for tree in forest.trees]
+    return SecretForest(nodes, roots, depth, list(dictionary))
 
 
 def scan_secrets(
@@ -212,12 +224,14 @@ def scan_secrets(
     return with_outputs(docs, let(F.regexp_extract_all(text, F.lit(CANDIDATE), 0), scan), outputs)
 
 
-def _read_tree(lines) -> list | float:
-    """One tree from Spark ML's description, whose lines are If, Else and Predict in preorder."""
-    line = next(lines).strip()
+def _read_tree(lines: Iterator[str], nodes: list[dict]) -> int:
+    """Append a tree from Spark ML's lines of If, Else and Predict, and return its root."""
+    line, place = next(lines).strip(), len(nodes)
+    nodes.append({"low": place, "high": place})
     if line.startswith("Predict"):
-        return float(line.split()[1])
+        nodes[place]["vote"] = float(line.split()[1])
+        return place
     feature, threshold = re.fullmatch(r"If \(feature (\d+) <= (\S+)\)", line).groups()
-    at_most = _read_tree(lines)
-    next(lines)
-    return [int(feature), float(threshold), at_most, _read_tree(lines)]
+    low, _, high = _read_tree(lines, nodes), next(lines), _read_tree(lines, nodes)
+    nodes[place].update(feature=int(feature), threshold=float(threshold), low=low, high=high)
+    return place
