@@ -2,9 +2,9 @@
 
 import math
 import string
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import chain, pairwise
 
 import ahocorasick
 import numpy as np
@@ -13,13 +13,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.frames import with_outputs
-from riskloom.llm.texts import Texts, Words, code_points_before, map_texts, offsets
+from riskloom.llm.texts import (
+    ODD_MULTIPLIER,
+    Texts,
+    Words,
+    as_bytes,
+    as_lists,
+    code_points_before,
+    covered,
+    map_texts,
+    offsets,
+)
 from riskloom.operators.joins import attach
 from riskloom.runtime.workspace import materialize
 
 # Words are runs of ASCII letters, digits and characters beyond ASCII.
 SEPARATORS = bytes(range(0x80)).translate(None, (string.ascii_letters + string.digits).encode())
 
+# The automaton tries a state's edges one by one, so few symbols are faster than many.
+SYMBOLS = 64
+
 SPAN_FIELDS = ("first_word", "end_word", "start", "end")
 SPANS = f"array<struct<{', '.join(f'{name}: long' for name in SPAN_FIELDS)}>>"
 
@@ -29,7 +42,7 @@ def find_contamination(
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
     window: int = 10,
-    automaton_bytes: int = 500_000,
+    automaton_bytes: int = 16 << 20,
 ) -> DataFrame:
     """Add where each document's ``text`` quotes the benchmark.
 
@@ -43,14 +56,16 @@ def find_contamination(
     - ``item_ids``: the distinct ids of the items found, sorted as strings;
     - ``contaminated``: whether anything was hit.
 
-    One automaton holds all windows and the corpus is scanned once, without a shuffle. It takes a
-    few hundred times its text in each task's memory, so a benchmark over ``automaton_bytes`` is
+    One automaton holds all items and the corpus is scanned once, without a shuffle. Building it
+    takes about 20 times its text in a worker's memory, so a benchmark over ``automaton_bytes`` is
     dealt into parts of about that size, with one scan for each and the same result.
 
     Every input row gives one output row, also rows that repeat or have no id. Null and empty texts
     have no words, long ones are scanned whole, and an empty benchmark hits nothing. An item without
     an id hits words but is not listed. Result columns replace input columns of the same name.
     """
+    if window < 1:
+        raise ValueError("a window has at least one word")
     texts = F.explode(F.array(*fields)).alias("text")
     items = benchmark.select(F.col("item_id").cast("string"), texts).where("text is not null")
     total = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
@@ -58,10 +73,15 @@ def find_contamination(
 
     def scan_for(part: int) -> Column:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        rows = chosen.select("item_id", F.col("text").cast("binary")).collect()
-        own = [(item, bytes(text)) for item, text in rows]
-        kind = f"n_words long, hits {SPANS}, item_ids array<string>"
-        return map_texts("text", kind, lambda: Scanner(own, window).scan)
+        # A worker keeps a broadcast value from task to task, and with it the automaton.
+        shared = docs.sparkSession.sparkContext.broadcast({"items": chosen.toArrow()})
+
+        def start_task():
+            if "scanner" not in shared.value:
+                shared.value["scanner"] = Scanner(shared.value["items"], window)
+            return shared.value["scanner"].scan
+
+        return map_texts("text", f"n_words long, hits {SPANS}, item_ids array<string>", start_task)
 
     found = with_outputs(docs, scan_for(0))
     if parts > 1:
@@ -71,47 +91,90 @@ def find_contamination(
 
 
 class Scanner:
-    """An automaton of the items' windows, each spelled as its words between single spaces."""
-
-    def __init__(self, items: Sequence[tuple[str | None, bytes]], window: int):
-        blanks = bytes.maketrans(SEPARATORS, b" " * len(SEPARATORS))
-        owners = defaultdict(set)
-        for item, text in items:
-            words = text.lower().translate(blanks).split()
-            size = min(window, len(words))
-            for first in range(len(words) - size + 1 if words else 0):
-                owners[b" ".join(words[first : first + size])].add(item)
-        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, spelled in enumerate(owners):
-            self.automaton.add_word(f" {spelled.decode('latin-1')} ", number)
+    """One automaton over all items, and the windows against which its matches are confirmed.
+
+    Items and documents are normalised to one symbol per word, so the place of a match is a word
+    number. An item enters the automaton once, as consecutive pieces of half a window, and not once
+    per window: every window contains a whole piece. An item shorter than a window enters whole.
+    """
+
+    def __init__(self, items: pa.Table, window: int):
+        self.window, self.piece = window, (window + 1) // 2
+        self.item_ids = items["item_id"].combine_chunks()
+        words = Words(Texts(as_bytes(items["text"])).lower(), SEPARATORS)
+        self.hashes = words.hashes()
+
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        normal = _symbols(self.hashes)
+        for first, end in pairwise(np.unique(words.bounds).tolist()):
+            size = self.piece if end - first >= window else end - first
+            for start in range(first, end - size + 1, size):
+                self.automaton.add_word(normal[start : start + size])
         self.automaton.make_automaton()
-        self.sizes = np.array([spelled.count(b" ") + 1 for spelled in owners])
-        self.owners = list(owners.values())
+
+        sizes = np.minimum(words.counts, window)[words.rows]
+        starts = np.flatnonzero(words.remaining() >= sizes)
+        keys = self._keys(self.hashes, starts, sizes[starts])
+        starts = starts[keys.argsort()]
+        self.keys, counts = np.unique(keys, return_counts=True)
+        self.owners = as_lists(words.rows[starts].astype(np.int32), counts)
+        self.starts = starts[offsets(counts)[:-1]]
+        self.sizes = sizes[self.starts]
 
     def scan(self, texts: Texts) -> pa.Array:
         words = Words(texts.lower(), SEPARATORS)
-        cuts = offsets(words.ends - words.starts)
-        spelled = np.insert(np.frombuffer(words.packed, np.uint8), cuts, ord(" "))
-        normal = spelled.tobytes().decode("latin-1")
-        # The place of the space before each word ties the normal form to the original.
-        spaces = cuts + np.arange(len(cuts))
         hits, items = [[] for _ in texts.texts], [[] for _ in texts.texts]
-        for row in range(len(texts) if self.owners else 0):
-            first, end = words.bounds[row : row + 2]
-            matches = self.automaton.iter(normal[spaces[first] : spaces[end] + 1])
-            places, numbers = np.fromiter(matches, (np.int64, 2)).T
-            if len(places):
-                ends = np.searchsorted(spaces, spaces[first] + places)
-                runs = _merged(ends - self.sizes[numbers], ends)
-                edges = np.stack([words.starts[runs[0]], words.ends[runs[1] - 1]])
-                edges = code_points_before(texts.texts[row], edges - texts.bounds[row])
-                hits[row] = list(zip(*(runs - first).tolist(), *edges.tolist()))
-                owners = set().union(*(self.owners[number] for number in np.unique(numbers)))
-                items[row] = sorted(owners - {None})
+        starts, numbers = self._occurrences(words)
+        bounds = np.searchsorted(starts, words.bounds)
+        for row in np.flatnonzero(np.diff(bounds)):
+            own = slice(*bounds[row : row + 2])
+            runs = _merged(starts[own], starts[own] + self.sizes[numbers[own]])
+            edges = np.stack([words.starts[runs[0]], words.ends[runs[1] - 1]])
+            edges = code_points_before(texts.texts[row], edges - texts.bounds[row])
+            hits[row] = list(zip(*(runs - words.bounds[row]).tolist(), *edges.tolist()))
+            owners = self.owners.take(np.unique(numbers[own])).flatten().unique()
+            items[row] = sorted(self.item_ids.take(owners).drop_null().unique().to_pylist())
         span = pa.struct([(name, pa.int64()) for name in SPAN_FIELDS])
         lists = [pa.array(hits, pa.list_(span)), pa.array(items, pa.list_(pa.string()))]
         return pa.StructArray.from_arrays([words.counts, *lists], ["n_words", "hits", "item_ids"])
 
+    def _occurrences(self, words: Words) -> np.ndarray:
+        """The first word of each occurrence, in order, and the number of its window."""
+        if not len(self.keys):
+            return np.zeros((2, 0), np.int64)
+        hashes = words.hashes()
+        starts, sizes = self._around_matches(hashes, words.remaining())
+        keys = self._keys(hashes, starts, sizes)
+        numbers = np.searchsorted(self.keys, keys).clip(max=len(self.keys) - 1)
+        found = self._words(hashes, starts, sizes)
+        wanted = self._words(self.hashes, self.starts[numbers], self.sizes[numbers])
+        equal = np.flatnonzero(reduce(np.logical_and, map(np.equal, found, wanted)))
+        return np.stack([starts, numbers])[:, equal[starts[equal].argsort()]]
+
+    def _around_matches(self, hashes: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+        """First word and size of each match, and of each window that contains a matched piece."""
+        matches = chain.from_iterable(self.automaton.iter(_symbols(hashes)))
+        lasts, sizes = np.fromiter(matches, np.int64).reshape(-1, 2).T
+        starts = lasts + 1 - sizes
+        pieces = starts[sizes == self.piece]
+        earliest = np.maximum(pieces + self.piece - self.window, 0)
+        around = np.flatnonzero(covered(earliest, pieces + 1, len(hashes)))
+        runs = np.hstack([[starts, sizes], [around, np.full_like(around, self.window)]])
+        return runs[:, remaining[runs[0]] >= runs[1]]
+
+    def _words(self, hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Iterator:
+        """The first word of every run, then the second, and so on; 0 beyond a run's end."""
+        for step in range(self.window):
+            yield hashes.take(starts + step, mode="clip") * (sizes > step)
+
+    def _keys(self, hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        words = self._words(hashes, starts, sizes)
+        return reduce(lambda keys, word: keys * ODD_MULTIPLIER + word, words)
+
+
+def _symbols(hashes: np.ndarray) -> str:
+    return (hashes % SYMBOLS + 1).astype(np.uint8).tobytes().decode("ascii")
+
 
 def _merged(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The starts and the ends of ranges after joining those that overlap or touch."""

@@ -2,10 +2,14 @@ import hashlib
 import re
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from riskloom.llm import jobs
-from riskloom.llm.decontamination import find_contamination
+from riskloom.llm.decontamination import Scanner, find_contamination
+from riskloom.llm.texts import Texts
 from tests.llm.corpus import (
     ODD_ROWS,
     assert_clashes_survive,
@@ -17,19 +21,20 @@ from tests.llm.corpus import (
 )
 
 ITEMS = "item_id long, text string"
+SHORT_TEXTS = st.lists(st.sampled_from(["a", "A", "b", "é", "?"]), max_size=24).map(" ".join)
 
 
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
 
 
-def brute_force(items: list[tuple]):
+def brute_force(items: list[tuple], longest: int = 10):
     """A function from a text to its number of words, of words hit, and the items found."""
     owners = defaultdict(set)
     for item, text in items:
         words = words_of(text)
-        for first in range(max(len(words) - 9, min(len(words), 1))):
-            owners[tuple(words[first : first + 10])].add(item)
+        for first in range(max(len(words) - longest + 1, min(len(words), 1))):
+            owners[tuple(words[first : first + longest])].add(item)
 
     def scan(text):
         words, hit, found = words_of(text), set(), set()
@@ -99,3 +104,35 @@ def test_odd_rows_and_a_benchmark_in_several_parts(spark):
 def test_an_empty_benchmark_hits_nothing(spark, texts):
     found = records(find_contamination(documents(spark, texts), spark.createDataFrame([], ITEMS)))
     assert [(row["n_words"], row["contaminated"]) for row in found] == [(2, False)] * len(texts)
+
+
+def scanned(items: list[str], texts: list[str], window: int = 10) -> list[tuple]:
+    ids = pa.array(map(str, range(len(items))), pa.string())
+    scanner = Scanner(pa.table({"item_id": ids, "text": pa.array(items, pa.string())}), window)
+    rows = scanner.scan(Texts([text.encode() for text in texts])).to_pylist()
+    n_hit = [sum(hit["end_word"] - hit["first_word"] for hit in row["hits"]) for row in rows]
+    return [(row["n_words"], n, row["item_ids"]) for row, n in zip(rows, n_hit)]
+
+
+@settings(max_examples=400, deadline=None, database=None)
+@given(st.lists(SHORT_TEXTS, max_size=4), st.lists(SHORT_TEXTS, min_size=1), st.integers(1, 10))
+def test_any_window_size_equals_brute_force(items, texts, window):
+    scan = brute_force(list(enumerate(items)), window)
+    assert scanned(items, texts, window) == [scan(text) for text in texts]
+
+
+def test_every_window_is_found_and_no_word_stands_in_for_another():
+    words = words_of(prose(1, 23))
+    windows = [" ".join(words[first : first + 10]) for first in range(14)]
+    # Among this many other words, several have the symbol of the word that they replace.
+    misquoted = [" ".join([*words[:9], f"other{number}"]) for number in range(1000)]
+    found = scanned([" ".join(words)], windows + misquoted)
+    assert found == [(10, 10, ["0"])] * 14 + [(10, 0, [])] * 1000
+
+
+def test_a_benchmark_of_megabytes_takes_one_scan(spark):
+    items = [(number, prose(number, 60)) for number in range(6000)]
+    docs = documents(spark, [f"{prose(7000)} {items[4321][1]}", prose(7001)])
+    found = find_contamination(docs, spark.createDataFrame(items, ITEMS))
+    assert plan_of(found).count("ArrowEvalPython") == 1 and "Join" not in plan_of(found)
+    assert [(row["n_hit"], row["item_ids"]) for row in records(found)] == [(60, ["4321"]), (0, [])]
