@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.runtime.workspace import materialize
+from riskloom.runtime.workspace import materialize, task_count
 
 RULES = ("residual_norm", "dot_product")
 
@@ -82,7 +82,7 @@ def pack_pieces(
     pools = max(math.ceil(n_open / pool_pieces), 1)
     pool = F.pmod(F.xxhash64("number"), F.lit(pools)).cast("int").alias("pool")
     dealt = numbered.where(~is_full).select(pool, "number", "row.doc_id", "row.piece", "length")
-    by_pool = dealt.repartitionById(pools, "pool").groupBy("pool")
+    by_pool = dealt.repartitionById(min(pools, task_count(numbered)), "pool").groupBy("pool")
     places = by_pool.applyInArrow(pack_pool, "number long, sequence_id long, offset long")
     placed = numbered.where(~is_full).join(places, "number").drop("number", "length")
     alone = numbered.where(is_full).select("row", "number", F.lit(0).cast("long"))
