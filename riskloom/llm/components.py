@@ -6,7 +6,7 @@ See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.joins import attach
+from riskloom.llm.frames import join_salted, with_group_figures
 from riskloom.runtime.workspace import materialize
 
 
@@ -14,11 +14,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     """For links between ``node`` and ``root``: each node's smallest reachable one, as its ``root``.
 
     Roots themselves get no row. No neighbourhood is ever gathered: minima are aggregated before
-    each shuffle, and the joins back let adaptive execution split a hub's links over tasks.
+    each shuffle, and a hub's links are salted when those are joined back.
     """
     links = materialize(_downhill(links))
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+    while not (inner := materialize(_inner_nodes(links))).isEmpty():
+        links = materialize(_small_star(_large_star(links, inner)))
     return links
 
 
@@ -27,23 +27,20 @@ def _downhill(links: DataFrame) -> DataFrame:
     return ordered.where("node != root").distinct()
 
 
-def _lowest(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("lowest"))
+def _inner_nodes(links: DataFrame) -> DataFrame:
+    """The nodes with several links and a ``lowest`` neighbour below them. Stars have none."""
+    ends = links.selectExpr("stack(2, node, root, root, null) as (root, lower)")
+    nodes = ends.groupBy("root").agg(F.min("lower").alias("lowest"), F.count("*").alias("n_rows"))
+    return nodes.where("lowest is not null and n_rows > 1")
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, inner: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to its smallest one."""
-    above = attach(links, _lowest(links).withColumnRenamed("node", "root"), "root")
+    above = join_salted(links, inner, "root", "node", "left")
     return above.selectExpr("node", "coalesce(lowest, root) as root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
-    known = attach(links, _lowest(links), "node", "inner")
+    known = with_group_figures(links, "node", "root", F.min("root").alias("lowest"))
     return _downhill(known.selectExpr("if(root = lowest, node, root) as node", "lowest as root"))
-
-
-def _are_stars(links: DataFrame) -> bool:
-    ends = links.selectExpr("stack(2, node, 1, root, 0) as (node, is_leaf)")
-    roles = ends.groupBy("node").agg(F.max("is_leaf").alias("is_leaf"), F.count("*").alias("links"))
-    return roles.where("is_leaf = 1 and links > 1").count() == 0

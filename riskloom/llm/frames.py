@@ -7,6 +7,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.runtime.workspace import materialize
+
 # A key beyond the largest ten thousand holds under a ten-thousandth of the rows.
 MOST_SALTED_KEYS = 10_000
 ROWS_PER_SALT = 200
@@ -51,7 +53,8 @@ def join_salted(
 
     ``details`` is materialized and has one row per key, whose ``n_rows`` says how many of ``rows``
     have that key. If it measures small it is broadcast. Otherwise the rows of the largest keys
-    are dealt out by a hash of ``spread_by``, and each share gets its own copy of the details.
+    are dealt out by a hash of ``spread_by``, and each share gets its own copy of the details. Rows
+    without a key match nothing and are dealt over all tasks.
     """
     if is_small(details, row_bytes):
         return rows.join(F.broadcast(details.drop("n_rows")), key, how)
@@ -59,7 +62,7 @@ def join_salted(
     largest = details.where(F.col("n_rows") > ROWS_PER_SALT).orderBy(F.desc("n_rows"), key)
     shares = F.least(F.ceil(F.col("n_rows") / ROWS_PER_SALT), F.lit(tasks)).alias("salts")
     hot = F.broadcast(largest.limit(MOST_SALTED_KEYS).select(key, shares))
-    salts = F.coalesce("salts", F.lit(1))
+    salts = F.when(F.isnull(key), tasks).otherwise(F.coalesce("salts", F.lit(1)))
     dealt = rows.join(hot, key, "left").withColumn("salt", F.pmod(F.xxhash64(spread_by), salts))
     copies = details.join(hot, key, "left").withColumn(
         "salt", F.explode(F.sequence(F.lit(0), salts - 1))
@@ -67,6 +70,17 @@ def join_salted(
     return dealt.drop("salts").join(copies.drop("salts", "n_rows"), [key, "salt"], how).drop("salt")
 
 
+def with_group_figures(
+    rows: DataFrame, key: str, spread_by: str, *figures: Column, row_bytes: Column | int = 32
+) -> DataFrame:
+    """Add aggregates over the rows with the same non-null ``key``, however many those are.
+
+    Unlike a window, this gathers no group in one task. It reads ``rows`` twice.
+    """
+    groups = materialize(rows.groupBy(key).agg(*figures, F.count("*").alias("n_rows")))
+    return join_salted(rows, groups, key, spread_by, row_bytes=row_bytes)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of at most ``max_rows`` documents labelled 0 or 1.
 

@@ -20,10 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.components import connected_components
-from riskloom.llm.frames import join_salted
+from riskloom.llm.frames import join_salted, with_group_figures
 from riskloom.llm.shingles import band_keys, shingle_sets, signature, spanning_links
 from riskloom.llm.texts import Texts, as_lists, chunks, map_texts
-from riskloom.operators.joins import attach
 from riskloom.runtime.workspace import materialize
 
 # What a member of a block counts for besides its text, so that short texts are bounded in number.
@@ -67,17 +66,16 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``docs`` with one row left of each group. Rows without an id all stay."""
-    changed = materialize(
-        _groups(docs, similarity).where("not kept or repeated").select("doc_id", "version", "kept")
-    )
-    untouched = docs.join(changed.select("doc_id"), "doc_id", "left_anti")
-    repeated = changed.where("kept").selectExpr("struct(doc_id, version) as name")
-    name = F.struct("doc_id", F.xxhash64("text").alias("version")).alias("name")
-    rows = docs.select(F.struct("*").alias("row"), name)
-    if not repeated.isEmpty():
-        once = attach(rows, repeated, "name", "left_semi").dropDuplicates(["name"])
-        untouched = untouched.unionByName(once.select("row.*"))
-    return untouched.to(docs.schema.toNullable())
+    changed = _groups(docs, similarity).where("not kept or n_rows > 1")
+    changed = materialize(changed.select("doc_id", "version", "kept", "n_rows"))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id")
+    # Repeated rows differ in nothing but their place, so that is what deals them out.
+    judged = join_salted(rows, changed, "doc_id", F.spark_partition_id(), "left")
+    left = judged.where("kept is null")
+    if not changed.where("kept").isEmpty():
+        repeats = judged.where("kept and version = xxhash64(row.text)")
+        left = left.unionByName(repeats.dropDuplicates(["doc_id"]))
+    return left.select("row.*").to(docs.schema.toNullable())
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -98,9 +96,13 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         tiles = _tiles_across_blocks(_unsettled(crowded, candidates, roots, similarity), similarity)
         roots = connected_components(roots.union(_verified(tiles, candidates, similarity)))
 
-    named = join_salted(sketches.drop("buckets"), copies, "digest", "doc_id", "left", row_bytes=48)
-    rooted = attach(named.withColumn("node", F.coalesce("node", "doc_id")), roots, "node")
-    component = F.coalesce("root", "node")
+    # A group of exact copies looks its root up once. Texts without words are no such group.
+    copies = copies.join(roots, "node", "left")
+    copies = materialize(copies.selectExpr("digest", "n_rows", "coalesce(root, node) as original"))
+    digests = sketches.withColumn("digest", F.expr("if(n_shingles > 0, digest, null)"))
+    rooted = digests.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    rooted = join_salted(rooted, copies, "digest", "doc_id", "left", row_bytes=48)
+    component = F.coalesce("original", "root", "doc_id")
     return rooted.withColumns({"component_id": component, "kept": F.col("doc_id") == component})
 
 
@@ -123,9 +125,9 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     n_bytes = (F.octet_length("text").cast("long") + MEMBER_BYTES).alias("n_bytes")
     versions = sketched.select("doc_id", F.struct("version", n_bytes, "sketch.*").alias("one"))
     chosen = versions.groupBy("doc_id").agg(
-        F.min_by("one", "one.version").alias("one"), (F.count("*") > 1).alias("repeated")
+        F.min_by("one", "one.version").alias("one"), F.count("*").alias("n_rows")
     )
-    return chosen.select("doc_id", "repeated", "one.*")
+    return chosen.select("doc_id", "n_rows", "one.*")
 
 
 def _pools(sets: DataFrame) -> DataFrame:
@@ -136,8 +138,8 @@ def _pools(sets: DataFrame) -> DataFrame:
     shared = entries.groupBy("bucket").agg(F.min("node").alias("pool"), n_rows).where("n_rows > 1")
     pooled = join_salted(entries, materialize(shared), "bucket", "node").select("pool", "node")
     members = materialize(pooled.distinct().join(sets.drop("buckets"), "node"))
-    sizes = members.groupBy("pool").agg(F.sum("n_bytes").alias("pool_bytes"), n_rows)
-    return materialize(join_salted(members, materialize(sizes), "pool", "node"))
+    pool_bytes = F.sum("n_bytes").alias("pool_bytes")
+    return materialize(with_group_figures(members, "pool", "node", pool_bytes))
 
 
 def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
@@ -187,7 +189,7 @@ def _unsettled(
         sets = shingle_sets(chunk, similarity.shingle_words)
         return as_lists(np.concatenate(sets).view(np.int64), [len(own) for own in sets])
 
-    nodes = attach(crowded.select("node").distinct(), roots, "node").join(texts, "node")
+    nodes = crowded.select("node").distinct().join(roots, "node", "left").join(texts, "node")
     sets = nodes.withColumn("shingles", map_texts("text", "array<long>", lambda: shingles))
     sets = materialize(sets.selectExpr("node", "coalesce(root, node) as root", "shingles"))
     entries = sets.select("node", "root", F.explode("shingles").alias("shingle"))
@@ -201,20 +203,23 @@ def _unsettled(
     possible = materialize(
         crowded.join(counts, "node").where(f"100 * n_shared >= {percent} * n_shingles")
     )
-    smallest = possible.groupBy("pool").agg(F.min("n_shingles").alias("smallest"))
+    compared = with_group_figures(possible, "pool", "node", F.min("n_shingles").alias("smallest"))
     enough = f"100 * n_shared >= {percent} * (n_shingles + smallest - n_shared)"
-    return materialize(attach(possible, smallest, "pool").where(enough))
+    return materialize(compared.where(enough))
 
 
 def _tiles_across_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Tiles of two blocks each. A pool's largest group is not compared with itself."""
-    groups = members.groupBy("pool", "root").agg(F.sum("n_bytes").alias("n_bytes"))
+    groups = members.groupBy("pool", "root").agg(
+        F.sum("n_bytes").alias("n_bytes"), F.count("*").alias("n_rows")
+    )
     layout = groups.groupBy("pool").agg(
+        F.sum("n_rows").alias("n_rows"),
         F.max_by("root", F.struct("n_bytes", "root")).alias("largest"),
         F.ceil(F.max("n_bytes") / similarity.block_bytes).alias("settled"),
         F.ceil((F.sum("n_bytes") - F.max("n_bytes")) / similarity.block_bytes).alias("loose"),
     )
-    dealt = attach(members, layout.where("loose > 0"), "pool", "inner").selectExpr(
+    dealt = join_salted(members, materialize(layout.where("loose > 0")), "pool", "node").selectExpr(
         "pool",
         "node",
         """if(root = largest, loose + pmod(xxhash64(node), settled), pmod(xxhash64(node), loose))

@@ -133,3 +133,22 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, settings):
     found = joined.toPandas()
     assert sorted(found.id) == list(range(9000)) and found["count"].notna().sum() == 3065
     assert found[found.key == 0].task.nunique() >= 4
+
+
+def test_rows_without_a_key_are_joined_by_many_tasks(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(900).selectExpr("id", "if(id % 3 = 0, null, id) as key")
+    details = spark.range(10).selectExpr("id as key", "1 as n_rows")
+    joined = join_salted(rows, details, "key", "id", "left")
+    found = joined.selectExpr("*", "spark_partition_id() task").toPandas()
+    assert sorted(found.id) == list(range(900)) and found[found.key.isna()].task.nunique() >= 4
+
+
+def test_a_hot_id_and_many_empty_texts_need_no_broadcast(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    empty = [(number, None if number % 2 else "") for number in range(10, 510)]
+    rows = [(1, prose(1))] * 500 + [(2, prose(1))] * 500 + [(None, prose(1))] * 2 + empty
+    random.Random(0).shuffle(rows)
+    kept = records(drop_near_duplicates(documents(spark, rows)))
+    assert [row["doc_id"] for row in kept] == [1, *range(10, 510), None, None]
