@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.dom import Node, children_of, match_trees, outline
-from riskloom.llm.frames import host_of, join_salted
+from riskloom.llm.frames import host_of, join_salted, with_group_figures
 from riskloom.llm.texts import Texts, map_texts
-from riskloom.operators.joins import attach
 from riskloom.runtime.workspace import materialize
 
 OUTLINE = """layout array<struct<parent: int, label: string, headline: boolean>>,
@@ -96,7 +95,9 @@ def induce_wrappers(parsed: DataFrame, induction: Induction) -> DataFrame:
     pages = materialize(distinct.select("layout_id", "n_rows", "page.*"))
     layouts = materialize(_aligned_layouts(pages))
     nodes = layouts.select("layout_id", "n_pages", F.posexplode("slots").alias("node", "slot"))
-    described = attach(nodes, _slots(pages, layouts, nodes, induction), "slot")
+    slots = materialize(_slots(pages, layouts, nodes, induction))
+    size = 48 + 8 * F.zeroifnull(F.array_size("constants"))
+    described = join_salted(nodes, slots, "slot", "layout_id", row_bytes=size)
     per_node = F.collect_list(F.struct("node", "weight", "is_template", "constants"))
     lists = described.groupBy("layout_id").agg(F.sort_array(per_node).alias("nodes"))
 
@@ -116,22 +117,31 @@ def _aligned_layouts(pages: DataFrame) -> DataFrame:
         F.count("*").alias("n_pages"),
         F.sum("n_rows").alias("n_rows"),
     )
+    layouts = materialize(layouts)
     commonest = F.max_by("layout", F.struct("n_pages", F.size("layout"), "layout_id"))
-    exemplars = layouts.groupBy("host").agg(commonest.alias("exemplar"))
+    size = F.expr("aggregate(exemplar, 48L + length(host), (n, one) -> n + 48 + length(one.label))")
+    paired = with_group_figures(
+        layouts, "host", "layout_id", commonest.alias("exemplar"), row_bytes=size
+    )
 
     @F.arrow_udf("array<long>")
     def align(layout: pa.Array, exemplar: pa.Array) -> pa.Array:
         slots = map(_slots_of, _as_layouts(layout), _as_layouts(exemplar))
         return pa.array(list(slots), pa.list_(pa.int64()))
 
-    aligned = attach(layouts, exemplars, "host").withColumn("slots", align("layout", "exemplar"))
+    aligned = paired.withColumn("slots", align("layout", "exemplar"))
     slots = F.transform("slots", lambda slot: F.xxhash64("host", slot))
     return aligned.select("layout_id", "layout", "n_pages", "n_rows", slots.alias("slots"))
 
 
 def _slots(pages: DataFrame, layouts: DataFrame, nodes: DataFrame, rules: Induction) -> DataFrame:
-    """Per slot with text: whether it is template, its constant blocks, and its varying bytes."""
-    placed = attach(pages, layouts.select("layout_id", "slots"), "layout_id")
+    """Per slot: whether it is template, its constant blocks, and its varying bytes.
+
+    All three are null for a slot without text. ``n_rows`` counts the slot's nodes.
+    """
+    slots_of = layouts.selectExpr("layout_id", "slots", "n_pages as n_rows")
+    size = 32 + 8 * F.size("slots")
+    placed = join_salted(pages, slots_of, "layout_id", "cells", row_bytes=size)
     cells = placed.selectExpr(
         "sort_array(transform(cells, c -> struct(slots[c.node] slot, c.hash, c.size))) as cells"
     )
@@ -139,11 +149,13 @@ def _slots(pages: DataFrame, layouts: DataFrame, nodes: DataFrame, rules: Induct
         "inline(filter(cells, (cell, i) -> i = 0 or cell != cells[i - 1]))"
     )
     blocks = once_per_page.groupBy("slot", "hash", "size").agg(F.count("*").alias("n"))
-    slot_pages = nodes.groupBy("slot").agg(F.sum("n_pages").alias("n_pages"))
+    slots = materialize(
+        nodes.groupBy("slot").agg(F.sum("n_pages").alias("n_pages"), F.count("*").alias("n_rows"))
+    )
     constant = f"n >= greatest({rules.min_pages}, {rules.block_share} * n_pages)"
     recurring = "sum(if(n > 1, n * size, 0)) / sum(n * size)"
-    return (
-        attach(blocks, slot_pages, "slot")
+    judged = (
+        join_salted(blocks, slots.withColumn("n_rows", F.col("n_pages")), "slot", "hash")
         .groupBy("slot")
         .agg(
             F.expr(f"sum(if({constant}, 0, n * size)) / max(n_pages) as weight"),
@@ -151,6 +163,7 @@ def _slots(pages: DataFrame, layouts: DataFrame, nodes: DataFrame, rules: Induct
             F.expr(f"collect_list(if({constant}, hash, null)) as constants"),
         )
     )
+    return slots.drop("n_pages").join(judged, "slot", "left")
 
 
 def _as_layouts(column: pa.Array) -> Iterator[list[Node]]:
