@@ -7,6 +7,7 @@ from pyspark import TaskContext
 from riskloom.models.logistic import fit_logistic
 from riskloom.operators.ranking import positions
 from riskloom.operators.sampling import stratified_split
+from tests.outages import losing_shuffle_output
 
 
 @pytest.fixture
@@ -40,5 +41,11 @@ def test_numbering_survives_retries(steady, failing, step):
     assert sorted(step(failing).collect()) == sorted(step(steady).collect())
 
 
+def test_numbering_survives_lost_shuffle_output(spark, steady):
+    with losing_shuffle_output(spark, every=1):
+        disturbed = positions(steady, ["features"], ["label"]).collect()
+    assert sorted(disturbed) == sorted(positions(steady, ["features"], ["label"]).collect())
+
+
 def test_a_fit_counts_a_retried_partition_once(steady, failing):
     assert_allclose(fit_logistic(failing, 2).weights, fit_logistic(steady, 2).weights)
