@@ -72,14 +72,16 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
         return as_lists(spans.hashes[new], np.bincount(spans.rows[new], minlength=len(texts)))
 
     hashes = map_texts("text", "array<long>", lambda: distinct_spans).alias("spans")
-    spans = docs.where("doc_id is not null").select("doc_id", hashes)
-    spans = spans.select("doc_id", F.explode("spans").alias("span"))
+    # Many texts may share an id, so repeats are gathered per text, whose length bounds them.
+    version = F.xxhash64("text").alias("version")
+    spans = docs.where("doc_id is not null").select("doc_id", version, hashes)
+    spans = spans.select("doc_id", "version", F.explode("spans").alias("span"))
     counted = spans.groupBy("span").agg(
         F.min("doc_id").alias("first"), F.count("*").alias("n_rows")
     )
     repeated = materialize(counted.where("n_rows > 1"))
     later = join_salted(spans, repeated, "span", "doc_id").where("doc_id > first")
-    seen = later.groupBy("doc_id").agg(F.collect_set("span").alias("seen"))
+    seen = later.groupBy("doc_id", "version").agg(F.collect_set("span").alias("seen"))
 
     kind = """text string, n_sentences long, n_removed_sentences long,
         removed array<struct<start: long, end: long>>"""
@@ -91,7 +93,8 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
                 yield _without_repeats(texts, known[: len(texts)], rule)
                 known = known[len(texts) :]
 
-    rows = attach(docs.select(F.struct("*").alias("row"), "doc_id"), seen, "doc_id")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", version)
+    rows = attach(rows, seen, ["doc_id", "version"])
     rows = with_outputs(rows, cut.asNondeterministic()("row.text", "seen"))
     row = F.col("row").withField("text", F.when(F.isnotnull("row.text"), F.col("text")))
     for name in ("n_sentences", "n_removed_sentences", "removed"):

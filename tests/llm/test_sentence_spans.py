@@ -71,6 +71,18 @@ def test_a_passage_in_a_third_of_all_documents_stays_only_in_the_first(spark, se
     assert (found[4]["n_sentences"], found[4]["n_removed_sentences"]) == (11, 7)
 
 
+def test_texts_that_share_an_id_are_cut_by_many_tasks(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings("spark.sql.adaptive.enabled", "false")
+    originals = [(number, prose(number, 24)) for number in range(300)]
+    quotes = [(300, f"{text} Quote {number}.") for number, text in originals]
+    cut = remove_repeated_spans(documents(spark, originals + quotes))
+    found = records(cut.selectExpr("*", "spark_partition_id() as task"))
+    assert [(row["doc_id"], row["text"]) for row in found[:300]] == originals
+    assert sorted(row["text"] for row in found[300:]) == sorted(f"Quote {n}." for n in range(300))
+    assert len({row["task"] for row in found[300:]}) >= 4
+
+
 def test_short_runs_stay_and_long_sentences_go(spark):
     long_one, three = prose(1, 35, 35), prose(2, 24)
     texts = [
