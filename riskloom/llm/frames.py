@@ -37,10 +37,6 @@ def is_small(frame: DataFrame, row_bytes: Column | int) -> bool:
     return (frame.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= limit
 
 
-def broadcast_if_small(frame: DataFrame, row_bytes: Column | int) -> DataFrame:
-    return F.broadcast(frame) if is_small(frame, row_bytes) else frame
-
-
 def join_salted(
     rows: DataFrame,
     details: DataFrame,

@@ -10,7 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.frames import broadcast_if_small
+from riskloom.llm.frames import join_salted
 from riskloom.operators.joins import attach
 from riskloom.runtime.workspace import materialize
 
@@ -92,24 +92,29 @@ def _place(rows: DataFrame, max_bytes: int) -> tuple[DataFrame, bool]:
             "max(if(depth is null, n_bytes, null))",
             "any(overflows)",
         ).first()
-        cell = _prefix(global_depth or 0).alias("cell")
-        entries = cells.select(cell, F.struct("depth", "overflows").alias("entry")).distinct()
-        directory = broadcast_if_small(materialize(entries), F.length("cell") + 48)
-        looked_up = attach(placed.withColumn("cell", cell), directory, "cell")
-        placed = looked_up.withColumns(
+        cell = _prefix(global_depth or 0)
+        entries = cells.groupBy(cell.alias("cell"), F.struct("depth", "overflows").alias("entry"))
+        directory = materialize(entries.agg(F.sum("n_rows").alias("n_rows")))
+        placed = _with_entry(placed, F.when(F.isnull("depth"), cell), directory).withColumns(
             {
                 "depth": F.coalesce("depth", "entry.depth"),
                 "overflows": F.expr("overflows or entry.overflows is true"),
             }
-        ).drop("cell", "entry")
+        ).drop("entry")
         known, overflows = width, overflows or bool(any_overflow)
         if largest is not None:
-            unsettled = cells.where("depth is null").select(cell)
-            keyed = open_rows.withColumn("cell", cell)
-            open_rows = materialize(attach(keyed, unsettled, "cell", "left_semi").drop("cell"))
+            unsettled = _with_entry(open_rows, cell, directory).where("entry.depth is null")
+            open_rows = materialize(unsettled.drop("entry"))
     return placed.select("row", "n_bytes", _prefix("depth").alias("shard"), "overflows"), overflows
 
 
+def _with_entry(rows: DataFrame, cell: Column, directory: DataFrame) -> DataFrame:
+    """Add the directory's ``entry`` for each row's ``cell``. A hot cell is dealt over tasks."""
+    # Rows of one key may differ in nothing but their place, so that is what deals them out.
+    keyed, place = rows.withColumn("cell", cell), F.spark_partition_id()
+    return join_salted(keyed, directory, "cell", place, "left", F.length("cell") + 48).drop("cell")
+
+
 def _split(rows: DataFrame, known: int, width: int, max_bytes: int) -> DataFrame:
     """Per cell of ``width`` bits, the ``depth`` at which its bucket stops splitting, if it does."""
     cells = rows.groupBy("home", F.left("bits", F.lit(width)).alias("bits")).agg(
@@ -126,7 +131,7 @@ def _split(rows: DataFrame, known: int, width: int, max_bytes: int) -> DataFrame
     )
     return (
         attach(levels, buckets, "bucket")
-        .groupBy("home", "bits", "n_bytes")
+        .groupBy("home", "bits", "n_bytes", "n_rows")
         .agg(
             F.expr("min(if(stops, depth, null)) depth"), F.expr("any(stops and crowded) overflows")
         )

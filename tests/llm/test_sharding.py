@@ -72,5 +72,17 @@ def test_a_hot_key_overflows_and_a_huge_row_stands_alone(spark):
     assert {row["doc_id"] for row in found if "_" in row["shard"]} == {42, None}
 
 
+def test_a_hot_key_is_looked_up_by_many_tasks(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings("spark.sql.adaptive.enabled", "false")
+    docs = spark.range(9000, numPartitions=16).selectExpr(
+        "if(id % 3 = 0, 0, id) as doc_id", "if(id % 3 = 0, '', '0123456789') as text"
+    )
+    found = assign_shards(docs, 10_000).withColumn("task", F.spark_partition_id()).toPandas()
+    hot = found[found.doc_id == 0]
+    assert len(found) == 9000 and found.groupby("shard").n_bytes.sum().max() <= 10_000
+    assert hot.shard.nunique() == 1 and hot.task.nunique() >= 4
+
+
 def test_an_empty_table_has_no_shards(spark, own_tables):
     assert not records(jobs.document_shards(spark, own_tables.folder))
