@@ -1,4 +1,4 @@
-"""Remove passages that repeat anywhere in a corpus, by sliding spans of sentences."""
+"""Remove passages that repeat anywhere in a corpus, by sliding spans of sentences and of words."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,6 +21,7 @@ from riskloom.llm.texts import (
     covered,
     map_texts,
     offsets,
+    window_hashes,
 )
 from riskloom.operators.joins import attach
 from riskloom.runtime.workspace import materialize
@@ -31,6 +32,9 @@ CLOSERS = list(b"\"')]")
 # In a run-on sentence, about one word in so many ends a part.
 WORDS_PER_PART = 4
 
+# Different sentences often begin or end with so many equal words.
+CHANCE_WORDS = 2
+
 RANGES = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -41,24 +45,34 @@ class SpanRule:
     It goes on until it has ``min_words``, since a few short sentences repeat by chance, and it
     stops early at ``enough_words``. A sentence that is longer than that counts as several, parted
     after words that their hash picks, so passages are found in run-on text too.
+
+    Runs of ``enough_words`` words are spans as well, wherever sentences begin: of those within any
+    ``sure_words`` words, the ones with the least hash (winnowing; Schleimer et al., 2003). So a
+    repeated passage of that length is always found, and its runs cover all of it but at most
+    ``sure_words - enough_words`` words at either end. A run that adds no more than
+    ``CHANCE_WORDS`` to repeated sentences cuts nothing, which keeps the next sentence whole.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 30
+    sure_words: int = 51
 
     def __post_init__(self):
         if self.sentences < 1 or not 0 < self.min_words <= self.enough_words:
             raise ValueError("sizes must be positive, with min_words at most enough_words")
+        if self.sure_words < self.enough_words:
+            raise ValueError("sure_words must be at least enough_words")
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """Cut from ``text`` every sentence that lies in a span seen before.
+    """Cut from ``text`` every word that lies in a span seen before.
 
     Before means in a document with a smaller ``doc_id``, or earlier in the same one. A sentence
     ends at a line feed, or with a word that ends in ``.``, ``!`` or ``?``. Spans are compared by a
     64-bit hash that ignores white space and the case of A to Z. Adds ``n_sentences``,
-    ``n_removed_sentences`` and ``removed``, the code-point ranges cut from the original.
+    ``n_removed_sentences``, which counts those cut in part too, and ``removed``, the code-point
+    ranges cut from the original.
 
     Only hashes and ids are shuffled to find the repeats, and hot spans are salted. Every input row
     gives one output row. Null and empty texts stay as they are, and long ones are read whole. Rows
@@ -103,32 +117,33 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
 
 class Spans:
-    """The sentences of some texts and their spans. A span runs from ``firsts`` to ``ends``."""
+    """The words of some texts and their spans. A span has the words ``firsts`` to ``ends``."""
 
     def __init__(self, texts: Texts, rule: SpanRule):
-        words = Words(texts.lower())
-        edges = _sentence_edges(texts, words, rule)
-
-        # A sentence takes the white space after it along, up to the end of its text.
+        self.words = words = Words(texts.lower())
+        word_hashes = words.hashes()
+        self.edges = edges = _sentence_edges(texts, words, word_hashes, rule)
         self.sentence_rows = words.rows[edges[:-1]]
         self.sentence_bounds = np.searchsorted(edges, words.bounds)
-        self.sentence_starts = words.starts[edges[:-1]]
-        following = np.append(words.starts, len(texts.raw))[edges[1:]]
-        self.sentence_ends = np.minimum(following, texts.bounds[self.sentence_rows + 1] - 1)
 
         firsts, ends = _shortest_runs(edges, rule)
-        rows = self.sentence_rows[firsts]
-        fits = ends <= self.sentence_bounds[rows + 1]
-        self.firsts, self.ends, self.rows = firsts[fits], ends[fits], rows[fits]
+        fits = ends <= self.sentence_bounds[self.sentence_rows[firsts] + 1]
+        firsts, ends = edges[firsts[fits]], edges[ends[fits]]
 
-        cuts, packed = offsets(words.ends - words.starts)[edges], words.packed
-        ranges = zip(cuts[self.firsts].tolist(), cuts[self.ends].tolist())
+        cuts, packed = offsets(words.ends - words.starts), words.packed
+        ranges = zip(cuts[firsts].tolist(), cuts[ends].tolist())
         digests = [xxhash.xxh3_64_intdigest(packed[start:end]) for start, end in ranges]
-        self.hashes = np.array(digests, np.uint64).view(np.int64)
+
+        runs, run_hashes = _winnowed_runs(word_hashes, words.remaining(), rule)
+        firsts, ends = np.append(firsts, runs), np.append(ends, runs + rule.enough_words)
+        order = np.argsort(firsts, kind="stable")
+        self.firsts, self.ends, self.rows = firsts[order], ends[order], words.rows[firsts[order]]
+        self.is_run = order >= len(digests)
+        self.hashes = np.append(np.array(digests, np.uint64), run_hashes)[order].view(np.int64)
         self.keys = _keys(self.hashes, self.rows)
 
 
-def _sentence_edges(texts: Texts, words: Words, rule: SpanRule) -> np.ndarray:
+def _sentence_edges(texts: Texts, words: Words, hashes: np.ndarray, rule: SpanRule) -> np.ndarray:
     """The number of words before each sentence, and in all."""
     data = np.frombuffer(texts.raw, np.uint8)
     is_closed = np.isin(data[words.ends - 1], CLOSERS) & (words.ends - words.starts > 1)
@@ -136,7 +151,7 @@ def _sentence_edges(texts: Texts, words: Words, rule: SpanRule) -> np.ndarray:
     is_edge[np.searchsorted(words.starts, np.flatnonzero(data == ord("\n")))] = True
     sizes = np.diff(np.flatnonzero(is_edge))
     runs_on = np.repeat(sizes > rule.enough_words, sizes)
-    is_edge[1:] |= runs_on & (words.hashes() % WORDS_PER_PART == 0)
+    is_edge[1:] |= runs_on & (hashes % WORDS_PER_PART == 0)
     return np.flatnonzero(is_edge)
 
 
@@ -152,6 +167,22 @@ def _shortest_runs(edges: np.ndarray, rule: SpanRule) -> tuple[np.ndarray, np.nd
     return firsts.repeat(stretches), ends.repeat(stretches) + further
 
 
+def _winnowed_runs(
+    hashes: np.ndarray, remaining: np.ndarray, rule: SpanRule
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the hash of each run that is least within some ``sure_words`` words."""
+    runs = window_hashes(hashes, remaining, rule.enough_words)
+    steps = range(1, rule.sure_words - rule.enough_words + 1)
+    least = runs.copy()
+    for step in steps:
+        np.minimum(least[:-step], runs[step:], out=least[:-step])
+    fits = remaining >= rule.sure_words
+    chosen = fits & (runs == least)
+    for step in steps:
+        chosen[step:] |= fits[:-step] & (runs[step:] == least[:-step])
+    return np.flatnonzero(chosen), runs[chosen]
+
+
 def _keys(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Equal only for the same span in the same text."""
     return hashes.view(np.uint64) ^ (rows.astype(np.uint64) * ODD_MULTIPLIER)
@@ -162,14 +193,19 @@ def _without_repeats(texts: Texts, seen: pa.ListArray, rule: SpanRule) -> pa.Arr
     rows = np.repeat(np.arange(len(texts)), seen.value_lengths().fill_null(0).to_numpy())
     keys = pd.Index(spans.keys)
     repeats = keys.duplicated() | keys.isin(_keys(seen.flatten().to_numpy(), rows))
-    gone = covered(spans.firsts[repeats], spans.ends[repeats], len(spans.sentence_rows))
-    n_gone = np.bincount(spans.sentence_rows[gone], minlength=len(texts))
+    whole = repeats & ~spans.is_run
+    left = offsets(~covered(spans.firsts[whole], spans.ends[whole], len(spans.words)))
+    repeats &= whole | (left[spans.ends] - left[spans.firsts] > CHANCE_WORDS)
+    gone = covered(spans.firsts[repeats], spans.ends[repeats], len(spans.words))
+    is_cut = np.diff(offsets(gone)[spans.edges]) > 0
+    n_gone = np.bincount(spans.sentence_rows[is_cut], minlength=len(texts))
     kept, removed = list(texts.texts), [[] for _ in texts.texts]
     for row in np.flatnonzero(n_gone):
-        first, end = spans.sentence_bounds[row : row + 2]
-        changes = first + np.flatnonzero(np.diff(gone[first:end], prepend=False, append=False))
-        edges = [spans.sentence_starts[changes[::2]], spans.sentence_ends[changes[1::2] - 1]]
-        ranges, text = np.column_stack(edges) - texts.bounds[row], kept[row]
+        first, end = spans.words.bounds[row : row + 2]
+        changes = np.flatnonzero(np.diff(gone[first:end], prepend=False, append=False))
+        # A word takes the white space after it along, up to the end of its text.
+        places = np.append(spans.words.starts[first:end], texts.bounds[row + 1] - 1)
+        ranges, text = places[changes].reshape(-1, 2) - texts.bounds[row], kept[row]
         between = np.reshape([0, *ranges.ravel(), len(text)], (-1, 2))
         kept[row] = b"".join(text[start:stop] for start, stop in between)
         removed[row] = list(map(tuple, code_points_before(text, ranges).tolist()))

@@ -1,9 +1,11 @@
+import random
 import re
 
 import xxhash
 
 from riskloom.llm import jobs
 from riskloom.llm.sentence_spans import remove_repeated_spans
+from riskloom.llm.texts import ODD_MULTIPLIER
 from tests.llm.corpus import (
     ODD_ROWS,
     assert_clashes_survive,
@@ -26,6 +28,33 @@ def sentences_of(text: str) -> list[str]:
     return found
 
 
+def winnowed(words: list[bytes]) -> list[int]:
+    """Where the 30-word runs start whose hash is the least within some 51 words."""
+    hashes, base = list(map(xxhash.xxh3_64_intdigest, words)), int(ODD_MULTIPLIER)
+    runs, value, oldest = [], 0, pow(base, 30, 2**64)
+    for new, old in zip(hashes, [0] * 30 + hashes):
+        runs.append(value := (value * base + new - old * oldest) % 2**64)
+    runs, chosen = runs[29:], set()
+    for start in range(len(words) - 50):
+        least = min(runs[start : start + 22])
+        chosen.update(place for place in range(start, start + 22) if runs[place] == least)
+    return sorted(chosen)
+
+
+def missed_windows(texts: list[str], found: list[dict]) -> int:
+    """How many 51-word windows were seen before and yet lose no run, two chance words aside."""
+    seen, missed = set(), 0
+    for text, row in zip(texts, found, strict=True):
+        cut = {place for one in row["removed"] for place in range(one["start"], one["end"])}
+        gone = [word.start() in cut for word in re.finditer(r"\S+", text, re.A)]
+        words = text.encode().lower().split()
+        for start in range(len(words) - 50):
+            window = b" ".join(words[start : start + 51])
+            missed += window in seen and sum(gone[start : start + 51]) < 30 - 2
+            seen.add(window)
+    return missed
+
+
 def brute_force(texts: list[str]) -> list[str]:
     seen, results = set(), []
     for text in texts:
@@ -43,7 +72,14 @@ def brute_force(texts: list[str]) -> list[str]:
                     span = b"".join(sum(words[first:end], []))
                     gone.update(range(first, end) if span in seen else [])
                     seen.add(span)
-        kept = [sentence for place, sentence in enumerate(sentences) if place not in gone]
+        stays = [place not in gone for place, own in enumerate(words) for _ in own]
+        flat, left = text.encode().lower().split(), list(stays)
+        for first in winnowed(flat):
+            run = tuple(flat[first : first + 30])
+            if run in seen and sum(left[first : first + 30]) > 2:
+                stays[first : first + 30] = [False] * 30
+            seen.add(run)
+        kept = [word for word, own in zip(re.findall(r"\S+\s*", text, re.A), stays) if own]
         results.append(re.match(r"\s*", text, re.A)[0] + "".join(kept))
     return results
 
@@ -61,6 +97,29 @@ def test_the_whole_corpus_equals_brute_force(spark, tables):
         assert text == row["text"]
 
 
+def test_no_repeated_window_of_the_corpus_is_missed(spark, tables):
+    texts = tables.rows("FROM documents", "doc_id").text.tolist()
+    missed = missed_windows(texts, records(jobs.documents_without_repeats(spark, tables.folder)))
+    assert missed == 0
+
+
+def test_any_51_shared_words_are_found_and_no_other_word_is_cut(spark):
+    # Made-up passages: two sentence ends in the middle, and run-on text that no word parts.
+    passages = [prose(n, 75, 25).split()[12:63] for n in range(20)]
+    few = [word for word in "abcdefgh" if xxhash.xxh3_64_intdigest(word) % 4]
+    passages += [random.Random(n).choices(few, k=51 + 10 * n) for n in range(20)]
+    own = [[f"w{number}x{place}" for place in range(10)] for number in range(80)]
+    texts = [" ".join(one[:5] + shared + one[5:]) for one, shared in zip(own, passages * 2)]
+    found = records(remove_repeated_spans(documents(spark, texts)))
+    missed = missed_windows(texts, found)
+    assert missed == 0
+    assert [row["text"] for row in found[:40]] == texts[:40]
+    for row, one in zip(found[40:], own[40:]):
+        words = row["text"].split()
+        assert words[:5] + words[-5:] == one and len(words) <= 10 + 2 * 21
+        assert row["n_removed_sentences"] > 0
+
+
 def test_a_passage_in_a_third_of_all_documents_stays_only_in_the_first(spark, settings):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     own = [(prose(2 * i + 1, 16), prose(2 * i + 2, 16)) for i in range(1500)]
