@@ -1,8 +1,8 @@
 """Main text of web pages by wrapper induction.
 
 Every layout of a host is aligned with the host's commonest one, which gives each node a slot that
-all its pages share. Text is counted per slot over all pages. A slot whose text keeps coming back is
-template; those that vary are content. A layout's wrapper says which of its nodes to read.
+all its pages share. Text is counted per slot over all articles. A slot whose text keeps coming back
+is template; those that vary are content. A layout's wrapper says which of its nodes to read.
 """
 
 from collections import Counter
@@ -28,16 +28,20 @@ COLUMNS = ("div", "section", "td", "article")
 
 @dataclass(frozen=True)
 class Induction:
-    """When text is template. Copies of a page count once.
+    """When text is template. Pages with the same article count once.
 
     A whole slot is, if ``slot_share`` of its text occurs in it on several pages, as rotating
     adverts do. A single block is, if it occurs on ``block_share`` of the slot's pages and on at
     least ``min_pages``.
+
+    Pages have the same article if their heaviest content is the same. Text that never varies in
+    its slot weighs at most ``stamp_bytes`` in that: more than a date box, less than an article.
     """
 
     slot_share: float = 0.8
     block_share: float = 0.9
     min_pages: int = 3
+    stamp_bytes: int = 80
 
 
 def extract_main_text(pages: DataFrame, induction: Induction = Induction()) -> DataFrame:
@@ -89,10 +93,10 @@ def induce_wrappers(parsed: DataFrame, induction: Induction) -> DataFrame:
     hashed = parsed.selectExpr(
         "host", "layout_id", "layout", f"transform(blocks, b -> {cell}) cells"
     )
-    distinct = hashed.groupBy("layout_id", F.xxhash64("cells")).agg(
+    distinct = hashed.groupBy("layout_id", F.xxhash64("layout_id", "cells").alias("version")).agg(
         F.first(F.struct("host", "layout", "cells")).alias("page"), F.count("*").alias("n_rows")
     )
-    pages = materialize(distinct.select("layout_id", "n_rows", "page.*"))
+    pages = materialize(distinct.select("layout_id", "version", "n_rows", "page.*"))
     layouts = materialize(_aligned_layouts(pages))
     nodes = layouts.select("layout_id", "n_pages", F.posexplode("slots").alias("node", "slot"))
     slots = materialize(_slots(pages, layouts, nodes, induction))
@@ -142,28 +146,63 @@ def _slots(pages: DataFrame, layouts: DataFrame, nodes: DataFrame, rules: Induct
     slots_of = layouts.selectExpr("layout_id", "slots", "n_pages as n_rows")
     size = 32 + 8 * F.size("slots")
     placed = join_salted(pages, slots_of, "layout_id", "cells", row_bytes=size)
-    cells = placed.selectExpr(
-        "sort_array(transform(cells, c -> struct(slots[c.node] slot, c.hash, c.size))) as cells"
-    )
-    once_per_page = cells.selectExpr("explode(array(cells)) as cells").selectExpr(
-        "inline(filter(cells, (cell, i) -> i = 0 or cell != cells[i - 1]))"
-    )
-    blocks = once_per_page.groupBy("slot", "hash", "size").agg(F.count("*").alias("n"))
     slots = materialize(
         nodes.groupBy("slot").agg(F.sum("n_pages").alias("n_pages"), F.count("*").alias("n_rows"))
     )
-    constant = f"n >= greatest({rules.min_pages}, {rules.block_share} * n_pages)"
+    placed = placed.select("version", "slots", "cells")
+    placed = placed.join(_articles(placed, slots, rules), "version", "left")
+    placed = materialize(placed.withColumn("article", F.coalesce("article", "version")))
+    blocks = (
+        _once_per_page(placed, "article")
+        .groupBy("slot", "hash", "size")
+        .agg(F.count_distinct("article").alias("n"), F.count("*").alias("n_copies"))
+    )
+    articles = placed.select("article", F.explode("slots").alias("slot")).distinct()
+    articles = articles.groupBy("slot").agg(F.count("*").alias("n_articles"))
+    slots = materialize(slots.join(articles, "slot"))
+    constant = f"n >= greatest({rules.min_pages}, {rules.block_share} * n_articles)"
     recurring = "sum(if(n > 1, n * size, 0)) / sum(n * size)"
     judged = (
         join_salted(blocks, slots.withColumn("n_rows", F.col("n_pages")), "slot", "hash")
         .groupBy("slot")
         .agg(
-            F.expr(f"sum(if({constant}, 0, n * size)) / max(n_pages) as weight"),
+            F.expr(f"sum(if({constant}, 0, n_copies * size)) / max(n_pages) as weight"),
             F.expr(f"{recurring} >= {rules.slot_share} as is_template"),
             F.expr(f"collect_list(if({constant}, hash, null)) as constants"),
         )
     )
-    return slots.drop("n_pages").join(judged, "slot", "left")
+    return slots.drop("n_pages", "n_articles").join(judged, "slot", "left")
+
+
+def _articles(placed: DataFrame, slots: DataFrame, rules: Induction) -> DataFrame:
+    """Per ``version`` of a page with text its ``article``, a number that its near copies share.
+
+    Blocks that occur on just the same pages make up one content, named by a hash of those pages.
+    So an article weighs as a whole, whichever slots it fills and whatever else is in them.
+    """
+    cells = _once_per_page(placed, "version").withColumn("block", F.xxhash64("slot", "hash"))
+    blocks = cells.groupBy("slot", "block").agg(
+        F.count("*").alias("n"), F.bit_xor("version").alias("content")
+    )
+    sized = slots.withColumn("n_rows", F.col("n_pages"))
+    shared = join_salted(blocks.where("n > 1"), sized, "slot", "block").selectExpr(
+        "block", "content", "n = n_pages as is_fixed", "n as n_rows"
+    )
+    known = join_salted(cells, materialize(shared), "block", "version", "left")
+    weight = f"sum(if(is_fixed, 0, size)) + least(sum(if(is_fixed, size, 0)), {rules.stamp_bytes})"
+    contents = known.groupBy("version", F.coalesce("content", "version").alias("content")).agg(
+        F.expr(weight).alias("weight")
+    )
+    heaviest = F.max_by("content", F.struct("weight", "content"))
+    return contents.groupBy("version").agg(heaviest.alias("article"))
+
+
+def _once_per_page(placed: DataFrame, key: str) -> DataFrame:
+    """The ``slot``, ``hash`` and ``size`` of each page's distinct blocks, beside its ``key``."""
+    cells = "sort_array(transform(cells, c -> struct(slots[c.node] slot, c.hash, c.size)))"
+    return placed.selectExpr(key, f"explode(array({cells})) as cells").selectExpr(
+        key, "inline(filter(cells, (cell, i) -> i = 0 or cell != cells[i - 1]))"
+    )
 
 
 def _as_layouts(column: pa.Array) -> Iterator[list[Node]]:

@@ -2,6 +2,7 @@ import html
 import random
 import re
 from functools import cache
+from itertools import product
 
 import pytest
 
@@ -76,6 +77,36 @@ def test_templates_are_learned_per_host_even_if_most_pages_are_copies(spark, set
     assert extract(spark, pages) == [article for *_, article in pages]
 
 
+def test_near_copies_count_as_one_article(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Made-up hosts, with the article that each of their captures shows.
+    hosts = {
+        "twice": [*range(6)] * 2,
+        "mostly": [0] * 25 + [*range(1, 6)],
+        "swamped": [0] * 400 + [*range(1, 6)],
+    }
+    layouts = {
+        "beside": "<div class=date>{date}</div><div class=body>{body}</div>",
+        "nested": "<div class=date>{date}</div><article><div class=body>{body}</div></article>",
+        "inside": "<div class=date>{date}</div><div class=body>{body}<p>{date}</div>",
+    }
+    pages = []
+    for (host, captures), (name, layout) in product(hosts.items(), layouts.items()):
+        for capture, number in enumerate(captures):
+            blocks, date = [prose(10 * number + part, 25) for part in range(3)], f"Day {capture}"
+            body = "".join(f"<p>{block}</p>" for block in [*blocks, "Write to us."])
+            advert = f"<div class=k>{prose(-902 - number % 3, 12)}</div>"
+            markup = layout.format(date=date, body=body + advert)
+            markup += f"<div class=q>{prose(-901, 200)}</div>"
+            article = "\n\n".join(blocks + [date] * (name == "inside"))
+            pages.append((f"https://{host}-{name}.example.com/{capture}", markup, article))
+    for capture in range(4):
+        markup = layouts["beside"].format(date=f"Day {capture}", body=prose(1))
+        pages.append((f"https://single.example.com/{capture}", markup, prose(1)))
+    wrong = sum(text != page[2] for text, page in zip(extract(spark, pages), pages, strict=True))
+    assert wrong == 0
+
+
 def test_a_lone_page_loses_only_what_its_markup_gives_away(spark):
     tagged, named, plain = (site_pages(site, 1)[0] for site in ("tagged", "named", "plain"))
     found = extract(spark, [tagged, named, plain, plain])
