@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.expressions import constant, vector
+from riskloom.models.deep_trees import unlimited_tree_outcome
 from riskloom.models.gaussian import class_moments_per_split, discriminant, naive_bayes
 from riskloom.models.logistic import logistic_per_split
 from riskloom.models.search import TREE_BINS, tune_tree
@@ -14,7 +15,7 @@ from riskloom.models.support_vectors import (
     draw_landmarks,
     grow_bases,
 )
-from riskloom.models.trees import Growth, bin_edges, finished_trees, with_fold_uses
+from riskloom.models.trees import Growth, bin_edges
 from riskloom.models.validation import TEST_FOLD, Outcome, evaluate
 from riskloom.operators.encoding import column_levels, level_code, level_name
 from riskloom.operators.evaluation import class_scores
@@ -41,9 +42,6 @@ __all__ = [
     "classifier_comparison",
 ]
 
-# Cross-validated trees are held in memory, so they stop at so many leaves.
-MOST_LEAVES = 1024
-
 
 def _body_types(listings: DataFrame) -> list[str]:
     if found := column_levels(listings, ["body_type"])["body_type"]:
@@ -73,7 +71,7 @@ def decision_tree_search(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    max_leaves: int = MOST_LEAVES,
+    max_leaves: int | None = None,
     min_leaf_rows: int = 1,
     max_features: int = len(MEASURES),
 ) -> DataFrame:
@@ -153,24 +151,23 @@ def _fitted_outcomes(examples: DataFrame, classes: int) -> dict[str, Outcome]:
         spark, lambda: bin_edges(training, TREE_BINS // 2), lambda: draw_landmarks(training)
     )
     rows = spread(examples.selectExpr("features", "label", "array(fold) as folds"))
-    radial, growth = Kernel("rbf", gamma=1 / len(MEASURES)), Growth(max_leaves=MOST_LEAVES)
-    with RowBlocks(rows, with_fold_uses(edges, TEN_FOLDS)) as blocks:
+    radial = Kernel("rbf", gamma=1 / len(MEASURES))
+    with RowBlocks(rows) as blocks:
         moments = class_moments_per_split(blocks, TEN_FOLDS)
         (basis,) = grow_bases(blocks, [radial], landmarks)
         logistic, tree, svm = concurrently(
             spark,
             lambda: logistic_per_split(blocks, TEN_FOLDS, len(edges), [1.0], classes)[1.0],
-            lambda: finished_trees(blocks, len(TEN_FOLDS.splits), edges, classes, growth),
+            lambda: unlimited_tree_outcome(rows, TEN_FOLDS, edges, classes),
             lambda: classifiers_per_split(blocks, TEN_FOLDS, [(basis, 1.0)], classes)[0],
         )
         candidates = {
             "logistic": logistic,
             "discriminant": [discriminant(split) for split in moments],
-            "tree": tree,
             "bayes": [naive_bayes(split) for split in moments],
             "svm": svm,
         }
-        return evaluate(blocks, TEN_FOLDS, candidates, classes)
+        return evaluate(blocks, TEN_FOLDS, candidates, classes) | {"tree": tree}
 
 
 def _neighbour_outcome(examples: DataFrame, classes: int, k: int = 5) -> Outcome:
