@@ -180,7 +180,8 @@ def tree_limit_comparison(
     """Every node of four fraud trees, grown with and without limits on leaves and features.
 
     Payments whose number ends in 0, 1 or 2 are the test rows. The reports show what the limits cost
-    in recall. A node with under ``task_rows`` training rows is finished by a single task.
+    in recall. A node with under ``task_rows`` training rows, and under half of them all, is
+    finished by a single task.
     """
     output = JobOutput(spark, "tree_limit_comparison", out_dir)
     examples = as_examples(read_payments(spark, data_dir))

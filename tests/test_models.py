@@ -102,6 +102,17 @@ def test_limits_hold_and_a_tree_is_the_same_however_much_is_left_to_tasks(spark)
     assert set(nodes.loc["few"].index) == {"", "L", "R", best + "L", best + "R"}
 
 
+def test_the_top_of_a_tree_is_split_at_quantiles_however_small_the_table(spark):
+    rows = spark.range(400).selectExpr(
+        "array(double(id)) as features", "int(id > 130) as label", "false as held_out"
+    )
+    for task_rows in (50, 9000):
+        nodes = tree_nodes(rows, {"full": trees.Growth()}, 2, task_rows, bins=4).collect()
+        root = next(node.threshold for node in nodes if not node.path)
+        assert root == trees.bin_edges(rows, 4)[0, 0]
+    assert all(min(node.training) == 0 for node in nodes if node.feature is None)
+
+
 def test_fold_aucs_are_exact_for_scores_that_barely_differ(spark):
     x = np.random.default_rng(0).integers(0, 30, (900, 2)) * 1.0
     y, fold, folds = (x @ [1, 1] + np.arange(900) % 17 > 38) * 1, np.arange(900) % 3, Folds(3)
