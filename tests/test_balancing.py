@@ -66,6 +66,17 @@ def test_synthetic_rows_need_two_rare_ones(spark, points, rare, made):
     assert [(row.label, row.features) for row in rows] == [(0, [1, 1, 1])] * made
 
 
+@pytest.mark.parametrize("width", [10, 28])
+def test_every_synthetic_row_leads_to_one_of_the_true_five_nearest(spark, width):
+    x = np.random.default_rng(0).normal(size=(8000, width))
+    common, rare = x[:6000], x[6000:]
+    made = balancing.synthetic_rows(*examples_of(spark, common, rare))
+    pairs = -np.array(made.select("id", "neighbour_id").collect()) - len(common)
+    nearest = [np.argsort(((rare - row) ** 2).sum(axis=1))[1:6] for row in rare]
+    recall = float(np.mean([neighbour in nearest[base] for base, neighbour in pairs]))
+    assert recall == 1
+
+
 def test_repeat_rows_unrolls_large_counts(spark):
     counted = spark.createDataFrame([("a", 0), ("b", 1), ("c", 1000), ("d", 2501)], ["tag", "n"])
     found = balancing.repeat_rows(counted, "n").groupBy("tag").count()
