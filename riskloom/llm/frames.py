@@ -13,6 +13,22 @@ from riskloom.runtime.workspace import materialize
 MOST_SALTED_KEYS = 10_000
 ROWS_PER_SALT = 200
 
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def settle(frame: DataFrame) -> DataFrame:
+    """``materialize`` a frame and free its shuffle files now, not at some later garbage collection.
+
+    The checkpoint replaces them for recovery. The session's settings are left as they were.
+    """
+    settings = frame.sparkSession.conf
+    before = settings.get(RELEASE_SHUFFLES)
+    settings.set(RELEASE_SHUFFLES, "true")
+    try:
+        return materialize(frame.select("*"))
+    finally:
+        settings.set(RELEASE_SHUFFLES, before)
+
 
 def with_outputs(
     frame: DataFrame, value: Column, outputs: Callable[[Column], Mapping[str, Column]] | None = None

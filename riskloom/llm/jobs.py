@@ -1,10 +1,15 @@
 """Each operator applied to its whole source table with the settings for production."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.expressions import constant
+from riskloom.llm.clustering import assign_clusters, fit_centroids
 from riskloom.llm.decontamination import find_contamination
 from riskloom.llm.language import declared_language, fit_text_model, identify_languages
+from riskloom.llm.language_model import fit_and_score
 from riskloom.llm.near_duplicates import Similarity, near_duplicate_groups
 from riskloom.llm.packing import pack_pieces
 from riskloom.llm.quality import (
@@ -19,7 +24,10 @@ from riskloom.llm.secrets import fit_secret_forest, scan_secrets
 from riskloom.llm.sentence_spans import remove_repeated_spans
 from riskloom.llm.sharding import assign_shards, write_shards
 from riskloom.llm.tokens import cut_into_pieces
+from riskloom.llm.vectors import fixed_point, is_finite
+from riskloom.llm.whitening import comparable_vectors, fit_whitening, identity_error, whiten
 from riskloom.llm.wrappers import extract_main_text, page_outline
+from riskloom.runtime.blocks import summarise
 from riskloom.runtime.workspace import new_folder, spread
 from riskloom.sources.tables import read_table
 
@@ -32,6 +40,10 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/benchmark.parquet")
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/embeddings.parquet").select("vec_id", "embedding")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with its ids' CRC."""
     pieces = cut_into_pieces(read_documents(spark, data_dir))
@@ -118,3 +130,71 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies by four-word shingles, and whether it is kept."""
     return near_duplicate_groups(read_documents(spark, data_dir), Similarity(shingle_words=4))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster among eight after ten rounds, in steps of 1/1024, and the inertias.
+
+    Vectors that do not have exactly 64 finite components are left out.
+    """
+    whole = read_embeddings(spark, data_dir).where(is_finite("embedding"))
+    vectors = whole.where("size(embedding) = 64").select(
+        "vec_id", fixed_point("embedding", 1024).alias("vector")
+    )
+    draw = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256)
+    centroids = fit_centroids(vectors, k=8, rounds=10, start_order=draw)
+    texts = [",".join(map(str, row)) for row in centroids.components.tolist()]
+    digests = [hashlib.sha256(text.encode()).hexdigest() for text in texts]
+    return assign_clusters(vectors, centroids).select(
+        "vec_id",
+        "cluster",
+        "distance",
+        F.get(constant(centroids.inertias, "array<long>"), "cluster").alias("cluster_inertia"),
+        F.lit(str(sum(centroids.inertias))).try_cast("long").alias("inertia"),
+        F.get(constant(digests, "array<string>"), "cluster").alias("centroid_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A row per embedding and each of its first 32 whitened components, with figures of the fit.
+
+    Entries count in steps of 1/64 from a million. ``deviation`` is a vector's exact squared
+    distance from the mean times the square of ``n``; null where that exceeds 64 bits.
+    """
+    embeddings = comparable_vectors(read_embeddings(spark, data_dir))
+    vectors = embeddings.select("vec_id", fixed_point("embedding", 64, 1_000_000).alias("x"))
+    fitted = fit_whitening(vectors, components=32, column="x")
+    whitened = whiten(vectors, fitted, "x")
+    sums = summarise(vectors.select("x"), lambda block: block["x"].sum(axis=0).tolist(), empty=[])
+    n = F.lit(fitted.count).cast("long")
+    gaps = F.zip_with(
+        "x", constant(sums, "array<long>"), lambda x, s: F.try_subtract(F.try_multiply(n, x), s)
+    )
+    deviation = F.aggregate(gaps, n * 0, lambda sum_, d: F.try_add(sum_, F.try_multiply(d, d)))
+    cells = whitened.withColumn("deviation", deviation).select(
+        "vec_id", "deviation", F.posexplode("whitened")
+    )
+    return cells.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(constant(fitted.explained.tolist(), "array<double>"), "pos").alias("explained"),
+        F.lit(identity_error(whitened)).alias("identity_error"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of nine tenths of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    model, scores = fit_and_score(read_documents(spark, data_dir), trains=~held_out)
+    return scores.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )

@@ -1,8 +1,10 @@
 """Small corpora for the tests. All texts here are made up."""
 
 import random
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,14 @@ def documents(spark, rows) -> DataFrame:
     )
 
 
+def write_embeddings(folder: Path, rows: list[tuple]) -> str:
+    """Make ``folder`` one of source tables, with these pairs of an id and a vector."""
+    schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    pq.write_table(table, folder / "embeddings.parquet")
+    return str(folder)
+
+
 ODD_ROWS = [
     (1, None),
     (2, ""),
