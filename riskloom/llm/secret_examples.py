@@ -20,6 +20,7 @@ ALPHABETS = {
     "h": [*"0123456789abcdef"],
     "k": [*string.ascii_uppercase, *"234567"],
     "l": [*string.ascii_lowercase],
+    "m": [*string.ascii_uppercase],
     "n": [*string.ascii_lowercase, *string.digits],
     "p": [*string.ascii_letters, *string.digits, *"!#%&*^_"],
     "u": [word.upper() + "_" for word in DICTIONARY],
@@ -34,6 +35,11 @@ ISSUED = [
 ]
 RANDOM = ["<a24-64>", "<b40>", "<b42>=="]
 PASSWORDS = ["<p8-20>", "<a8-24>", "<n8-32>", "<h12-31>", "<l5-9><d2-4>!"]
+# What people choose themselves: words, numbers and phrases.
+CHOSEN = [
+    "<l6-12>", "<d6-12>", "<l16-30>", "<l4-7>-<l4-7>-<l4-7>", "<m1><l4-8><d1-4>", "<l5-8><d1-3>",
+    "<m1><l3-6><m1><l3-6><m1><l3-6>", "<w2><d1-3>", "<w2>",
+]
 HASHES = ["<h32>", "<h40>", "<h64>", "<h8>-<h4>-<h4>-<h4>-<h12>"]
 NAMES = [
     "<w1><c3-5>",
@@ -41,11 +47,15 @@ NAMES = [
     "<w1>/<w1>/v<d1>/<w2>",
     "<w1>-<w1>-<w1>-v<d1-4>",
     "<l14-24><d1-2>",
+    "<m2-5><l3-6><m1><l4-7><m1><l4-7>",
+    "<l3-6><m1><l3-7><m1><l3-7><m1><l3-7>",
+    "<l4-9>_<l3-8>_<l3-8><d1-2>",
 ]
+NOUNS = ["<l6-12>", "<l4-9>_<l2-6>", "<l4-9>_<l2-6><d1>"]
 PLACEHOLDERS = [
-    "your_<w1>_here", "<u2-3>HERE", "${<u2>KEY}", "{{<w1>.<w1>}}", "<w1>.get<c1-2>(", "<w2-3>",
+    "your_<w1>_here", "<u2-3>HERE", "${<u2>KEY}", "{{<w1>.<w1>}}", "<w1>.get<c1-2>(", "string",
     "xxxxxxxxxxxxxxxx", "********", "changeme", "0000000000000000", "sk-xxxxxxxxxxxxxxxxxxxxxxxx",
-    "<l6-11>",
+    "<l3-8>.<u1-2>KEY", "$<u1-2>KEY",
 ]
 
 PROSE = ["<l3-8> <l2-5> <l3-9> ", "<l4-9>, <l2-4> <l3-7>. ", "<l5-8>\n", ""]
@@ -55,8 +65,9 @@ NAMED_SECRET = [
 ]
 NAMED_HARMLESS = [
     "commit ", "sha256:", "md5 checksum ", '"integrity": "sha512-', "request id ", 'uuid = "',
-    "etag: ", "build ", "order ", "digest=",
+    "etag: ", "build ", "order ", "digest=", "data:image/<l3>;base64,",
 ]
+NAMED_THING = ["the secret: ", "<l3-8> key: ", "next token: ", "primary key: ", "sort_key = "]
 
 PATHS = ["", "crawl<d1-2>", "src/<l4-9>.py", "notes/<l4-9>.txt"]
 SECRET_PATHS = [*PATHS, *PATHS, ".env", "config/<l4-9>.yaml", "tests/<l4-9>.py"]
@@ -68,9 +79,12 @@ CASES = [
     (True, ISSUED + RANDOM, PROSE + NAMED_SECRET),
     (True, PASSWORDS, NAMED_SECRET),
     (True, HASHES + RANDOM, NAMED_SECRET),
+    (True, CHOSEN, NAMED_SECRET),
+    (True, HASHES + RANDOM + PASSWORDS, NAMED_THING[:3]),
     (False, HASHES, PROSE),
-    (False, HASHES + RANDOM, NAMED_HARMLESS),
-    (False, NAMES, PROSE + NAMED_HARMLESS + NAMED_SECRET),
+    (False, [*HASHES, *RANDOM, "<b60-300>"], NAMED_HARMLESS),
+    (False, NAMES, PROSE + NAMED_HARMLESS[:4]),
+    (False, NOUNS, NAMED_THING),
     (False, PLACEHOLDERS, NAMED_SECRET),
 ]
 

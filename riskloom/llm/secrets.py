@@ -6,17 +6,17 @@ scan is one pass over the texts without a shuffle.
 
 import operator
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.expressions import constant, let, running
 from riskloom.llm.frames import with_outputs
-from riskloom.runtime.workspace import materialize
+from riskloom.runtime.workspace import materialize, new_folder
 
 # How issuers' keys begin.
 KEY_PREFIX = (
@@ -30,6 +30,7 @@ SECRET_WORDS = (*SECRET_NAMES, "auth", "bearer", "login", "private", "access")
 HARMLESS_WORDS = (
     "commit", "sha", "md5", "hash", "checksum", "digest", "integrity", "uuid", "id", "etag",
     "revision", "build", "version", "order", "invoice", "example", "sample", "dummy", "public",
+    "base64", "primary", "foreign", "sort", "partition", "cache",
 )
 DICTIONARY = (
     "access account admin api application base builder cache change client code config connection "
@@ -58,10 +59,15 @@ CANDIDATE = (
     rf"|(?<![\w+/-])(?:{KEY_BLOCK}|(?=[\w+/-]{{16}})(?:{WEB_TOKEN}|{TOKEN}))"
 )
 
+# A value that refers to a secret kept elsewhere, or asks the reader to fill one in.
+REFERENCE = r"^(?:[$%]?[{(<]|\$[A-Z_]+$|[A-Za-z_]+(?:\.[A-Za-z_]+)+$|[A-Za-z_.]{4,}[(\[])"
+FILL_IN = r"(?i:your|here$|x{4}|\*{4}|0{12}|example|placeholder|changeme|^(?:string|required)$)"
+
 FEATURE_NAMES = (
     "length", "transitions", "digits", "capitals", "symbols", "hexadecimal", "variety",
     "dictionary_coverage", "key_prefix", "assigned", "secret_name", "secret_words",
-    "harmless_name", "harmless_words", "sample_path", "settings_path",
+    "harmless_name", "harmless_words", "sample_path", "settings_path", "word_runs", "stand_in",
+    "common_noun",
 )
 
 CONTEXT_CHARS = 40
@@ -126,10 +132,13 @@ def candidate_features(
         "assigned": before.rlike(f"{LEAD}$"),
         "secret_name": before.rlike(rf"(?:{either(SECRET_WORDS)}s?\W{{0,6}}|://[^\s/:@]+:)$"),
         "secret_words": F.regexp_count(around, F.lit(either(SECRET_WORDS))),
-        "harmless_name": before.rlike(rf"{harmless}[\W\d]{{0,8}}$"),
+        "harmless_name": before.rlike(rf"{harmless}(?:[ _-]key)?[\W\d]{{0,8}}$"),
         "harmless_words": F.regexp_count(around, F.lit(harmless)),
         "sample_path": path.rlike(r"test|example|sample|fixture|\bdocs?\b|lock|\.md$"),
         "settings_path": path.rlike(r"\.env|config|settings|credential|secret|\.pem$|\.ya?ml$"),
+        "word_runs": share("[A-Z]?[a-z]{3,}"),
+        "stand_in": value.rlike(f"{REFERENCE}|{FILL_IN}"),
+        "common_noun": before.rlike("[a-z] (?:secret|key|token)s?: $"),
     }
     return F.array(*[features[name].cast("double") for name in FEATURE_NAMES])
 
@@ -159,8 +168,7 @@ def fit_secret_forest(
     learner = RandomForestClassifier(
         numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", minInstancesPerNode=2, seed=0
     )
-    forest, nodes = learner.fit(examples), []
-    roots = [_read_tree(iter(tree.toDebugString.splitlines()[1:]), nodes) for tree in forest.trees]
+    nodes, roots = _node_list(examples.sparkSession, learner.fit(examples))
     return SecretForest(nodes, roots, depth, list(dictionary))
 
 
@@ -175,7 +183,8 @@ def scan_secrets(
 
     Every input row gives one output row, also rows that repeat or have no id. Null and empty texts
     stay as they are and have no candidates, long ones are scanned whole, and a null path is an
-    empty one. Result columns replace input columns of the same name; others pass through.
+    empty one. Result columns replace input columns of the same name; others pass through. An empty
+    table gives an empty one.
     """
     text, path = F.col("text"), F.col(path) if isinstance(path, str) else path
 
@@ -224,14 +233,15 @@ def scan_secrets(
     return with_outputs(docs, let(F.regexp_extract_all(text, F.lit(CANDIDATE), 0), scan), outputs)
 
 
-def _read_tree(lines: Iterator[str], nodes: list[dict]) -> int:
-    """Append a tree from Spark ML's lines of If, Else and Predict, and return its root."""
-    line, place = next(lines).strip(), len(nodes)
-    nodes.append({"low": place, "high": place})
-    if line.startswith("Predict"):
-        nodes[place]["vote"] = float(line.split()[1])
-        return place
-    feature, threshold = re.fullmatch(r"If \(feature (\d+) <= (\S+)\)", line).groups()
-    low, _, high = _read_tree(lines, nodes), next(lines), _read_tree(lines, nodes)
-    nodes[place].update(feature=int(feature), threshold=float(threshold), low=low, high=high)
-    return place
+def _node_list(spark: SparkSession, forest: RandomForestClassificationModel) -> tuple[list, list]:
+    """The nodes and roots of a fitted forest, from the table that Spark ML saves it as."""
+    forest.save(folder := new_folder(spark))
+    saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect()
+    places, nodes = {(node.treeID, node.id): place for place, node in enumerate(saved)}, []
+    for place, node in enumerate(saved):
+        low, high = (places.get((node.treeID, n), place) for n in (node.leftChild, node.rightChild))
+        nodes.append({"low": low, "high": high, "vote": node.prediction})
+        if low != place:
+            (threshold,) = node.split.leftCategoriesOrThreshold
+            nodes[-1].update(feature=node.split.featureIndex, threshold=threshold)
+    return nodes, [places[tree, 0] for tree in range(forest.getNumTrees)]
