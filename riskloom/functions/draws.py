@@ -6,6 +6,7 @@ seeds give independent draws.
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,3 +28,16 @@ def pick(choices: Sequence, *keys: Column | str, seed: str) -> Column:
 def held_out(share: float, *keys: Column | str) -> Column:
     """True for a random ``share`` of the keys: the test rows."""
     return uniform(*keys, seed="test") < share
+
+
+def scrambled(numbers: np.ndarray) -> np.ndarray:
+    """64 random bits per number, for draws inside a task: the mixing step of SplitMix64."""
+    mixed = numbers.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed = (mixed ^ mixed >> shift) * np.uint64(factor)
+    return mixed ^ mixed >> 31
+
+
+def fractions(numbers: np.ndarray) -> np.ndarray:
+    """A draw from [0, 1) per number."""
+    return (scrambled(numbers) >> 16) / 2.0**48

@@ -70,7 +70,7 @@ def add(left, right):
 
 def summarise(frame: DataFrame, summary: Summary, merge: Callable = add, empty=None):
     """Merge ``summary`` of every batch of ``frame`` in one pass; ``empty`` if there are no rows."""
-    return _merge_over_tasks(frame, lambda batches: map(summary, _as_blocks(batches)), merge, empty)
+    return _merge_over_tasks(frame, lambda batches: map(summary, as_blocks(batches)), merge, empty)
 
 
 class RowBlocks:
@@ -89,7 +89,7 @@ class RowBlocks:
         unfold: Callable[[Block], Iterable[Block]] = lambda block: [block],
     ):
         def pack(batches):
-            for block in _as_blocks(batches):
+            for block in as_blocks(batches):
                 yield _wrap(prepare(block) if prepare else block)
 
         self.packed = frame.mapInArrow(pack, PAYLOAD)
@@ -116,7 +116,7 @@ class RowBlocks:
         return self.tasks.mapInArrow(lambda batches: function(read(batches)), schema)
 
 
-def _as_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+def as_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     for batch in batches:
         if batch.num_rows:
             yield {name: to_numpy(batch[name]) for name in batch.schema.names}

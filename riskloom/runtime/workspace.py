@@ -40,6 +40,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_step(frame: DataFrame) -> DataFrame:
+    """``materialize`` the state of a loop, and forget its estimated size.
+
+    A checkpoint keeps the estimate and joins multiply it, so its digits would double in each round.
+    """
+    spark, kept = frame.sparkSession, materialize(frame)._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(kept.javaRDD(), kept.schema()), spark)
+
+
 def cores(spark: SparkSession) -> int:
     """How many tasks can run at once. A cluster that grows on demand may have few cores yet."""
     present = spark.sparkContext.defaultParallelism

@@ -32,3 +32,15 @@ def finished_folders(spark: SparkSession, parent: str, marker: str = "_SUCCESS")
     file_system, markers = _locate(spark, f"{parent}/*/{marker}")
     found = file_system.globStatus(markers) or []
     return sorted(file.getPath().getParent().toString() for file in found)
+
+
+def file_versions(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """The name, size and time of change of each file at or under ``path``; none if it is absent."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return []
+    listing, found = file_system.listFiles(location, True), []
+    while listing.hasNext():
+        file = listing.next()
+        found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return sorted(found)
