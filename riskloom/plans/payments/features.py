@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from riskloom.functions.draws import held_out
 from riskloom.functions.expressions import constant, vector
 from riskloom.models.components import fit_components
-from riskloom.models.forests import fit_forest_classifier, fit_forest_regressor, with_estimate
+from riskloom.models.ensembles import Forest, fit_forest
+from riskloom.models.forests import fit_forest_regressor, with_estimate
 from riskloom.models.kmeans import fit_kmeans
 from riskloom.models.logistic import elimination_order
+from riskloom.models.splits import Growth
 from riskloom.operators.evaluation import curve_areas, regression_scores, score_curves
 from riskloom.operators.profile import constant_columns
 from riskloom.operators.scaling import column_spreads, fit_scaler, row_length, scaler_from_spreads
@@ -31,6 +33,7 @@ __all__ = [
     "anova_feature_scores",
     "recursive_feature_elimination",
     "tree_feature_importance",
+    "extra_trees_ensemble",
     "principal_components",
     "amount_forest_on_components",
     "kmeans_elbow",
@@ -79,11 +82,41 @@ def recursive_feature_elimination(spark: SparkSession, data_dir: str, keep: int
 
 def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features by their share of the impurity that ten randomised trees remove."""
+    return _ranked_features(_extra_trees(spark, data_dir))
+
+
+def extra_trees_ensemble(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Every node of ten fully grown, extremely randomised fraud trees, with its gain in purity.
+
+    All trees learn from all labelled payments. A node draws five of the features that vary in it,
+    each with one random threshold, and takes the best. The report ranks the features by that gain.
+    """
+    output = JobOutput(spark, "extra_trees_ensemble", out_dir)
+    forest = output.model(_extra_trees(spark, data_dir))
+    output.report("importance", _ranked_features(forest))
+    return forest.nodes.withColumn("feature", F.get(F.lit(FEATURES), "feature")).selectExpr(
+        *("tree + 1 as tree", "path", "feature", "threshold"),
+        "training[0] + training[1] as node_rows",
+        "training[1] as frauds",
+        "gain",
+    )
+
+
+def _extra_trees(spark: SparkSession, data_dir: str) -> Forest:
     examples = spread(as_examples(read_payments(spark, data_dir)))
-    forest = fit_forest_classifier(examples, classes=2, numTrees=10, maxDepth=6)
-    importances = forest.featureImportances.toArray()
+    growth = Growth(max_features=5, random_thresholds=True)
+    return fit_forest(examples, classes=2, trees=10, growth=growth, bootstrap=False)
+
+
+def _ranked_features(forest: Forest) -> DataFrame:
+    importances = np.zeros(len(FEATURES))
+    for feature, importance in forest.importances().collect():
+        importances[feature] = importance
     order = np.argsort(-importances, kind="stable")
     rows = [(FEATURES[i], importances[i], position) for position, i in enumerate(order, 1)]
+    spark = forest.nodes.sparkSession
     return small_frame(spark, rows, "feature string, importance double, position int")
 
 

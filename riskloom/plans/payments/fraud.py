@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from riskloom.functions.draws import held_out
 from riskloom.functions.expressions import vector
 from riskloom.functions.values import sigmoid
-from riskloom.models.deep_trees import tree_nodes
+from riskloom.models.deep_trees import TASK_ROWS, tree_nodes
 from riskloom.models.forests import fit_forest_classifier, with_probabilities
 from riskloom.models.gaussian import NaiveBayes, fit_naive_bayes
 from riskloom.models.isolation import fit_isolation_forest
 from riskloom.models.logistic import fit_logistic, fit_sparse_logistic
+from riskloom.models.splits import Growth
 from riskloom.models.support_vectors import fit_linear_classifier
-from riskloom.models.trees import Growth
 from riskloom.operators.balancing import class_balance, random_copies
 from riskloom.operators.evaluation import (
     binary_scores,
@@ -175,24 +175,23 @@ def isolation_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tree_limit_comparison(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, task_rows: int = 15_000
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, task_rows: int = TASK_ROWS
 ) -> DataFrame:
     """Every node of four fraud trees, grown with and without limits on leaves and features.
 
     Payments whose number ends in 0, 1 or 2 are the test rows. The reports show what the limits cost
-    in recall. A node with under ``task_rows`` training rows, and under half of them all, is
-    finished by a single task.
+    in recall. A node with at most ``task_rows`` rows is finished by a single task, which gives the
+    same trees as any other plan.
     """
     output = JobOutput(spark, "tree_limit_comparison", out_dir)
     examples = as_examples(read_payments(spark, data_dir))
-    examples = examples.selectExpr("features", "label", "abs(id % 10) < 3 as held_out")
+    examples = spread(examples).selectExpr("features", "label", "abs(id % 10) < 3 as held_out")
     nodes = tree_nodes(examples, TREES, classes=2, task_rows=task_rows).withColumns(
         {
             "feature": F.get(F.lit(FEATURES), "feature"),
             "predicted": F.expr("int(training[1] > training[0])"),
         }
     )
-    nodes = materialize(nodes)
 
     leaves = nodes.where("feature is null").select("model", "predicted", F.posexplode("held_out"))
     cells = leaves.groupBy("model", "pos", "predicted").sum("col").collect()

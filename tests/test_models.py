@@ -14,6 +14,7 @@ from riskloom.models.linear import fit_least_squares
 from riskloom.models.logistic import LogisticModel, fit_logistic
 from riskloom.models.prototypes import fit_prototypes
 from riskloom.models.search import choose_classifier
+from riskloom.models.splits import CRITERIA, Growth
 from riskloom.models.validation import Folds, mean_fold_auc
 from riskloom.operators.encoding import fit_encoder
 from riskloom.plans.payments.examples import FEATURES
@@ -60,7 +61,7 @@ def test_trees_equal_exhaustive_ones_when_bins_hold_every_value(spark, monkeypat
     examples = spark.createDataFrame(pa.table(table))
     edges = trees.bin_edges(examples, 32)
     with blocks.RowBlocks(examples, trees.with_fold_uses(edges, folds)) as rows:
-        grown = trees.finished_trees(rows, len(folds.splits), edges, 3, trees.Growth(max_depth=3))
+        grown = trees.finished_trees(rows, len(folds.splits), edges, 3, Growth(max_depth=3))
     for tree, out in zip(grown, (0, 1, -1)):
         training, evaluated = (fold != out) & (fold >= 0), fold == out
         for depth in (2, 3):
@@ -82,10 +83,10 @@ def test_limits_hold_and_a_tree_is_the_same_however_much_is_left_to_tasks(spark)
     y = (x @ [1, 2, -1] + random.normal(0, 5, len(x)) > 20).astype(int)
     table = pa.table({"features": x.tolist(), "label": y, "held_out": np.arange(len(x)) % 4 == 0})
     growths = {
-        "leaf": trees.Growth(max_depth=5, min_leaf_rows=60),
-        "split": trees.Growth("entropy", max_depth=5, min_split_rows=300),
-        "few": trees.Growth(max_leaves=3),
-        "two_levels": trees.Growth(max_depth=2),
+        "leaf": Growth(max_depth=5, min_leaf_rows=60),
+        "split": Growth("entropy", max_depth=5, min_split_rows=300),
+        "few": Growth(max_leaves=3),
+        "two_levels": Growth(max_depth=2),
     }
     nodes, other = (
         tree_nodes(spark.createDataFrame(table), growths, 2, task_rows).toPandas()
@@ -97,20 +98,18 @@ def test_limits_hold_and_a_tree_is_the_same_however_much_is_left_to_tasks(spark)
     assert rows[is_leaf]["leaf"].min() >= 60 and rows[~is_leaf]["split"].min() >= 300
     assert (nodes.held_out[is_leaf].map(sum).groupby("model").sum() == 750).all()
 
-    impurity = nodes.training["two_levels"].map(np.array).map(trees.CRITERIA["gini"])
+    impurity = nodes.training["two_levels"].map(np.array).map(CRITERIA["gini"])
     best = max("LR", key=lambda side: impurity[side] - impurity[side + "L"] - impurity[side + "R"])
     assert set(nodes.loc["few"].index) == {"", "L", "R", best + "L", best + "R"}
 
 
-def test_the_top_of_a_tree_is_split_at_quantiles_however_small_the_table(spark):
+def test_the_top_of_a_tree_is_split_at_the_exact_threshold(spark):
     rows = spark.range(400).selectExpr(
         "array(double(id)) as features", "int(id > 130) as label", "false as held_out"
     )
-    for task_rows in (50, 9000):
-        nodes = tree_nodes(rows, {"full": trees.Growth()}, 2, task_rows, bins=4).collect()
-        root = next(node.threshold for node in nodes if not node.path)
-        assert root == trees.bin_edges(rows, 4)[0, 0]
-    assert all(min(node.training) == 0 for node in nodes if node.feature is None)
+    nodes = tree_nodes(rows, {"full": Growth()}, 2).select("path", "threshold", "training")
+    wanted = [("", 130.5, [131, 269]), ("L", None, [131, 0]), ("R", None, [0, 269])]
+    assert sorted(nodes.collect()) == wanted
 
 
 def test_fold_aucs_are_exact_for_scores_that_barely_differ(spark):
