@@ -1,7 +1,7 @@
 """Classifiers that take each class to be normally distributed: naive Bayes and the linear
 discriminant. Both follow from the classes' moments, so fitting is a single aggregation."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -29,9 +29,12 @@ class NaiveBayes:
     means: np.ndarray
     variances: np.ndarray
 
-    def predict(self, x: np.ndarray) -> np.ndarray:
+    def predict(self, x: np.ndarray, evidence: np.ndarray | float = 0.0) -> np.ndarray:
+        """``evidence`` is what other inputs add to the log odds of the last class."""
         misfit = ((x[:, None] - self.means) ** 2 / self.variances).sum(axis=2)
-        return np.array(self.classes)[(self._constants() - misfit / 2).argmax(axis=1)]
+        scores = self._constants() - misfit / 2
+        scores[:, -1] += evidence
+        return np.array(self.classes)[scores.argmax(axis=1)]
 
     def log_odds(self, inputs: str | Sequence[str] = "features") -> Column:
         """The log of the odds of class 1 against class 0; null unless both were seen."""
@@ -134,14 +137,16 @@ def discriminant(classes: Mapping[object, Moments]) -> Discriminant:
     return Discriminant(list(classes), coefficients, intercepts, is_singular(covariance))
 
 
-def class_moments_per_split(blocks: RowBlocks, folds: Folds) -> list[dict[int, Moments]]:
-    """The moments of each class among each split's training rows, in one pass."""
+def class_moments_per_split(
+    blocks: RowBlocks, folds: Folds, inputs: Callable = lambda block, split: block["features"]
+) -> list[dict[int, Moments]]:
+    """The moments of each class's ``inputs`` among each split's training rows, in one pass."""
 
     def of_block(block: Block) -> dict:
         found = {}
         for split in folds.splits:
             rows = folds.training(block, split)
-            classes = moments_by_key(block["features"][rows], block["label"][rows])
+            classes = moments_by_key(inputs(block, split)[rows], block["label"][rows])
             found.update({(split, label): moments for label, moments in classes.items()})
         return found
 

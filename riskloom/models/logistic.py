@@ -8,17 +8,20 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.expressions import constant
 from riskloom.functions.values import sigmoid
+from riskloom.models.gaussian import class_moments_per_split, discriminant
 from riskloom.models.linear import LinearModel
-from riskloom.models.newton import Fit, Solution, minimise, sparse_margins
+from riskloom.models.newton import Fit, Solution, minimise, sparse_margins, squared_loss
 from riskloom.models.validation import Folds, mean_fold_auc
+from riskloom.operators.joins import attach
 from riskloom.runtime.blocks import Block, RowBlocks
+from riskloom.runtime.workspace import materialize
 
 FOLD_TOLERANCE = 1e-6
 
@@ -38,17 +41,28 @@ class LogisticModel:
         slopes = self.weights[..., self.sparse : -1]
         return np.einsum("ij,...j->i...", x, slopes) + self.weights[..., -1]
 
-    def predict_block(self, block: Block) -> np.ndarray:
+    def block_log_odds(self, block: Block) -> np.ndarray:
         rare = sparse_margins(block, self.weights) if self.sparse else 0
-        return decide(self.log_odds(block["features"]) + rare)
+        return self.log_odds(block["features"]) + rare
+
+    def predict_block(self, block: Block) -> np.ndarray:
+        return decide(self.block_log_odds(block))
+
+    def with_levels(self, frame: DataFrame) -> DataFrame:
+        """Add ``rare_margin``, what the sparse inputs in ``rare`` add, from a table of weights."""
+        if not self.sparse:
+            return frame
+        table = pa.table({"slot": np.arange(self.sparse), "weight": self.weights[: self.sparse]})
+        weights = materialize(frame.sparkSession.createDataFrame(table))
+        entries = frame.select("rare").distinct().select("rare", F.inline("rare"))
+        margin = F.expr("sum(value * weight) as rare_margin")
+        margins = attach(entries, weights, "slot").groupBy("rare").agg(margin)
+        return attach(frame, margins, "rare").fillna(0, ["rare_margin"])
 
     def column(self, inputs: str | Sequence[str] = "features") -> Column:
-        """The probability of class 1 of two."""
+        """The probability of class 1 of two. Sparse inputs need ``with_levels`` first."""
         margin = LinearModel(self.weights[self.sparse : -1], self.weights[-1]).column(inputs)
-        if self.sparse:
-            rare = constant(self.weights[: self.sparse].tolist(), "array<double>")
-            margin = F.aggregate("rare", margin, lambda total, e: total + rare[e.slot] * e.value)
-        return sigmoid(margin)
+        return sigmoid(margin + F.col("rare_margin") if self.sparse else margin)
 
 
 def decide(margins: np.ndarray) -> np.ndarray:
@@ -111,6 +125,28 @@ def logistic_per_split(
     return {cost: models[index :: len(costs)] for index, cost in enumerate(costs)}
 
 
+def discriminant_per_split(
+    blocks: RowBlocks, folds: Folds, width: int, sparse: int = 0, cost: float = 1.0
+) -> list[LogisticModel]:
+    """The regularised linear discriminant of two classes, without a matrix of ``sparse`` inputs.
+
+    Its direction is that of a ridge regression of the label. One more pass finds the classes' means
+    and shared variance along it, and with them the posterior, which is logistic.
+    """
+    fits = [Fit(cost, split) for split in folds.splits]
+    starts = [np.zeros(sparse + width + 1)] * len(fits)
+    solutions = minimise(blocks, fits, starts, squared_loss, folds, FOLD_TOLERANCE)
+    lines = [LogisticModel(solution.weights, sparse) for solution in solutions]
+    moments = class_moments_per_split(
+        blocks, folds, lambda block, split: lines[split].block_log_odds(block)[:, None]
+    )
+    for line, along in zip(lines, map(discriminant, moments)):
+        if along.classes == [0, 1]:
+            line.weights *= along.coefficients[1, 0] - along.coefficients[0, 0]
+            line.weights[-1] += along.intercepts[1] - along.intercepts[0]
+    return lines
+
+
 def tune_logistic(
     blocks: RowBlocks, folds: Folds, width: int, costs: Sequence[float]
 ) -> tuple[LogisticModel, float, dict[float, float]]:

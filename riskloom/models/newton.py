@@ -33,6 +33,10 @@ def logistic_loss(margin: np.ndarray, target: np.ndarray, _length):
     return value, 0.5 + np.copysign(large - 0.5, margin) - target, small * large * large
 
 
+def squared_loss(margin: np.ndarray, target: np.ndarray, _length):
+    return (margin - target) ** 2 / 2, margin - target, np.ones_like(margin)
+
+
 def _rounded_ramp(excess: np.ndarray, width) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``max(excess, 0)`` with its corner rounded into a hyperbola.
 

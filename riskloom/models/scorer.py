@@ -5,14 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.expressions import vector
+from riskloom.functions.expressions import quoted, vector
 
 
 @dataclass
 class Preparation:
     """Fitted ``steps``, each with a ``transform``, and the resulting ``columns`` to model on.
 
-    If there are ``sparse`` inputs as well, the steps leave them in the column ``rare``.
+    If there are ``sparse`` inputs as well, the steps leave them in ``rare`` and ``levels``.
     """
 
     steps: list
@@ -21,7 +21,7 @@ class Preparation:
 
     @property
     def inputs(self) -> list[str]:
-        return ["features", "rare"] if self.sparse else ["features"]
+        return ["features", "rare", "levels"] if self.sparse else ["features"]
 
     def apply(self, frame: DataFrame) -> DataFrame:
         """The frame as the steps leave it."""
@@ -39,11 +39,17 @@ class Preparation:
 
 @dataclass
 class Scorer:
-    """``model`` is any fitted model whose ``column`` scores the array ``features``."""
+    """``model`` is any fitted model whose ``column`` scores the array ``features``.
+
+    One that keeps figures per level joins them to the rows in ``with_levels``.
+    """
 
     preparation: Preparation
     model: object
 
     def transform(self, frame: DataFrame, name: str) -> DataFrame:
         prepared = self.preparation.transform(frame)
-        return prepared.withColumn(name, self.model.column()).drop(*self.preparation.inputs)
+        if hasattr(self.model, "with_levels"):
+            prepared = self.model.with_levels(prepared)
+        others = [quoted(column) for column in frame.columns if column != name]
+        return prepared.select(*others, self.model.column().alias(name))

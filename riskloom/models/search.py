@@ -1,65 +1,132 @@
 """Choosing a classifier automatically from several families and settings."""
 
-from dataclasses import replace
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from itertools import batched
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.models.gaussian import class_moments_per_split, discriminant, naive_bayes
-from riskloom.models.logistic import logistic_per_split
-from riskloom.models.trees import (
-    CRITERIA,
-    Bag,
-    Growth,
-    Tree,
-    bin_edges,
-    finished_trees,
-    grow_trees,
-    with_fold_uses,
-)
-from riskloom.models.validation import TEST_FOLD, Folds, Outcome, evaluate
-from riskloom.runtime.blocks import RowBlocks
+from riskloom.functions.values import sigmoid
+from riskloom.models.deep_trees import fold_nodes, outcomes_by_depth
+from riskloom.models.ensembles import Forest
+from riskloom.models.gaussian import NaiveBayes, class_moments_per_split, naive_bayes
+from riskloom.models.logistic import discriminant_per_split, logistic_per_split
+from riskloom.models.splits import Growth, Splits
+from riskloom.models.trees import Bag, bin_edges, finished_trees, to_bins, with_fold_uses
+from riskloom.models.validation import Folds, Outcome, evaluate
+from riskloom.operators.evidence import LevelEvidence
+from riskloom.runtime.blocks import Block, RowBlocks
 from riskloom.runtime.workspace import concurrently
 
 LOGISTIC_COSTS = (0.1, 1.0, 10.0, 100.0)
 BAGGED_TREES = 12
 BAGGED_DEPTHS = (3, 5)
-TREE_BINS = 64
+TREE_BINS = 32
 
-# A search for the best depth gives up after so many levels without a better accuracy.
-DEPTH_PATIENCE = 2
+
+@dataclass
+class Inputs:
+    """The first so many ``features`` are plain ``numbers``, beside so many ``categories``."""
+
+    numbers: int
+    categories: int
+
+    def of_split(self, block: Block, split: int) -> np.ndarray:
+        """The numbers, and then the evidence of each category as that split may know it."""
+        evidence = block["evidence"][:, split * self.categories :][:, : self.categories]
+        return np.hstack([block["features"][:, : self.numbers], evidence])
+
+    def column(self, split: int = 0) -> Column:
+        evidence = F.slice("evidence", 1 + split * self.categories, self.categories)
+        return F.concat(F.slice("features", 1, self.numbers), evidence)
+
+
+@dataclass
+class EvidenceModel:
+    """Naive Bayes or bagged trees that read categories by the evidence of their ``levels``."""
+
+    model: NaiveBayes | Bag
+    inputs: Inputs
+    split: int
+    levels: LevelEvidence | None = None
+
+    def predict_block(self, block: Block) -> np.ndarray:
+        x = self.inputs.of_split(block, self.split)
+        if isinstance(self.model, Bag):
+            return self.model.predict(x)
+        numbers, evidence = np.hsplit(x, [self.inputs.numbers])
+        return self.model.predict(numbers, evidence.sum(axis=1))
+
+    def with_levels(self, frame: DataFrame) -> DataFrame:
+        return self.levels.transform(frame) if self.levels else _without_evidence(frame)
+
+    def column(self) -> Column:
+        """The probability of class 1, for rows that have been through ``with_levels``."""
+        if not self.inputs.categories:
+            return self.model.column()
+        if isinstance(self.model, Bag):
+            return self.model.column(self.inputs.column())
+        return sigmoid(F.aggregate("evidence", self.model.log_odds(), lambda odds, own: odds + own))
+
+
+def _without_evidence(frame: DataFrame) -> DataFrame:
+    return frame.withColumn("evidence", F.array().cast("array<double>"))
 
 
 def choose_classifier(
-    examples: DataFrame, folds: Folds, sparse: int = 0
+    examples: DataFrame,
+    folds: Folds,
+    levels: LevelEvidence | None = None,
+    indicators: int = 0,
+    sparse: int = 0,
 ) -> tuple[str, object, dict[str, float]]:
     """The name and refitted model of the most accurate two-class candidate, and all accuracies.
 
-    ``examples`` have ``id``, ``features``, ``label``, ``folds`` and ``synthetic``. The logistic
-    candidates also weigh the ``sparse`` indicators in ``rare``, which have too few rows each to
-    give a variance or a split.
+    ``examples`` have ``id``, ``features``, ``label``, ``folds`` and ``synthetic``. Every candidate
+    learns from every level of the categories. The linear ones weigh an indicator per level: the
+    last so many ``indicators`` of the features, and the ``sparse`` ones in ``rare``. Trees and
+    naive Bayes read the ``evidence`` that ``levels`` gives per split.
     """
-    edges = bin_edges(examples.where("not synthetic"), TREE_BINS // 2)
-    rows = examples.withColumn("coin_flips", F.xxhash64("id"))
-    with RowBlocks(rows, with_fold_uses(edges, folds, BAGGED_TREES)) as blocks:
-        moments = class_moments_per_split(blocks, folds)
-        logistic, bags = concurrently(
+    rows = (examples if levels else _without_evidence(examples)).withColumn(
+        "coin_flips", F.xxhash64("id")
+    )
+    width = rows.agg(F.max(F.size("features"))).first()[0] or 0
+    inputs = Inputs(width - indicators, len(levels.columns) if levels else 0)
+    real = rows.where("not synthetic").select(inputs.column(folds.refit).alias("features"))
+    edges = bin_edges(real, TREE_BINS)
+    with RowBlocks(rows, lambda block: _binned_per_split(block, inputs, edges, folds)) as blocks:
+        logistic, discriminants, bags, moments = concurrently(
             examples.sparkSession,
-            lambda: logistic_per_split(blocks, folds, len(edges), LOGISTIC_COSTS, sparse=sparse),
+            lambda: logistic_per_split(blocks, folds, width, LOGISTIC_COSTS, sparse=sparse),
+            lambda: discriminant_per_split(blocks, folds, width, sparse),
             lambda: _bags_per_split(blocks, folds, edges),
+            lambda: class_moments_per_split(
+                blocks, folds, lambda block, _: block["features"][:, : inputs.numbers]
+            ),
         )
-        candidates = {
-            **{f"logistic(C={cost:g})": models for cost, models in logistic.items()},
-            "linear_discriminant": [discriminant(classes) for classes in moments],
+        by_evidence = {
             "naive_bayes": [naive_bayes(classes) for classes in moments],
             **{f"bagged_trees(depth={depth})": models for depth, models in bags.items()},
         }
+        candidates = {f"logistic(C={cost:g})": models for cost, models in logistic.items()}
+        candidates["linear_discriminant"] = discriminants
+        for name, models in by_evidence.items():
+            candidates[name] = [EvidenceModel(one, inputs, split) for split, one in enumerate(models)]
         outcomes = evaluate(blocks, folds, candidates, 2)
     accuracies = {name: outcome.accuracy for name, outcome in outcomes.items()}
     winner = max(accuracies, key=accuracies.get)
-    return winner, candidates[winner][folds.refit], accuracies
+    model = candidates[winner][folds.refit]
+    return winner, replace(model, levels=levels) if winner in by_evidence else model, accuracies
+
+
+def _binned_per_split(block: Block, inputs: Inputs, edges: np.ndarray, folds: Folds) -> Block:
+    """Evidence differs by split, so a row has its bins once for each and its uses point to those."""
+    x = [inputs.of_split(block, split) for split in folds.splits]
+    uses = with_fold_uses(edges, folds, BAGGED_TREES)(block | {"features": x[0]})["uses"]
+    uses["row"] += uses["sample"] // BAGGED_TREES * len(block["label"])
+    return block | {"uses": uses, "bins": to_bins(np.vstack(x), edges)}
 
 
 def _bags_per_split(blocks: RowBlocks, folds: Folds, edges: np.ndarray) -> dict[int, list[Bag]]:
@@ -72,24 +139,23 @@ def _bags_per_split(blocks: RowBlocks, folds: Folds, edges: np.ndarray) -> dict[
 
 
 def tune_tree(
-    examples: DataFrame, folds: Folds, classes: int, depths: range, limits: Growth
-) -> tuple[tuple[str, int], Tree, dict[tuple[str, int], Outcome]]:
-    """The most accurate (criterion, depth), its refitted tree, and every tried setting's outcome.
+    examples: DataFrame, folds: Folds, classes: int, growths: Sequence[Growth], depths: range
+) -> tuple[Growth, Forest, dict[Growth, Outcome]]:
+    """The most accurate of some ``growths`` at some ``depths``, its refitted tree, and all outcomes.
 
-    All trees keep to the other ``limits``. A deeper tree grows out of the shallower ones, so the
-    search grows each tree only once.
+    A deeper tree grows out of the shallower ones, so the search grows each tree only once. Ties go
+    to the shallower tree and then to the earlier growth.
     """
-    edges = bin_edges(examples.where(f"folds[0] != {TEST_FOLD}"), TREE_BINS)
-    growths = [replace(limits, criterion=name, max_depth=depths[-1]) for name in CRITERIA]
-    plans = [(split, growth) for growth in growths for split in folds.splits]
-    outcomes, refits = {}, {}
-    with RowBlocks(examples.drop("id"), with_fold_uses(edges, folds)) as blocks:
-        for level, grown in enumerate(grow_trees(blocks, edges, classes, plans), 1):
-            for criterion, trees in zip(CRITERIA, batched(grown, len(folds.splits))):
-                setting = criterion, max(level, depths[0])
-                outcomes[setting] = Outcome(np.array([tree.confusion() for tree in trees]))
-                refits[setting] = trees[folds.refit]
-            best = max(outcomes, key=lambda setting: outcomes[setting].accuracy)
-            if level >= best[1] + DEPTH_PATIENCE:
-                break
-    return best, refits[best], outcomes
+    deepest = [replace(growth, max_depth=depths[-1]) for growth in growths]
+    nodes = fold_nodes(examples, folds, deepest, classes)
+    by_depth = outcomes_by_depth(nodes, folds, len(growths), classes, depths)
+    outcomes = {
+        replace(growth, max_depth=depth): own[depth]
+        for depth in depths
+        for growth, own in zip(growths, by_depth)
+    }
+    best = max(outcomes, key=lambda setting: outcomes[setting].accuracy)
+    tree = deepest.index(replace(best, max_depth=depths[-1])) * len(folds.splits) + folds.refit
+    rules = {name: F.when(F.length("path") < best.max_depth, F.col(name)) for name in Splits._fields}
+    winner = nodes.where(f"tree = {tree} and length(path) <= {best.max_depth}").withColumns(rules)
+    return best, Forest(winner, classes), outcomes

@@ -18,7 +18,8 @@ MOST_DENSE_LEVELS = 10_000
 # Spark searches an array literal entry by entry, so only so many levels are faster than a join.
 MOST_INLINE_LEVELS = 500
 
-# A level with this share of the rows is common, so no column has over 256 such levels.
+# A level with this share of the rows gets a dense column, so no category has over 256 of those.
+# That only speeds up fits: a sparse indicator counts the same in every model and distance.
 COMMON_SHARE = 1 / 256
 
 # Each code book gives a level's array from its ``code`` (-1 for null) and the count of ``levels``:
@@ -150,7 +151,8 @@ class Indicators:
     """One indicator per level, for any number of levels. Null and unseen values give none.
 
     Common levels get the dense ``columns``. The others are entries (slot, value) of the array
-    ``rare``, whose slots run up to ``sparse``.
+    ``rare``, whose slots run up to ``sparse``. For distances, ``levels`` has them once more, as a
+    code per column that is -1 if the row has none of them.
     """
 
     common: CategoryEncoder
@@ -174,7 +176,8 @@ class Indicators:
             for name, first in zip(self.rare.counts, firsts)
         ]
         rare = F.expr(f"array_compact(array({', '.join(entries)}))")
-        return self.rare.transform(frame).withColumn("rare", rare)
+        levels = F.array(*[quoted(name) for name, count in self.rare.counts.items() if count])
+        return self.rare.transform(frame).withColumns({"rare": rare, "levels": levels})
 
 
 def fit_indicators(frame: DataFrame, columns: Sequence[str]) -> Indicators:

@@ -14,6 +14,7 @@ from riskloom.models.validation import Folds
 from riskloom.operators.balancing import class_balance, synthetic_rows
 from riskloom.operators.encoding import CategoryEncoder, fit_indicators
 from riskloom.operators.evaluation import binary_summary
+from riskloom.operators.evidence import fit_level_evidence
 from riskloom.operators.impute import fit_filler
 from riskloom.operators.reshape import numeric_columns, text_columns
 from riskloom.operators.sampling import stratified_folds
@@ -43,10 +44,19 @@ class Target:
     def features(self, table: DataFrame) -> DataFrame:
         return table.drop(*self.ids, *self.leaks, self.label, "is_test")
 
-    def examples(self, table: DataFrame, preparation: Preparation) -> DataFrame:
-        """The training rows as ``id``, ``label`` and the preparation's inputs."""
+    def examples(self, table: DataFrame, preparation: Preparation, *kept: str) -> DataFrame:
+        """The training rows as ``id``, ``label``, the preparation's inputs and ``kept`` columns."""
         training = preparation.transform(table.where("not is_test"))
-        return training.selectExpr(f"{self.ids[0]} id", f"{self.label} label", *preparation.inputs)
+        return training.selectExpr(
+            f"{self.ids[0]} id", f"{self.label} label", *preparation.inputs, *kept
+        )
+
+    def with_folds(self, table: DataFrame, folds: Folds) -> DataFrame:
+        """The training rows with their stratified ``folds``."""
+        training, key = table.where("not is_test"), self.ids[0]
+        return training.join(
+            stratified_folds(training, key, self.label, folds.count, folds.repeats), key
+        )
 
 
 def score_with_logistic(extract: DataFrame, target: Target, output: JobOutput) -> DataFrame:
@@ -56,7 +66,7 @@ def score_with_logistic(extract: DataFrame, target: Target, output: JobOutput) -
     chosen = scores.orderBy(*best_first()).take(KEPT_FEATURES)
     preparation = _preparation_of(chosen)
     folds = Folds(10, repeats=3)
-    examples = _balanced_examples(table, target, preparation, folds)
+    examples = _balanced(target.examples(target.with_folds(table, folds), preparation, "folds"))
     with RowBlocks(examples, folds.collapsed) as blocks:
         model, cost, aucs = tune_logistic(blocks, folds, len(preparation.columns), LOGISTIC_COSTS)
     features = {row.feature: row.score for row in chosen}
@@ -68,18 +78,20 @@ def score_with_best_model(extract: DataFrame, target: Target, output: JobOutput)
     """Score with whichever of several classifiers is most accurate in cross-validation."""
     table = _with_test_rows(extract, target)
     training = target.features(table.where("not is_test"))
-    numbers = numeric_columns(training)
-    filler, scaler, encoder = concurrently(
+    numbers, texts, folds = numeric_columns(training), text_columns(training), Folds(5)
+    filler, scaler, encoder, folded = concurrently(
         output.spark,
         lambda: fit_filler(training, numbers, "median"),
         lambda: fit_scaler(training, numbers, "min_max"),
-        lambda: fit_indicators(training, text_columns(training)),
+        lambda: fit_indicators(training, texts),
+        lambda: materialize(target.with_folds(table, folds)),
     )
-    steps = [filler.or_zero(), scaler, encoder]
+    steps, fold = [filler.or_zero(), scaler, encoder], F.col("folds")[0]
     preparation = Preparation(steps, numbers + encoder.columns, encoder.sparse)
-    folds = Folds(5)
+    levels = fit_level_evidence(folded, texts, target.label, fold, folds.count)
+    real = target.examples(levels.per_split(folded, fold), preparation, "folds", "evidence")
     name, model, accuracies = choose_classifier(
-        _balanced_examples(table, target, preparation, folds), folds, encoder.sparse
+        materialize(_balanced(real)), folds, levels, len(encoder.columns), encoder.sparse
     )
     output.report("selection", {"model": name, "accuracy_by_model": accuracies})
     named = table.withColumn("model", F.lit(name))
@@ -135,21 +147,13 @@ def _preparation_of(chosen: list) -> Preparation:
     )
 
 
-def _balanced_examples(
-    table: DataFrame, target: Target, preparation: Preparation, folds: Folds
-) -> DataFrame:
+def _balanced(real: DataFrame) -> DataFrame:
     """Training rows with their folds, topped up with synthetic rows of the rarer class.
 
     A synthetic row knows the folds of both its parents, so it is left out along with either.
     """
-    real = target.examples(table, preparation)
-    assigned = stratified_folds(real, "id", "label", folds.count, folds.repeats)
-    real, balance = concurrently(
-        table.sparkSession,
-        lambda: materialize(real.join(assigned, "id")),
-        lambda: class_balance(real),
-    )
-    made = synthetic_rows(real, balance, carry=["folds"]).selectExpr(
+    real = materialize(real)
+    made = synthetic_rows(real, class_balance(real), carry=["folds"]).selectExpr(
         *real.columns, "neighbour_folds", "true as synthetic"
     )
     return made.union(real.selectExpr("*", "folds", "false")).repartition(task_count(real))

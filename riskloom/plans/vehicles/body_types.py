@@ -1,21 +1,18 @@
 """Recognising a vehicle's body type from its measures."""
 
+from dataclasses import replace
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.expressions import constant, vector
+from riskloom.functions.expressions import vector
 from riskloom.models.deep_trees import unlimited_tree_outcome
 from riskloom.models.gaussian import class_moments_per_split, discriminant, naive_bayes
 from riskloom.models.logistic import logistic_per_split
-from riskloom.models.search import TREE_BINS, tune_tree
-from riskloom.models.support_vectors import (
-    Kernel,
-    classifiers_per_split,
-    draw_landmarks,
-    grow_bases,
-)
-from riskloom.models.trees import Growth, bin_edges
+from riskloom.models.search import tune_tree
+from riskloom.models.splits import CRITERIA, Growth
+from riskloom.models.support_vectors import Kernel, draw_landmarks, kernel_classifiers
 from riskloom.models.validation import TEST_FOLD, Outcome, evaluate
 from riskloom.operators.encoding import column_levels, level_code, level_name
 from riskloom.operators.evaluation import class_scores
@@ -31,7 +28,7 @@ from riskloom.plans.vehicles.listings import (
     typed_listings,
     with_random_folds,
 )
-from riskloom.runtime.blocks import RowBlocks, apply_to_matrix
+from riskloom.runtime.blocks import RowBlocks
 from riskloom.runtime.workspace import concurrently, small_frame, spread
 from riskloom.sources.output import JobOutput
 
@@ -42,6 +39,8 @@ __all__ = [
     "classifier_comparison",
 ]
 
+DEPTHS = range(2, 60)
+
 
 def _body_types(listings: DataFrame) -> list[str]:
     if found := column_levels(listings, ["body_type"])["body_type"]:
@@ -73,9 +72,14 @@ def decision_tree_search(
     out_dir: str | None = None,
     max_leaves: int | None = None,
     min_leaf_rows: int = 1,
+    fewest_features: int = len(MEASURES),
     max_features: int = len(MEASURES),
 ) -> DataFrame:
-    """Classify listings with the tree whose criterion and depth do best in cross-validation."""
+    """Classify listings with the tree whose criterion and depth do best in cross-validation.
+
+    The search also tries each number of features per split from ``fewest_features`` up to
+    ``max_features``.
+    """
     output = JobOutput(spark, "decision_tree_search", out_dir)
     listings = typed_listings(spark, data_dir)
     classes = _body_types(listings)
@@ -85,29 +89,30 @@ def decision_tree_search(
         "label": level_code("body_type", classes),
     }
     examples = with_random_folds(listings.withColumns(columns))
-    limits = Growth(max_leaves=max_leaves, min_leaf_rows=min_leaf_rows, max_features=max_features)
-    (criterion, depth), tree, outcomes = tune_tree(
-        examples.select(*columns, "folds"), TEN_FOLDS, len(classes), range(2, 60), limits
-    )
-    best = outcomes[criterion, depth]
-    output.report(
-        "accuracy", {f"{name} {limit}": v.accuracy for (name, limit), v in outcomes.items()}
-    )
-    output.report("test", {"classes": classes, "confusion": best.confusions[-1].astype(int)})
-
-    shares = output.model(tree).shares()
-    placed = examples.withColumn("leaf", apply_to_matrix(tree.leaf, "features", "bigint"))
-    leaf = F.col("leaf").cast("int")
-    return placed.select(
+    limits = Growth(max_leaves=max_leaves, min_leaf_rows=min_leaf_rows)
+    growths = [
+        replace(limits, criterion=criterion, max_features=features)
+        for criterion in CRITERIA
+        for features in range(max_features, min(fewest_features, max_features) - 1, -1)
+    ]
+    best, tree, outcomes = tune_tree(spread(examples), TEN_FOLDS, len(classes), growths, DEPTHS)
+    accuracies = {
+        f"{own.criterion}, depth {own.max_depth}, {own.max_features} features": outcome.accuracy
+        for own, outcome in outcomes.items()
+    }
+    output.report("accuracy", accuracies)
+    output.report("test", {"classes": classes, "confusion": outcomes[best].confusions[-1]})
+    likeliest = F.expr("int(array_position(shares, array_max(shares))) - 1")
+    return output.model(tree).transform(examples).select(
         "listing_id",
         "body_type",
         "is_test",
-        F.lit(criterion).alias("criterion"),
-        F.lit(depth).alias("max_depth"),
-        F.lit(best.accuracy).alias("cv_accuracy"),
-        "leaf",
-        level_name(leaf, [classes[label] for label in shares.argmax(axis=1)]).alias("predicted"),
-        constant(shares.max(axis=1).tolist(), "array<double>")[leaf].alias("probability"),
+        F.lit(best.criterion).alias("criterion"),
+        F.lit(best.max_depth).alias("max_depth"),
+        F.lit(outcomes[best].accuracy).alias("cv_accuracy"),
+        F.col("leaves")[0].alias("leaf"),
+        level_name(likeliest, classes).alias("predicted"),
+        F.array_max("shares").alias("probability"),
     )
 
 
@@ -147,19 +152,15 @@ def classifier_comparison(
 
 def _fitted_outcomes(examples: DataFrame, classes: int) -> dict[str, Outcome]:
     spark, training = examples.sparkSession, examples.where(f"fold != {TEST_FOLD}")
-    edges, landmarks = concurrently(
-        spark, lambda: bin_edges(training, TREE_BINS // 2), lambda: draw_landmarks(training)
-    )
     rows = spread(examples.selectExpr("features", "label", "array(fold) as folds"))
-    radial = Kernel("rbf", gamma=1 / len(MEASURES))
+    radial, landmarks = [(Kernel("rbf", gamma=1 / len(MEASURES)), 1.0)], draw_landmarks(training)
     with RowBlocks(rows) as blocks:
         moments = class_moments_per_split(blocks, TEN_FOLDS)
-        (basis,) = grow_bases(blocks, [radial], landmarks)
         logistic, tree, svm = concurrently(
             spark,
-            lambda: logistic_per_split(blocks, TEN_FOLDS, len(edges), [1.0], classes)[1.0],
-            lambda: unlimited_tree_outcome(rows, TEN_FOLDS, edges, classes),
-            lambda: classifiers_per_split(blocks, TEN_FOLDS, [(basis, 1.0)], classes)[0],
+            lambda: logistic_per_split(blocks, TEN_FOLDS, len(MEASURES), [1.0], classes)[1.0],
+            lambda: unlimited_tree_outcome(rows, TEN_FOLDS, classes),
+            lambda: kernel_classifiers(blocks, TEN_FOLDS, radial, landmarks, classes)[0],
         )
         candidates = {
             "logistic": logistic,

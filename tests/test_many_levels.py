@@ -4,10 +4,12 @@ import numpy as np
 import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.sql import functions as F
 
 from riskloom.models.hazards import fit_hazards
 from riskloom.models.prototypes import fit_prototypes
 from riskloom.operators.encoding import fit_level_codes
+from riskloom.operators.evidence import fit_level_evidence
 from riskloom.plans.insurance.agents import AGENT_CHURN, score_agent_file
 from riskloom.plans.insurance.scoring import score_with_best_model
 from riskloom.plans.reviews.learning import classify_reviews
@@ -54,6 +56,36 @@ def test_the_model_search_learns_from_rare_branches(spark, agents, tmp_path):
     assert len(scores) == len(agents) and textbook.auc(test.churned, test.p_churn) > 0.9
 
 
+def test_every_candidate_learns_a_signal_spread_over_a_thousand_branches(spark, tmp_path):
+    agents = spark.range(12_000).selectExpr(
+        "id as agent_no",
+        "string(id % 1000) as branch",
+        "int((pmod(hash(branch), 3) = 0) != (pmod(hash(id), 20) = 0)) as churned",
+        "if(id % 9 = 0, null, string(id)) as badge",
+        "double(id % 7) as age",
+    )
+    output = JobOutput(spark, "churn", str(tmp_path))
+    scores = score_with_best_model(agents, AGENT_CHURN, output).where("is_test").toPandas()
+    accuracies = report(tmp_path, "churn", "selection")["accuracy_by_model"]
+    families = pd.Series(accuracies).groupby(lambda name: name.partition("(")[0]).max()
+    assert len(families) == 4 and families.min() > 0.9
+    assert (scores.predicted == scores.churned).mean() > 0.9
+
+
+def test_evidence_leaves_out_the_fold_of_the_row_and_of_the_split(spark):
+    rows = [("a", 1, 0), ("a", 1, 1), ("b", 0, 1), (None, 0, 1), ("a", 0, 2)]
+    frame, fold = spark.createDataFrame(rows, "kind string, label int, fold int"), F.col("fold")
+    levels = fit_level_evidence(frame, ["kind"], "label", fold, 3)
+    (first,) = levels.per_split(frame, fold).where("fold = 0").collect()
+    without_own = np.log((1 / 2 + 1 / 3) / (1 / 4 + 1 / 3))
+    without_others = np.log([(2 / 3) / (1 / 2 + 2 / 3), (1 / 2 + 2 / 5) / (2 / 5)])
+    assert_allclose(first.evidence, [without_own, *without_others, without_own])
+    later = spark.createDataFrame([("a",), ("new",), (None,)], "kind string")
+    found = {kind: evidence for kind, (evidence,) in levels.transform(later).collect()}
+    from_all = np.log((2 / 3 + 2 / 7) / (1 / 4 + 2 / 7))
+    assert found == pytest.approx({"a": from_all, "new": 0, None: 0})
+
+
 def test_hazards_and_prototypes_take_any_number_of_levels(spark, agents):
     frame = spark.createDataFrame(agents).selectExpr("*", "int(agent_no % 50) as days")
     coded = fit_level_codes(frame, ["branch", "sex"]).transform(frame)
