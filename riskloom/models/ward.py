@@ -1,58 +1,150 @@
-"""Hierarchical clustering by Ward's criterion.
+"""Exact hierarchical clustering by Ward's criterion, over a table of clusters.
 
-Exact linkage compares all pairs of rows. The table is first condensed into a few hundred tight
-k-means clusters, and the hierarchy above those is exact.
+Two clusters that are each other's nearest are merged in the full hierarchy too, whatever happens
+elsewhere (Murtagh, 1983). So each round deals the clusters into cells of nearby ones, and a task
+merges such pairs for as long as it can be sure that nothing beyond its cell is nearer. The next
+round draws other borders. No table of clusters by clusters is ever held.
 """
 
+import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from riskloom.functions.expressions import as_column, constant
-from riskloom.models.kmeans import Clustering, fit_kmeans
+from riskloom.functions.expressions import constant
+from riskloom.operators.cells import by_slot, cut_frame
+from riskloom.operators.distances import axis_by_axis
+from riskloom.operators.inverted_lists import pieces
+from riskloom.operators.joins import attach
+from riskloom.runtime.blocks import apply_to_matrix, to_arrow, to_numpy
+from riskloom.runtime.workspace import materialize
 
-TWIGS = 256
+CELL_CLUSTERS = 2048
+
+# Cells double if a round merges under this share of the clusters, as happens with many features.
+LEAST_PROGRESS = 0.1
+
+# A cluster has the least ``id`` of its rows, and the cost of its last merge as its ``height``. One
+# that was merged ``into`` another has the size and height of their union.
+CLUSTERS = "slot int, id long, size long, mean array<double>, height double, into long"
 
 
 @dataclass
 class Hierarchy:
-    """``merges`` lists, bottom up, (cluster kept, cluster absorbed, added squared distance)."""
-
-    twigs: Clustering
-    merges: list
-
-    def cut(self, clusters: int, twig: Column | str) -> Column:
-        """A row's cluster, from 0, when so many remain; ``twig`` is ``twigs.column()``."""
-        owner = np.arange(len(self.twigs.sizes))
-        for kept, absorbed, _ in self.merges[: max(len(owner) - clusters, 0)]:
-            owner[owner == absorbed] = kept
-        numbers = np.unique(owner, return_inverse=True)[1]
-        return constant(numbers.tolist(), "array<int>")[as_column(twig)]
-
-
-def ward_merges(sizes: np.ndarray, means: np.ndarray) -> list:
-    sizes, means, alive = sizes.astype(float), means.copy(), np.ones(len(sizes), bool)
-
-    def costs_of(one: int) -> np.ndarray:
-        weight = sizes[one] * sizes / np.maximum(sizes[one] + sizes, 1)
-        others = alive & (np.arange(len(sizes)) != one)
-        return np.where(others, weight * ((means - means[one]) ** 2).sum(axis=1), np.inf)
-
-    costs, merges = np.array([costs_of(one) for one in range(len(sizes))]), []
-    for _ in range(len(sizes) - 1):
-        kept, absorbed = divmod(int(costs.argmin()), len(sizes))
-        merges.append((kept, absorbed, float(costs[kept, absorbed])))
-        sizes[kept] += sizes[absorbed]
-        means[kept] += (means[absorbed] - means[kept]) * sizes[absorbed] / max(sizes[kept], 1)
-        alive[absorbed] = False
-        costs[absorbed] = costs[:, absorbed] = np.inf
-        costs[kept] = costs[:, kept] = costs_of(kept)
-    return merges
-
-
-def fit_hierarchy(frame: DataFrame, twigs: int = TWIGS) -> Hierarchy | None:
-    """The hierarchy of rows with an ``id`` and ``features``; None without rows."""
-    for condensed in fit_kmeans(frame, [twigs], restarts=3):
-        return Hierarchy(condensed, ward_merges(condensed.sizes, condensed.means))
-    return None
+    """The distinct ``points`` as ``features`` and ``id``, and the merges of each of the ``rounds``."""
+
+    points: DataFrame
+    rounds: list[DataFrame]
+
+    def last_merges(self, count: int) -> list:
+        """From the top down: the ``id`` that went ``into`` another, and the squares that added."""
+        merges = reduce(DataFrame.union, self.rounds)
+        top = merges.orderBy(F.desc("height"), F.desc("size"), "id")
+        return top.select("id", "into", "height").take(count)
+
+    def cut(self, frame: DataFrame, **clusters: int) -> DataFrame:
+        """Add to the fitted rows, per name, their cluster from 0 when so many ``clusters`` remain."""
+        undone = self.last_merges(max(clusters.values()) - 1)
+        owners, apart = None, [merge.id for merge in undone]
+        for merges in reversed(self.rounds):
+            made = merges.where(~F.col("id").isin(apart)).select("slot", "id", "into")
+            own = made.groupBy("slot").applyInArrow(_followed, "id long, owner long")
+            if owners is not None:
+                onward = attach(own, owners.toDF("owner", "later"), "owner")
+                own = onward.selectExpr("id", "coalesce(later, owner) as owner").union(owners)
+            owners = materialize(own)
+        heads = self.points.join(owners, "id", "left").selectExpr(
+            "features", "coalesce(owner, id) as head"
+        )
+        # The first cluster never goes into another, and each further one parts from one before it.
+        number = F.array_position(constant(apart, "array<long>"), F.col("head")).cast("int")
+        parents = [0, *(apart.index(m.into) + 1 if m.into in apart else 0 for m in undone)]
+        columns = {}
+        for name, count in clusters.items():
+            labels = []
+            for own, parent in enumerate(parents):
+                labels.append(own if own < count else labels[parent])
+            columns[name] = constant(labels, "array<int>")[number]
+        return attach(frame, heads.withColumns(columns).drop("head"), "features")
+
+
+def _followed(merges: pa.Table) -> pa.Table:
+    """For each cluster that a cell merged away, the one that it is part of in the end."""
+    ids, owners = (to_numpy(merges.sort_by("id")[name]).copy() for name in ("id", "into"))
+    while (moved := np.isin(owners, ids)).any():
+        owners[moved] = owners[np.searchsorted(ids, owners[moved])]
+    return pa.table({"id": ids, "owner": owners})
+
+
+def fit_hierarchy(frame: DataFrame, cell_clusters: int = CELL_CLUSTERS) -> Hierarchy | None:
+    """The hierarchy of rows with a unique ``id`` and ``features``; None without rows.
+
+    Equal rows start as one cluster. ``cell_clusters`` changes only the plan, and which of equally
+    cheap merges comes first.
+    """
+    points = frame.groupBy("features").agg(F.min("id").alias("id"), F.count("*").alias("size"))
+    points = materialize(points)
+    count, width = points.selectExpr("count(*)", "max(size(features))").first()
+    clusters = points.selectExpr("bigint(id) as id", "size", "features as mean", "0D as height")
+    rounds = []
+    while count > bool(rounds):
+        turn = np.linalg.qr(np.random.default_rng(len(rounds)).normal(size=(width, width))).Q
+        merged = materialize(_merge_in_cells(clusters, count, cell_clusters, turn))
+        rounds.append(merged.where("into is not null").drop("mean"))
+        clusters = merged.where("into is null").drop("slot", "into")
+        count, before = clusters.count(), count
+        cell_clusters *= 1 + (count > before * (1 - LEAST_PROGRESS))
+    return Hierarchy(points.drop("size"), rounds) if rounds else None
+
+
+def _merge_in_cells(clusters: DataFrame, count: int, cell_clusters: int, turn) -> DataFrame:
+    """One round, in cells that are cut along the axes of a ``turn`` of the space."""
+    turned = apply_to_matrix(lambda means: means @ turn, "mean", "array<double>")
+    clusters = clusters.withColumn("features", turned)
+    cells = cut_frame(clusters.select("id", "features"), count, math.ceil(count / cell_clusters))
+
+    def merge(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by("id")
+        ids, *state = (to_numpy(cell[name]).copy() for name in ("id", "size", "mean", "height"))
+        low, high = cells.box(to_numpy(cell["features"][:1])[0])
+        into = _merge_while_sure(*state, lambda x: np.minimum(x @ turn - low, high - x @ turn))
+        columns = [cell["slot"], ids, *map(to_arrow, state), pa.array(ids[into], mask=into < 0)]
+        return pa.table(columns, names=["slot", "id", "size", "mean", "height", "into"])
+
+    placed = clusters.withColumn("slot", cells.column())
+    return by_slot(placed, cells.count, count).applyInArrow(merge, CLUSTERS)
+
+
+def _merge_while_sure(sizes, means, heights, margins) -> np.ndarray:
+    """Merge clusters in place, and give the place of the one that each went into, or -1.
+
+    ``margins`` gives the ways from means to the cell's borders. A cluster out there has at least
+    one row, which bounds what a merge with it would cost.
+    """
+    into, nearest = np.full((2, len(sizes)), -1)
+    costs, stale = np.zeros(len(sizes)), np.arange(len(sizes))
+    while len(alive := np.flatnonzero(into < 0)) > 1:
+        for rows in pieces(stale, len(alive)):
+            table = axis_by_axis(np.square, np.add)(means[rows], means[alive])
+            table /= 1 / sizes[rows, None] + 1 / sizes[alive]
+            table[np.arange(len(rows)), np.searchsorted(alive, rows)] = np.inf
+            nearest[rows], costs[rows] = alive[table.argmin(axis=1)], table.min(axis=1)
+        is_sure = costs <= margins(means).min(axis=1).clip(0) ** 2 / (1 / sizes + 1)
+        partner = nearest[alive]
+        pairs = (nearest[partner] == alive) & (alive < partner) & is_sure[alive] & is_sure[partner]
+        if not pairs.any() and len(stale) == len(alive):
+            break
+        kept, gone = alive[pairs], partner[pairs]
+        union = sizes[kept] + sizes[gone]
+        means[kept] += (means[gone] - means[kept]) * (sizes[gone] / union)[:, None]
+        sizes[kept] = sizes[gone] = union
+        heights[kept] = heights[gone] = np.max([costs[kept], heights[kept], heights[gone]], axis=0)
+        into[gone] = kept
+        # A union is never nearer than both its parts were, so other clusters keep their nearest.
+        is_touched = np.isin(partner, [kept, gone]) | ~pairs.any()
+        stale = alive[is_touched & (into[alive] < 0)]
+    return into

@@ -68,6 +68,15 @@ class Cells:
             node[rows] = self.children[at, side]
         return self.cell[node]
 
+    def box(self, point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The lowest and highest corner of a point's cell, infinite where it has no border."""
+        corners, node = np.full((2, len(point)), [[-np.inf], [np.inf]]), 0
+        while self.cell[node] < 0:
+            side = HIGH if point[self.axis[node]] > self.cut[node] else LOW
+            corners[1 - side, self.axis[node]] = self.cut[node]
+            node = self.children[node, side]
+        return corners[LOW], corners[HIGH]
+
     def within(self, points: np.ndarray, radius: np.ndarray, length) -> tuple[np.ndarray, ...]:
         """Pairs (point number, cell) for all cells that reach into a point's ``radius``.
 

@@ -20,17 +20,13 @@ def ward_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     hierarchy = fit_hierarchy(points)
     if hierarchy is None:
         return points.selectExpr("listing_id", "int(null) as branch", "int(null) as cluster")
-    return points.withColumn("twig", hierarchy.twigs.column()).select(
-        "listing_id",
-        hierarchy.cut(12, "twig").alias("branch"),
-        hierarchy.cut(3, "twig").alias("cluster"),
-    )
+    return hierarchy.cut(points, branch=12, cluster=3).select("listing_id", "branch", "cluster")
 
 
 def ward_merge_heights(spark: SparkSession, data_dir: str, branches: int = 12) -> DataFrame:
     """The top of the vehicles' dendrogram. A jump in height shows where to cut it."""
     hierarchy = fit_hierarchy(_weight_and_power(spark, data_dir))
-    top = hierarchy.merges[::-1][: branches - 1] if hierarchy else []
+    top = hierarchy.last_merges(branches - 1) if hierarchy else []
     rows = [(clusters, cost) for clusters, (_, _, cost) in enumerate(top, 1)]
     merges = small_frame(spark, rows, "clusters_left int, added_squares double")
     return merges.selectExpr("*", "sqrt(2 * added_squares) as height")
