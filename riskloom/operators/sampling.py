@@ -46,8 +46,13 @@ def stratified_folds(
 
     Within a repeat, the folds' counts of any class differ by at most one.
     """
+    numbers = f"transform(places, place -> int(place % {folds})) as folds"
+    return shuffled_places(frame, key, label, repeats).selectExpr(key, numbers)
+
+
+def shuffled_places(frame: DataFrame, key: str, label: str, repeats: int) -> DataFrame:
+    """Each key with its ``places``, from 0, in so many independent random orders of its class."""
     repeated = frame.selectExpr(key, label, f"explode(sequence(0, {repeats - 1})) as _repeat")
     numbered = shuffled_positions(repeated, key, [label, "_repeat"], seed="folds")
-    fold = f"int((position - 1) % {folds})"
-    per_repeat = ", ".join(f"max(if(_repeat = {r}, {fold}, null))" for r in range(repeats))
-    return numbered.groupBy(key).agg(F.expr(f"array({per_repeat}) as folds"))
+    per_repeat = ", ".join(f"max(if(_repeat = {r}, position - 1, null))" for r in range(repeats))
+    return numbered.groupBy(key).agg(F.expr(f"array({per_repeat}) as places"))

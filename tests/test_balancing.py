@@ -6,7 +6,6 @@ from numpy.testing import assert_allclose
 from riskloom.models import centroids
 from riskloom.models.validation import Folds
 from riskloom.operators import balancing, cells, neighbours
-from riskloom.operators.sampling import stratified_folds
 from riskloom.operators.synthesis import plan_synthesis, synthesise
 from riskloom.plans.payments import resampling
 from riskloom.plans.payments.examples import as_examples, read_payments
@@ -67,10 +66,10 @@ def test_synthetic_rows_need_two_rare_ones(spark, points, rare, made):
 
 
 @pytest.mark.parametrize("width", [10, 28])
-def test_every_synthetic_row_leads_to_one_of_the_true_five_nearest(spark, width):
+def test_with_full_recall_every_synthetic_row_leads_to_one_of_the_five_nearest(spark, width):
     x = np.random.default_rng(0).normal(size=(8000, width))
     common, rare = x[:6000], x[6000:]
-    made = balancing.synthetic_rows(*examples_of(spark, common, rare))
+    made = balancing.synthetic_rows(*examples_of(spark, common, rare), recall=1)
     pairs = -np.array(made.select("id", "neighbour_id").collect()) - len(common)
     nearest = [np.argsort(((rare - row) ** 2).sum(axis=1))[1:6] for row in rare]
     recall = float(np.mean([neighbour in nearest[base] for base, neighbour in pairs]))
@@ -143,7 +142,28 @@ def test_rows_made_in_a_pass_lie_towards_the_nearest_training_rows():
 
 def test_the_comparison_holds_each_real_row_once(spark, tables):
     examples = as_examples(read_payments(spark, tables.folder))
-    folded = materialize(examples.join(stratified_folds(examples, "id", "label", 10, 3), "id"))
+    folded = materialize(resampling._with_folds(examples))
     (sizes,) = balancing.class_balance(examples)
     centres = 27 * sizes.rare
-    assert resampling._resampled_folds(folded).count() == sizes.rare + sizes.common + centres
+    rows = resampling._resampled_folds(folded, resampling._training_balance(sizes))
+    assert rows.count() == sizes.rare + sizes.common + centres
+
+
+@pytest.mark.parametrize("rows, draws", [(1, 0), (1, 7), (50, 3), (5000, 12_000), (3, 10**7)])
+def test_draws_by_rank_are_exact_in_total_and_spread_as_by_chance(rows, draws):
+    counts = balancing.draws_by_rank(np.arange(rows), rows, draws)
+    assert counts.sum() == draws and counts.min() >= 0
+    assert rows < 1000 or counts.var() == pytest.approx(draws / rows, rel=0.02)
+
+
+def test_every_split_resamples_its_training_rows_to_the_exact_class_sizes():
+    label, places = np.repeat([0, 1], [1003, 27]), np.r_[:1003, :27]
+    block = {"label": label, "places": np.c_[places, places, places], "group": np.full(1030, -1)}
+    for split, sizes in enumerate(resampling._training_balance(balancing.balance_of(1003, 27))):
+        uses = resampling._uses_in_split(block, split, sizes)
+        training = places % 10 != split % 10
+        assert (uses["held_out"] != training).all()
+        assert list(np.bincount(label[training])) == [sizes.common, sizes.rare]
+        for method, aims in balancing.RANDOM_METHODS.items():
+            assert tuple(np.bincount(label, uses[method] * training)[::-1]) == aims(sizes)
+            assert (uses[method][~training] == 1).all()
