@@ -113,3 +113,14 @@ class Series:
             )
             .where("array_min(values) < array_max(values)")
         )
+
+
+def impulse_weights(ar: str, ma: str, steps: str) -> Column:
+    """What one unit of residual adds to an ARMA series at once and after each further step.
+
+    All three are SQL text: the arrays of coefficients, and how many weights to give.
+    """
+    echoes = f"transform({ar}, (weight, lag) -> weight * coalesce(get(past, j - 1 - lag), 0D))"
+    newest = f"aggregate({echoes}, coalesce(get({ma}, j - 1), 0D), (sum, echo) -> sum + echo)"
+    weights = f"aggregate(sequence(1, {steps}), array(1D), (past, j) -> array_append(past, {newest}))"
+    return F.expr(f"slice({weights}, 1, {steps})")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.models.arima import fit_arima
 from riskloom.models.autoregression import autoregressive_forecast
+from riskloom.operators.series import impulse_weights
 from riskloom.plans.markets.prices import FEWEST_MONTHS_TO_MODEL, MARKETS, monthly_prices
 from riskloom.runtime.workspace import materialize
 from riskloom.sources.output import JobOutput
@@ -16,12 +17,16 @@ __all__ = [
     "arima_order_selection",
     "arma_model_comparison",
     "market_price_forecast",
+    "market_forecast_bands",
 ]
 
 CANDIDATE_ORDERS = list(product((0, 1, 2), (0, 1), (0, 1)))
 FORECAST_ORDER = (2, 0, 2)
 COMPARED_ORDERS = [(2, 0, 0), (0, 0, 2), FORECAST_ORDER]
 
+# So many standard errors to either side hold 95% of a normal distribution.
+BAND_ERRORS = 1.959964
+
 
 def _price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per market, arrays of ``month_start``, ``price`` and ``log_diff`` from its second month."""
@@ -95,9 +100,7 @@ def market_price_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, months: int = 120
 ) -> DataFrame:
     """Forecast each market's price with an ARMA(2, 2) model, and deliver its fit to the past."""
-    fit = fit_arima("log_diff", [FORECAST_ORDER], horizon=months)[0]
-    fits = materialize(_price_changes(spark, data_dir).withColumn("fit", fit))
-
+    fits = _forecast_fits(spark, data_dir, months)
     past = fits.selectExpr(
         "market_id",
         "price[0] / exp(log_diff[0]) as first_price",
@@ -106,7 +109,41 @@ def market_price_forecast(
     fitted_price = F.col("first_price") * F.exp(MARKETS.cumulative(F.expr("log_diff - residuals")))
     in_sample = past.select("market_id", "month_start", "price", fitted_price.alias("fitted_price"))
     JobOutput(spark, "market_price_forecast", out_dir).parquet(in_sample, "fitted_prices")
+    return _future_months(fits).drop("impulse")
+
+
+def market_forecast_bands(spark: SparkSession, data_dir: str, months: int = 120) -> DataFrame:
+    """Each market's forecast with 95% intervals for the monthly change and for the price.
+
+    The fitted model is taken as known, and future residuals as independent normals with the
+    variance of the past ones. A forecast's error adds up what each residual since the last observed
+    month does to it; the price remembers them all, so its band widens without end.
+    """
+    future = _future_months(_forecast_fits(spark, data_dir, months))
+    future = future.withColumn("lasting", MARKETS.cumulative("impulse"))
+    errors = {
+        name: F.sqrt(F.col("mse") * MARKETS.cumulative(F.pow(weight, 2)))
+        for name, weight in (("diff_se", "impulse"), ("log_price_se", "lasting"))
+    }
+    return future.withColumns(errors).selectExpr(
+        *future.drop("impulse", "lasting", "forecast_price").columns,
+        "diff_se",
+        f"forecast_diff - {BAND_ERRORS} * diff_se as diff_lower",
+        f"forecast_diff + {BAND_ERRORS} * diff_se as diff_upper",
+        "forecast_price",
+        "log_price_se",
+        f"forecast_price / exp({BAND_ERRORS} * log_price_se) as price_lower",
+        f"forecast_price * exp({BAND_ERRORS} * log_price_se) as price_upper",
+    )
+
+
+def _forecast_fits(spark: SparkSession, data_dir: str, months: int) -> DataFrame:
+    fit = fit_arima("log_diff", [FORECAST_ORDER], horizon=months)[0]
+    return materialize(_price_changes(spark, data_dir).withColumn("fit", fit))
+
 
+def _future_months(fits: DataFrame) -> DataFrame:
+    """A row per market and ``step`` ahead, with the ``impulse`` weight of the first step there."""
     parameters = ["drift", "ar[0] as ar1", "ar[1] as ar2", "ma[0] as ma1", "ma[1] as ma2", "mse"]
     latest = fits.selectExpr(
         "market_id",
@@ -114,12 +151,14 @@ def market_price_forecast(
         "element_at(price, -1) as last_price",
         "fit.*",
     )
-    future = latest.selectExpr("*", "posexplode(forecast) as (ahead, forecast_diff)").selectExpr(
+    steps = F.arrays_zip("forecast", impulse_weights("ar", "ma", "size(forecast)").alias("impulse"))
+    future = latest.select("*", F.posexplode(steps).alias("ahead", "own")).selectExpr(
         "market_id",
         "ahead + 1 as step",
         "add_months(last_month, ahead + 1) as month_start",
         *parameters,
-        "forecast_diff",
+        "own.forecast as forecast_diff",
+        "own.impulse",
         "last_price",
     )
     forecast_price = F.col("last_price") * F.exp(MARKETS.cumulative("forecast_diff"))
