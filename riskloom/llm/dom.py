@@ -1,4 +1,4 @@
-"""A web page as blocks of text in a tree of boxes, and the alignment of two such trees.
+"""A web page as blocks of text in a tree of boxes.
 
 A box is a container element, or any block element with a class or id. Plain paragraphs, headings
 and list items are blocks of the box around them. Neighbouring boxes of the same shape fold into
@@ -9,11 +9,9 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
-from itertools import groupby, product
+from itertools import groupby
 from typing import NamedTuple
 
-import numpy as np
-
 # Splits markup into text, then (slash, name, attributes) of a tag. Comments and the elements whose
 # content is no prose match as a whole, without a name. Anything unclosed runs to the end.
 MARKUP = re.compile(
@@ -51,30 +49,34 @@ FURNITURE_WORDS = frozenset(
     "navbar navigation newsletter notice pagination popup promo related replies share sidebar "
     "social sponsor sponsored subscribe toolbar widget".split()
 )
+COMMENT_WORDS = frozenset("comment comments replies".split())
 STATE_CLASS = re.compile(r"\b(?:has|with|without|no|is|tag|category)[-_]\S+")
 LINK_SHARE = 0.7
 
+# What markup says of a box. A name is only a hint, for sites name a box after its neighbours and
+# features too. Tags declare what a box is, and so do the names of comments that have no headline.
+UNMARKED, HINTED, DECLARED = range(3)
+
 
 class Node(NamedTuple):
-    """``label`` is a box's tag and first name. ``headline`` says whether an h1 lies in it."""
+    """``label`` is a box's tag and first name. ``headline`` says whether an h1 lies in it, and
+    ``furniture`` how firmly its markup says that it is no article."""
 
     parent: int
     label: str
     headline: bool
+    furniture: int = UNMARKED
 
 
 @dataclass(slots=True)
 class Box:
-    """An ``unwanted`` box is furniture for certain, a ``suspect`` one unless it has the story."""
-
     label: str
     parent: "Box | None"
     in_article: bool = False
-    unwanted: bool = False
-    suspect: bool = False
+    hidden: bool = False
+    furniture: int = UNMARKED
     headline: bool = False
     has_prose: bool = False
-    chars: int = 0
     has_text: bool = False
     shape: int = 0
     node: int | None = None
@@ -84,8 +86,7 @@ class Box:
 def outline(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """A page's layout, parents first, and its blocks in page order as (node, text).
 
-    Left out is what the page alone shows to be furniture: hidden parts, parts that are tagged or
-    named as such, and boxes of nothing but links.
+    Left out are only hidden parts and boxes of nothing but links. No tag or name removes a box.
     """
     reader = _Reader()
     parts = [*MARKUP.split(html), None, "/", "html", ""]
@@ -134,7 +135,7 @@ class _Reader:
             is_menu = self.links > 1 and 2 * self.link_chars >= len(block) and tag not in PROSE
             box.has_prose |= not is_links or box.label == "article"
             box.headline |= tag == "h1"
-            if not is_menu and not box.unwanted:
+            if not is_menu and not box.hidden:
                 self.blocks.append((box, block, is_links))
         self.pieces, self.link_chars, self.links = [], 0, 0
 
@@ -155,21 +156,19 @@ class _Reader:
 
 
 def _keep_boxes_with_content(boxes: list[Box], blocks: list[tuple[Box, str]]) -> None:
-    """From the last box up, hang each that stays under its parent and number its shape."""
-    for box, text in blocks:
-        box.chars, box.has_text = box.chars + len(text), True
-    total, shapes = sum(box.chars for box in boxes), {}
+    """From the last box up, hang each that has text under its parent and number its shape."""
+    for box, _ in blocks:
+        box.has_text = True
+    shapes = {}
     for box in reversed(boxes):
         box.children.reverse()
+        if box.headline and box.label.partition(" ")[0] not in FURNITURE_TAGS:
+            box.furniture = min(box.furniture, HINTED)
         runs = [shape for shape, _ in groupby(child.shape for child in box.children)]
-        box.shape = shapes.setdefault((box.label, box.headline, *runs), len(shapes))
-        # Some sites wrap the whole article in a form, or in a box that is named after a neighbour.
-        holds_article = box.headline and (box.in_article or 2 * box.chars > total)
-        if parent := box.parent:
-            parent.chars += box.chars
-            if box.has_text and (holds_article or not box.suspect):
-                parent.children.append(box)
-                parent.has_text, parent.headline = True, parent.headline or box.headline
+        box.shape = shapes.setdefault((box.label, box.headline, box.furniture, *runs), len(shapes))
+        if (parent := box.parent) and box.has_text:
+            parent.children.append(box)
+            parent.has_text, parent.headline = True, parent.headline or box.headline
 
 
 def _folded(boxes: list[Box]) -> list[Node]:
@@ -181,7 +180,7 @@ def _folded(boxes: list[Box]) -> list[Node]:
             for child in alike:
                 child.node = nodes.setdefault((box.node, run), len(layout))
             if child.node == len(layout):
-                layout.append(Node(box.node, child.label, child.headline))
+                layout.append(Node(box.node, child.label, child.headline, child.furniture))
     return layout
 
 
@@ -198,39 +197,14 @@ def _box(tag: str, attributes: str, parent: Box) -> Box | None:
         label = "main"
     words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", STATE_CLASS.sub("", names))}
     own_header = tag == "header" and parent.in_article
-    return Box(
-        label,
-        parent,
-        in_article=parent.in_article or label in ("article", "main"),
-        unwanted=parent.unwanted or hidden or tag in FURNITURE_TAGS and not own_header,
-        suspect=own_header or tag == "form" or label != "main" and bool(words & FURNITURE_WORDS),
-    )
-
-
-def match_trees(first: list[Node], second: list[Node]) -> dict[int, int]:
-    """Yang's simple tree matching (1991): most nodes of ``first`` paired with nodes of ``second``.
-
-    Paired nodes have equal labels and paired parents, and siblings keep their order.
-    """
-    if first == second:
-        return {node: node for node in range(len(first))}
-    left, right = children_of(first), children_of(second)
-    pairs = [(0, 0)]
-    for a, b in pairs:
-        inner = product([x for x in left[a] if left[x]], [y for y in right[b] if right[y]])
-        pairs += [(x, y) for x, y in inner if first[x].label == second[y].label]
-    scores, choices = {}, {}
-    for a, b in reversed(pairs):
-        weights = [
-            [(first[x].label == second[y].label) + scores.get((x, y), 0) for y in right[b]]
-            for x in left[a]
-        ]
-        scores[a, b], places = _best_alignment(weights, len(right[b]))
-        choices[a, b] = [(left[a][i], right[b][j]) for i, j in places]
-    matched = [(0, 0)]
-    for pair in matched:
-        matched += choices.get(pair, [])
-    return dict(matched)
+    if label == "main":
+        furniture = UNMARKED
+    elif tag in FURNITURE_TAGS and not own_header or words & COMMENT_WORDS:
+        furniture = DECLARED
+    else:
+        furniture = HINTED if own_header or tag == "form" or words & FURNITURE_WORDS else UNMARKED
+    in_article = parent.in_article or label in ("article", "main")
+    return Box(label, parent, in_article, parent.hidden or hidden, furniture)
 
 
 def children_of(layout: list[Node]) -> list[list[int]]:
@@ -238,20 +212,3 @@ def children_of(layout: list[Node]) -> list[list[int]]:
     for number, node in enumerate(layout[1:], 1):
         children[node.parent].append(number)
     return children
-
-
-def _best_alignment(weights: list[list[int]], width: int) -> tuple[int, list[tuple[int, int]]]:
-    """The heaviest choice of cells that rises in both row and column, and its weight."""
-    best = np.zeros((len(weights) + 1, width + 1), np.int32)
-    for i, row in enumerate(weights):
-        best[i + 1, 1:] = np.maximum.accumulate(np.maximum(best[i, 1:], best[i, :-1] + row))
-    i, j, places = len(weights), width, []
-    while best[i, j]:
-        if best[i, j] == best[i - 1, j]:
-            i -= 1
-        elif best[i, j] == best[i, j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            places.append((i, j))
-    return int(best[-1, -1]), places

@@ -2,24 +2,27 @@
 
 Every layout of a host is aligned with the host's commonest one, which gives each node a slot that
 all its pages share. Text is counted per slot over all articles. A slot whose text keeps coming back
-is template; those that vary are content. A layout's wrapper says which of its nodes to read.
+is template; those that vary are content. Tags and names only choose among the slots that vary.
+A layout's wrapper says which of its nodes to read.
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.dom import Node, children_of, match_trees, outline
+from riskloom.llm.dom import DECLARED, HINTED, Node, children_of, outline
 from riskloom.llm.frames import host_of, join_salted, with_group_figures
 from riskloom.llm.texts import Texts, map_texts
+from riskloom.llm.tree_matching import match_trees
 from riskloom.runtime.workspace import materialize
 
-OUTLINE = """layout array<struct<parent: int, label: string, headline: boolean>>,
+OUTLINE = """layout array<struct<parent: int, label: string, headline: boolean, furniture: int>>,
     blocks array<struct<node: int, text: string>>"""
 
 # The boxes that may stand beside an article without being part of it.
@@ -32,7 +35,7 @@ class Induction:
 
     A whole slot is, if ``slot_share`` of its text occurs in it on several pages, as rotating
     adverts do. A single block is, if it occurs on ``block_share`` of the slot's pages and on at
-    least ``min_pages``.
+    least ``min_pages``. On fewer pages than that, markup has the last word on a slot.
 
     Pages have the same article if their heaviest content is the same. Text that never varies in
     its slot weighs at most ``stamp_bytes`` in that: more than a date box, less than an article.
@@ -47,14 +50,15 @@ class Induction:
 def extract_main_text(pages: DataFrame, induction: Induction = Induction()) -> DataFrame:
     """Replace each page's ``html`` by ``text``: its content blocks, joined by blank lines.
 
-    References are decoded and white space is reduced to single spaces. The paragraphs directly in
-    an ``article`` element are always content. A host with one page has no template, so that page
-    loses only what its own markup gives away.
+    References are decoded and white space is reduced to single spaces. No name removes the
+    heaviest varying slot, unless it declares reader comments beside other prose. A host with one
+    page has no template, so that page loses only what its own markup gives away. Of equally common
+    layouts, the one with more nodes and then that with the larger hash is the host's exemplar.
 
     Induction shuffles hashes, not text, and a hot host is aggregated and salted like any other
     key. Every input row gives one output row, also repeated ones. Null or empty ``html`` gives an
     empty text, long pages are read whole, and pages without a ``url`` count as one host. A column
-    already named ``text`` is replaced; all others pass through.
+    already named ``text`` is replaced; all others pass through. An empty table gives an empty one.
     """
     rest = pages.withColumn("text", F.lit("")).select(F.struct("*").alias("row"))
     parsed = rest.select(
@@ -72,8 +76,8 @@ def extract_main_text(pages: DataFrame, induction: Induction = Induction()) -> D
 
 
 def page_outline(html: Column | str) -> Column:
-    """A page's ``layout`` and ``blocks``, without what its markup alone shows to be furniture."""
-    node = pa.struct([("parent", pa.int32()), ("label", pa.string()), ("headline", pa.bool_())])
+    """A page's ``layout`` and all ``blocks`` of its visible text, but for menus of links."""
+    node = pa.struct(zip(Node._fields, [pa.int32(), pa.string(), pa.bool_(), pa.int32()]))
     block = pa.struct([("node", pa.int32()), ("text", pa.string())])
     kind = pa.struct([("layout", pa.list_(node)), ("blocks", pa.list_(block))])
 
@@ -102,12 +106,12 @@ def induce_wrappers(parsed: DataFrame, induction: Induction) -> DataFrame:
     slots = materialize(_slots(pages, layouts, nodes, induction))
     size = 48 + 8 * F.zeroifnull(F.array_size("constants"))
     described = join_salted(nodes, slots, "slot", "layout_id", row_bytes=size)
-    per_node = F.collect_list(F.struct("node", "weight", "is_template", "constants"))
+    per_node = F.collect_list(F.struct("node", "weight", "is_template", "is_proven", "constants"))
     lists = described.groupBy("layout_id").agg(F.sort_array(per_node).alias("nodes"))
 
     @F.arrow_udf("array<array<long>>")
     def wrapper(layout: pa.Array, facts: pa.Array) -> pa.Array:
-        made = map(_wrapper, _as_layouts(layout), facts.to_pylist())
+        made = map(partial(_wrapper, induction), _as_layouts(layout), facts.to_pylist())
         return pa.array(list(made), pa.list_(pa.list_(pa.int64())))
 
     known = layouts.join(lists, "layout_id")
@@ -139,9 +143,10 @@ def _aligned_layouts(pages: DataFrame) -> DataFrame:
 
 
 def _slots(pages: DataFrame, layouts: DataFrame, nodes: DataFrame, rules: Induction) -> DataFrame:
-    """Per slot: whether it is template, its constant blocks, and its varying bytes.
+    """Per slot: whether it is template, whether enough pages prove that, its constant blocks, and
+    its varying bytes.
 
-    All three are null for a slot without text. ``n_rows`` counts the slot's nodes.
+    All four are null for a slot without text. ``n_rows`` counts the slot's nodes.
     """
     slots_of = layouts.selectExpr("layout_id", "slots", "n_pages as n_rows")
     size = 32 + 8 * F.size("slots")
@@ -168,6 +173,7 @@ def _slots(pages: DataFrame, layouts: DataFrame, nodes: DataFrame, rules: Induct
         .agg(
             F.expr(f"sum(if({constant}, 0, n_copies * size)) / max(n_pages) as weight"),
             F.expr(f"{recurring} >= {rules.slot_share} as is_template"),
+            F.expr(f"max(n_articles) >= {rules.min_pages} as is_proven"),
             F.expr(f"collect_list(if({constant}, hash, null)) as constants"),
         )
     )
@@ -220,16 +226,72 @@ def _slots_of(layout: list[Node], exemplar: list[Node]) -> list[int]:
     return slots
 
 
-def _wrapper(layout: list[Node], facts: list[dict]) -> list[list[int] | None]:
-    is_article = [node.label == "article" for node in layout]
-    weights = [max(fact["weight"] or 0, own) for fact, own in zip(facts, is_article)]
-    varies = [own or not fact["is_template"] for fact, own in zip(facts, is_article)]
+def _wrapper(rules: Induction, layout: list[Node], facts: list[dict]) -> list[list[int] | None]:
+    weights = [fact["weight"] or 0 for fact in facts]
+    proven = [bool(fact["is_proven"]) for fact in facts]
+    varies = [
+        not fact["is_template"] or node.label == "article" and not sure
+        for node, fact, sure in zip(layout, facts, proven)
+    ]
+    varying = [weight * own for weight, own in zip(weights, varies)]
+    wanted = _outside_furniture(layout, varying, proven, rules.stamp_bytes)
+    weights = [weight * own for weight, own in zip(weights, wanted)]
     if not any(weight * own for weight, own in zip(weights, varies)):
         # A host that prints each of its articles several times still has articles.
         varies[weights.index(max(weights))] = True
     read = _article_nodes(layout, [weight * own for weight, own in zip(weights, varies)])
-    skipped = [[] if own else fact["constants"] or [] for fact, own in zip(facts, is_article)]
-    return [own if read[node] and varies[node] else None for node, own in enumerate(skipped)]
+    chosen = map(all, zip(read, varies, wanted))
+    return [fact["constants"] or [] if own else None for fact, own in zip(facts, chosen)]
+
+
+def _outside_furniture(
+    layout: list[Node], varying: list[float], proven: list[bool], stamp_bytes: int
+) -> list[bool]:
+    """Which nodes lie in no box that is rightly marked as furniture, given their varying bytes.
+
+    A mark is wrong on a box around the heaviest slot or around a headline, if these are proven to
+    vary. Without proof, a hint is wrong on a box with the headline of an article or of most text.
+    """
+    nodes, children = range(len(layout)), children_of(layout)
+    declared = _summed_downwards(layout, (node.furniture == DECLARED for node in layout))
+    in_article = _summed_downwards(layout, map(_is_marked, layout))
+    heaviest = max(nodes, key=lambda n: varying[n] * (not declared[n]))
+    if varying[heaviest] <= stamp_bytes and not in_article[heaviest]:
+        heaviest = max(nodes, key=varying.__getitem__)
+
+    def is_content(n: int) -> bool:
+        is_headline = layout[n].headline and not any(layout[c].headline for c in children[n])
+        return proven[n] and varying[n] > 0 and (n == heaviest or is_headline)
+
+    content = _summed_upwards(layout, map(is_content, nodes))
+    held = _summed_upwards(layout, varying)
+
+    def is_furniture(n: int) -> bool:
+        has_story = layout[n].headline and (in_article[n] or 2 * held[n] > held[0])
+        is_wrong = content[n] or has_story and layout[n].furniture == HINTED
+        return layout[n].furniture > 0 and not is_wrong
+
+    return [not count for count in _summed_downwards(layout, map(is_furniture, nodes))]
+
+
+def _is_marked(node: Node) -> bool:
+    return node.label in ("article", "main")
+
+
+def _summed_upwards(layout: list[Node], values: Iterable[float]) -> list[float]:
+    """Each node's value with those of all its descendants."""
+    sums = list(values)
+    for number in range(len(layout) - 1, 0, -1):
+        sums[layout[number].parent] += sums[number]
+    return sums
+
+
+def _summed_downwards(layout: list[Node], values: Iterable[float]) -> list[float]:
+    """Each node's value with those of all its ancestors."""
+    sums = list(values)
+    for number in range(1, len(layout)):
+        sums[number] += sums[layout[number].parent]
+    return sums
 
 
 def _article_nodes(layout: list[Node], weights: list[float]) -> list[bool]:
@@ -238,11 +300,9 @@ def _article_nodes(layout: list[Node], weights: list[float]) -> list[bool]:
     The search steps into the child that holds the article until it reaches an ``article`` element
     or no child stands out. Columns beside that path go, unless they have the headline.
     """
-    children, held = children_of(layout), list(weights)
-    marks = [node.label in ("article", "main") for node in layout]
-    for number in range(len(layout) - 1, 0, -1):
-        held[layout[number].parent] += held[number]
-        marks[layout[number].parent] |= marks[number]
+    children, held = children_of(layout), _summed_upwards(layout, weights)
+    filled = [_is_marked(node) and weight > 0 for node, weight in zip(layout, held)]
+    marks = [count > 0 for count in _summed_upwards(layout, filled)]
 
     def claim(child: int) -> float:
         return held[child] * (1 + 3 * layout[child].headline) * (1 + 3 * marks[child])
@@ -253,7 +313,8 @@ def _article_nodes(layout: list[Node], weights: list[float]) -> list[bool]:
         if claim(chosen) < 2 * (held[node] - held[chosen]):
             break
         for child in set(children[node]) - {chosen}:
-            beside = marks[chosen] or layout[child].label.split()[0] in COLUMNS
+            is_column = layout[child].label.split()[0] in COLUMNS or layout[child].furniture > 0
+            beside = marks[chosen] or is_column
             alike = layout[child].label == layout[chosen].label and not marks[chosen]
             inside[child] = alike or not beside or layout[child].headline > layout[chosen].headline
         if marks[chosen] and layout[chosen].headline:

@@ -1,20 +1,23 @@
 import html
 import random
 import re
+import tracemalloc
 from functools import cache
 from itertools import product
 
 import pytest
 
 from riskloom.llm import jobs
-from riskloom.llm.dom import Node, children_of, match_trees, outline
+from riskloom.llm.dom import Node, children_of, outline
+from riskloom.llm.tree_matching import match_trees
 from riskloom.llm.wrappers import extract_main_text
 from tests.llm.corpus import assert_clashes_survive, prose, records, with_clashes
 
 PAGES = "page_id long, url string, html string"
 MENU = "".join(f'<a href="/{word}">{word}</a> ' for word in ("Home", "News", "Sport", "About"))
 
-# Made-up sites. Only the first two say by tags or names what their parts are.
+# Made-up sites. The first two say by tags or names what their parts are, and the next four do not.
+# In the others a name or tag misleads, or the comments outweigh the article.
 SITES = {
     "tagged": """<header><h1>The Site</h1></header><nav>{menu}</nav><main><article><header>
         <h1>{title}</h1></header>{body}<aside>{varying}</aside></article><section id="comments">
@@ -29,6 +32,16 @@ SITES = {
     "flat": "{menu}<p>{constant}</p><h1>{title}</h1>{body}<hr><p>Write to us.</p>",
     "tabled": """<table><tr><td>{menu}<td class=a><h1>{title}</h1>{body}<td class=b>{rotating}
         <tr><td>{constant}</table>""",
+    "shareable": '<h1>{title}</h1><div class="entry-content share-enabled">{body}</div>',
+    "widget": '<article><h1>{title}</h1><div class="text-widget">{body}</div></article>',
+    "wrapped": """<div class="content-sidebar-wrap"><h2>{title}</h2>{body}
+        <div class="sidebar">{varying}</div></div>""",
+    "headed": """<header><h1>The Site</h1></header>
+        <div class=post><header><h1>{title}</h1></header>{body}</div>""",
+    "subscribing": "<article><h1>{title}</h1>{body}<p>Subscribe to our letter.</p></article>",
+    "discussed": """<div class=post><h1>{title}</h1>{body}</div><div class=comments>"""
+    + "<p>{varying}</p><p>{varying} Yes.</p><p>{varying} No.</p><p>{varying} Why?</p>" * 2
+    + "</div>",
 }
 
 
@@ -77,6 +90,13 @@ def test_templates_are_learned_per_host_even_if_most_pages_are_copies(spark, set
     assert extract(spark, pages) == [article for *_, article in pages]
 
 
+def test_without_other_pages_of_their_host_most_sites_come_out_wrong(spark):
+    pages = [site_pages(site, 1)[0] for site in SITES]
+    found = extract(spark, pages)
+    right = {site for site, page, text in zip(SITES, pages, found) if text == page[2]}
+    assert right == {"tagged", "named", "discussed"}
+
+
 def test_near_copies_count_as_one_article(spark, settings):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     # Made-up hosts, with the article that each of their captures shows.
@@ -154,6 +174,16 @@ def test_tree_matching_is_as_large_as_the_recursive_definition():
         assert all(matched[first[a].parent] == second[b].parent for a, b in matched.items() if a)
 
 
+def test_pages_of_twenty_thousand_boxes_align_in_little_memory():
+    pair = "<p class=q>Why?<p class=a>Because."
+    first, second = (outline(page)[0] for page in (pair * 10_000, f"<ul>a</ul>{pair * 1500}<ol>b"))
+    tracemalloc.start()
+    matched = match_trees(first, second)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(first) == 20_001 and len(matched) == 3001 and peak < 10 << 20
+
+
 def test_odd_rows_and_an_empty_table(spark):
     long_text = prose(1, 200_000)
     rows = [
