@@ -50,34 +50,39 @@ class SpanRule:
     ``sure_words`` words, the ones with the least hash (winnowing; Schleimer et al., 2003). So a
     repeated passage of that length is always found, and its runs cover all of it but at most
     ``sure_words - enough_words`` words at either end. A run that adds no more than
-    ``CHANCE_WORDS`` to repeated sentences cuts nothing, which keeps the next sentence whole.
+    ``CHANCE_WORDS`` to repeated sentences cuts nothing, which spares the next sentence.
+
+    A sentence that a repeated span reaches into goes as a whole. Only a stretch of more than
+    ``longest_sentence`` words without a sentence end is no sentence, and loses just the span.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 30
     sure_words: int = 51
+    longest_sentence: int = 100
 
     def __post_init__(self):
         if self.sentences < 1 or not 0 < self.min_words <= self.enough_words:
             raise ValueError("sizes must be positive, with min_words at most enough_words")
-        if self.sure_words < self.enough_words:
-            raise ValueError("sure_words must be at least enough_words")
+        if min(self.sure_words, self.longest_sentence) < self.enough_words:
+            raise ValueError("sure_words and longest_sentence must be at least enough_words")
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """Cut from ``text`` every word that lies in a span seen before.
+    """Cut from ``text`` every sentence that is covered, also in part, by a span seen before.
 
     Before means in a document with a smaller ``doc_id``, or earlier in the same one. A sentence
     ends at a line feed, or with a word that ends in ``.``, ``!`` or ``?``. Spans are compared by a
     64-bit hash that ignores white space and the case of A to Z. Adds ``n_sentences``,
-    ``n_removed_sentences``, which counts those cut in part too, and ``removed``, the code-point
-    ranges cut from the original.
+    ``n_removed_sentences``, which counts run-on stretches that were cut too, and ``removed``, the
+    code-point ranges cut from the original.
 
     Only hashes and ids are shuffled to find the repeats, and hot spans are salted. Every input row
     gives one output row. Null and empty texts stay as they are, and long ones are read whole. Rows
     with the same id are not repeats of each other, and a row without an id loses only what repeats
-    inside it. Result columns replace input columns of the same name; others pass through.
+    inside it. Result columns replace input columns of the same name; others pass through. An
+    empty table gives an empty one.
     """
 
     def distinct_spans(texts: Texts) -> pa.Array:
@@ -117,17 +122,22 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
 
 class Spans:
-    """The words of some texts and their spans. A span has the words ``firsts`` to ``ends``."""
+    """The words of some texts and their spans. A span has the words ``firsts`` to ``ends``.
+
+    ``edges`` has the number of words before each whole sentence, and in all.
+    """
 
     def __init__(self, texts: Texts, rule: SpanRule):
         self.words = words = Words(texts.lower())
         word_hashes = words.hashes()
-        self.edges = edges = _sentence_edges(texts, words, word_hashes, rule)
-        self.sentence_rows = words.rows[edges[:-1]]
-        self.sentence_bounds = np.searchsorted(edges, words.bounds)
+        is_edge = _sentence_ends(texts, words)
+        self.edges = np.flatnonzero(is_edge)
+        self.sentence_rows = words.rows[self.edges[:-1]]
+        self.sentence_bounds = np.searchsorted(self.edges, words.bounds)
 
+        edges = _parted(is_edge, word_hashes, rule)
         firsts, ends = _shortest_runs(edges, rule)
-        fits = ends <= self.sentence_bounds[self.sentence_rows[firsts] + 1]
+        fits = ends <= np.searchsorted(edges, words.bounds)[words.rows[edges[firsts]] + 1]
         firsts, ends = edges[firsts[fits]], edges[ends[fits]]
 
         cuts, packed = offsets(words.ends - words.starts), words.packed
@@ -143,16 +153,20 @@ class Spans:
         self.keys = _keys(self.hashes, self.rows)
 
 
-def _sentence_edges(texts: Texts, words: Words, hashes: np.ndarray, rule: SpanRule) -> np.ndarray:
-    """The number of words before each sentence, and in all."""
+def _sentence_ends(texts: Texts, words: Words) -> np.ndarray:
+    """Whether a sentence ends before each word, and after the last."""
     data = np.frombuffer(texts.raw, np.uint8)
     is_closed = np.isin(data[words.ends - 1], CLOSERS) & (words.ends - words.starts > 1)
     is_edge = np.append(True, np.isin(data[words.ends - 1 - is_closed], SENTENCE_ENDS))
     is_edge[np.searchsorted(words.starts, np.flatnonzero(data == ord("\n")))] = True
+    return is_edge
+
+
+def _parted(is_edge: np.ndarray, hashes: np.ndarray, rule: SpanRule) -> np.ndarray:
+    """The number of words before each sentence or part of a long one, and in all."""
     sizes = np.diff(np.flatnonzero(is_edge))
     runs_on = np.repeat(sizes > rule.enough_words, sizes)
-    is_edge[1:] |= runs_on & (hashes % WORDS_PER_PART == 0)
-    return np.flatnonzero(is_edge)
+    return np.flatnonzero(is_edge | np.append(False, runs_on & (hashes % WORDS_PER_PART == 0)))
 
 
 def _shortest_runs(edges: np.ndarray, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
@@ -196,8 +210,10 @@ def _without_repeats(texts: Texts, seen: pa.ListArray, rule: SpanRule) -> pa.Arr
     whole = repeats & ~spans.is_run
     left = offsets(~covered(spans.firsts[whole], spans.ends[whole], len(spans.words)))
     repeats &= whole | (left[spans.ends] - left[spans.firsts] > CHANCE_WORDS)
-    gone = covered(spans.firsts[repeats], spans.ends[repeats], len(spans.words))
-    is_cut = np.diff(offsets(gone)[spans.edges]) > 0
+    reached = covered(spans.firsts[repeats], spans.ends[repeats], len(spans.words))
+    is_cut = np.diff(offsets(reached)[spans.edges]) > 0
+    sizes = np.diff(spans.edges)
+    gone = reached | np.repeat(is_cut & (sizes <= rule.longest_sentence), sizes)
     n_gone = np.bincount(spans.sentence_rows[is_cut], minlength=len(texts))
     kept, removed = list(texts.texts), [[] for _ in texts.texts]
     for row in np.flatnonzero(n_gone):

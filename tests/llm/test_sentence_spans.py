@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import accumulate
 
 import xxhash
 
@@ -16,13 +17,14 @@ from tests.llm.corpus import (
 )
 
 
-def sentences_of(text: str) -> list[str]:
+def sentences_of(text: str, longest: int = 30) -> list[str]:
     found = []
     for sentence in re.findall(r"""(?=\S).*?(?:[.!?]["')\]]?(?=\s)|$)\s*""", text, re.A | re.M):
         words, part = re.findall(r"\S+\s*", sentence, re.A), ""
         for word in words:
             part += word
-            if len(words) > 30 and xxhash.xxh3_64_intdigest(word.encode().lower().strip()) % 4 == 0:
+            picked = xxhash.xxh3_64_intdigest(word.encode().lower().strip()) % 4 == 0
+            if picked and len(words) > longest:
                 found, part = [*found, part], ""
         found += [part] * bool(part)
     return found
@@ -79,7 +81,11 @@ def brute_force(texts: list[str]) -> list[str]:
             if run in seen and sum(left[first : first + 30]) > 2:
                 stays[first : first + 30] = [False] * 30
             seen.add(run)
-        kept = [word for word, own in zip(re.findall(r"\S+\s*", text, re.A), stays) if own]
+        verdicts, kept = iter(stays), []
+        for sentence in sentences_of(text, longest=len(text)):
+            own = re.findall(r"\S+\s*", sentence, re.A)
+            unreached = [word for word in own if next(verdicts)]
+            kept += unreached if unreached == own or len(own) > 100 else []
         results.append(re.match(r"\s*", text, re.A)[0] + "".join(kept))
     return results
 
@@ -103,20 +109,26 @@ def test_no_repeated_window_of_the_corpus_is_missed(spark, tables):
     assert missed == 0
 
 
-def test_any_51_shared_words_are_found_and_no_other_word_is_cut(spark):
+def test_any_51_shared_words_are_found_and_just_their_sentences_are_cut(spark):
     # Made-up passages: two sentence ends in the middle, and run-on text that no word parts.
     passages = [prose(n, 75, 25).split()[12:63] for n in range(20)]
     few = [word for word in "abcdefgh" if xxhash.xxh3_64_intdigest(word) % 4]
     passages += [random.Random(n).choices(few, k=51 + 10 * n) for n in range(20)]
     own = [[f"w{number}x{place}" for place in range(10)] for number in range(80)]
-    texts = [" ".join(one[:5] + shared + one[5:]) for one, shared in zip(own, passages * 2)]
+    texts = [
+        "\n".join(map(" ".join, [one[:5], [one[0], *shared, one[9]], one[5:]]))
+        for one, shared in zip(own, passages * 2)
+    ]
     found = records(remove_repeated_spans(documents(spark, texts)))
     missed = missed_windows(texts, found)
     assert missed == 0
     assert [row["text"] for row in found[:40]] == texts[:40]
-    for row, one in zip(found[40:], own[40:]):
+    for row, one, text in zip(found[40:], own[40:], texts[40:]):
         words = row["text"].split()
-        assert words[:5] + words[-5:] == one and len(words) <= 10 + 2 * 21
+        assert words[:5] + words[-5:] == one and len(words) <= 12 + 2 * 21
+        edges = set(accumulate(map(len, sentences_of(text, longest=len(text)))))
+        runs_on = len(text.split()) > 10 + 100
+        assert runs_on or {place for cut in row["removed"] for place in cut.values()} <= edges
         assert row["n_removed_sentences"] > 0
 
 
