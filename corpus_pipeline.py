@@ -5,6 +5,12 @@ tables. All but the last return documents again, with exactly the columns of tha
 columns are left out, whatever they are called. An empty table stays empty, and no text is too long.
 """
 
+import hashlib
+import os
+from functools import partial
+from importlib.resources import files
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +24,14 @@ from riskloom.llm.secrets import fit_secret_forest, scan_secrets
 from riskloom.llm.tokens import cut_into_pieces
 from riskloom.runtime.workspace import new_folder, spread
 from riskloom.sources.output import JobOutput
+from riskloom.sources.storage import file_versions, read_text, write_text
 from riskloom.sources.tables import read_table
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+SOURCE_TABLES = ("documents", "labels", "benchmark")
+
+# The file beside a stage's result that says what it was made from.
+ORIGIN = "_ORIGIN"
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +57,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with credentials replaced and ``n_chars`` corrected where there were any."""
+    """Keep every row, with credentials replaced and ``n_chars`` corrected where there were any.
+
+    Null and empty texts stay as they are, and repeated rows are each redacted alike.
+    """
     scanned = scan_secrets(docs, fit_secret_forest(starter_findings(spark)))
     n_chars = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return scanned.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
@@ -72,13 +86,36 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
 
     Each stage's result is written as Parquet under ``out_dir``, by default a new folder in the one
     that all executors share, and read from there by the next. Given the same ``out_dir`` again, a
-    run goes on after the last stage that was finished.
+    run keeps each finished stage that was made from the same input, source files, code and
+    tokenizer, and publishes a new edition of the others.
     """
     out_dir = out_dir or new_folder(spark)
-    docs = read_table(spark, sf_dir, "documents")
+    docs, origin = read_table(spark, sf_dir, "documents"), _fingerprint(spark, sf_dir)
     for name, stage in STAGES:
         output = JobOutput(spark, name, out_dir)
-        if not output.editions():
-            output.publish("result", stage(spark, docs, sf_dir).write.parquet)
-        docs = spark.read.parquet(output.current())
+        if _origin_of(output) != origin:
+            output.publish("result", partial(_write, stage(spark, docs, sf_dir), origin))
+        origin = output.current()
+        docs = spark.read.parquet(origin)
     return docs
+
+
+def _fingerprint(spark: SparkSession, sf_dir: str) -> str:
+    """Changes with any source file, with the code that holds the settings, or with the tokenizer."""
+    sources = [file_versions(spark, f"{sf_dir}/{table}.parquet") for table in SOURCE_TABLES]
+    modules = [Path(__file__), *files("riskloom.llm").iterdir()]
+    code = sorted(module.read_bytes() for module in modules if module.name.endswith(".py"))
+    described = repr((sources, code, os.environ.get("TOKENIZER_DIR")))
+    return hashlib.sha256(described.encode()).hexdigest()
+
+
+def _origin_of(output: JobOutput) -> str | None:
+    for edition in output.editions()[-1:]:
+        if file_versions(output.spark, f"{edition}/{ORIGIN}"):
+            return read_text(output.spark, f"{edition}/{ORIGIN}")
+    return None
+
+
+def _write(result: DataFrame, origin: str, folder: str) -> None:
+    result.write.parquet(folder)
+    write_text(result.sparkSession, f"{folder}/{ORIGIN}", origin)
