@@ -2,7 +2,8 @@
 
 1. Documents with the same shingle set collapse into the one with the smallest id.
 2. Sets that agree in a band of their signatures share a bucket. Buckets with the same first member
-   overlap heavily and form one pool, so that a text is sent to few places.
+   overlap heavily and form one pool, so that a text is sent to few places. Texts in no pool are
+   held back by a Bloom filter and never shuffled.
 3. A task takes a pool, or a block of a large one, compares the full sets, and returns one link per
    member it could tie to an earlier one. Pairs never become rows.
 4. In a pool of several blocks, members that are still apart meet block by block, unless their
@@ -20,14 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.components import connected_components
-from riskloom.llm.frames import join_salted, with_group_figures
+from riskloom.llm.frames import join_salted, settle, with_group_figures
+from riskloom.llm.membership import may_be_among
 from riskloom.llm.shingles import band_keys, shingle_sets, signature, spanning_links
 from riskloom.llm.texts import Texts, as_lists, chunks, map_texts
 from riskloom.runtime.workspace import materialize
 
-# What a member of a block counts for besides its text, so that short texts are bounded in number.
-MEMBER_BYTES = 500
-
 # One member in so many visits a second block of its pool, which ties a large group together.
 VISITOR_RATIO = 8
 
@@ -37,8 +36,8 @@ class Similarity:
     """Documents are linked if their sets of word shingles have a Jaccard index of ``percent``.
 
     With the default banding a pair right at 80 percent shares no bucket about once in eight
-    million times, and a closer pair far more rarely. ``block_bytes`` is about how much text of one
-    pool goes to one task; it has no bearing on the result.
+    million times, and a closer pair far more rarely. Of one pool, a task gets up to about
+    ``block_bytes`` of text and ``block_members`` texts; neither has a bearing on the result.
     """
 
     shingle_words: int = 5
@@ -46,6 +45,7 @@ class Similarity:
     bands: int = 40
     band_rows: int = 5
     block_bytes: int = 4 << 20
+    block_members: int = 500
 
     def __post_init__(self):
         if not 0 < self.percent <= 100 or min(self.shingle_words, self.bands, self.band_rows) < 1:
@@ -67,21 +67,22 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``docs`` with one row left of each group. Rows without an id all stay."""
     changed = _groups(docs, similarity).where("not kept or n_rows > 1")
-    changed = materialize(changed.select("doc_id", "version", "kept", "n_rows"))
+    changed = settle(changed.select("doc_id", "version", "kept", "n_rows"))
     rows = docs.select(F.struct("*").alias("row"), "doc_id")
+    may_change = may_be_among(changed, "doc_id")
     # Repeated rows differ in nothing but their place, so that is what deals them out.
-    judged = join_salted(rows, changed, "doc_id", F.spark_partition_id(), "left")
-    left = judged.where("kept is null")
+    judged = join_salted(rows.where(may_change), changed, "doc_id", F.spark_partition_id(), "left")
+    left = rows.where(~may_change).select("row").union(judged.where("kept is null").select("row"))
     if not changed.where("kept").isEmpty():
         repeats = judged.where("kept and version = xxhash64(row.text)")
-        left = left.unionByName(repeats.dropDuplicates(["doc_id"]))
+        left = left.union(repeats.dropDuplicates(["doc_id"]).select("row"))
     return left.select("row.*").to(docs.schema.toNullable())
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
     texts = texts.where("doc_id is not null")
-    sketches = materialize(_sketches(texts, similarity))
+    sketches = settle(_sketches(texts, similarity))
     worded = sketches.where("n_shingles > 0")
     same = worded.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("n_rows"))
     copies = materialize(same.where("n_rows > 1"))
@@ -122,7 +123,9 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     kind = "n_shingles long, digest binary, buckets array<long>"
     sketched = texts.withColumn("sketch", map_texts("text", kind, lambda: sketch))
-    n_bytes = (F.octet_length("text").cast("long") + MEMBER_BYTES).alias("n_bytes")
+    # A short text counts as a full share of a block, which bounds the members by number too.
+    share = F.lit(similarity.block_bytes // similarity.block_members).cast("long")
+    n_bytes = F.greatest(F.octet_length("text"), share).alias("n_bytes")
     versions = sketched.select("doc_id", F.struct("version", n_bytes, "sketch.*").alias("one"))
     chosen = versions.groupBy("doc_id").agg(
         F.min_by("one", "one.version").alias("one"), F.count("*").alias("n_rows")
@@ -136,16 +139,17 @@ def _pools(sets: DataFrame) -> DataFrame:
     entries = sets.select("node", F.explode("buckets").alias("bucket"))
     n_rows = F.count("*").alias("n_rows")
     shared = entries.groupBy("bucket").agg(F.min("node").alias("pool"), n_rows).where("n_rows > 1")
-    pooled = join_salted(entries, materialize(shared), "bucket", "node").select("pool", "node")
-    members = materialize(pooled.distinct().join(sets.drop("buckets"), "node"))
+    pooled = join_salted(entries, settle(shared), "bucket", "node").select("pool", "node")
+    members = settle(pooled.distinct().join(sets.drop("buckets"), "node"))
     pool_bytes = F.sum("n_bytes").alias("pool_bytes")
     return materialize(with_group_figures(members, "pool", "node", pool_bytes))
 
 
 def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """``node`` and ``text`` of the members."""
-    fetched = texts.join(members.select("node", "version"), ["node", "version"], "left_semi")
-    return fetched.select("node", "text").dropDuplicates(["node"])
+    """``node`` and ``text`` of the members, fetched once."""
+    likely = texts.where(may_be_among(members, "node"))
+    fetched = likely.join(members.select("node", "version"), ["node", "version"], "left_semi")
+    return settle(fetched.select("node", "text").dropDuplicates(["node"]))
 
 
 def _tiles_of_one_block(members: DataFrame) -> DataFrame:

@@ -4,9 +4,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from riskloom.llm import jobs
+from riskloom.llm import jobs, near_duplicates
 from riskloom.llm.components import connected_components
 from riskloom.llm.frames import join_salted
+from riskloom.llm.membership import may_be_among
 from riskloom.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from riskloom.llm.shingles import FIRST_PERMUTATION, SECOND_PERMUTATION, permute, signature
 from tests.llm.corpus import (
@@ -69,6 +70,28 @@ def test_no_link_is_lost_when_pools_are_cut_into_blocks(spark, settings):
     ) == wanted
 
 
+def test_a_group_of_short_near_copies_is_dealt_into_blocks_by_number(spark, monkeypatch):
+    sizes, verified = [], near_duplicates._verified
+
+    def counting(tiles, *rest):
+        sizes.extend(count for _, count in tiles.groupBy("tile").count().collect())
+        return verified(tiles, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_verified", counting)
+    texts = [f"{prose(1, 40)} {number}" for number in range(400)]
+    found = records(near_duplicate_groups(documents(spark, texts), Similarity(block_members=100)))
+    assert [row["component_id"] for row in found] == [0] * 400
+    assert len(sizes) >= 4 and max(sizes) < 150
+
+
+def test_the_filter_passes_every_key_and_few_strangers_until_it_is_full(spark):
+    rows = spark.range(50_000).selectExpr("nullif(id, 1) as key")
+    keys = rows.where("key % 10 = 0")
+    for most_words, strangers in ((10_000, range(450)), (2, [45_000])):
+        passed = rows.where(may_be_among(keys, "key", most_words)).toArrow()["key"].to_pylist()
+        assert set(passed) >= set(range(0, 50_000, 10)) and len(passed) - 5000 in strangers
+
+
 def test_the_threshold_is_exact_and_short_texts_are_one_shingle(spark):
     words = prose(1, 103).split()
     others = prose(2, 103).split()
