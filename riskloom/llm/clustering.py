@@ -4,6 +4,7 @@ Every step is integer arithmetic, so the clusters are the same in any layout and
 The vectors are cached as planes and never shuffled; a round collects one sum per centroid.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,7 @@ from riskloom.runtime.blocks import Block, RowBlocks, to_numpy
 class Centroids:
     """A row of ``components`` per cluster, with its ``sizes`` and summed squared distances.
 
-    The fitted vectors lie from ``low`` to ``high`` in every component.
+    The fitted vectors lie from ``low`` to ``high`` in every component, in steps of 1 / ``scale``.
     """
 
     components: np.ndarray
@@ -28,29 +29,39 @@ class Centroids:
     inertias: list[int]
     low: int
     high: int
+    scale: int = 1
 
 
 def fit_centroids(
-    vectors: DataFrame, k: int, rounds: int, start_order: Column, column: str = "vector"
+    vectors: DataFrame,
+    k: int,
+    rounds: int,
+    start_order: Column,
+    column: str = "vector",
+    scale: int = 1,
 ) -> Centroids:
     """Lloyd's method for so many ``rounds``, from the first ``k`` rows in ``start_order``.
 
-    ``column`` holds integer arrays of one length without nulls; see ``vectors.fixed_point``. A
+    ``column`` holds finite arrays of one length, whose entries count as ``floor(scale * x)``. A
     vector joins the nearest centroid, the first of equally near ones. A centroid moves to the floor
     of its vectors' mean, or stays if it has none. Repeated rows each count. Ties in ``start_order``
     go to the smaller vector and its nulls come last. Fewer than ``k`` rows give a centroid each, so
     an empty table gives none. Vectors too far apart for 64-bit distances are refused.
     """
-    rows = vectors.select(F.col(column).cast("array<long>").alias("x"), start_order.alias("order"))
+    rows = vectors.select(F.col(column).alias("x"), start_order.alias("order"))
     first = rows.orderBy(F.asc_nulls_last("order"), "x").take(k)
     if not first:
-        return Centroids(np.empty((0, 0), np.int64), [], [], 0, 0)
-    low, high = rows.select(F.min(F.array_min("x")), F.max(F.array_max("x"))).first()
+        return Centroids(np.empty((0, 0), np.int64), [], [], 0, 0, scale)
+    extremes = rows.select(F.min(F.array_min("x")), F.max(F.array_max("x"))).first()
+    low, high = (math.floor(scale * extreme) for extreme in extremes)
     width = len(first[0].x)
     depth = _depth(low, high, width)
-    centroids = np.array([row.x for row in first]) - low
+    centroids = _in_steps(np.array([row.x for row in first]), scale) - low
 
-    with RowBlocks(rows.select("x"), lambda block: _packed(block["x"] - low, depth)) as blocks:
+    def as_planes(block: Block) -> Block:
+        return _packed(_in_steps(block["x"], scale) - low, depth)
+
+    with RowBlocks(rows.select("x"), as_planes) as blocks:
         for finished in range(rounds + 1):
             sizes, sums, inertias = blocks.summarise(lambda block: _totals(block, centroids))
             moved = centroids.copy()
@@ -58,7 +69,7 @@ def fit_centroids(
             if finished == rounds or (moved == centroids).all():
                 break
             centroids = moved
-    return Centroids(centroids + low, sizes.tolist(), inertias.tolist(), low, high)
+    return Centroids(centroids + low, sizes.tolist(), inertias.tolist(), low, high, scale)
 
 
 def assign_clusters(vectors: DataFrame, centroids: Centroids, column: str = "vector") -> DataFrame:
@@ -72,14 +83,22 @@ def assign_clusters(vectors: DataFrame, centroids: Centroids, column: str = "vec
 
     @F.arrow_udf(kind)
     def nearest(batch: pa.Array) -> pa.Array:
-        x = to_numpy(batch)
+        x = _in_steps(to_numpy(batch), centroids.scale)
         low, high = int(x.min(initial=centroids.low)), int(x.max(initial=centroids.high))
         block = _packed(x - low, _depth(low, high, x.shape[1]))
         cluster, distance = _nearest(block, centroids.components - low)
         fields = [cluster.astype(np.int32), distance]
         return pa.StructArray.from_arrays(fields, ["cluster", "distance"])
 
-    return with_outputs(vectors, nearest(F.col(column).cast("array<long>")))
+    return with_outputs(vectors, nearest(column))
+
+
+def _in_steps(x: np.ndarray, scale: int) -> np.ndarray:
+    if scale * float(np.abs(x).max(initial=0)) >= 1 << 63:
+        raise ValueError(f"components times {scale} do not fit 64-bit integers")
+    if x.dtype.kind == "i":
+        return x.astype(np.int64) * scale
+    return np.floor(x.astype(float) * scale).astype(np.int64)
 
 
 def _depth(low: int, high: int, width: int) -> int:

@@ -138,11 +138,9 @@ def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     Vectors that do not have exactly 64 finite components are left out.
     """
     whole = read_embeddings(spark, data_dir).where(is_finite("embedding"))
-    vectors = whole.where("size(embedding) = 64").select(
-        "vec_id", fixed_point("embedding", 1024).alias("vector")
-    )
+    vectors = whole.where("size(embedding) = 64").selectExpr("vec_id", "embedding as vector")
     draw = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256)
-    centroids = fit_centroids(vectors, k=8, rounds=10, start_order=draw)
+    centroids = fit_centroids(vectors, k=8, rounds=10, start_order=draw, scale=1024)
     texts = [",".join(map(str, row)) for row in centroids.components.tolist()]
     digests = [hashlib.sha256(text.encode()).hexdigest() for text in texts]
     return assign_clusters(vectors, centroids).select(
