@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.expressions import constant, quoted
+from riskloom.functions.expressions import constant, once, quoted
 from riskloom.operators.joins import attach
 from riskloom.runtime.workspace import materialize
 
@@ -47,7 +47,7 @@ class LevelEvidence:
         names = [f"_counts_{number}" for number in range(len(self.columns))]
         for column, name in zip(self.columns, names):
             own = self.table.where(F.col("name") == column)
-            frame = attach(frame, own.selectExpr(f"value {quoted(column)}", f"counts {name}"), column)
+            frame = attach(frame, own.select("value", "counts").toDF(column, name), column)
         totals = constant(self.totals, "array<array<long>>")
 
         def log_ratio(counts: Column, folds: Column) -> Column:
@@ -62,8 +62,10 @@ class LevelEvidence:
 
         levels = F.array(*names).cast("array<array<array<long>>>")
         variants = F.array(*[F.array(*folds).cast("array<int>") for folds in left_out])
-        evidence = F.transform(variants, lambda out: F.transform(levels, lambda c: log_ratio(c, out)))
-        return frame.withColumn("evidence", F.flatten(evidence)).drop(*names)
+        evidence = F.transform(
+            variants, lambda folds: F.transform(levels, lambda counts: log_ratio(counts, folds))
+        )
+        return frame.withColumn("evidence", once(F.flatten(evidence))).drop(*names)
 
 
 def fit_level_evidence(
@@ -74,8 +76,8 @@ def fit_level_evidence(
         F.array(*[F.count_if(F.expr(f"fold = {number} and label = {own}")) for own in (0, 1)])
         for number in range(folds)
     ]
-    pairs = F.array(*[F.struct(F.lit(name), F.col(quoted(name)).alias("value")) for name in columns])
-    cells = pairs.cast("array<struct<name: string, value: string>>").alias("cells")
+    pairs = [F.struct(F.lit(name), F.col(quoted(name)).alias("value")) for name in columns]
+    cells = F.array(*pairs).cast("array<struct<name: string, value: string>>").alias("cells")
     rows = frame.select(cells, F.col(label).alias("label"), fold.alias("fold"))
     levels = rows.select("label", "fold", F.inline("cells")).where("value is not null")
     table = levels.groupBy("name", "value").agg(F.array(*per_fold).alias("counts"))

@@ -1,13 +1,17 @@
 """Models over categories and vocabularies far larger than those of the test tables."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
+from riskloom.models import search
 from riskloom.models.hazards import fit_hazards
 from riskloom.models.prototypes import fit_prototypes
+from riskloom.models.validation import Folds, evaluate
 from riskloom.operators.encoding import fit_level_codes
 from riskloom.operators.evidence import fit_level_evidence
 from riskloom.plans.insurance.agents import AGENT_CHURN, score_agent_file
@@ -72,6 +76,26 @@ def test_every_candidate_learns_a_signal_spread_over_a_thousand_branches(spark,
     assert (scores.predicted == scores.churned).mean() > 0.9
 
 
+def test_trees_and_naive_bayes_score_by_their_saved_table_of_levels(spark, tmp_path, monkeypatch):
+    def noting(blocks, folds, candidates, classes):
+        fitted.update(candidates)
+        return evaluate(blocks, folds, candidates, classes)
+
+    monkeypatch.setattr(search, "evaluate", noting)
+    rows = spark.range(0, 1200, numPartitions=2).selectExpr(
+        *("id", "string(id % 50) as kind", "int(id % 50 < 20) as label", "false as synthetic"),
+        *("array(id % 7 / 7) as features", "array(int(id % 3)) as folds"),
+    )
+    fitted, fold = {}, F.col("folds")[0]
+    levels = fit_level_evidence(rows, ["kind"], "label", fold, 3)
+    search.choose_classifier(levels.per_split(rows, fold), Folds(3), levels)
+    for name in ("naive_bayes", "bagged_trees(depth=3)"):
+        refit = replace(fitted[name][-1], levels=levels)
+        model = JobOutput(spark, "search", str(tmp_path)).model(refit)
+        scored = model.with_levels(rows).withColumn("chance", model.column())
+        assert scored.selectExpr("max(abs(chance - label))").first()[0] < 0.1
+
+
 def test_evidence_leaves_out_the_fold_of_the_row_and_of_the_split(spark):
     rows = [("a", 1, 0), ("a", 1, 1), ("b", 0, 1), (None, 0, 1), ("a", 0, 2)]
     frame, fold = spark.createDataFrame(rows, "kind string, label int, fold int"), F.col("fold")
