@@ -113,7 +113,7 @@ def choose_classifier(
         candidates = {f"logistic(C={cost:g})": models for cost, models in logistic.items()}
         candidates["linear_discriminant"] = discriminants
         for name, models in by_evidence.items():
-            candidates[name] = [EvidenceModel(one, inputs, split) for split, one in enumerate(models)]
+            candidates[name] = [EvidenceModel(own, inputs, n) for n, own in enumerate(models)]
         outcomes = evaluate(blocks, folds, candidates, 2)
     accuracies = {name: outcome.accuracy for name, outcome in outcomes.items()}
     winner = max(accuracies, key=accuracies.get)
@@ -122,7 +122,7 @@ def choose_classifier(
 
 
 def _binned_per_split(block: Block, inputs: Inputs, edges: np.ndarray, folds: Folds) -> Block:
-    """Evidence differs by split, so a row has its bins once for each and its uses point to those."""
+    """Evidence differs by split, so a row has bins for each and its uses point to those."""
     x = [inputs.of_split(block, split) for split in folds.splits]
     uses = with_fold_uses(edges, folds, BAGGED_TREES)(block | {"features": x[0]})["uses"]
     uses["row"] += uses["sample"] // BAGGED_TREES * len(block["label"])
@@ -141,7 +141,7 @@ def _bags_per_split(blocks: RowBlocks, folds: Folds, edges: np.ndarray) -> dict[
 def tune_tree(
     examples: DataFrame, folds: Folds, classes: int, growths: Sequence[Growth], depths: range
 ) -> tuple[Growth, Forest, dict[Growth, Outcome]]:
-    """The most accurate of some ``growths`` at some ``depths``, its refitted tree, and all outcomes.
+    """The most accurate of the ``growths`` and ``depths``, its refitted tree, and all outcomes.
 
     A deeper tree grows out of the shallower ones, so the search grows each tree only once. Ties go
     to the shallower tree and then to the earlier growth.
@@ -156,6 +156,7 @@ def tune_tree(
     }
     best = max(outcomes, key=lambda setting: outcomes[setting].accuracy)
     tree = deepest.index(replace(best, max_depth=depths[-1])) * len(folds.splits) + folds.refit
-    rules = {name: F.when(F.length("path") < best.max_depth, F.col(name)) for name in Splits._fields}
+    may_split = F.length("path") < best.max_depth
+    rules = {name: F.when(may_split, F.col(name)) for name in Splits._fields}
     winner = nodes.where(f"tree = {tree} and length(path) <= {best.max_depth}").withColumns(rules)
     return best, Forest(winner, classes), outcomes

@@ -53,7 +53,7 @@ class SparseComponents:
         return self.variances.cumsum() / (self.total_variance or 1)
 
     def project(self, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The centred ``projection`` of each row with any entry. Unknown terms count for nothing."""
+        """The centred ``projection`` of each row with any entry. Unknown terms are ignored."""
         centre = self.centre
 
         def project_strip(strip: pa.Table, directions: pa.Table) -> pa.Table:
@@ -139,7 +139,8 @@ class _Space:
 
         dots, along = summarise(table, overlaps)
         if len(dots):
-            self.gram, self.covariance = _bordered(self.gram, dots), _bordered(self.covariance, along)
+            self.gram = _bordered(self.gram, dots)
+            self.covariance = _bordered(self.covariance, along)
         inside = np.linalg.solve(self.gram, along)
 
         def outside(block: Block) -> tuple:
@@ -163,7 +164,7 @@ class _Space:
         return next_block("basis", "product"), shift @ unit
 
     def best(self, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The greatest variances in the space, a column of weights for each, and their residuals."""
+        """The space's greatest variances, a column of weights for each, and their residuals."""
         straighten = np.linalg.inv(np.linalg.cholesky(self.gram))
         variances, axes = np.linalg.eigh(straighten @ self.covariance @ straighten.T)
         chosen = np.flatnonzero(variances > LEAST_VARIANCE)[::-1][:count]
@@ -207,7 +208,7 @@ class _Strips:
         self.needs = materialize(self.entries.select("strip", "term").distinct())
 
     def meet(self, directions: DataFrame, function: Callable, schema: str) -> DataFrame:
-        """What ``function`` makes of each strip's entries and the ``vector`` of each of its terms."""
+        """What ``function`` makes of each strip's entries and its terms' ``vector``."""
         fetched = attach(self.needs, directions, "term", "inner").toDF("strip", "term", "vector")
         sides = (self.entries, fetched)
         left, right = (side.repartition(self.count, "strip").groupBy("strip") for side in sides)
@@ -235,7 +236,8 @@ class _Strip:
         rows = numbered.group_by(keys, use_threads=False).aggregate([("entry", "list")])
         members = rows["entry_list"].combine_chunks()
         strip, self.keys = strip.take(members.flatten()), rows.select(keys)
-        column = to_numpy(pc.index_in(strip["term"], fetched["term"].combine_chunks()).fill_null(-1))
+        terms = fetched["term"].combine_chunks()
+        column = to_numpy(pc.index_in(strip["term"], terms).fill_null(-1))
         fields = to_numpy(members.value_parent_indices()), column, to_numpy(strip["value"])
         self.row, self.column, self.value = (field[column >= 0] for field in fields)
         self.directions = to_numpy(fetched["vector"]).reshape(len(fetched), width)

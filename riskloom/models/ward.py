@@ -35,7 +35,7 @@ CLUSTERS = "slot int, id long, size long, mean array<double>, height double, int
 
 @dataclass
 class Hierarchy:
-    """The distinct ``points`` as ``features`` and ``id``, and the merges of each of the ``rounds``."""
+    """The distinct ``points`` as ``features`` and ``id``, and the merges of all ``rounds``."""
 
     points: DataFrame
     rounds: list[DataFrame]
@@ -47,7 +47,7 @@ class Hierarchy:
         return top.select("id", "into", "height").take(count)
 
     def cut(self, frame: DataFrame, **clusters: int) -> DataFrame:
-        """Add to the fitted rows, per name, their cluster from 0 when so many ``clusters`` remain."""
+        """Add, per name, each fitted row's cluster from 0 when so many ``clusters`` remain."""
         undone = self.last_merges(max(clusters.values()) - 1)
         owners, apart = None, [merge.id for merge in undone]
         for merges in reversed(self.rounds):

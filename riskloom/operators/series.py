@@ -122,5 +122,5 @@ def impulse_weights(ar: str, ma: str, steps: str) -> Column:
     """
     echoes = f"transform({ar}, (weight, lag) -> weight * coalesce(get(past, j - 1 - lag), 0D))"
     newest = f"aggregate({echoes}, coalesce(get({ma}, j - 1), 0D), (sum, echo) -> sum + echo)"
-    weights = f"aggregate(sequence(1, {steps}), array(1D), (past, j) -> array_append(past, {newest}))"
-    return F.expr(f"slice({weights}, 1, {steps})")
+    extend = f"(past, j) -> array_append(past, {newest})"
+    return F.expr(f"slice(aggregate(sequence(1, {steps}), array(1D), {extend}), 1, {steps})")
