@@ -101,7 +101,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
 
 
 def _fingerprint(spark: SparkSession, sf_dir: str) -> str:
-    """Changes with any source file, with the code that holds the settings, or with the tokenizer."""
+    """Changes with any source file, the code that holds the settings, or the tokenizer."""
     sources = [file_versions(spark, f"{sf_dir}/{table}.parquet") for table in SOURCE_TABLES]
     modules = [Path(__file__), *files("riskloom.llm").iterdir()]
     code = sorted(module.read_bytes() for module in modules if module.name.endswith(".py"))

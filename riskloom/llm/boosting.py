@@ -54,7 +54,8 @@ def fit_boosted_trees(
     """Fit on the logistic loss by Newton steps.
 
     ``directions`` has per feature 1 if the score may only rise with it, -1 if it may only fall,
-    and 0 if it is free. Without both classes the model is their smoothed ratio alone.
+    and 0 if it is free. Without both classes the model is their smoothed ratio alone. Of equally
+    good splits, that on the feature drawn first wins, and then the lowest.
     """
     rows, width = features.shape
     bias = float(np.log((labels.sum() + 1) / (rows - labels.sum() + 1)))

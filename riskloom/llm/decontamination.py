@@ -63,6 +63,7 @@ def find_contamination(
     Every input row gives one output row, also rows that repeat or have no id. Null and empty texts
     have no words, long ones are scanned whole, and an empty benchmark hits nothing. An item without
     an id hits words but is not listed. Result columns replace input columns of the same name.
+    An empty table gives an empty one.
     """
     if window < 1:
         raise ValueError("a window has at least one word")

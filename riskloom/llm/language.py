@@ -121,6 +121,7 @@ def identify_languages(
     evidence alone and has no ``text_language``. A null address or declaration, or a declared
     language that the model lacks, is no evidence. Ties go to the first language by name. A model
     of no language gives nulls. Other columns are left out.
+    An empty table gives an empty one.
     """
     if not model.languages:
         kinds = {"language": "string", "probability": "double", "text_language": "string"}
