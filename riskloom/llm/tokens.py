@@ -80,6 +80,8 @@ class Encoder:
         if _keeps_words_apart(self.tokenizer):
             data = np.frombuffer(raw, np.uint8)
             spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+            # What follows the last byte of a text belongs to another text.
+            spaces = spaces[~is_cut[spaces + 1]]
             added = self.tokenizer.get_added_tokens_decoder().values()
             unsafe = SPACE_LEADS + [token.content.encode()[0] for token in added]
             is_cut[spaces[~np.isin(data[spaces + 1], unsafe)]] = True

@@ -48,6 +48,8 @@ def sequences_of(pieces: list[dict], packing: Packing) -> list[list[int]]:
 
 
 @example(["\n\n<|endoftext|>"])
+@example(["\n\n", "a"])
+@example(["End.\n\n", "", "Next  ", "last"])
 @settings(deadline=None, max_examples=300, database=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1, max_size=4))
 def test_word_by_word_encoding_equals_the_tokenizer_on_whole_texts(encoder, texts):
