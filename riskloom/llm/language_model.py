@@ -229,8 +229,7 @@ def _build_shard(
 
 
 def _look_up(image: bytes, grams: Columns) -> Columns:
-    with mapped_trie(image) as trie:
-        return trie.look_up(grams)
+    return mapped_trie(image).look_up(grams)
 
 
 def _scores(corpus: Corpus, answers: DataFrame, model: NgramModel) -> DataFrame:

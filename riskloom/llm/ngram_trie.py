@@ -6,9 +6,8 @@ to the last number before its siblings, which makes the level one rising sequenc
 byte for its discounted probability and, above the last level, one for its back-off weight.
 """
 
-import tempfile
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+import mmap
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -110,10 +109,8 @@ class Trie:
         return found
 
 
-@contextmanager
-def mapped_trie(image: bytes) -> Iterator[Trie]:
-    """A trie whose levels are mapped from a file that only this task sees, while it runs."""
-    with tempfile.TemporaryFile() as file:
-        file.write(image)
-        file.flush()
-        yield Trie(np.asarray(np.memmap(file, np.uint64, "r")))
+def mapped_trie(image: bytes) -> Trie:
+    """A trie whose levels are read-only views of an anonymous memory map, which needs no disk."""
+    pages = mmap.mmap(-1, len(image))
+    pages.write(image)
+    return Trie(np.frombuffer(memoryview(pages).toreadonly(), np.uint64))

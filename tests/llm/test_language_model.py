@@ -170,6 +170,6 @@ def test_a_trie_is_compact_mapped_and_finds_exactly_its_own_ngrams():
     values = [1 / level.counts for level in levels]
     image = trie_image(levels, values, values[:-1])
     assert len(image) < 4 * sum(len(level.words) for level in levels)
-    with mapped_trie(image) as trie:
-        assert not trie.levels[2][1].low.flags.writeable
-        assert (trie.look_up(grams)[-1] == quantise((counts > 0) / counts.clip(1))).all()
+    trie = mapped_trie(image)
+    assert not trie.levels[2][1].low.flags.writeable
+    assert (trie.look_up(grams)[-1] == quantise((counts > 0) / counts.clip(1))).all()
