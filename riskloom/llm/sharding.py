@@ -53,8 +53,12 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, folder: str) -> DataFrame:
-    """Write one Parquet file per shard under a new ``folder``, and return the rows as read back."""
-    sharded.repartition("shard").write.partitionBy("shard").parquet(folder)
+    """Write one Parquet file per shard under a new ``folder``, and return the rows as read back.
+
+    There are as many tasks as shards, so a task writes a few shards however large the corpus is.
+    """
+    tasks = max(sharded.select("shard").distinct().count(), 1)
+    sharded.repartition(tasks, "shard").write.partitionBy("shard").parquet(folder)
     return sharded.sparkSession.read.schema(sharded.schema).parquet(folder)
 
 

@@ -50,7 +50,8 @@ def test_growth_only_moves_rows_into_halves_of_their_shard(spark, tmp_path):
     manifest = shard_manifest(written).toPandas()
     assert manifest.n_rows.sum() == 900 and manifest.n_bytes.max() <= 1000
     assert (0.5**manifest.depth).sum() == 1
-    assert len(list(tmp_path.glob("shards/shard=*/*.parquet"))) == len(manifest)
+    writers = [file.name.split("-")[1] for file in tmp_path.glob("shards/shard=*/*.parquet")]
+    assert len(writers) == len(manifest) < 2 * len(set(writers))
 
 
 def test_written_shards_hold_every_text(spark, tables):
