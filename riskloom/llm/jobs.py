@@ -92,9 +92,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each web page and each document; a row has a ``page_id`` or a ``doc_id``.
 
-    The text model is counted from the documents that name their language. A document declares
+    The text model is counted from the documents that name their language. A tenth of them and all
+    pages are ``held_out`` from it, so that its accuracy can be measured. A document declares
     nothing, and its source stands for its host.
     """
+    held_out = F.isnull("doc_id") | (F.crc32(F.col("doc_id").cast("string")) % 10 == 0)
     docs = read_documents(spark, data_dir)
     pages = spread(read_table(spark, data_dir, "pages")).select(
         "page_id",
@@ -104,7 +106,9 @@ def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     plain = docs.select("doc_id", F.col("source").alias("url"), "text")
     corpus = pages.unionByName(plain, allowMissingColumns=True)
-    return identify_languages(corpus, fit_text_model(docs), keys=["page_id", "doc_id"])
+    model = fit_text_model(docs.where(~held_out))
+    found = identify_languages(corpus, model, keys=["page_id", "doc_id"])
+    return found.withColumn("held_out", held_out)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

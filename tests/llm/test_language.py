@@ -1,3 +1,7 @@
+import math
+import re
+from collections import Counter, defaultdict
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -19,6 +23,30 @@ def model(spark, tables):
     return fit_text_model(read_table(spark, tables.folder, "documents").where("doc_id % 2 = 0"))
 
 
+def byte_runs(text: str | None) -> list[int]:
+    """The cell of the three bytes around each byte of a word, one word at a time."""
+    words = re.findall(rb"[a-z\x80-\xff]+", (text or "").encode().lower())
+    runs = [(b" %b " % word)[start : start + 3] for word in words for start in range(len(word))]
+    return [int.from_bytes(run, "little") * 0x9E3779B1 % 2**32 // 2**16 for run in runs]
+
+
+@pytest.fixture(scope="module")
+def plain_likelihoods(tables):
+    """Each language's log-likelihood of a text, by counting the model's documents in Python."""
+    counts = defaultdict(Counter)
+    known = tables.rows("FROM documents WHERE doc_id % 2 = 0 AND lang IS NOT NULL ORDER BY lang")
+    for language, text in zip(known.lang, known.text):
+        counts[language].update(byte_runs(text))
+    sized = [(own, own.total()) for own in counts.values()]
+    floor = 0.1 * len(sized) / sum(size for _, size in sized)
+
+    def of(text: str) -> list[float]:
+        runs = byte_runs(text)
+        return [sum(math.log(own[run] / size + floor) for run in runs) / 3 for own, size in sized]
+
+    return of
+
+
 def identify(spark, model, rows) -> list[dict]:
     numbered = [(number, *row) for number, row in enumerate(rows)]
     return records(identify_languages(spark.createDataFrame(numbered, ROWS), model))
@@ -38,10 +66,19 @@ def test_every_page_and_document_gets_a_language(spark, tables):
     assert len(found) == len(pages) + len(tables.rows("SELECT doc_id FROM documents"))
     assert found.probability.between(0.25, 1).all()
     both = pages.merge(found, on="page_id")
-    assert (both.lang == both.language).mean() > 0.98
+    assert (both.lang == both.language).mean() > 0.98 and both.held_out.all()
+    docs = tables.rows("SELECT doc_id, lang FROM documents").merge(found, on="doc_id")
+    assert docs.held_out.mean() == pytest.approx(0.1, abs=0.05)
+    assert (docs.lang == docs.language)[docs.held_out].mean() > 0.98
+
+
+def test_text_likelihoods_equal_plain_counts(model, plain_likelihoods):
+    texts = [ENGLISH, "", GERMAN, "123 ...", "a", "L'ÉTÉ, l'été\n日本語", "qzx_qzx9qzx"]
+    found = model.log_likelihoods(Texts([text.encode() for text in texts]))
+    assert found == pytest.approx(np.array(list(map(plain_likelihoods, texts))), rel=1e-6)
 
 
-def test_the_posterior_equals_a_direct_computation(spark, model, settings):
+def test_the_posterior_equals_a_direct_computation(spark, model, plain_likelihoods, settings):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     random = np.random.default_rng(0)
     hosts = ["a.one.de", "b.one.de", "two.de", "three.com"]
@@ -51,7 +88,7 @@ def test_the_posterior_equals_a_direct_computation(spark, model, settings):
         for _ in range(500)
     ]
     strength, trust, odds = vars(Fusion()).values()
-    logs = model.log_likelihoods(Texts([text.encode() for text, _, _ in rows]))
+    logs = np.array([plain_likelihoods(text) for text, _, _ in rows])
     beliefs = np.exp(logs - logs.max(axis=1, keepdims=True))
     beliefs /= beliefs.sum(axis=1, keepdims=True)
     declared = np.array(
