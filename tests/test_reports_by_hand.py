@@ -165,3 +165,133 @@ def test_only_two_unsigned_numbers_are_a_range(own_tables):
     own_tables.fill("vehicle_listings", "listing_id age_range", *enumerate(texts))
     found = [row[2:] for row in own_tables.cells("range_midpoints")]
     assert found == [(2, 5, 3.5), (7.5, 1, 4.25), *[(None, None, None)] * 6]
+
+
+def add_reviews(tables, words: list[tuple], *texts: str) -> None:
+    tables.fill("lookups", "list_name item weight long_desc", *words, lang="E")
+    add_tweets(tables, *[(n, "x", json.dumps({"text": text})) for n, text in enumerate(texts)])
+
+
+def test_boosters_negators_and_but_act_on_a_word_in_turn(own_tables):
+    words = [("valence", "good", 2.0), ("valence", "bad", -2.0), ("valence", "blank")]
+    words += [("booster", "very", 0.5), ("negator", "not")]
+    # Each review's valences other than zero, and its number of other words.
+    wanted = {
+        "the very good claim": ([2.5], 3),
+        "very not the bad": ([1.48 + 0.45], 3),
+        "not far from the good": ([2.0], 4),
+        "good but bad but bad": ([1.0, -3.0, -3.0], 2),
+        "not very blank here": ([], 4),
+    }
+    add_reviews(own_tables, words, *wanted, "the very good claim", "too short")
+    columns = "capture_id compound positive negative neutral sentiment_code"
+    found = own_tables.cells("review_sentiment_scores", columns)
+    assert [row[1] for row in found] == [0.5423, 0.446, 0.4588, -0.7906, 0]
+    assert [row[5] for row in found] == [3, 3, 3, 1, 2]
+    for row, (valences, others) in zip(found, wanted.values()):
+        masses = [sum(1 + abs(v) for v in valences if v * sign > 0) for sign in (1, -1)] + [others]
+        assert_allclose(row[2:5], np.divide(masses, sum(masses)))
+
+
+def test_key_words_are_lemmas_and_ties_go_to_the_last(own_tables):
+    words = [("valence", word, v) for word, v in {"bad": -2.0, "poor": -2.0, "fine": 1.0}.items()]
+    words += [("valence", "good", 2.0), ("stop", "the"), ("lemma", "better", None, "good")]
+    words += [("lemma", "best", None, "better"), ("lemma", "ones", None, "a"), ("lemma", "fine")]
+    texts = "the poor bad better fine ones", "best the claim desk", "the the the the"
+    add_reviews(own_tables, words, *texts)
+    assert [row[3:] for row in own_tables.cells("review_word_analysis")] == [
+        ("poor bad good fine", "bad", "fine", "good"),
+        ("better claim desk", "", "desk", ""),
+        ("", "", "", ""),
+    ]
+
+
+def test_profiles_of_skewed_constant_single_and_empty_columns(own_tables):
+    rows = (1, 1.0, 5.0, 9.0), (2, 1.0, 5.0), (3, 1.0, 5.0), (4, 5.0), (5,)
+    own_tables.fill("vehicle_listings", "listing_id price width horsepower", *rows)
+    found = {name: figures for name, *figures in own_tables.cells("column_profile")}
+    assert found["price"] == [4, 2, 1, 5, 2, 2, 1, 1, 2, pytest.approx(2), False]
+    assert found["width"] == [3, 1, 5, 5, 5, 0, 5, 5, 5, 0, True]
+    assert found["horsepower"] == [1, 1, 9, 9, 9, None, 9, 9, 9, None, True]
+    assert found["wheelbase"] == [0, 0, *[None] * 8, False]
+
+
+def test_payments_are_profiled_only_in_the_two_classes(own_tables):
+    rows = (0, 10.0, 0), (0, 30.0, 7200), (1, None, 1800), (2, 99.0, 0), (None, 99.0, 0)
+    add_payments(own_tables, "is_fraud amount elapsed_seconds", *rows)
+    columns = "is_fraud column_name filled q1 median"
+    assert own_tables.cells("payment_profile_by_class", columns) == [
+        (0, "amount", 2, 15, 20),
+        (0, "elapsed_hours", 2, 0.5, 1),
+        (1, "amount", 0, None, None),
+        (1, "elapsed_hours", 1, 0.5, 0.5),
+    ]
+
+
+def test_rows_repeat_under_new_ids_and_with_equal_nulls(own_tables):
+    own_tables.fill("vehicle_listings", "listing_id maker", (1, "A"), (2, "a"), (3,), (4,), (5,))
+    own_tables.fill("ledger_entries", "entry_no", (1,), (1,), (2,))
+    found = {name: figures for name, *figures in own_tables.cells("repeated_rows_report")}
+    assert found["vehicle_listings"] == [5, 3, 2, 3]
+    assert found["ledger_entries"] == [3, 2, 1, 2]
+    assert found["market_prices"] == [0, 0, 0, 0]
+
+
+def test_ownership_counts_each_valid_product_once(own_tables):
+    owned = [(1, "EDW"), (1, "EDW"), (1, "TMA"), (2, "EDW"), (3, "edw"), (4, None), (None, "WHL")]
+    rows = [(n, *pair, "1", "life") for n, pair in enumerate(owned)]
+    rows += [(7, 2, "WHL", "2", "life"), (8, 2, "WHL", "1", "general")]
+    own_tables.fill("policy_headers", "policy_no owner_no product valid_flag business", *rows)
+    columns = "client_no products owns_edw owns_tma owns_whl"
+    assert own_tables.cells("product_ownership_matrix", columns) == [
+        (1, 2, 1, 1, 0),
+        (2, 1, 1, 0, 0),
+        (3, 1, 0, 0, 0),
+    ]
+    # The first client gives each product a squared weight of a half, the second EDW one of 1.
+    pairs = [row for row in own_tables.cells("product_similarity") if row[1] != row[2]]
+    cosine = pytest.approx(0.5 / math.sqrt(1.5 * 0.5))
+    assert pairs == [("life", "EDW", "TMA", cosine), ("life", "TMA", "EDW", cosine)]
+
+
+def test_all_versions_with_the_highest_transaction_number_stay(own_tables):
+    rows = (1, 1, 9), (1, 2, 10), (1, 3, 10), (1, 4, None), (2, 5, None), (3, 6, -1)
+    own_tables.fill("policy_headers", "policy_no row_no tran_no", *rows)
+    found = own_tables.cells("latest_policy_transactions", "policy_no row_no")
+    assert found == [(1, 2), (1, 3), (2, 5), (3, 6)]
+
+
+def test_terms_are_runs_of_two_or_more_word_characters(own_tables):
+    texts = ["Été été, a x_1 it's 42-42", None, "", "a ! b"]
+    own_tables.fill("documents", "doc_id text", *enumerate(texts))
+    found = own_tables.cells("document_term_counts")
+    assert found == [(0, "42", 2), (0, "it", 1), (0, "x_1", 1), (0, "été", 2)]
+
+
+def test_column_documents_keep_blanks_nulls_and_every_digit(own_tables):
+    rows = [(-1, " a ", "", 'null "x"\n', 0.1 + 0.2, 1e-300), (2, None, None, None, None, None)]
+    columns = "listing_id maker body_type age_range horsepower price"
+    own_tables.fill("vehicle_listings", columns, *rows)
+    assert own_tables.cells("column_documents_to_rows") == rows
+
+
+def test_chi_squared_scores_equal_those_of_an_indicator_matrix(tables):
+    table, found = tables.run("life_lapse_extract"), tables.run("chi2_feature_scores", "feature")
+    texts = table[["sex", "marital", "profession", "age_band", "bmi_band"]]
+    numbers = table[["smoker", "q1_buy", "q2_buy", "q3_buy", "q4_buy"]]
+    scaled = ((numbers - numbers.min()) / (numbers.max() - numbers.min())).fillna(0)
+    observed = pd.get_dummies(texts, prefix_sep="=").join(scaled).groupby(table.lapsed).sum()
+    expected = np.outer(table.lapsed.value_counts(normalize=True).sort_index(), observed.sum())
+    scores = ((observed - expected) ** 2 / expected).sum(min_count=1).sort_index()
+    assert list(found.index) == list(scores.index)
+    assert_allclose(found.score, scores, atol=1e-9)
+    assert set(found.index[found.selected]) == set(scores.round(6).nlargest(10).index)
+
+
+def test_lapse_histograms_hold_every_known_value_once(tables):
+    table, found = tables.run("general_lapse_extract"), tables.run("lapse_feature_histograms")
+    for (name, lapsed), bins in found.groupby(["column_name", "lapsed"]):
+        values = table[name][table.lapsed == lapsed].dropna().to_numpy(float)[:, None]
+        margins = np.minimum(values - bins.bin_start.to_numpy(), bins.bin_end.to_numpy() - values)
+        assert bins.occurrences.sum() == len(values)
+        assert bins.occurrences.between((margins > 1e-6).sum(0), (margins > -1e-6).sum(0)).all()
