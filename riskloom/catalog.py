@@ -21,6 +21,7 @@ JOB_MODULES = (
     "plans.markets.prices",
     "plans.markets.forecasts",
     "plans.payments.fraud",
+    "plans.payments.forest_limits",
     "plans.payments.resampling",
     "plans.payments.features",
     "plans.vehicles.cleaning",

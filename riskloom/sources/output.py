@@ -66,14 +66,14 @@ class JobOutput:
         """Publish a table and return it as read from its files."""
         return self.spark.read.schema(frame.schema).parquet(self.publish(name, frame.write.parquet))
 
-    def model(self, model):
+    def model(self, model, name: str = "model"):
         """Save a model and return the reloaded one, so that what scores is what was kept."""
-        self.publish("model", lambda folder: save_model(self.spark, model, folder))
-        return self.saved_model()
+        self.publish(name, lambda folder: save_model(self.spark, model, folder))
+        return self.saved_model(name)
 
-    def saved_model(self):
+    def saved_model(self, name: str = "model"):
         """The model that this run or an earlier one saved, if any."""
-        editions = self.editions("model")
+        editions = self.editions(name)
         return load_model(self.spark, editions[-1]) if editions else None
 
     def report(self, name: str, figures: dict | list | DataFrame) -> None:
