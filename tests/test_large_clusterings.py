@@ -51,3 +51,51 @@ def test_every_row_ends_at_its_nearest_centre_and_no_centre_is_empty(
     centres = centroids.settle_centres(rows_of(spark, x), starts, passes=20).toPandas()
     assert sorted(centres.members) == [1, 3, 5]
     assert_settled(x, centres)
+
+
+def plain_lloyd(x: np.ndarray, means: np.ndarray, tolerance: float) -> np.ndarray:
+    before, inertia = None, np.inf
+    while True:
+        distances = textbook.squared_distances(x, means)
+        nearest, lower = distances.argmin(axis=1), distances.min(axis=1).sum()
+        means = np.array([x[nearest == n].mean(axis=0) for n in range(len(means))])
+        if np.array_equal(nearest, before) or tolerance and lower >= (1 - tolerance) * inertia:
+            return means
+        before, inertia = nearest, lower
+
+
+def grouped(spark, x: np.ndarray, belongs: np.ndarray, starts: list[np.ndarray]):
+    rows = {"id": np.arange(len(x)), "features": to_arrow(x), "groups": to_arrow(belongs)}
+    group = np.arange(len(starts), dtype=np.int32).repeat([len(own) for own in starts])
+    places = to_arrow(np.vstack(starts))
+    first = {"group": group, "members": np.zeros(len(group), np.int64), "features": places}
+    return spark.createDataFrame(pa.table(rows)), spark.createDataFrame(pa.table(first))
+
+
+@pytest.mark.parametrize("most_broadcast, tolerance", [(100, 0), (100, 0.05), (0, 0.5)])
+def test_groups_that_share_their_passes_end_as_each_would_alone(
+    spark, monkeypatch, most_broadcast, tolerance
+):
+    monkeypatch.setattr(centroids, "MOST_BROADCAST_CENTRES", most_broadcast)
+    random = np.random.default_rng(1)
+    x, belongs = random.normal(size=(150, 3)), random.random((150, 3)) < [0.9, 0.5, 0.2]
+    x[100:] = x[0]
+    starts = [x[own][:count] for own, count in zip(belongs.T, (12, 7, 2))]
+    found = centroids.settle_centres(*grouped(spark, x, belongs, starts), 50, tolerance).toPandas()
+    for group, own in enumerate(belongs.T):
+        centres = found[found.group == group]
+        expected = plain_lloyd(x[own], starts[group], tolerance)
+        assert centres.members.sum() == own.sum()
+        assert_allclose(sorted(map(list, centres.features)), sorted(expected.tolist()), atol=1e-9)
+
+
+def test_each_group_replaces_its_own_empty_centres(spark):
+    x = np.c_[[0, 1, 10, 11, 40, 40.0]]
+    belongs = np.array([[1, 1, 1, 1, 1, 1], [1, 1, 1, 1, 0, 0], [0, 0, 0, 0, 1, 1], [0] * 6], bool)
+    starts = [np.c_[[0, 10, 900.0]], np.c_[[0, 900.0]], np.c_[[40, 900.0]], np.c_[[5.0]]]
+    found = centroids.settle_centres(*grouped(spark, x, belongs.T, starts), passes=20)
+    assert sorted(found.selectExpr("group", "features[0]", "members").collect()) == [
+        *[(0, 0.5, 2), (0, 10.5, 2), (0, 40, 2)],
+        *[(1, 0.5, 2), (1, 10.5, 2)],
+        (2, 40, 2),
+    ]
