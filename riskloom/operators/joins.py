@@ -18,9 +18,6 @@ MOST_HOT_KEYS = 1000
 
 MOST_BROADCAST_BYTES = 32 << 20
 
-# Splits a hot join key even where the next step could have reused the join's partitioning.
-ALWAYS_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
-
 
 def attach(
     rows: DataFrame, details: DataFrame, on: str | Sequence[str], how: str = "left"
@@ -30,10 +27,8 @@ def attach(
     Adaptive execution broadcasts ``details`` if it proves small, and otherwise splits the hot keys
     of ``rows`` over several tasks. It splits only when both sides come straight from a shuffle,
     which an aggregate on the join key does not. Joining on a computed copy of the key gives
-    ``details`` that shuffle. ``ALWAYS_SPLIT`` is turned on in a session that has no value for it.
+    ``details`` that shuffle. If a step on the same key follows, see ``session.split_hot_keys``.
     """
-    if rows.sparkSession.conf.get(ALWAYS_SPLIT, None) is None:
-        rows.sparkSession.conf.set(ALWAYS_SPLIT, "true")
     keys = [on] if isinstance(on, str) else list(on)
     copies = {key: f"_key_{index}" for index, key in enumerate(keys)}
     keyed = details.selectExpr(

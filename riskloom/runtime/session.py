@@ -2,12 +2,14 @@
 
 from pyspark.sql import SparkSession
 
+# Splits a hot join key even where the next step could have reused the join's partitioning.
+ALWAYS_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Split a hot join key even where the next step could have reused the join's partitioning.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    ALWAYS_SPLIT: "true",
     # Let Spark remove a checkpoint once no DataFrame reads it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression slows down building wide plans.
@@ -17,3 +19,9 @@ SETTINGS = {
 
 def build_session(name: str = "riskloom", settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()
+
+
+def split_hot_keys(spark: SparkSession) -> None:
+    """Turn on ``ALWAYS_SPLIT`` unless the session has a value for it. Jobs do so as they start."""
+    if spark.conf.get(ALWAYS_SPLIT, None) is None:
+        spark.conf.set(ALWAYS_SPLIT, "true")

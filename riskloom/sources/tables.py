@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.runtime.session import split_hot_keys
+
 MONEY = "decimal(15,2)"
 
 SCHEMAS = {
@@ -80,7 +82,11 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, a file or a folder of files."""
+    """The table ``<data_dir>/<name>.parquet``, a file or a folder of files.
+
+    Every job starts by opening a table, so this is where it asks to ``split_hot_keys``.
+    """
+    split_hot_keys(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -88,6 +94,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """The same table as a stream of arriving files."""
+    split_hot_keys(spark)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a folder or a pattern; this pattern matches a single file as well.
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
