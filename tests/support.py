@@ -57,10 +57,9 @@ class Tables:
 
     def sql(self, statement: str) -> pa.Table:
         with duckdb.connect() as connection:
-            for name in SCHEMAS:
-                path = Path(self.folder, f"{name}.parquet")
+            for path in Path(self.folder).glob("*.parquet"):
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
             return connection.sql(expand(statement)).to_arrow_table()
 
     def rows(self, statement: str, key=None) -> pd.DataFrame:
