@@ -63,3 +63,19 @@ def settings(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def checkpoints(spark, monkeypatch) -> list[int]:
+    """The bytes of each checkpoint that is written during a test."""
+    kind, sizes = type(spark.range(0)), []
+    write = kind.checkpoint
+
+    def measured(frame, *args, **options):
+        kept = write(frame, *args, **options)
+        folder = kept._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        sizes.append(sum(file.stat().st_size for file in os.scandir(folder.removeprefix("file:"))))
+        return kept
+
+    monkeypatch.setattr(kind, "checkpoint", measured)
+    return sizes
