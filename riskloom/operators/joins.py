@@ -45,16 +45,30 @@ def with_totals(
     return attach(rows, per_key, on).fillna(0, subset=list(totals))
 
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+def sample_for_hot_keys(rows: DataFrame) -> DataFrame:
+    return rows.sample(HOT_SAMPLE_SHARE, seed=0)
+
+
+def hot_keys(sample: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The ``xxhash64`` of the ``keys`` that a ``sample_for_hot_keys`` shows to have many rows."""
+    sampled = sample.groupBy(F.xxhash64(*keys)).count()
+    hottest = sampled.where(F.col("count") >= HOT_ROWS * HOT_SAMPLE_SHARE).orderBy(F.desc("count"))
+    return [found for found, _ in hottest.take(MOST_HOT_KEYS)]
+
+
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], hot: list[int] | None = None, **totals: Column
+) -> DataFrame:
     """Add aggregates over the rows with the same non-null ``keys``; 0 if there is nothing to add.
 
     A window does that in one shuffle, but sends each group to one task. Groups that a sample shows
     to be hot are therefore aggregated and joined back instead. The sample only picks the method.
+    It is saved, and so is a copy of the rows, if the caller knows the ``hot_keys``.
     """
-    rows, key = materialize(rows), F.xxhash64(*keys)
-    sampled = rows.sample(HOT_SAMPLE_SHARE, seed=0).groupBy(key).count()
-    hottest = sampled.where(F.col("count") >= HOT_ROWS * HOT_SAMPLE_SHARE).orderBy(F.desc("count"))
-    hot = [found for found, _ in hottest.take(MOST_HOT_KEYS)]
+    key = F.xxhash64(*keys)
+    if hot is None:
+        rows = materialize(rows)
+        hot = hot_keys(sample_for_hot_keys(rows), keys)
     windows = {name: total.over(Window.partitionBy(*keys)) for name, total in totals.items()}
     ordinary = rows.where(~key.isin(hot)).withColumns(windows).fillna(0, subset=list(totals))
     if not hot:

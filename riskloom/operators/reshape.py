@@ -8,6 +8,7 @@ from pyspark.sql.types import NumericType, StringType
 
 from riskloom.functions.expressions import quoted
 from riskloom.operators.quantiles import grouped_quantiles
+from riskloom.runtime.workspace import materialize
 
 PLAIN_AGGREGATES = {
     "count": "count({})",
@@ -17,6 +18,11 @@ PLAIN_AGGREGATES = {
     "sum": "coalesce(sum({}), 0)",
     "std": "stddev_samp({})",
 }
+# These hold all distinct values of a group in memory.
+GATHERING_AGGREGATES = {
+    "nunique": "bigint(size(collect_set(string({}))))",
+    "quantile": "median(double({}))",
+}
 
 
 def numeric_columns(frame: DataFrame) -> list[str]:
@@ -39,27 +45,47 @@ def pivot_totals(
 
 
 def wide_aggregate(
-    frame: DataFrame, key: str, wanted: Mapping[str, Sequence[str]], prefix: str = "F_"
+    frame: DataFrame,
+    key: str,
+    wanted: Mapping[str, Sequence[str]],
+    prefix: str = "F_",
+    hot: list[int] | None = None,
 ) -> DataFrame:
     """One row per non-null key with a column ``<prefix><column>_<aggregate>`` per request.
 
     Aggregates are those of ``PLAIN_AGGREGATES``, 'nunique' and 'quantile' (the exact median).
     The last two work on narrow (key, column, value) rows, so a hot key's values never meet in one
     task. The frame is read up to three times; materialize it if it is costly.
+
+    Given the ``joins.hot_keys``, only those go that way. All others take a single aggregation,
+    which shuffles nothing if the frame is partitioned by the key.
     """
     frame = frame.where(F.isnotnull(key))
     names = {(c, a): f"{prefix}{c}_{a}" for c, aggregates in wanted.items() for a in aggregates}
-    plain = [
-        F.expr(f"{PLAIN_AGGREGATES[aggregate].format(quoted(column))} as {quoted(name)}")
+    if hot is None:
+        return _spread_aggregate(frame, key, names)
+    is_hot, figures = F.xxhash64(key).isin(hot), PLAIN_AGGREGATES | GATHERING_AGGREGATES
+    ordinary = frame.where(~is_hot).groupBy(key).agg(*_aggregates(names, figures))
+    if not hot:
+        return ordinary
+    return ordinary.union(_spread_aggregate(materialize(frame.where(is_hot)), key, names))
+
+
+def _aggregates(names: Mapping[tuple, str], known: Mapping[str, str]) -> list[Column]:
+    return [
+        F.expr(f"{known[aggregate].format(quoted(column))} as {quoted(name)}")
         for (column, aggregate), name in names.items()
-        if aggregate not in ("nunique", "quantile")
+        if aggregate in known
     ]
-    result = frame.groupBy(key).agg(F.count("*"), *plain)
+
+
+def _spread_aggregate(frame: DataFrame, key: str, names: Mapping[tuple, str]) -> DataFrame:
+    result = frame.groupBy(key).agg(F.count("*"), *_aggregates(names, PLAIN_AGGREGATES))
     for aggregate, kind, per_cell in (
         ("nunique", "string", _distinct_counts),
         ("quantile", "double", _medians),
     ):
-        if columns := [column for column in wanted if aggregate in wanted[column]]:
+        if columns := [column for column, own in names if own == aggregate]:
             values = ", ".join(f"{kind}({quoted(column)})" for column in columns)
             cells = frame.selectExpr(quoted(key), f"posexplode(array({values})) as (_slot, _value)")
             slots = [

@@ -11,7 +11,13 @@ from riskloom.models.scorer import Preparation, Scorer
 from riskloom.operators.encoding import fit_indicators
 from riskloom.operators.evaluation import binary_summary
 from riskloom.operators.impute import Filler
-from riskloom.operators.joins import attach, with_group_totals, with_totals
+from riskloom.operators.joins import (
+    attach,
+    hot_keys,
+    sample_for_hot_keys,
+    with_group_totals,
+    with_totals,
+)
 from riskloom.operators.reshape import numeric_columns, wide_aggregate
 from riskloom.operators.scaling import column_spreads, scaler_from_spreads
 from riskloom.runtime.workspace import concurrently, materialize
@@ -50,9 +56,16 @@ CUSTOMER_AGGREGATES = {
 
 def coupon_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct purchase and coupon of its item, with price ratios and daily totals."""
+    return _transactions(spark, data_dir)[0]
+
+
+def _transactions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[int]]:
+    """The coupon transactions, and the ``hot_keys`` among their customers."""
     lines = read_table(spark, data_dir, "lineitem").where("l_shipdate is not null")
     orders = read_table(spark, data_dir, "orders").where("o_custkey is not null")
     buyers = orders.selectExpr("o_orderkey as l_orderkey", "o_custkey as customer_id")
+    sample = attach(sample_for_hot_keys(lines), buyers, "l_orderkey", "inner")
+    hot = hot_keys(sample, ["customer_id"])
     purchases = attach(lines, buyers, "l_orderkey", "inner").selectExpr(
         "customer_id",
         "date(l_shipdate) as sale_date",
@@ -71,12 +84,29 @@ def coupon_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
                 if(p_size <= {LARGEST_SIZE_WITH_COUPON}, p_size, null),
                 if(p_type = 'PROMO', {PROMOTION_COUPONS_FROM} + p_size, null))) as coupons""",
     )
-    return enrich_purchases(purchases, items)
+    return enrich_purchases(purchases, items, hot), hot
 
 
-def enrich_purchases(purchases: DataFrame, items: DataFrame) -> DataFrame:
-    """Join purchases to their item and its array of ``coupons``, and derive the row features."""
-    described = attach(purchases.distinct(), items, "item_id")
+def enrich_purchases(
+    purchases: DataFrame, items: DataFrame, hot: list[int] | None = None
+) -> DataFrame:
+    """Join purchases to their item and its array of ``coupons``, and derive the row features.
+
+    One shuffle by customer serves to drop repeats, to total each day, and for later aggregates per
+    customer. Only the ``hot_keys`` among the customers, sampled unless given, stay spread out.
+    """
+    if hot is None:
+        hot = hot_keys(sample_for_hot_keys(purchases), ["customer_id"])
+    counted = items.groupBy(*items.columns).agg(F.count("*").alias("item_copies"))
+    rows, is_hot = attach(purchases, counted, "item_id"), F.xxhash64("customer_id").isin(hot)
+    ordinary = _with_row_features(rows.where(~is_hot).repartition("customer_id"), hot_days=[])
+    return ordinary.union(_with_row_features(rows.where(is_hot))) if hot else ordinary
+
+
+def _with_row_features(joined: DataFrame, hot_days: list[int] | None = None) -> DataFrame:
+    """A repeated purchase counts once, but it counts for each of the ``item_copies``."""
+    copies = F.expr("explode(array_repeat(0, int(coalesce(item_copies, 1))))")
+    described = joined.distinct().withColumn("item_copies", copies).drop("item_copies")
     rows = described.withColumn("coupon_id", F.explode_outer("coupons")).drop("coupons").selectExpr(
         "*",
         "selling_price - other_discount - coupon_discount as marked_price",
@@ -85,6 +115,7 @@ def enrich_purchases(purchases: DataFrame, items: DataFrame) -> DataFrame:
     totalled = with_group_totals(
         rows,
         ["customer_id", "sale_date"],
+        hot_days,
         coupons_acquired=F.count("coupon_id"),
         items_bought=F.count("item_id"),
         tot_disc=F.sum("disc_percent"),
@@ -109,8 +140,8 @@ def enrich_purchases(purchases: DataFrame, items: DataFrame) -> DataFrame:
 
 def coupon_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's shopping habits as 85 aggregates of their coupon transactions."""
-    transactions = materialize(coupon_transactions(spark, data_dir))
-    return wide_aggregate(transactions, "customer_id", CUSTOMER_AGGREGATES)
+    transactions, hot = _transactions(spark, data_dir)
+    return wide_aggregate(transactions, "customer_id", CUSTOMER_AGGREGATES, hot=hot)
 
 
 def coupon_redemption_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +154,8 @@ def coupon_redemption_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     offers = read_table(spark, data_dir, "coupon_offers")
     households = read_table(spark, data_dir, "customer_demographics")
-    return redemption_features(offers, campaigns, coupon_transactions(spark, data_dir), households)
+    transactions, hot = _transactions(spark, data_dir)
+    return redemption_features(offers, campaigns, transactions, households, hot)
 
 
 def coupon_redemption_scores(
@@ -167,20 +199,25 @@ def coupon_redemption_scores(
 
 
 def redemption_features(
-    offers: DataFrame, campaigns: DataFrame, transactions: DataFrame, customers: DataFrame
+    offers: DataFrame,
+    campaigns: DataFrame,
+    transactions: DataFrame,
+    customers: DataFrame,
+    hot: list[int] | None = None,
 ) -> DataFrame:
     """The modelling table: one row per offer of a ``coupon_id`` to a ``customer_id`` in a campaign.
 
     It adds the campaign and its length from ``start_date`` to ``end_date``, on how many days the
     customer bought items of that coupon, their shopping habits, and their row of ``customers``,
-    where unknown text becomes 'Other' and unknown numbers 0.
+    where unknown text becomes 'Other' and unknown numbers 0. Knowing the ``hot_keys`` among the
+    transactions' customers saves a copy of the transactions and most shuffles.
     """
-    transactions = materialize(transactions)
+    transactions = materialize(transactions) if hot is None else transactions
     lengths = {f"campaign_{unit}": n for unit, n in span_lengths("start_date", "end_date").items()}
     rows = attach(offers, campaigns.withColumns(lengths), "campaign_id")
     days = F.count_distinct("sale_date")
     rows = with_totals(rows, transactions, ["customer_id", "coupon_id"], days_bought=days)
-    habits = wide_aggregate(transactions, "customer_id", CUSTOMER_AGGREGATES)
+    habits = wide_aggregate(transactions, "customer_id", CUSTOMER_AGGREGATES, hot=hot)
     rows = attach(rows, habits.join(customers, "customer_id", "full"), "customer_id")
     described = customers.drop("customer_id").columns
     return rows.fillna("Other", described).fillna(0, described)

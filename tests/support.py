@@ -92,6 +92,12 @@ def _indexed(table: pa.Table, key) -> pd.DataFrame:
     return frame.set_index(key, verify_integrity=True).sort_index() if key else frame
 
 
+def shuffles(frame) -> int:
+    """How many shuffles the plan of a frame has that has not run yet."""
+    lines = frame._jdf.queryExecution().executedPlan().toString().splitlines()
+    return sum(line.lstrip(" :+-").startswith("Exchange") for line in lines)
+
+
 def roughen(source: str, target: Path) -> None:
     """Copy the tables with damage that is made up for the tests."""
     random = np.random.default_rng(7)
