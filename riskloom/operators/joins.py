@@ -37,6 +37,14 @@ def attach(
     return rows.join(keyed, F.expr(condition), how).drop(*copies.values())
 
 
+def with_known_key(frame: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is not null, said in the words that Spark infers from ``attach``.
+
+    Several readers of the result then ask for the same rows, and so share its shuffles.
+    """
+    return frame.where(f"greatest({quoted(key)}, {quoted(key)}) is not null")
+
+
 def with_totals(
     rows: DataFrame, facts: DataFrame, on: str | Sequence[str], **totals: Column
 ) -> DataFrame:

@@ -16,6 +16,7 @@ from riskloom.operators.joins import (
     hot_keys,
     sample_for_hot_keys,
     with_group_totals,
+    with_known_key,
     with_totals,
 )
 from riskloom.operators.reshape import numeric_columns, wide_aggregate
@@ -213,6 +214,7 @@ def redemption_features(
     transactions' customers saves a copy of the transactions and most shuffles.
     """
     transactions = materialize(transactions) if hot is None else transactions
+    transactions = with_known_key(transactions, "customer_id")
     lengths = {f"campaign_{unit}": n for unit, n in span_lengths("start_date", "end_date").items()}
     rows = attach(offers, campaigns.withColumns(lengths), "campaign_id")
     days = F.count_distinct("sale_date")
