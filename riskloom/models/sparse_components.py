@@ -28,6 +28,11 @@ from riskloom.runtime.workspace import cores, materialize, materialize_step
 STRIP_ENTRIES = 200_000
 TASK_COLUMNS = 2_000
 ENTRIES_AT_ONCE = 2048
+ROWS_AT_ONCE = 8192
+
+# Every strip fetches and returns its columns' directions for each block. While those outnumber its
+# entries, it is made longer, up to so many entries.
+MOST_STRIP_ENTRIES = 1_000_000
 
 # A block has so many times the wanted directions, which speeds up the last of them.
 OVERSAMPLING = 1.3
@@ -91,8 +96,8 @@ def fit_sparse_components(
     if not terms:
         loadings = columns.select("term", nothing.alias("vector"))
         return SparseComponents(loadings, np.empty(0), np.empty(0), total)
-    strips, space = _Strips(entries, keys), _Space()
     tasks, width = math.ceil(terms / TASK_COLUMNS), min(math.ceil(OVERSAMPLING * count) + 8, terms)
+    strips, space = _Strips(entries, keys, fetched=terms * width), _Space()
     state = columns.withColumns({"basis": nothing, "product": _random_directions(width)})
     for _ in range(MOST_BLOCKS):
         state = materialize(state.select("term", "mean", "basis", "product").repartition(tasks))
@@ -199,10 +204,10 @@ def _signed(state: DataFrame, mixtures: np.ndarray) -> tuple[DataFrame, np.ndarr
 class _Strips:
     """A table's entries dealt into strips of whole rows, and the terms that each strip needs."""
 
-    def __init__(self, entries: DataFrame, keys: Sequence[str]):
+    def __init__(self, entries: DataFrame, keys: Sequence[str], fetched: int = 0):
         self.keys, size = list(keys), entries.count()
         wanted = min(cores(entries.sparkSession), 1 + 16 * size // STRIP_ENTRIES)
-        self.count = max(wanted, size // STRIP_ENTRIES)
+        self.count = max(wanted, size // max(STRIP_ENTRIES, min(fetched, MOST_STRIP_ENTRIES)))
         strip = F.pmod(F.xxhash64(*keys), F.lit(self.count)).cast("int").alias("strip")
         self.entries = entries.select(strip, *keys, "term", F.col("value").cast("double"))
         self.needs = materialize(self.entries.select("strip", "term").distinct())
@@ -220,7 +225,7 @@ class _Strips:
 
         def there_and_back(strip: pa.Table, fetched: pa.Table) -> pa.Table:
             matrix = _Strip(strip, fetched, keys, len(shift))
-            part = matrix.gathered(matrix.projected() - shift) / (rows - 1)
+            part = matrix.there_and_back(shift) / (rows - 1)
             return pa.table({"term": fetched["term"], "part": to_arrow(part)})
 
         parts = self.meet(directions, there_and_back, "term string, part array<double>")
@@ -246,9 +251,16 @@ class _Strip:
         """The matrix times the directions."""
         return _sparse_product(self.row, self.column, self.value, self.directions, len(self.keys))
 
-    def gathered(self, dense: np.ndarray) -> np.ndarray:
-        """The transposed matrix times one with a row for each of its own."""
-        return _sparse_product(self.column, self.row, self.value, dense, len(self.directions))
+    def there_and_back(self, shift: np.ndarray) -> np.ndarray:
+        """The transposed matrix times ``projected`` less ``shift``, for some rows at a time."""
+        total = np.zeros(self.directions.shape)
+        for first in range(0, len(self.keys), ROWS_AT_ONCE):
+            height = min(ROWS_AT_ONCE, len(self.keys) - first)
+            own = slice(*np.searchsorted(self.row, [first, first + height]))
+            row, column, value = self.row[own] - first, self.column[own], self.value[own]
+            centred = _sparse_product(row, column, value, self.directions, height) - shift
+            total += _sparse_product(column, row, value, centred, len(total))
+        return total
 
 
 def _sparse_product(target, source, value, dense: np.ndarray, height: int) -> np.ndarray:
