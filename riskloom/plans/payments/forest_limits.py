@@ -12,7 +12,7 @@ from riskloom.models.ensembles import Forest, fit_forest, fit_regression_forest
 from riskloom.models.splits import Growth
 from riskloom.operators.evaluation import binary_summary, regression_scores
 from riskloom.plans.payments.examples import FEATURES, read_payments
-from riskloom.runtime.workspace import concurrently, materialize, spread
+from riskloom.runtime.workspace import concurrently, materialize, materialize_lean, spread
 from riskloom.sources.output import JobOutput
 
 __all__ = ["fraud_forest_limits", "amount_forest_limits"]
@@ -83,7 +83,7 @@ def _prepared(payments: DataFrame, label: str) -> DataFrame:
         held_out(0.25, "payment_id").alias("is_test"),
         vector(FEATURES).alias("features"),
     )
-    return materialize(rows)
+    return materialize_lean(rows)
 
 
 def _side_by_side(

@@ -1,4 +1,6 @@
 import os
+from contextlib import suppress
+from pathlib import Path
 
 import pytest
 
@@ -79,3 +81,27 @@ def checkpoints(spark, monkeypatch) -> list[int]:
 
     monkeypatch.setattr(kind, "checkpoint", measured)
     return sizes
+
+
+@pytest.fixture
+def held_shuffles(spark, monkeypatch) -> list[int]:
+    """The bytes of a test's shuffle output that lie on disk as each checkpoint is finished."""
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in manager.localDirs()]
+
+    def files() -> set[Path]:
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    kind, sizes, earlier = type(spark.range(0)), [], files()
+    write = kind.checkpoint
+
+    def measured(frame, *args, **options):
+        kept, size = write(frame, *args, **options), 0
+        for file in files() - earlier:
+            with suppress(FileNotFoundError):
+                size += file.stat().st_size
+        sizes.append(size)
+        return kept
+
+    monkeypatch.setattr(kind, "checkpoint", measured)
+    return sizes
