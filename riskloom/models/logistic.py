@@ -4,7 +4,7 @@ Examples have ``features`` and a ``label``. ``cost`` weighs the summed log loss
 penalty; it is the C of the literature.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.expressions import constant
 from riskloom.functions.values import sigmoid
 from riskloom.models.gaussian import class_moments_per_split, discriminant
 from riskloom.models.linear import LinearModel
@@ -25,6 +26,12 @@ from riskloom.runtime.workspace import materialize
 
 FOLD_TOLERANCE = 1e-6
 
+# So few sparse inputs are fitted with their whole curvature, and scored without a join.
+FEW_SPARSE = 256
+
+# A fit reads its rows in strips that stay in the processor's cache.
+STRIP_ROWS = 2000
+
 
 @dataclass
 class LogisticModel:
@@ -49,9 +56,17 @@ class LogisticModel:
         return decide(self.block_log_odds(block))
 
     def with_levels(self, frame: DataFrame) -> DataFrame:
-        """Add ``rare_margin``, what the sparse inputs in ``rare`` add, from a table of weights."""
+        """Add ``rare_margin``, what the sparse inputs in ``rare`` add. Many weights are joined."""
         if not self.sparse:
             return frame
+        if self.sparse <= FEW_SPARSE:
+            weights = constant(self.weights[: self.sparse].tolist(), "array<double>")
+            margin = F.aggregate(
+                "rare",
+                F.lit(0.0),
+                lambda total, one: total + F.zeroifnull(one["value"] * F.get(weights, one["slot"])),
+            )
+            return frame.withColumn("rare_margin", F.coalesce(margin, F.lit(0.0)))
         table = pa.table({"slot": np.arange(self.sparse), "weight": self.weights[: self.sparse]})
         weights = materialize(frame.sparkSession.createDataFrame(table))
         entries = frame.select("rare").distinct().select("rare", F.inline("rare"))
@@ -87,14 +102,39 @@ def fit_logistic(
     examples: DataFrame, width: int, cost: float = 1.0, sparse: int = 0
 ) -> LogisticModel:
     """The L2-penalised model, fully converged. ``sparse`` counts the slots of a column ``rare``."""
+    few = sparse if sparse <= FEW_SPARSE else 0
     # Without the whole curvature the last step no longer squares the error.
-    tolerance = 1e-19 if sparse else 1e-10
-    with RowBlocks(examples.select("features", "label", *["rare"] * bool(sparse))) as blocks:
+    tolerance = 1e-19 if sparse > few else 1e-13 if few else 1e-10
+    rows = examples.select("features", "label", *["rare"] * bool(sparse))
+    with RowBlocks(rows, lambda block: _compact(block, few), _strips) as blocks:
         start = np.zeros(sparse + width + 1)
         (solution,) = minimise(blocks, [Fit(cost)], [start], tolerance=tolerance)
     return LogisticModel(solution.weights, sparse)
 
 
+def _compact(block: Block, few: int) -> Block:
+    """The block with its indicators as bits, after making a ``few`` sparse inputs dense."""
+    x = block.pop("features").T
+    if few:
+        rare, x = block.pop("rare"), np.vstack([np.zeros((few, x.shape[1])), x])
+        np.add.at(x, (rare["slot"], rare["row"]), rare["value"])
+    is_bit = ((x == 0) | (x == 1)).all(axis=1)
+    bits = np.packbits((x == 1)[is_bit], axis=1)
+    return {"is_bit": is_bit, "bits": bits, "numbers": x[~is_bit], "others": block}
+
+
+def _strips(compact: Block) -> Iterator[Block]:
+    """The rows of a ``_compact`` block. One that still has sparse inputs stays whole."""
+    is_bit, others, rows = compact["is_bit"], compact["others"], compact["numbers"].shape[1]
+    bits = np.unpackbits(compact["bits"], axis=1, count=rows)
+    length = rows if "rare" in others else STRIP_ROWS
+    for own in (slice(first, first + length) for first in range(0, rows, length)):
+        label = others["label"][own]
+        x = np.empty((len(is_bit), len(label)))
+        x[is_bit], x[~is_bit] = bits[:, own], compact["numbers"][:, own]
+        yield others | {"features": x.T, "label": label}
+
+
 def fit_sparse_logistic(examples: DataFrame, rows: int, cost: float) -> LogisticModel:
     """The L1-penalised model of so many ``rows``, which sets weak coefficients to zero."""
     estimator = LogisticRegression(
