@@ -22,6 +22,9 @@ from riskloom.runtime.blocks import Block, RowBlocks
 MOST_PASSES = 300
 REMEMBERED_STEPS = 20
 
+# Wide inputs are made and multiplied so many rows at a time, which stay in the processor's cache.
+WIDE_STRIP_ROWS = 512
+
 # From the rows' margins, targets and lengths to their losses, slopes and curvatures by the margin.
 Loss = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
@@ -191,10 +194,8 @@ def sparse_margins(block: Block, weights: np.ndarray) -> np.ndarray:
 def _derivatives(block, fits, weights, loss: Loss, folds: Folds | None, curved: bool) -> list:
     """Loss, gradient, dense curvature's upper triangle and sparse diagonal, with a row per fit."""
     expand, label = fits[0].expand, block["label"]
-    inputs = expand(block["features"]) if expand else block["features"]
-    x = np.vstack([inputs.T, np.ones(len(inputs))])
+    x, length = _inputs(block["features"], expand)
     sparse, upper = weights.shape[1] - len(x), np.triu_indices(len(x))
-    length = np.linalg.norm(inputs, axis=1).clip(1) if expand else 1.0
     counts = {fit.split: 1.0 for fit in fits}
     counts |= {split: 1.0 * folds.training(block, split) for split in counts if split is not None}
     targets = {fit.positive: label for fit in fits}
@@ -218,5 +219,29 @@ def _derivatives(block, fits, weights, loss: Loss, folds: Folds | None, curved:
     elif len(fits) > len(x):
         triangles = curves @ (x[upper[0]] * x[upper[1]]).T
     else:
-        triangles = np.array([(root @ root.T)[upper] for root in map(x.__mul__, np.sqrt(curves))])
+        triangles = np.array([_products(x, scale)[upper] for scale in np.sqrt(curves)])
     return [values, np.hstack([rare_slopes, slopes @ x.T]), triangles, rare_curves]
+
+
+def _inputs(features: np.ndarray, expand: Callable | None) -> tuple:
+    """A line per input and one of ones, and the length of each row if it is expanded."""
+    if not expand:
+        return np.vstack([features.T, np.ones(len(features))]), 1.0
+    x, length = np.ones((len(features), expand(features[:1]).shape[1] + 1)), np.ones(len(features))
+    for own in _strips(len(features)):
+        x[own, :-1] = inputs = expand(features[own])
+        length[own] = np.sqrt(np.einsum("ij,ij->i", inputs, inputs))
+    return x.T, length.clip(1)
+
+
+def _products(x: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """The dot products of the lines of ``x * scale``."""
+    total = np.zeros((len(x), len(x)))
+    for own in _strips(len(scale)):
+        scaled = x[:, own] * scale[own]
+        total += scaled @ scaled.T
+    return total
+
+
+def _strips(rows: int) -> list[slice]:
+    return [slice(first, first + WIDE_STRIP_ROWS) for first in range(0, rows, WIDE_STRIP_ROWS)]
